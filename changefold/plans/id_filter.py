@@ -1,0 +1,17 @@
+"""Keeping a filter of known event ids in a ``Store``, for later batches to screen against."""
+
+from changefold.operators.sketches import IdFilter
+from changefold.sources.store import Store
+
+
+def save_id_filter(store: Store, known: IdFilter) -> None:
+    """Commit a filter together with its size, without which it could not be probed."""
+    with store.draft() as draft:
+        draft.replace("id_filter", known.table)
+        draft.notes["id_filter_words"] = known.words
+
+
+def load_id_filter(store: Store) -> IdFilter:
+    """The filter that was saved last."""
+    head = store.head()
+    return IdFilter(head.table("id_filter"), head.notes["id_filter_words"])
