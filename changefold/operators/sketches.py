@@ -39,24 +39,25 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values that dominate a column, with ``approx_rows`` and the exact ``total_rows``.
 
     Every value with at least ``share`` of the rows is reported, and none with under half of that.
-    The sketch's error is at most four rows in ``tracked``, here a tenth of ``share``.
+    Each group of partitions reports its leaders from a sketch, and the reports are added up. What
+    the sketches miscount or leave out comes to less than a tenth of ``share``.
     """
-    tracked, reported = math.ceil(40 / share), math.ceil(2 / share)
-    sketches = aggregate(
-        project(rows, column, _merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"),
+    leaders, tracked = math.ceil(20 / share), math.ceil(80 / share)
+    values = rows.where(f"{column} IS NOT NULL")
+    reports = aggregate(
+        project(values, column, _merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"),
         ["_merge_group"],
-        total_rows=f"count({column})",
-        sketch=f"approx_top_k_accumulate({column}, {tracked})",
-    )
-    merged = aggregate(
-        sketches, [], total_rows="sum(total_rows)", sketch=f"approx_top_k_combine(sketch, {tracked})"
+        leaders=f"approx_top_k({column}, {leaders}, {tracked})",
+        size="count(*)",
     )
-    values = project(
-        merged,
-        f"inline(approx_top_k_estimate(sketch, {reported})) AS ({column}, approx_rows)",
-        "total_rows",
+    # The total travels with the values, as the count of null.
+    entries = project(reports, "inline(leaders || array(named_struct('item', NULL, 'count', size)))")
+    counts = aggregate(entries, ["item"], approx_rows="sum(count)")
+    candidates = counts.orderBy("approx_rows", ascending=False).limit(math.ceil(2 / share))
+    found = project(
+        candidates, f"item AS {column}", "approx_rows", total_rows="max(approx_rows) OVER ()"
     )
-    return values.where(f"{column} IS NOT NULL AND approx_rows >= {0.75 * share} * total_rows")
+    return found.where(f"{column} IS NOT NULL AND approx_rows >= {0.75 * share}D * total_rows")
 
 
 # Six bits per id in 64-bit words that hold four ids on average: about 0.4% false alarms.

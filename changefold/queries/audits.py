@@ -42,9 +42,9 @@ WITH batches(batch_id, batch_no) AS (VALUES ('B1', 1), ('B2', 2), ('B3', 3)
         UNION SELECT run_id FROM stored_ledger UNION SELECT run_id FROM stored_receipts
     ) LEFT JOIN stored_receipts USING (run_id) LEFT JOIN batches USING (batch_id)
     GROUP BY run_id
-), sound_states AS (
+), unusable_states AS (
     SELECT run_id FROM stored_state GROUP BY run_id
-    HAVING count(*) = least(count(DISTINCT product_id), count(is_deleted), count(last_lsn),
+    HAVING count(*) > least(count(DISTINCT product_id), count(is_deleted), count(last_lsn),
                             count(last_seq), count(last_event_id))
 )"""
 
@@ -311,7 +311,7 @@ def stored_repeat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STORED_REPEAT_DRIFT_SQL = f"""{_WITH_RUNS}, last_receipts AS (
-    FROM stored_receipts SEMI JOIN sound_states USING (run_id)
+    FROM stored_receipts ANTI JOIN unusable_states USING (run_id)
     WHERE batch_id = 'B3'
       AND run_id NOT IN (SELECT run_id FROM stored_ledger GROUP BY run_id, event_id HAVING count(*) > 1)
       AND run_id NOT IN (SELECT run_id FROM stored_receipts GROUP BY run_id, batch_id HAVING count(*) > 1)
@@ -356,7 +356,8 @@ SELECT run_id, {STATE_COLUMNS}
 FROM (
     SELECT *, NULL AS batch_no FROM stored_state
     UNION ALL SELECT run_id, {STATE_COLUMNS}, batch_no FROM versions WHERE batch_no > 0
-) JOIN progress USING (run_id) SEMI JOIN sound_states USING (run_id)
+) JOIN progress USING (run_id)
+SEMI JOIN stored_state USING (run_id) ANTI JOIN unusable_states USING (run_id)
 WHERE batches_done < 3 AND (batch_no IS NULL OR batch_no > batches_done)
 QUALIFY row_number() OVER (
     PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, batch_no NULLS FIRST) = 1"""

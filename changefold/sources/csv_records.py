@@ -21,8 +21,10 @@ from changefold.functions.csv_text import (
 from changefold.sources.reports import part_order
 from changefold.sources.workspace import Workspace
 
-# A file up to this size is parsed by one task. A larger one is split, and no record may exceed it.
+# A file up to this size is parsed by one task; a larger one is split.
 WHOLE_FILE_BYTES = 32 * 2**20
+# In a split file, a quoted field that runs on for longer than this is taken as never closed.
+MAX_RECORD_BYTES = 32 * 2**20
 
 
 class MalformedCsv(ValueError):
@@ -120,7 +122,7 @@ def _large_file_records(text: DataFrame, workspace: Workspace) -> DataFrame:
     is_whole = "is_odd = 0 AND odd % 2 = 0"
     fragments = project(lines.where(f"NOT ({is_whole})"), "*", span="(odd + 1) DIV 2")
     sizes = aggregate(fragments, ["part", "span"], size="sum(octet_length(value) + 1)")
-    if runaway := sizes.where(f"size > {WHOLE_FILE_BYTES}").first():
+    if runaway := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
         raise MalformedCsv(f"{runaway.part.name} has a quote that is not closed")
     rejoined = aggregate(
         fragments,
