@@ -6,12 +6,12 @@ stray or edited rows, and any number of copies of one row. Every check returns o
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals, union
 from changefold.functions.versions import position_of, struct_of
 from changefold.operators.constraints import ledger_rules
 from changefold.operators.decide import decide_events, decide_winners, rank_in_batch
 from changefold.operators.merge import merge_state
-from changefold.operators.receipts import LEDGER_COUNTS, count_state, running_receipts, totals
+from changefold.operators.receipts import LEDGER_COUNTS, count_state, running_receipts
 from changefold.operators.replay import applied_by
 from changefold.operators.skew import HotKeys, lookup_join
 from changefold.spec import (

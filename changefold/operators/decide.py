@@ -80,6 +80,21 @@ def decide_events(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG
     )
 
 
+def trim_outcomes(outcomes: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """No more of ``decide_events`` than ledger, state and receipts need, so that it stores cheaply.
+
+    Only applied events keep their ``version``, which has the payload of ``spec``.
+    """
+    return project(
+        outcomes,
+        *spec.event_key,
+        *spec.key,
+        *("batch_id", "batch_ord", "decision", "superseded", "prior"),
+        winner=f"struct({event_id_of('winner', spec)})",
+        version=f"IF(decision = '{APPLY}', {event_version(spec)}, NULL)",
+    )
+
+
 def as_ledger(outcomes: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """The outcomes of ``decide_events`` as ledger rows."""
     fields = zip(spec.prior_position, spec.state_position, strict=True)

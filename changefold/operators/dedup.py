@@ -21,16 +21,12 @@ def first_arrivals(
     return first_per_key(deliveries, spec.event_key, order)
 
 
-def unseen(rows: DataFrame, history: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in ``history``. Keys are unique on both sides.
-
-    History is first narrowed to the keys at hand. While those are few enough for Spark to
-    broadcast, its key column is scanned but never shuffled; an anti join alone would shuffle it.
-    """
-    if history is None:
-        return rows
-    known = history.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
-    return rows.join(known, list(keys), "left_anti").selectExpr(*rows.columns)
+def counted_arrivals(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """``first_arrivals`` with each event's number of ``deliveries`` in place of its arrival."""
+    fields = [name for name in deliveries.columns if name not in (*spec.event_key, "arrival_ord")]
+    first = f"min_by(struct({', '.join(fields)}), arrival_ord)"
+    per_id = aggregate(deliveries, spec.event_key, first=first, deliveries="count(*)")
+    return project(per_id, *spec.event_key, "first.*", "deliveries")
 
 
 def delivery_counts(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
@@ -38,14 +34,26 @@ def delivery_counts(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFra
     return aggregate(deliveries, spec.event_key, deliveries="count(*)")
 
 
-def count_load(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """The load receipt of each scope: rows received, events kept, surplus rows and their ids.
+def unseen(rows: DataFrame, history: DataFrame | None, key: str, source: DataFrame) -> DataFrame:
+    """The rows whose ``key``, unique on both sides, is not in ``history``.
+
+    History is first narrowed to the keys in ``source``, the raw input that the rows came from.
+    While that is small enough for Spark to broadcast, history's key column is scanned but never
+    shuffled, as it would be by the anti join alone.
+    """
+    if history is None:
+        return rows
+    known = history.select(key).join(source.select(key).distinct(), key, "left_semi")
+    return project(rows.join(known, key, "left_anti"), *rows.columns)
+
+
+def count_load(counts: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """The load receipt of each scope, from each event's number of ``deliveries``.
 
-    ``duplicate_identity`` joins the redelivered ids with ``;``. Their size is measured first, and
-    beyond ``MAX_IDENTITY_BYTES`` the column is null rather than cut short; ``delivery_counts``
-    gives the same ids as a table of any size.
+    ``duplicate_event_ids`` counts surplus rows, and ``duplicate_identity`` joins their ids with
+    ``;``. The size of that list is measured first, and beyond ``MAX_IDENTITY_BYTES`` the column is
+    null rather than cut short; ``counts`` has the same ids as a table of any size.
     """
-    counts = delivery_counts(deliveries, spec)
     redelivered = f"IF(deliveries > 1, string({spec.event_id}), NULL)"
     sizes = aggregate(counts, spec.scope, size=f"sum(octet_length({redelivered}) + 1)")
     fits = aggregate(sizes, [], fits=f"coalesce(max(size), 0) <= {MAX_IDENTITY_BYTES}").scalar()

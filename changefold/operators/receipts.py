@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals, union
 from changefold.spec import (
     APPLY,
     CATALOG,
@@ -29,11 +29,6 @@ _MOVEMENTS = {
 }
 
 
-def totals(*columns: str) -> dict[str, str]:
-    """Aggregates that add up each column under its own name, with 0 for no values."""
-    return {column: f"coalesce(sum({column}), 0)" for column in columns}
-
-
 def count_state(state: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``state_rows``, ``active_rows`` and ``deleted_rows`` of each scope."""
     return aggregate(

@@ -7,16 +7,18 @@ current. Earlier deliveries stay on storage, and can still be found through earl
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals
 from changefold.functions.text import is_present
 from changefold.operators.intake import BASELINE_COLUMNS, BASELINE_RULES, EVENT_COLUMNS, event_rules
 from changefold.operators.rules import Rules, broken_bits
 from changefold.plans.feed import Feed
 from changefold.plans.run import Run, require_no_drift
+from changefold.session import together
 from changefold.sources.contract import (
     BASELINE_FILE,
     CONTRACT_FILE,
@@ -74,41 +76,31 @@ def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
     draft.commit()
 
 
-def check_inputs(feed: Feed, record_rules: Rules | None = None) -> list[InputCheck]:
-    """Validate every row of both inputs in one job. Redeliveries are validated like any row."""
-    rules = {
-        "base_catalog": {**(record_rules or {}), **BASELINE_RULES},
-        "cdc_events": {**(record_rules or {}), **event_rules(feed.plan.declares)},
-    }
-    repeated_bit = 2 ** len(rules["base_catalog"])
-    repeated = f"{is_present('product_id')} AND count(*) > 1"
-    counts = {"source_rows": "count(*)", "invalid_rows": "count_if(bits > 0)", "bits": "bit_or(bits)"}
-    per_product = aggregate(
-        project(feed.baseline, "product_id", bits=broken_bits(rules["base_catalog"])),
-        ["product_id"],
-        source_rows="count(*)",
-        invalid_rows=f"IF({repeated}, count(*), count_if(bits > 0))",
-        bits=f"bit_or(bits) | IF({repeated}, {repeated_bit}, 0)",
+def _check(table_name: str, rows: DataFrame, rules: Rules, unique: str | None = None) -> InputCheck:
+    """Count an input's rows and the invalid ones. Every row of a repeated ``unique`` key is one."""
+    names, flagged = list(rules), project(rows, "*", bits=broken_bits(rules))
+    counts = {"size": "count(*)", "invalid": "count_if(bits > 0)", "bits": "bit_or(bits)"}
+    if unique:
+        repeated = f"{is_present(unique)} AND count(*) > 1"
+        counts["invalid"] = f"IF({repeated}, count(*), {counts['invalid']})"
+        counts["bits"] += f" | IF({repeated}, {2 ** len(names)}, 0)"
+        names.append("DUPLICATE_KEY")
+    groups = aggregate(flagged, [unique] if unique else [], **counts)
+    overall = aggregate(groups, [], **totals("size", "invalid"), bits="coalesce(bit_or(bits), 0)")
+    size, invalid, bits = overall.first()
+    broken = tuple(name for place, name in enumerate(names) if bits >> place & 1)
+    return InputCheck(table_name, size, invalid, broken)
+
+
+def check_inputs(feed: Feed, record_rules: Rules) -> list[InputCheck]:
+    """Validate every row of both inputs, redeliveries too, by their own and ``record_rules``."""
+    base_rules = {**record_rules, **BASELINE_RULES}
+    log_rules = {**record_rules, **event_rules(feed.plan.declares)}
+    return together(
+        feed.spark,
+        lambda: _check("base_catalog", feed.baseline, base_rules, unique="product_id"),
+        lambda: _check("cdc_events", feed.log, log_rules),
     )
-    log = aggregate(project(feed.log, bits=broken_bits(rules["cdc_events"])), [], **counts)
-    found = aggregate(
-        union(
-            project(per_product, "*", table_name="'base_catalog'"),
-            project(log, "*", table_name="'cdc_events'"),
-        ),
-        ["table_name"],
-        source_rows="sum(source_rows)",
-        invalid_rows="sum(invalid_rows)",
-        bits="coalesce(bit_or(bits), 0)",
-    )
-    totals = {name: counted for name, *counted in found.collect()}
-    checks = []
-    for table, table_rules in rules.items():
-        source_rows, invalid_rows, bits = totals.get(table, (0, 0, 0))
-        names = enumerate([*table_rules, "DUPLICATE_KEY"])
-        broken = tuple(name for place, name in names if bits >> place & 1)
-        checks.append(InputCheck(table, source_rows, invalid_rows, broken))
-    return checks
 
 
 def _refuse_faulty(checks: list[InputCheck]) -> None:
@@ -124,10 +116,15 @@ def _refuse_faulty(checks: list[InputCheck]) -> None:
         raise DeliveryRefused("; ".join(reasons), checks)
 
 
-def _write_delivery(feed: Feed, folder: str, workspace: Workspace) -> None:
-    run = Run.of_feed(feed, workspace)
+def _validate_and_write(
+    feed: Feed, record_rules: Rules, folder: str, workspace: Workspace
+) -> list[InputCheck]:
+    checks = check_inputs(feed, record_rules)
+    _refuse_faulty(checks)
+    run = Run.of_feed(replace(feed, is_validated=True), workspace)
     require_no_drift(run.drift)
     run.write_reports(folder, feed.contract_id)
+    return checks
 
 
 def deliver_feed(feed: Feed, output_dir: str) -> list[InputCheck]:
@@ -138,24 +135,23 @@ def deliver_feed(feed: Feed, output_dir: str) -> list[InputCheck]:
         DriftError: If repeating the last batch changes anything.
     """
     with publishing(feed.spark, output_dir) as folder, Workspace(feed.spark) as workspace:
-        checks = check_inputs(feed)
-        _refuse_faulty(checks)
-        _write_delivery(feed, folder, workspace)
-    return checks
+        return _validate_and_write(feed, {}, folder, workspace)
 
 
-def _input_paths(files: FileSystem, input_dir: str, prefix: str = "") -> Iterator[str]:
+def _input_paths(files: FileSystem, folder: str, output: str, prefix: str = "") -> Iterator[str]:
     """The relative paths of a folder's files. A CSV input that comes in parts counts as one."""
-    for name, is_folder in files.entries(f"{input_dir}/{prefix}"):
-        if is_folder and prefix + name not in (BASELINE_FILE, EVENTS_FILE):
-            yield from _input_paths(files, input_dir, f"{prefix}{name}/")
-        else:
+    for name, is_folder in files.entries(folder):
+        path = f"{folder}/{name}"
+        if not is_folder or prefix + name in (BASELINE_FILE, EVENTS_FILE):
             yield prefix + name
+        elif not files.is_same(path, output):
+            yield from _input_paths(files, path, output, f"{prefix}{name}/")
 
 
-def accept_contract(spark: SparkSession, input_dir: str) -> Contract:
+def _accept_contract(spark: SparkSession, input_dir: str, output_dir: str) -> Contract:
     """Read an input folder's contract, and check all that needs no look at the records."""
-    paths = sorted(_input_paths(FileSystem(spark, input_dir), input_dir))
+    files = FileSystem(spark, input_dir)
+    paths = sorted(_input_paths(files, input_dir, output_dir)) if files.exists(input_dir) else []
     if absent := {CONTRACT_FILE, BASELINE_FILE, EVENTS_FILE}.difference(paths):
         raise DeliveryRefused(f"the input folder lacks {sorted(absent)}")
     contract = read_contract(spark, f"{input_dir}/{CONTRACT_FILE}")
@@ -179,13 +175,14 @@ def deliver_folder(spark: SparkSession, input_dir: str, output_dir: str) -> str:
 
     The input holds ``cdc_contract.json``, ``base_catalog.csv`` and ``cdc_events.csv``. Either CSV
     may be one file of any size or a folder of numbered parts. Record order is arrival order.
+    An output folder that lies inside the input folder does not count as input.
 
     Raises:
         DeliveryRefused: If the files, headers, position order or any record break the contract.
         DriftError: If repeating the last batch changes anything.
     """
     with publishing(spark, output_dir) as folder, Workspace(spark) as workspace:
-        contract = accept_contract(spark, input_dir)
+        contract = _accept_contract(spark, input_dir, output_dir)
         inputs = (
             (f"{input_dir}/{BASELINE_FILE}", contract.base_headers, BASELINE_COLUMNS),
             (f"{input_dir}/{EVENTS_FILE}", contract.event_headers, EVENT_COLUMNS),
@@ -197,6 +194,5 @@ def deliver_folder(spark: SparkSession, input_dir: str, output_dir: str) -> str:
         # Parsed once and stored, so that the rows delivered are the very rows validated.
         baseline, log = workspace.keep_all(*records)
         feed = Feed(baseline, log, BatchPlan(tuple(contract.batch_order)), contract.contract_id)
-        _refuse_faulty(check_inputs(feed, _RECORD_RULES))
-        _write_delivery(feed, folder, workspace)
+        _validate_and_write(feed, _RECORD_RULES, folder, workspace)
     return folder

@@ -8,7 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.operators.dedup import first_arrivals
-from changefold.operators.intake import seed_state, valid_baseline, valid_deliveries
+from changefold.operators.intake import (
+    seed_state,
+    type_baseline,
+    type_deliveries,
+    valid_baseline,
+    valid_deliveries,
+)
 from changefold.operators.merge import merge_state
 from changefold.sources.tables import read_table
 from changefold.spec import BatchPlan
@@ -19,12 +25,14 @@ class Feed:
     """A baseline and a change log as received, all fields as text, and their batch order.
 
     The derived tables leave invalid rows out, and are computed only when something reads them.
+    ``is_validated`` says that every row has been checked already, so there are none to leave out.
     """
 
     baseline: DataFrame
     log: DataFrame
     plan: BatchPlan
     contract_id: str = "catalog-feed"
+    is_validated: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Feed:
@@ -42,11 +50,14 @@ class Feed:
     @cached_property
     def seed(self) -> DataFrame:
         """The state at takeover."""
-        return seed_state(valid_baseline(self.baseline))
+        typed = type_baseline if self.is_validated else valid_baseline
+        return seed_state(typed(self.baseline))
 
     @cached_property
     def deliveries(self) -> DataFrame:
         """The typed log, redeliveries included."""
+        if self.is_validated:
+            return type_deliveries(self.log)
         return valid_deliveries(self.log, self.plan)
 
     @cached_property

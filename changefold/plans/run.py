@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, union
 from changefold.functions.text import text_literal
-from changefold.operators.dedup import count_load, delivery_counts, first_arrivals
+from changefold.operators.dedup import count_load, counted_arrivals
 from changefold.operators.diff import measure_drift
 from changefold.operators.merge import live_rows
 from changefold.operators.receipts import count_decisions, count_state
@@ -61,7 +61,7 @@ class Run:
 
     spec: TableSpec
     seed: DataFrame
-    deliveries: DataFrame
+    events: DataFrame
     tables: Tables
     load_receipt: DataFrame
     drift: DataFrame
@@ -77,12 +77,12 @@ class Run:
         spec: TableSpec = CATALOG,
     ) -> Run:
         """Deduplicate typed ``deliveries``, replay ``batches`` over ``seed``, and repeat the last."""
-        seed, events, load_receipt = workspace.keep_all(
-            seed, first_arrivals(deliveries, spec).drop("arrival_ord"), count_load(deliveries, spec)
-        )
-        tables = Tables(*workspace.keep_all(*replay(seed, events, batches, spec)))
+        seed, events = workspace.keep_all(seed, counted_arrivals(deliveries, spec))
+        results = replay(seed, events, batches, spec)
+        load_receipt, *stored = workspace.keep_all(count_load(events, spec), *results)
+        tables = Tables(*stored)
         drift = workspace.keep(repeat_drift(tables, events, last_batch, workspace, spec))
-        return cls(spec, seed, deliveries, tables, load_receipt, drift)
+        return cls(spec, seed, events, tables, load_receipt, drift)
 
     @classmethod
     def of_feed(cls, feed: Feed, workspace: Workspace) -> Run:
@@ -133,18 +133,18 @@ class Run:
         together(
             state.sparkSession,
             *(partial(write_report, rows, f"{folder}/{name}", order) for name, rows, order in csv),
-            partial(write_load_receipt, self.load_receipt, self.deliveries, folder, spec),
+            partial(write_load_receipt, self.load_receipt, self.events, folder, spec),
             lambda: write_json(self.summary(contracts), f"{folder}/{SUMMARY_REPORT}"),
         )
 
 
 def write_load_receipt(
-    receipt: DataFrame, deliveries: DataFrame, folder: str, spec: TableSpec = CATALOG
+    receipt: DataFrame, counts: DataFrame, folder: str, spec: TableSpec = CATALOG
 ) -> DataFrame:
     """Write the result of ``count_load``, and the redelivered ids too if it could not list them."""
     written = write_report(receipt, f"{folder}/{LOAD_REPORT}", spec.scope)
     if not written.where("duplicate_event_ids > 0 AND duplicate_identity IS NULL").isEmpty():
-        redelivered = delivery_counts(deliveries, spec).where("deliveries > 1")
+        redelivered = counts.where("deliveries > 1")
         write_report(redelivered, f"{folder}/{REDELIVERIES_REPORT}", spec.event_key)
     identity = "IF(duplicate_event_ids = 0, '', duplicate_identity)"
     return project(written, "* EXCEPT (duplicate_identity)", duplicate_identity=identity)

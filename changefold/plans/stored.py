@@ -9,8 +9,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
-from changefold.operators.decide import as_ledger, decide_events
+from changefold.frames import aggregate, project, totals, union
+from changefold.functions.versions import state_fields
+from changefold.operators.decide import as_ledger, decide_events, trim_outcomes
 from changefold.operators.dedup import first_arrivals, unseen
 from changefold.operators.intake import (
     rejected_baseline,
@@ -24,7 +25,6 @@ from changefold.operators.receipts import (
     count_receipt,
     count_state,
     running_receipts,
-    totals,
     upsert_receipts,
 )
 from changefold.operators.replay import applied_by, new_decisions, select_batch
@@ -83,9 +83,9 @@ def load_events(draft: Draft, log: DataFrame, plan: BatchPlan) -> None:
     or redeliveries of it, adds nothing.
     """
     events = first_arrivals(valid_deliveries(log, plan))
-    new_events = unseen(events, draft.base.find("events"), ["event_id"])
+    new_events = unseen(events, draft.base.find("events"), "event_id", log)
     rejects = rejected_deliveries(log, plan)
-    new_rejects = unseen(rejects, draft.base.find("rejected_events"), ["arrival_ord"])
+    new_rejects = unseen(rejects, draft.base.find("rejected_events"), "arrival_ord", log)
     together(
         draft.spark,
         lambda: draft.append("events", new_events, partition_by="batch_id"),
@@ -94,14 +94,14 @@ def load_events(draft: Draft, log: DataFrame, plan: BatchPlan) -> None:
 
 
 def open_catalog(store: Store, feed: Feed) -> Store:
-    """Take over a feed's baseline and load its events into an empty store, in one commit."""
+    """Put a feed's first state and its events into an empty store, in one commit."""
     with store.draft() as draft:
         if draft.base.tables:
             raise ValueError(f"{store.root} already holds tables")
         together(
             store.spark,
-            lambda: take_over(draft, feed.baseline),
-            lambda: load_events(draft, feed.log, feed.plan),
+            lambda: set_state(draft, feed.seed),
+            lambda: draft.append("events", feed.events.drop("batch_ord"), partition_by="batch_id"),
         )
     return store
 
@@ -118,11 +118,15 @@ def advance(draft: Draft, events: DataFrame, batches: BatchPlan, spec: TableSpec
         opening = count_state(read_state(base, spec), spec)
     else:
         opening = select_batch(receipts, last_batch)
+    state = rows_touched(base, events, spec)
+    decided = decide_events(state, batches.number(events), spec.without_payload())
     with Workspace(draft.spark) as workspace:
-        state = rows_touched(base, events, spec)
-        outcomes = workspace.keep(decide_events(state, batches.number(events), spec.without_payload()))
+        outcomes = workspace.keep(trim_outcomes(decided, spec))
         new = running_receipts(batches.frame(draft.spark), opening, outcomes, spec)
-        changed = as_state_rows(outcomes.where(f"decision = '{APPLY}'"), spec)
+        applied = outcomes.where(f"decision = '{APPLY}'")
+        changed = project(applied, *spec.row_key, *state_fields("version", spec))
+        if len(batches) > 1:
+            changed = newest_rows(changed, spec)
         together(
             draft.spark,
             lambda: draft.append("ledger", as_ledger(outcomes, spec)),
@@ -181,10 +185,11 @@ def apply_stored_batch(
     """
     if batch_id not in plan.ids:
         raise ValueError(f"batch {batch_id!r} is not declared")
-    with store.draft() as draft:
+    with Workspace(store.spark) as workspace, store.draft() as draft:
         base = draft.base
         events = select_batch(base.table("events"), batch_id)
-        state = newest_rows(rows_touched(base, events, spec), spec)
+        touched = rows_touched(base, events, spec).drop(*spec.payload)
+        state = workspace.keep(newest_rows(touched, spec))
         ledger, receipts = base.find("ledger"), base.find("receipts")
         standing = None if ledger is None else select_batch(ledger, batch_id)
         draft.append("ledger", new_decisions(state, standing, events, spec))
@@ -195,4 +200,4 @@ def apply_stored_batch(
         receipt = count_receipt(batch, decisions, read_state(draft.preview(), spec), spec)
         draft.replace("receipts", receipt if receipts is None else upsert_receipts(receipts, receipt))
         draft.notes["last_batch"] = batch_id
-    return store.head()
+    return draft.preview()

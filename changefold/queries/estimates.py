@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals, union
 from changefold.functions.text import is_present
 from changefold.operators.dedup import delivery_counts
 from changefold.operators.lateness import lag_percentiles
-from changefold.operators.receipts import totals
 from changefold.operators.sketches import IdFilter, distinct_estimates, frequent_values
 from changefold.plans.feed import Feed
 from changefold.plans.id_filter import load_id_filter, save_id_filter
 from changefold.sources.store import Store
 from changefold.sources.tables import read_table
-from changefold.sources.workspace import scratch_path
+from changefold.sources.workspace import keep, scratch_path
 from changefold.spec import BatchPlan
 
 
@@ -51,11 +50,15 @@ def redelivery_screen(
     filter is sized for the whole log, which leaves room to add the newest batch to it.
     """
     feed = Feed.read(spark, data_dir)
-    deliveries = feed.deliveries
-    extent = {"size": "count(*)", "newest": "coalesce(max(batch_ord), 1)"}
-    size, newest = aggregate(feed.plan.number(deliveries), [], **extent).first()
+    ids = keep(project(feed.plan.number(feed.deliveries), "event_id", "batch_ord"))
+    size, newest = aggregate(
+        ids,
+        [],
+        size="hll_sketch_estimate(hll_sketch_agg(event_id))",
+        newest="coalesce(max(batch_ord), 0)",
+    ).first()
     store = Store(spark, output_dir or scratch_path(spark))
-    known = deliveries.where(feed.plan[: newest - 1].declares)
+    known = ids.where(f"batch_ord < {newest}")
     save_id_filter(store, IdFilter.build(known, "event_id", capacity=size))
-    arrived = delivery_counts(deliveries.where(feed.plan[newest - 1 : newest].declares))
+    arrived = delivery_counts(ids.where(f"batch_ord = {newest}"))
     return load_id_filter(store).screen(arrived, "event_id")

@@ -69,9 +69,8 @@ RAW_EVENT_LOAD_SQL = f"{WITH_EVENTS} SELECT * EXCLUDE (batch_no) FROM firsts"
 
 def load_receipt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the load receipt: valid deliveries, events kept, surplus deliveries and their ids."""
-    deliveries = Feed.read(spark, data_dir).deliveries
-    receipt = dedup.count_load(deliveries)
-    return write_load_receipt(receipt, deliveries, output_dir or scratch_path(spark))
+    counts = dedup.delivery_counts(Feed.read(spark, data_dir).deliveries)
+    return write_load_receipt(dedup.count_load(counts), counts, output_dir or scratch_path(spark))
 
 
 LOAD_COUNTS = """

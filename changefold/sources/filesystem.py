@@ -16,12 +16,18 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._path(root).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path(root).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_same(self, path: str, other: str) -> bool:
+        """Whether ``other``, which may lie on any file system, is another spelling of ``path``."""
+        paths = self._path(path), self._path(other)
+        first, second = (at.getFileSystem(self._settings).makeQualified(at) for at in paths)
+        return first.equals(second)
+
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, with the empty and hidden files that Spark's readers pass over."""
         statuses = self._files.listStatus(self._path(folder))

@@ -7,7 +7,6 @@ in the order of their numbers.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changefold.frames import aggregate, project
@@ -23,8 +22,6 @@ _DIALECT = {
 }
 # A part that may hold line feeds within fields is read by one task, so parts are kept small.
 ROWS_PER_PART = 2_000_000
-# Up to this many parts, the table of their first record numbers is broadcast.
-_MAX_BROADCAST_PARTS = 200_000
 
 
 def part_order(file_name: str) -> str:
@@ -50,16 +47,19 @@ def read_report(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 def number_records(report: DataFrame) -> DataFrame:
     """Add ``record_no``, each row's place from 1, to a report fresh from ``read_report``.
 
-    A part is read in order by one task, where row ids are consecutive. So it is enough to count
-    the parts, add the counts up, and shift each part's ids; the rows are not sorted again.
+    Rows are numbered within their part, in the order in which they are read, and then shifted by
+    the sizes of the earlier parts. No task sees more than a part, or one count of each.
     """
-    rows = project(report, "*", _part="_metadata.file_name", _id="monotonically_increasing_id()")
-    parts = aggregate(rows, ["_part"], records="count(*)", last_id="max(_id)")
-    records_so_far = f"sum(records) OVER (ORDER BY {part_order('_part')})"
-    shifts = project(parts, "_part", _shift=f"{records_so_far} - last_id")
-    if len(report.inputFiles()) <= _MAX_BROADCAST_PARTS:
-        shifts = F.broadcast(shifts)
-    return project(rows.join(shifts, "_part"), *report.columns, record_no="_id + _shift")
+    rows = project(report, "*", _part="_metadata.file_name")
+    sizes = aggregate(rows, ["_part"], size="count(*)")
+    earlier = f"sum(size) OVER (ORDER BY {part_order('_part')}) - size"
+    numbered = project(
+        project(rows, "*", _read="monotonically_increasing_id()"),
+        "*",
+        _place="row_number() OVER (PARTITION BY _part ORDER BY _read)",
+    )
+    shifted = numbered.join(project(sizes, "_part", _earlier=earlier), "_part")
+    return project(shifted, *report.columns, record_no="_earlier + _place")
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:

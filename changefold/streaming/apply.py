@@ -47,10 +47,11 @@ def apply_declared_batches(plan: BatchPlan) -> Step:
     def step(draft: Draft, rows: DataFrame) -> None:
         deliveries = plan.number(valid_deliveries(rows, plan))
         firsts = first_arrivals(deliveries, order=("batch_ord", "arrival_ord"))
+        undecided = unseen(firsts, draft.base.find("ledger"), "event_id", rows).drop("arrival_ord")
         with Workspace(draft.spark) as workspace:
             events, pending = together(
                 draft.spark,
-                lambda: workspace.keep(unseen(firsts, draft.base.find("ledger"), ["event_id"])),
+                lambda: workspace.keep(undecided),
                 lambda: pending_batches(draft.base, plan),
             )
             if arrived := aggregate(events, [], places="collect_set(batch_ord)").first().places:

@@ -4,12 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals, union
 from changefold.operators.dedup import first_arrivals, unseen
 from changefold.operators.intake import rejected_deliveries, valid_deliveries
 from changefold.operators.lateness import with_marks
 from changefold.operators.merge import newest_events
-from changefold.operators.receipts import totals
 from changefold.plans.stored import load_events
 from changefold.session import together
 from changefold.sources.store import Draft
@@ -24,7 +23,7 @@ _BEFORE_ALL_ARRIVALS = -(2**63)
 def new_events(draft: Draft, rows: DataFrame, plan: BatchPlan, known_in: str) -> DataFrame:
     """A trigger's first valid deliveries of ids that the stored table ``known_in`` lacks."""
     events = first_arrivals(valid_deliveries(rows, plan))
-    return unseen(events, draft.base.find(known_in), ["event_id"])
+    return unseen(events, draft.base.find(known_in), "event_id", rows)
 
 
 def store_events(plan: BatchPlan) -> Step:

@@ -6,9 +6,8 @@ expected to land once.
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, first_per_key, project, union
+from changefold.frames import aggregate, first_per_key, project, totals, union
 from changefold.operators.landing import FILE_KEY, file_digests
-from changefold.operators.receipts import totals
 from changefold.sources.store import Draft, Version
 from changefold.sources.workspace import Workspace
 from changefold.streaming.runner import Step

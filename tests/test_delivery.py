@@ -75,7 +75,7 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
 
 
 def test_a_new_delivery_takes_the_place_of_the_earlier_and_a_refusal_leaves_none(spark, tmp_path, capsys):
-    output = str(tmp_path / "out")
+    output = str(tmp_path / "repriced" / "inside the input")
     with publishing(spark, output) as earlier:
         (Path(earlier) / "report").write_text("earlier")
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from changefold import CATALOG, BatchPlan, Tables, TableSpec
-from changefold.operators.dedup import count_load
+from changefold.operators.dedup import count_load, delivery_counts
 from changefold.operators.diff import diff_tables, measure_drift
 from changefold.operators.merge import effective_events, empty_state, merge_state
 from changefold.operators.replay import apply_batch, replay
@@ -49,7 +49,7 @@ def test_the_sample_gives_the_hand_worked_tables(tables):
 
 
 def test_surplus_deliveries_are_counted_by_row_and_listed_by_id(feed):
-    assert as_text(count_load(feed.deliveries)) == records(sample.LOAD_RECEIPT)
+    assert as_text(count_load(delivery_counts(feed.deliveries))) == records(sample.LOAD_RECEIPT)
 
 
 @pytest.mark.parametrize(
