@@ -1,4 +1,4 @@
-"""The command line: deliver an input folder, or run one of the ready-made jobs."""
+"""The command line: deliver an input folder, compare deliveries, or run a job or a stream."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from changefold.plans.compare import compare_deliveries
 from changefold.plans.delivery import DeliveryRefused, deliver_folder
 from changefold.queries import (
     audits,
@@ -19,6 +20,8 @@ from changefold.queries import (
     replay,
 )
 from changefold.session import build_session
+from changefold.sources.store import Store
+from changefold.streaming.jobs import STREAM_JOBS, start_job
 
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -40,6 +43,13 @@ def _deliver(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compare(arguments: argparse.Namespace) -> int:
+    reports = sorted(compare_deliveries(build_session(), *arguments.folders).collect())
+    for report, rows_before, rows_after, drift_rows in reports:
+        print(f"{report}: {rows_before} and {rows_after} rows, {drift_rows} on one side only")
+    return int(any(report.drift_rows for report in reports))
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, job in ready_made_jobs().items():
         print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
@@ -58,6 +68,13 @@ def _run(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stream(arguments: argparse.Namespace) -> int:
+    trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
+    store = Store(build_session(), arguments.store)
+    start_job(arguments.job, arguments.data, arguments.landing, store, trigger).awaitTermination()
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = argparse.ArgumentParser(prog="changefold", description=__doc__)
@@ -68,6 +85,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     deliver.add_argument("--output", required=True, help="folder in which deliveries are published")
     deliver.set_defaults(command=_deliver)
 
+    compare = commands.add_parser("compare", help="compare the CSV reports of two deliveries")
+    compare.add_argument("folders", nargs=2, metavar="REPORTS")
+    compare.set_defaults(command=_compare)
+
     commands.add_parser("list", help="describe the ready-made jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", help="run a ready-made job over a data folder")
@@ -76,5 +97,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     run.add_argument("--output", help="where to write; without it, the first rows are shown")
     run.set_defaults(command=_run)
 
+    stream = commands.add_parser("stream", help="keep a store current from a landing folder")
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--data", required=True, help="folder with plan, baseline or manifest")
+    stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
+    stream.add_argument("--store", required=True, help="folder of the tables and saved progress")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
+    stream.set_defaults(command=_stream)
+
     arguments = parser.parse_args(argv)
     return arguments.command(arguments)

@@ -60,7 +60,7 @@ def broken_links(events: DataFrame, tables: Tables, spec: TableSpec) -> DataFram
 
 
 def wrong_winners(events: DataFrame, tables: Tables, spec: TableSpec) -> DataFrame:
-    """Each key and receipted batch whose ledger rows do not name exactly one winner, the right one."""
+    """Each key and receipted batch whose ledger rows do not name the right winner, just once."""
     group = [*spec.batch_key, *spec.key]
     ranked = project(
         rank_in_batch(events, spec), spec.event_id, *group, expected_winner="winner_event_id"
@@ -68,7 +68,8 @@ def wrong_winners(events: DataFrame, tables: Tables, spec: TableSpec) -> DataFra
     claims = project(
         tables.ledger, *spec.event_key, "winner_event_id", won=f"decision IN ('{APPLY}', '{STALE}')"
     )
-    wrong = f"NOT (winner_event_id <=> expected_winner) OR won AND {spec.event_id} <> expected_winner"
+    wrong = f"""winner_event_id IS DISTINCT FROM expected_winner
+        OR (won AND {spec.event_id} <> expected_winner)"""
     # The events themselves take part too, so that a group without any ledger row is reported.
     unclaimed = project(events, *group, position=f"struct({', '.join(spec.position)})")
     groups = aggregate(
@@ -123,7 +124,7 @@ def wrong_prior_positions(
     return project(
         pairs.where(f"{struct_of(spec.prior_position)} <> {position_of('prior', spec)}"),
         "* EXCEPT (prior)",
-        **{f"expected_{name.removeprefix('last_')}": f"prior.{name}" for name in spec.state_position},
+        *(f"prior.{name} AS expected_{name.removeprefix('last_')}" for name in spec.state_position),
     )
 
 
@@ -173,9 +174,10 @@ def _recount(
 def wrong_receipt_counts(
     seed: DataFrame, events: DataFrame, tables: Tables, plan: BatchPlan, spec: TableSpec
 ) -> DataFrame:
-    """Each count on a receipt that is not as ``recounted``. An absent receipt counts as all null."""
+    """Each count on a receipt that is not as ``recounted``. An absent receipt is all null."""
     counts = f"struct({', '.join(RECEIPT_COUNTS)})"
-    recounts = project(_recount(seed, events, tables, plan, spec), *spec.batch_key, "receipted", recount=counts)
+    recounted = _recount(seed, events, tables, plan, spec)
+    recounts = project(recounted, *spec.batch_key, "receipted", recount=counts)
     receipts = union(
         lookup_join(tables.receipts, recounts, spec.batch_key), recounts.where("NOT receipted")
     )

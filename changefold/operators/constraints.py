@@ -46,7 +46,7 @@ def ledger_rules(spec: TableSpec) -> Rules:
 
 
 def _adds_up(total: str, *parts: str) -> str:
-    """True unless all counts are present and disagree. Decimals keep wild counts from overflowing."""
+    """True unless all counts are present and disagree. As decimals, wild counts cannot overflow."""
     added = " + ".join(f"CAST({part} AS DECIMAL(20,0))" for part in parts)
     return f"({total} = {added}) IS NOT FALSE"
 

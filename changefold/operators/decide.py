@@ -115,7 +115,7 @@ def build_ledger(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG)
 
 
 def rank_in_batch(events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """Add ``batch_rank`` (1 is newest), ``group_size`` and ``winner_event_id`` per key and batch."""
+    """Add ``batch_rank`` (1 is newest), ``group_size`` and ``winner_event_id`` by key and batch."""
     measured = over_groups(
         events,
         keys=[*spec.row_key, "batch_id"],

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, first_per_key, project
 from changefold.functions.text import text_array
+from changefold.operators.key_filter import narrow
 from changefold.operators.windows import group_min, over_groups
 from changefold.spec import CATALOG, BatchPlan, TableSpec
 
@@ -37,13 +38,12 @@ def delivery_counts(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFra
 def unseen(rows: DataFrame, history: DataFrame | None, key: str, source: DataFrame) -> DataFrame:
     """The rows whose ``key``, unique on both sides, is not in ``history``.
 
-    History is first narrowed to the keys in ``source``, the raw input that the rows came from.
-    While that is small enough for Spark to broadcast, history's key column is scanned but never
-    shuffled, as it would be by the anti join alone.
+    History is first narrowed by the keys in ``source``, the raw input that the rows came from, so
+    that little of it is shuffled and the rows are computed only once.
     """
     if history is None:
         return rows
-    known = history.select(key).join(source.select(key).distinct(), key, "left_semi")
+    known = narrow(history.select(key), source, [key])
     return project(rows.join(known, key, "left_anti"), *rows.columns)
 
 

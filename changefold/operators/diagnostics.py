@@ -49,7 +49,7 @@ def tombstone_activity(state: DataFrame, events: DataFrame, spec: TableSpec = CA
 
 def decisions_by_op(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``event_count`` by batch, op, decision and ``prior_state``: ABSENT, LIVE or TOMBSTONE."""
-    met = "CASE WHEN prior IS NULL THEN 'ABSENT' WHEN prior.is_deleted THEN 'TOMBSTONE' ELSE 'LIVE' END"
+    met = "IF(prior IS NULL, 'ABSENT', IF(prior.is_deleted, 'TOMBSTONE', 'LIVE'))"
     outcomes = project(decide_events(state, events, spec.without_payload()), "*", prior_state=met)
     cell = [*spec.batch_key, "op", "prior_state", "decision"]
     return aggregate(outcomes, cell, event_count="count(*)")

@@ -84,7 +84,7 @@ def scan_change_logs(files: DataFrame) -> DataFrame:
 
 
 def flag_first_records(records: DataFrame) -> DataFrame:
-    """Add ``is_first``: the record has an event id, and no earlier record of its file has that id."""
+    """Add ``is_first``: the record has an event id that no earlier record of its file has."""
     numbered = over_groups(
         project(records, "*", _id="coalesce(event_id, '')"),
         keys=["handover_id", "_id"],

@@ -1,7 +1,7 @@
 """Checking landed files by their bytes: against the senders' manifest, and against each other.
 
-``files`` has ``handover_id``, ``path`` and ``content``; ``manifest`` has the announced ``sha256`` in
-place of the content. Contents are hashed where they are read, so only digests are shuffled.
+``files`` has ``handover_id``, ``path`` and ``content``; ``manifest`` has the announced ``sha256``
+in place of the content. Contents are hashed where they are read, so only digests are shuffled.
 """
 
 from pyspark.sql import DataFrame

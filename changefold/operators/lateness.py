@@ -35,7 +35,9 @@ def with_marks(events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     )
 
 
-def lateness_by_batch(events: DataFrame, batches: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+def lateness_by_batch(
+    events: DataFrame, batches: DataFrame, spec: TableSpec = CATALOG
+) -> DataFrame:
     """For each of ``batches``: its events, the late ones, its position range and its worst lag."""
     leading = spec.position[0]
     return aggregate(

@@ -9,7 +9,7 @@ from changefold.spec import CATALOG, TableSpec
 
 
 def _side_by_side(state: DataFrame, mirror: DataFrame, value: str, spec: TableSpec) -> DataFrame:
-    """The keys whose ``value`` differs, with the value as ``truth`` and ``copy``, null if absent."""
+    """The keys whose ``value`` differs, with it as ``truth`` and ``copy``, null where absent."""
     truth = project(state, *spec.row_key, truth=value)
     copy = project(mirror, *spec.row_key, copy=value)
     return truth.join(copy, spec.row_key, "full").where("NOT (truth <=> copy)")
@@ -43,6 +43,6 @@ def sync_writes(state: DataFrame, mirror: DataFrame, spec: TableSpec = CATALOG)
     return project(
         _side_by_side(live_rows(state), live_rows(mirror), payload, spec),
         *spec.row_key,
-        action="CASE WHEN copy IS NULL THEN 'INSERT' WHEN truth IS NULL THEN 'DELETE' ELSE 'UPDATE' END",
+        action="IF(copy IS NULL, 'INSERT', IF(truth IS NULL, 'DELETE', 'UPDATE'))",
         **{column: f"truth.{column}" for column in spec.payload},
     )

@@ -7,6 +7,7 @@ from changefold.spec import (
     APPLY,
     CATALOG,
     DECISION_COUNTS,
+    EVENT_COUNTS,
     RECEIPT_COUNTS,
     STALE,
     TableSpec,
@@ -29,6 +30,11 @@ _MOVEMENTS = {
 }
 
 
+def _gather(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Bring each scope's rows together, which are never more than a few per declared batch."""
+    return rows.repartition(*spec.scope) if spec.scope else rows.coalesce(1)
+
+
 def count_state(state: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``state_rows``, ``active_rows`` and ``deleted_rows`` of each scope."""
     return aggregate(
@@ -76,10 +82,11 @@ def running_receipts(
             **{name: f"sum({movement})" for name, movement in _MOVEMENTS.items()},
         ),
     )
-    # From here on a scope has a few rows per declared batch, so one shuffle serves both steps.
-    parts = parts.repartition(*spec.scope) if spec.scope else parts.coalesce(1)
     per_batch = aggregate(
-        parts, [*spec.scope, "batch_ord"], batch_id="max(batch_id)", **totals(*_MOVEMENTS)
+        _gather(parts, spec),
+        [*spec.scope, "batch_ord"],
+        batch_id="max(batch_id)",
+        **totals(*_MOVEMENTS),
     )
     per_scope = f"PARTITION BY {', '.join(spec.scope)}" if spec.scope else ""
     so_far = f"OVER ({per_scope} ORDER BY batch_ord)"
@@ -95,8 +102,17 @@ def running_receipts(
     return receipts.where("batch_id IS NOT NULL")
 
 
+def _combine(receipts: DataFrame, new: DataFrame, spec: TableSpec, **counts: str) -> DataFrame:
+    both = union(project(receipts, "*", is_new="false"), project(new, "*", is_new="true"))
+    newest = {name: f"max_by({name}, is_new)" for name in RECEIPT_COUNTS}
+    return aggregate(_gather(both, spec), spec.batch_key, **(newest | counts))
+
+
 def upsert_receipts(receipts: DataFrame, new: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """Add the ``new`` receipts, in place of any earlier ones of the same batches."""
-    both = union(project(receipts, "*", is_new="false"), project(new, "*", is_new="true"))
-    latest = {name: f"max_by({name}, is_new)" for name in RECEIPT_COUNTS}
-    return aggregate(both, spec.batch_key, **latest)
+    return _combine(receipts, new, spec)
+
+
+def add_receipts(receipts: DataFrame, new: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """Add ``new`` receipts that count further events, on top of any earlier ones."""
+    return _combine(receipts, new, spec, **totals(*EVENT_COUNTS))

@@ -66,7 +66,8 @@ def _per_scope(batch: Batch, tables: Tables, events: DataFrame, spec: TableSpec)
         return batch
     if not spec.scope:
         return BatchPlan((batch,)).frame(events.sparkSession)
-    scopes = union(*(project(rows, *spec.scope) for rows in (tables.state, tables.receipts, events)))
+    known = (tables.state, tables.receipts, events)
+    scopes = union(*(project(rows, *spec.scope) for rows in known))
     return BatchPlan((batch,)).for_each(scopes.distinct())
 
 

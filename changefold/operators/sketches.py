@@ -1,13 +1,10 @@
-"""Approximate answers from one pass over a log: sizes, dominant keys, and ids seen before."""
-
-from __future__ import annotations
+"""Approximate answers from one pass over a log: distinct counts and dominant values."""
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project
 
 # 2**14 registers give distinct counts with a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -51,57 +48,10 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
         size="count(*)",
     )
     # The total travels with the values, as the count of null.
-    entries = project(reports, "inline(leaders || array(named_struct('item', NULL, 'count', size)))")
+    entries = project(reports, "inline(leaders || array(struct(NULL AS item, size AS count)))")
     counts = aggregate(entries, ["item"], approx_rows="sum(count)")
     candidates = counts.orderBy("approx_rows", ascending=False).limit(math.ceil(2 / share))
     found = project(
         candidates, f"item AS {column}", "approx_rows", total_rows="max(approx_rows) OVER ()"
     )
     return found.where(f"{column} IS NOT NULL AND approx_rows >= {0.75 * share}D * total_rows")
-
-
-# Six bits per id in 64-bit words that hold four ids on average: about 0.4% false alarms.
-_IDS_PER_WORD = 4
-_BITS_PER_ID = 6
-
-
-@dataclass(frozen=True)
-class IdFilter:
-    """A Bloom filter of ids, held as a table of ``word`` and ``bits`` so that it can be any size.
-
-    All bits of an id fall in one word. Building is then an aggregation and probing is a join, and
-    the filter is never gathered in one place.
-    """
-
-    table: DataFrame
-    words: int
-
-    @staticmethod
-    def _hashed(rows: DataFrame, column: str, words: int) -> DataFrame:
-        bits = (
-            f"shiftleft(1L, int(shiftright(_hash, {6 * place}) & 63))"
-            for place in range(_BITS_PER_ID)
-        )
-        return project(
-            project(rows, "*", _hash=f"xxhash64('bits', {column})"),
-            "* EXCEPT (_hash)",
-            word=f"pmod(xxhash64({column}), {words}L)",
-            id_bits=" | ".join(bits),
-        )
-
-    @classmethod
-    def build(cls, rows: DataFrame, column: str, capacity: int) -> IdFilter:
-        """Summarise a column's ids. Beyond ``capacity`` ids, false alarms grow more frequent."""
-        words = capacity // _IDS_PER_WORD + 1
-        hashed = cls._hashed(rows, column, words)
-        return cls(aggregate(hashed, ["word"], bits="bit_or(id_bits)"), words)
-
-    def add(self, rows: DataFrame, column: str) -> IdFilter:
-        """The filter with further ids in it."""
-        new = project(self._hashed(rows, column, self.words), "word", bits="id_bits")
-        return IdFilter(aggregate(union(self.table, new), ["word"], bits="bit_or(bits)"), self.words)
-
-    def screen(self, rows: DataFrame, column: str) -> DataFrame:
-        """Add ``maybe_seen`` to rows of distinct ids. It is true for every id in the filter."""
-        probed = self._hashed(rows, column, self.words).join(self.table, "word", "left")
-        return project(probed, *rows.columns, maybe_seen="(bits & id_bits) <=> id_bits")

@@ -122,7 +122,9 @@ def over_groups(
     if hot:
         measured = measured.join(F.broadcast(_carries(hot, laned, measures)), [*keys, LANE], "left")
     combined = {
-        name: measure.combine.format(local=f"_local_{name}", carry=f"_carry_{name}" if hot else "NULL")
+        name: measure.combine.format(
+            local=f"_local_{name}", carry=f"_carry_{name}" if hot else "NULL"
+        )
         for name, measure in measures.items()
     }
     return project(measured, *rows.columns, **combined)

@@ -29,7 +29,7 @@ from changefold.sources.contract import (
 )
 from changefold.sources.csv_records import MalformedCsv, read_records
 from changefold.sources.filesystem import FileSystem
-from changefold.sources.store import Draft, Store
+from changefold.sources.store import Store
 from changefold.sources.workspace import Workspace
 from changefold.spec import BatchPlan
 
@@ -66,14 +66,13 @@ def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
     draft = Store(spark, output_dir).draft()
     try:
         yield draft.folder.path
+        draft.notes = {"delivery": draft.folder.name}
     except BaseException as error:
+        draft.notes = {"delivery": None, "failure": str(error)}
         draft.folder.remove()
-        with Draft(draft.base) as withdrawal:
-            withdrawal.notes = {"delivery": None, "failure": str(error)}
-            withdrawal.folder.remove()
         raise
-    draft.notes = {"delivery": draft.folder.name}
-    draft.commit()
+    finally:
+        draft.commit()
 
 
 def _check(table_name: str, rows: DataFrame, rules: Rules, unique: str | None = None) -> InputCheck:
@@ -111,7 +110,8 @@ def _refuse_faulty(checks: list[InputCheck]) -> None:
         elif source_rows == 0:
             reasons.append(f"{table} has no rows")
         elif invalid_rows:
-            reasons.append(f"{invalid_rows} of {source_rows} {table} rows break {', '.join(broken)}")
+            rules = ", ".join(broken)
+            reasons.append(f"{invalid_rows} of {source_rows} rows of {table} break {rules}")
     if reasons:
         raise DeliveryRefused("; ".join(reasons), checks)
 
@@ -158,7 +158,7 @@ def _accept_contract(spark: SparkSession, input_dir: str, output_dir: str) -> Co
     if contract is None:
         raise DeliveryRefused(f"{CONTRACT_FILE} is not a usable contract")
     if paths != sorted(contract.exact_input_files):
-        raise DeliveryRefused(f"the contract lists {contract.exact_input_files}, not the files {paths}")
+        raise DeliveryRefused(f"the files are {paths}, not {contract.exact_input_files}")
     for header, needed in (
         (contract.base_headers, BASELINE_COLUMNS),
         (contract.event_headers, EVENT_COLUMNS),

@@ -46,7 +46,8 @@ def deliver_handovers(files: DataFrame, output_dir: str) -> str:
     spark = files.sparkSession
     with publishing(spark, output_dir) as folder, Workspace(spark) as workspace:
         contracts = workspace.keep(folder_contracts(files))
-        verdicts = workspace.keep(gate_verdicts(files, contracts).join(contracts, "handover_id", "left"))
+        judged = gate_verdicts(files, contracts)
+        verdicts = workspace.keep(judged.join(contracts, "handover_id", "left"))
         accepted = verdicts.where(f"verdict = '{ACCEPTED}'")
         run = _run_accepted(files, accepted, workspace)
         require_no_drift(run.drift)

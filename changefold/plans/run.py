@@ -45,7 +45,7 @@ def repeat_drift(
     tables: Tables, events: DataFrame, batch: Batch, workspace: Workspace, spec: TableSpec = CATALOG
 ) -> DataFrame:
     """Really apply a batch again, and compare all three tables: see ``measure_drift``."""
-    repeated = apply_batch(tables, events, batch, spec, workspace.keep)
+    repeated = apply_batch(tables, select_batch(events, batch, spec), batch, spec, workspace.keep)
     return measure_drift(tables, repeated.tables, spec.scope)
 
 
@@ -76,7 +76,7 @@ class Run:
         workspace: Workspace,
         spec: TableSpec = CATALOG,
     ) -> Run:
-        """Deduplicate typed ``deliveries``, replay ``batches`` over ``seed``, and repeat the last."""
+        """Deduplicate ``deliveries``, replay ``batches`` over ``seed``, and repeat the last."""
         seed, events = workspace.keep_all(seed, counted_arrivals(deliveries, spec))
         results = replay(seed, events, batches, spec)
         load_receipt, *stored = workspace.keep_all(count_load(events, spec), *results)
@@ -89,10 +89,10 @@ class Run:
         """``execute`` over the valid rows of one catalog's feed."""
         plan = feed.plan
         deliveries = plan.number(feed.deliveries)
-        return cls.execute(feed.seed, deliveries, plan.frame(feed.spark), plan.ids[-1], workspace)
+        return cls.execute(feed.seed, deliveries, plan.frame(feed.spark), plan.last, workspace)
 
     def summary(self, contracts: DataFrame | str) -> DataFrame:
-        """One record per scope. ``contracts`` is the contract id, or each scope's ``contract_id``."""
+        """One record per scope. ``contracts`` is an id, or rows of each scope's ``contract_id``."""
         spark, scope = self.seed.sparkSession, self.spec.scope
         if isinstance(contracts, str):
             contracts = project(spark.range(0, 1, 1, 1), contract_id=text_literal(contracts))

@@ -1,15 +1,17 @@
-"""Keeping a table current in a ``Store``, one commit per step.
+"""Keeping one table current in a ``Store``, one commit per step.
 
 The store holds ``state``, ``events``, ``ledger`` and ``receipts``. A batch appends only the state
 rows that it changed, so its writes grow with the batch and not with the state. A key's rows are
 ordered by their positions, and ``read_state`` takes the newest.
+
+Functions that take a draft only write; it is for the caller to commit.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, totals, union
+from changefold.frames import aggregate, project
 from changefold.functions.versions import state_fields
 from changefold.operators.decide import as_ledger, decide_events, trim_outcomes
 from changefold.operators.dedup import first_arrivals, unseen
@@ -20,8 +22,10 @@ from changefold.operators.intake import (
     valid_baseline,
     valid_deliveries,
 )
+from changefold.operators.key_filter import narrow
 from changefold.operators.merge import as_state_rows, effective_events, newest_rows
 from changefold.operators.receipts import (
+    add_receipts,
     count_receipt,
     count_state,
     running_receipts,
@@ -32,7 +36,7 @@ from changefold.plans.feed import Feed
 from changefold.session import together
 from changefold.sources.store import Draft, Store, Version
 from changefold.sources.workspace import Workspace
-from changefold.spec import APPLY, CATALOG, EVENT_COUNTS, STATE_COUNTS, BatchPlan, Tables, TableSpec
+from changefold.spec import APPLY, CATALOG, BatchPlan, Tables, TableSpec
 
 
 def read_state(version: Version, spec: TableSpec = CATALOG) -> DataFrame:
@@ -46,6 +50,25 @@ def read_tables(version: Version, spec: TableSpec = CATALOG) -> Tables:
     return Tables(read_state(version, spec), version.table("ledger"), version.table("receipts"))
 
 
+def last_batch(version: Version) -> str | None:
+    """The batch that was applied last, whose receipt therefore counts the present state."""
+    return version.notes.get("last_batch")
+
+
+def pending_batches(version: Version, plan: BatchPlan) -> BatchPlan:
+    """The batches of the plan after the last one that has a receipt."""
+    receipts = version.find("receipts")
+    if receipts is None:
+        return plan
+    (done,) = aggregate(plan.number(receipts), [], done="coalesce(max(batch_ord), 0)").first()
+    return plan[done:]
+
+
+def stored_positions(version: Version, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """The stored rows, old ones too but without payload, of at least the keys of ``events``."""
+    return narrow(version.table("state").drop(*spec.payload), events, spec.row_key)
+
+
 def set_state(draft: Draft, state: DataFrame) -> None:
     """Make ``state``, which has one row per key, the whole stored state."""
     draft.replace("state", state)
@@ -55,20 +78,18 @@ def set_state(draft: Draft, state: DataFrame) -> None:
 def update_state(draft: Draft, rows: DataFrame, spec: TableSpec = CATALOG) -> None:
     """Store state rows that are strictly newer than their keys' stored ones."""
     draft.append("state", rows, shrink=partial(newest_rows, spec=spec))
-    draft.notes["state_has_history"] = True
-
+    draft.notes.update(state_has_history=True, last_batch=None)
 
-def rows_touched(version: Version, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """The stored state rows, old ones included, of the keys that ``events`` name.
 
-    While a batch is small enough for Spark to broadcast its keys, the state is not shuffled.
-    """
-    keys = project(events, *spec.row_key).distinct()
-    return version.table("state").join(keys, spec.row_key, "left_semi")
+def compact_state(store: Store, spec: TableSpec = CATALOG) -> None:
+    """Rewrite the state as one row per key, after which reading it takes no shuffle."""
+    with store.draft() as draft:
+        draft.replace("state", read_state(draft.base, spec))
+        draft.notes["state_has_history"] = False
 
 
 def take_over(draft: Draft, baseline: DataFrame) -> None:
-    """Store the valid rows of a raw baseline as the state, and the rest as ``rejected_baseline``."""
+    """Store a raw baseline's valid rows as the state, and the rest as ``rejected_baseline``."""
     together(
         draft.spark,
         lambda: set_state(draft, seed_state(valid_baseline(baseline))),
@@ -109,20 +130,20 @@ def open_catalog(store: Store, feed: Feed) -> Store:
 def advance(draft: Draft, events: DataFrame, batches: BatchPlan, spec: TableSpec = CATALOG) -> None:
     """Apply ``batches`` in order, given those of their ``events`` that have no decision yet.
 
-    The state is read only for the keys at hand, and its counts move on from the latest receipt.
+    The state is shuffled only for the keys at hand, and its counts move on from the last receipt.
     Should a batch already have a receipt, the new events are added to it.
     """
-    base = draft.base
-    receipts, last_batch = base.find("receipts"), base.notes.get("last_batch")
-    if last_batch is None:
+    base, receipts = draft.base, draft.base.find("receipts")
+    if last_batch(base) is None:
         opening = count_state(read_state(base, spec), spec)
     else:
-        opening = select_batch(receipts, last_batch)
-    state = rows_touched(base, events, spec)
+        opening = select_batch(receipts, last_batch(base))
+    state = stored_positions(base, events, spec)
     decided = decide_events(state, batches.number(events), spec.without_payload())
     with Workspace(draft.spark) as workspace:
         outcomes = workspace.keep(trim_outcomes(decided, spec))
         new = running_receipts(batches.frame(draft.spark), opening, outcomes, spec)
+        receipts = new if receipts is None else add_receipts(receipts, new, spec)
         applied = outcomes.where(f"decision = '{APPLY}'")
         changed = project(applied, *spec.row_key, *state_fields("version", spec))
         if len(batches) > 1:
@@ -131,30 +152,13 @@ def advance(draft: Draft, events: DataFrame, batches: BatchPlan, spec: TableSpec
             draft.spark,
             lambda: draft.append("ledger", as_ledger(outcomes, spec)),
             lambda: update_state(draft, changed, spec),
-            lambda: draft.replace("receipts", _add_receipts(receipts, new)),
+            lambda: draft.replace("receipts", receipts),
         )
-    if batches:
-        draft.notes["last_batch"] = batches.ids[-1]
-
-
-def _add_receipts(receipts: DataFrame | None, new: DataFrame) -> DataFrame:
-    if receipts is None:
-        return new
-    both = union(project(receipts, "*", is_new="false"), project(new, "*", is_new="true"))
-    latest = {name: f"max_by({name}, is_new)" for name in STATE_COUNTS}
-    return aggregate(both.coalesce(1), ["batch_id"], **totals(*EVENT_COUNTS), **latest)
-
-
-def pending_batches(version: Version, plan: BatchPlan) -> BatchPlan:
-    """The batches of the plan after the last one that has a receipt."""
-    receipts = version.find("receipts")
-    if receipts is None:
-        return plan
-    return plan[aggregate(plan.number(receipts), [], done="coalesce(max(batch_ord), 0)").first().done :]
+    draft.notes["last_batch"] = batches.last
 
 
 def stage_batches(draft: Draft, batches: BatchPlan, spec: TableSpec = CATALOG) -> None:
-    """Write what the next batches of stored events change. It shows once the draft is committed."""
+    """``advance`` by the stored events of the next ``batches``."""
     advance(draft, draft.base.table("events").where(batches.declares), batches, spec)
 
 
@@ -188,16 +192,18 @@ def apply_stored_batch(
     with Workspace(store.spark) as workspace, store.draft() as draft:
         base = draft.base
         events = select_batch(base.table("events"), batch_id)
-        touched = rows_touched(base, events, spec).drop(*spec.payload)
-        state = workspace.keep(newest_rows(touched, spec))
+        state = workspace.keep(newest_rows(stored_positions(base, events, spec), spec))
         ledger, receipts = base.find("ledger"), base.find("receipts")
+
         standing = None if ledger is None else select_batch(ledger, batch_id)
         draft.append("ledger", new_decisions(state, standing, events, spec))
         decisions = select_batch(draft.preview().table("ledger"), batch_id)
+
         newer = effective_events(state, applied_by(decisions, events, spec), spec)
         update_state(draft, as_state_rows(newer, spec), spec)
+
         batch = BatchPlan((batch_id,)).frame(store.spark)
-        receipt = count_receipt(batch, decisions, read_state(draft.preview(), spec), spec)
-        draft.replace("receipts", receipt if receipts is None else upsert_receipts(receipts, receipt))
+        new = count_receipt(batch, decisions, read_state(draft.preview(), spec), spec)
+        draft.replace("receipts", new if receipts is None else upsert_receipts(receipts, new, spec))
         draft.notes["last_batch"] = batch_id
     return draft.preview()

@@ -43,7 +43,8 @@ class StoredRuns:
     def read(cls, spark: SparkSession, data_dir: str) -> StoredRuns:
         """The runs in a data folder's five ``stored_`` tables."""
         base, events, *tables = (
-            read_table(spark, data_dir, f"stored_{name}") for name in ("base", "events", *Tables._fields)
+            read_table(spark, data_dir, f"stored_{name}")
+            for name in ("base", "events", "state", "ledger", "receipts")
         )
         return cls(seed_state(base, RUNS), events, Tables(*tables))
 
@@ -57,7 +58,8 @@ class StoredRuns:
         """Each run's ``batches_done``, the place of its last receipt, and summaries of findings."""
         receipted = project(self.plan.number(self.tables.receipts), *self.spec.scope, "batch_ord")
         done = "coalesce(max(batch_ord), 0)"
-        return aggregate(union(receipted, *findings), self.spec.scope, batches_done=done, **summaries)
+        rows = union(receipted, *findings)
+        return aggregate(rows, self.spec.scope, batches_done=done, **summaries)
 
     def _unusable(self, rows: DataFrame, keys: list[str], broken: str = "false") -> DataFrame:
         """Per key, whether it is repeated or ``broken``, so that nothing can be merged into it."""
@@ -101,7 +103,7 @@ class StoredRuns:
     def repeat_last_batch(self, workspace: Workspace) -> DataFrame:
         """What applying the last batch again would change in each finished run; nothing is stored.
 
-        Runs with a repeated key in any table, or a state row without flag or position, are left out.
+        A run is left out if any table repeats a key, or a state row lacks its flag or position.
         """
         spec, last_batch = self.spec, self.plan.ids[-1]
         progress = self._progress(
@@ -135,7 +137,7 @@ class StoredRuns:
         return project(per_run, "*", zero_drift=unchanged)
 
     def resume(self, store: Store) -> Tables:
-        """Finish the runs that stopped early, from their stored state, and commit them to ``store``.
+        """Finish the runs that stopped early from their stored state, and commit them to ``store``.
 
         Finished batches are not redone, and existing decisions stand. Runs whose state repeats a
         key, or has a row without flag or position, are left out. Returns the committed tables.
@@ -148,12 +150,13 @@ class StoredRuns:
             state, ledger, receipts = (large.join(rows, runs, "left_semi") for rows in self.tables)
             pending = "batch_ord > batches_done"
             events = large.join(plan.number(self.events), runs).where(pending)
-            new = replay(*workspace.keep_all(state, events), plan.for_each(runs).where(pending), spec)
+            batches = plan.for_each(runs).where(pending)
+            new = replay(*workspace.keep_all(state, events), batches, spec)
             decided = project(ledger, *spec.event_key).distinct()
             finished = Tables(
                 state=new.state,
                 ledger=union(ledger, new.ledger.join(decided, spec.event_key, "left_anti")),
                 receipts=union(receipts, new.receipts),
             )
-            writes = (partial(draft.replace, name, rows) for name, rows in finished._asdict().items())
+            writes = (partial(draft.replace, *table) for table in finished._asdict().items())
             return Tables(*together(store.spark, *writes))

@@ -225,7 +225,8 @@ def audit_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUDIT_STATE_SQL = f"""{_WITH_RUNS}, expected AS (
     SELECT run_id, {STATE_COLUMNS} FROM versions WHERE is_applied
-    QUALIFY row_number() OVER (PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, batch_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, batch_no) = 1
 )
 SELECT DISTINCT run_id, product_id,
        CASE WHEN s.run_id IS NULL THEN 'MISSING'
@@ -236,7 +237,7 @@ FROM expected e FULL JOIN stored_state s USING (run_id, product_id) WHERE e IS D
 
 
 def audit_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recount every receipt from its decisions and the state after it; list counts that disagree."""
+    """Recount every receipt from its decisions and the state after it, and list what disagrees."""
     runs = StoredRuns.read(spark, data_dir)
     return audit.wrong_receipt_counts(runs.seed, runs.events, runs.tables, runs.plan, runs.spec)
 
@@ -250,10 +251,13 @@ AUDIT_RECEIPTS_SQL = f"""{_WITH_RUNS}, applied_states AS (
     QUALIFY row_number() OVER (
         PARTITION BY run_id, after_batch, product_id ORDER BY {NEWEST_FIRST}, batch_no) = 1
 ), mentioned AS (
-    FROM (SELECT run_id, batch_id FROM stored_ledger UNION SELECT run_id, batch_id FROM stored_receipts)
-    JOIN batches USING (batch_id)
+    FROM (
+        SELECT run_id, batch_id FROM stored_ledger
+        UNION SELECT run_id, batch_id FROM stored_receipts
+    ) JOIN batches USING (batch_id)
 ), recounts AS (
-    SELECT run_id, batch_id, {_receipt_sql(f"stored_ledger {_OF_BATCH}", f"applied_states {_AFTER_BATCH}")}
+    SELECT run_id, batch_id,
+           {_receipt_sql(f"stored_ledger {_OF_BATCH}", f"applied_states {_AFTER_BATCH}")}
     FROM mentioned r
 )
 SELECT * FROM (
@@ -305,7 +309,7 @@ FROM (
 
 
 def stored_repeat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the last batch on the finished runs as they are now, and report what it would change."""
+    """Repeat the last batch on the finished runs as they are now, and report what would change."""
     with Workspace(spark) as workspace:
         return keep(StoredRuns.read(spark, data_dir).repeat_last_batch(workspace))
 
@@ -313,8 +317,9 @@ def stored_repeat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_REPEAT_DRIFT_SQL = f"""{_WITH_RUNS}, last_receipts AS (
     FROM stored_receipts ANTI JOIN unusable_states USING (run_id)
     WHERE batch_id = 'B3'
-      AND run_id NOT IN (SELECT run_id FROM stored_ledger GROUP BY run_id, event_id HAVING count(*) > 1)
-      AND run_id NOT IN (SELECT run_id FROM stored_receipts GROUP BY run_id, batch_id HAVING count(*) > 1)
+      AND run_id NOT IN (
+          SELECT run_id FROM stored_ledger GROUP BY run_id, event_id HAVING count(*) > 1
+          UNION SELECT run_id FROM stored_receipts GROUP BY run_id, batch_id HAVING count(*) > 1)
 ), added AS (
     SELECT run_id, event_id, batch_id,
            {_decision_sql("s.last_lsn", "s.last_seq", "s.last_event_id")} AS decision
@@ -329,9 +334,11 @@ STORED_REPEAT_DRIFT_SQL = f"""{_WITH_RUNS}, last_receipts AS (
         SELECT run_id, product_id, name, price, op = 'D', source_lsn, event_seq, event_id, true
         FROM stored_events JOIN ledger l USING (run_id, event_id)
         WHERE l.batch_id = 'B3' AND decision = 'APPLY'
-    ) QUALIFY row_number() OVER (PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, is_new) = 1
+    ) QUALIFY row_number() OVER (
+        PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, is_new) = 1
 ), recounts AS (
-    SELECT run_id, batch_id, {_receipt_sql(f"ledger {_OF_BATCH}", "state s WHERE s.run_id = r.run_id")}
+    SELECT run_id, batch_id,
+           {_receipt_sql(f"ledger {_OF_BATCH}", "state s WHERE s.run_id = r.run_id")}
     FROM last_receipts r
 )
 SELECT *, ledger_added = 0 AND state_changed = 0 AND NOT receipt_changed AS zero_drift

@@ -90,7 +90,7 @@ FROM decided GROUP BY ALL"""
 
 
 def position_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find changes to one product that only the text of their ids orders, and whether it matters."""
+    """Find changes to one product that only the text of their ids orders, and if that matters."""
     feed = Feed.read(spark, data_dir)
     return diagnostics.tied_positions(feed.seed, feed.events)
 
@@ -138,7 +138,8 @@ FROM decided GROUP BY product_id QUALIFY place <= 100"""
 def price_jump_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the last batch's price changes that are far larger than earlier batches' usual ones."""
     feed = Feed.read(spark, data_dir)
-    moves = keep(price_moves(applied_changes(feed.seed, feed.events, CATALOG.with_payload("price"))))
+    changes = applied_changes(feed.seed, feed.events, CATALOG.with_payload("price"))
+    moves = keep(price_moves(changes))
     in_last_batch = feed.plan[-1:].declares
     history, candidates = moves.where(f"NOT {in_last_batch}"), moves.where(in_last_batch)
     return flag_outliers(history, candidates, "log_ratio").drop("batch_id", "log_ratio")
@@ -155,4 +156,5 @@ PRICE_JUMP_SCREEN_SQL = f"""{WITH_DECISIONS}, moves AS (
         / nullif((SELECT median(distance) FROM distances WHERE NOT is_last), 0) AS score
     FROM distances
 )
-SELECT event_id, product_id, old_price, new_price, score FROM scored WHERE is_last AND score > 3.5"""
+SELECT event_id, product_id, old_price, new_price, score
+FROM scored WHERE is_last AND score > 3.5"""

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.frames import aggregate, project, totals, union
 from changefold.functions.text import is_present
 from changefold.operators.dedup import delivery_counts
+from changefold.operators.key_filter import KeyFilter
 from changefold.operators.lateness import lag_percentiles
-from changefold.operators.sketches import IdFilter, distinct_estimates, frequent_values
+from changefold.operators.sketches import distinct_estimates, frequent_values
 from changefold.plans.feed import Feed
-from changefold.plans.id_filter import load_id_filter, save_id_filter
+from changefold.plans.known_keys import load_filter, save_filter
 from changefold.sources.store import Store
 from changefold.sources.tables import read_table
 from changefold.sources.workspace import keep, scratch_path
@@ -32,7 +33,7 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
     """Spot the products that hold at least ``share`` of the raw log, before a replay meets them."""
     log = read_table(spark, data_dir, "cdc_events").where(is_present("product_id"))
     hot = frequent_values(log, "product_id", share)
-    return project(hot, "product_id", approx_deliveries="approx_rows", total_deliveries="total_rows")
+    return hot.toDF("product_id", "approx_deliveries", "total_deliveries")
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,6 @@ def redelivery_screen(
     ).first()
     store = Store(spark, output_dir or scratch_path(spark))
     known = ids.where(f"batch_ord < {newest}")
-    save_id_filter(store, IdFilter.build(known, "event_id", capacity=size))
+    save_filter(store, KeyFilter.build(known, ["event_id"], capacity=size))
     arrived = delivery_counts(ids.where(f"batch_ord = {newest}"))
-    return load_id_filter(store).screen(arrived, "event_id")
+    return load_filter(store).screen(arrived)

@@ -31,12 +31,12 @@ def contract_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of every baseline file, whatever its line ends, quoting and column order."""
+    """The typed records of every baseline file, whatever its line ends, quoting or column order."""
     return handover.scan_baselines(_files(spark, data_dir))
 
 
 def change_log_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed records of every change-log file, in file order and with first deliveries marked."""
+    """The typed records of every change-log file, numbered and with first deliveries marked."""
     return handover.flag_first_records(keep(handover.scan_change_logs(_files(spark, data_dir))))
 
 
@@ -63,8 +63,9 @@ def handover_deliveries(
 ) -> DataFrame:
     """Deliver every accepted folder, and return the published receipts with their contract ids."""
     folder = deliver_handovers(_files(spark, data_dir), output_dir or scratch_path(spark))
-    receipts = read_report(spark, f"{folder}/{RECEIPTS_REPORT}", f"handover_id BIGINT, {RECEIPT_SCHEMA}")
-    summaries = spark.read.json(f"{folder}/{SUMMARY_REPORT}", "handover_id BIGINT, contract_id STRING")
+    key = "handover_id BIGINT"
+    receipts = read_report(spark, f"{folder}/{RECEIPTS_REPORT}", f"{key}, {RECEIPT_SCHEMA}")
+    summaries = spark.read.json(f"{folder}/{SUMMARY_REPORT}", f"{key}, contract_id STRING")
     return summaries.join(receipts, "handover_id")
 
 

@@ -19,8 +19,10 @@ from changefold.sources.tables import write_table
 from changefold.sources.workspace import scratch_path
 
 
-def catalog_as_of_batch(spark: SparkSession, data_dir: str, batch_id: str | None = None) -> DataFrame:
-    """The full state as readers saw it after a batch, by default the one half way through the plan."""
+def catalog_as_of_batch(
+    spark: SparkSession, data_dir: str, batch_id: str | None = None
+) -> DataFrame:
+    """The full state as readers saw it after a batch, by default the middle one of the plan."""
     feed = Feed.read(spark, data_dir)
     done = (len(feed.plan) + 1) // 2 if batch_id is None else feed.plan.ids.index(batch_id) + 1
     return merge_state(feed.seed, feed.events.where(feed.plan[:done].declares))
@@ -114,7 +116,8 @@ def batch_backout(spark: SparkSession, data_dir: str, batch_id: str | None = Non
         batch_id = aggregate(sizes, [], id="max_by(batch_id, (size, -batch_ord))").first().id
     batch = text_literal(batch_id or "")
     repairs = history.back_out(feed.seed, feed.events, f"batch_id = {batch}")
-    return project(repairs, "* EXCEPT (removed_event_id)", f"{batch} AS batch_id", "removed_event_id")
+    removed = "removed_event_id"
+    return project(repairs, f"* EXCEPT ({removed})", f"{batch} AS batch_id", removed)
 
 
 BATCH_BACKOUT_SQL = f"""{WITH_STATE}, largest AS (

@@ -25,8 +25,8 @@ def delivery_gate(spark: SparkSession, data_dir: str, output_dir: str | None = N
     except DeliveryRefused as refusal:
         checks = refusal.checks
     published = published_delivery(spark, output_dir) is not None
-    outcome = pa.Table.from_pylist([{**check._asdict(), "published": published} for check in checks])
-    return spark.createDataFrame(outcome.drop_columns("broken_rules"))
+    outcome = [{**check._asdict(), "published": published} for check in checks]
+    return spark.createDataFrame(pa.Table.from_pylist(outcome).drop_columns("broken_rules"))
 
 
 DELIVERY_GATE_SQL = f"""{WITH_STATE}, inputs AS (
@@ -73,14 +73,13 @@ def load_receipt(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return write_load_receipt(dedup.count_load(counts), counts, output_dir or scratch_path(spark))
 
 
-LOAD_COUNTS = """
+LOAD_RECEIPT_SQL = f"""{WITH_EVENTS}
 SELECT count(*) AS source_rows, count(DISTINCT event_id) AS inserted_unique_events,
        count(*) - count(DISTINCT event_id) AS duplicate_event_ids,
        (SELECT coalesce(string_agg(event_id, ';' ORDER BY event_id), '')
         FROM (SELECT event_id FROM deliveries GROUP BY event_id HAVING count(*) > 1)
        ) AS duplicate_identity
 FROM deliveries"""
-LOAD_RECEIPT_SQL = WITH_EVENTS + LOAD_COUNTS
 
 
 def baseline_violations(spark: SparkSession, data_dir: str) -> DataFrame:

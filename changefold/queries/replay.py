@@ -10,7 +10,6 @@ from changefold.operators.receipts import count_state, running_receipts
 from changefold.operators.replay import select_batch
 from changefold.plans import run, stored
 from changefold.plans.feed import Feed
-from changefold.queries.loading import LOAD_COUNTS
 from changefold.queries.shared_sql import LAST_BATCH, WITH_DECISIONS, WITH_STATE
 from changefold.sources.reports import number_records, write_json, write_report
 from changefold.sources.store import Store, Version
@@ -27,28 +26,28 @@ CATALOG_STATE_SQL = f"{WITH_STATE} SELECT * FROM final_state"
 
 
 def active_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the live products in order of their ids, and return the report, numbered as written."""
+    """Export the live products in order of their ids, and return the report numbered as written."""
     path = f"{output_dir or scratch_path(spark)}/{run.ACTIVE_REPORT}"
     live = live_rows(Feed.read(spark, data_dir).state)
     return number_records(write_report(live, path, ["product_id"]))
 
 
 ACTIVE_CATALOG_SQL = f"""{WITH_STATE}
-SELECT *, row_number() OVER (ORDER BY product_id) AS record_no FROM final_state WHERE NOT is_deleted"""
+SELECT *, row_number() OVER (ORDER BY product_id) AS record_no
+FROM final_state WHERE NOT is_deleted"""
 
 
 def decision_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the ledger: whether each event applied, was stale or was superseded, and against what."""
+    """Export the ledger: whether each event applied, was stale or superseded, and against what."""
     feed = Feed.read(spark, data_dir)
     path = f"{output_dir or scratch_path(spark)}/{run.LEDGER_REPORT}"
     return write_report(build_ledger(feed.seed, feed.events), path, ["batch_id", "event_id"])
 
 
-LEDGER_ROWS = """
+DECISION_LEDGER_SQL = f"""{WITH_DECISIONS}
 SELECT event_id, batch_id, product_id, decision, winner_event_id,
        decided_against_lsn, decided_against_seq, decided_against_event_id
 FROM decided"""
-DECISION_LEDGER_SQL = WITH_DECISIONS + LEDGER_ROWS
 
 
 def _receipts(feed: Feed) -> DataFrame:
@@ -57,7 +56,7 @@ def _receipts(feed: Feed) -> DataFrame:
 
 
 def batch_receipts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export a receipt per declared batch for shift handover: its decisions and the catalog's size."""
+    """Export a receipt per declared batch: its decisions and the catalog's size after it."""
     path = f"{output_dir or scratch_path(spark)}/{run.RECEIPTS_REPORT}"
     return write_report(_receipts(Feed.read(spark, data_dir)), path, ["batch_id"])
 
@@ -101,7 +100,7 @@ def repeat_last_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed.read(spark, data_dir)
     with Workspace(spark) as workspace:
         events, tables = run.replay_feed(feed, workspace)
-        drift = keep(run.repeat_drift(tables, events, feed.plan.ids[-1], workspace))
+        drift = keep(run.repeat_drift(tables, events, feed.plan.last, workspace))
     run.require_no_drift(drift)
     return drift
 
@@ -116,14 +115,14 @@ FROM (
 
 
 def apply_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the tables as they stand before the last batch, then apply that batch to them as a unit.
+    """Store the tables as they stand before the last batch, then apply it to them as a unit.
 
     Returns the stored row of each product in the batch, with its winner and the winner's decision.
     """
     feed = Feed.read(spark, data_dir)
     store = stored.open_catalog(Store(spark, output_dir or scratch_path(spark)), feed)
     stored.catch_up(store, feed.plan[:-1])
-    last_batch = feed.plan.ids[-1]
+    last_batch = feed.plan.last
     state, ledger, _ = stored.read_tables(stored.apply_stored_batch(store, feed.plan, last_batch))
     winners = select_batch(ledger, last_batch).where(f"decision <> '{SUPERSEDED}'")
     return state.join(project(winners, "product_id", "winner_event_id", "decision"), "product_id")
@@ -158,7 +157,7 @@ def _describe_commit(version: Version) -> DataFrame:
         project(stored.read_state(version), "is_deleted", "price"),
         aggregate(version.table("ledger"), [], decisions="count(*)"),
     )
-    return project(rows, "*", batch_id=text_literal(version.notes["last_batch"]))
+    return project(rows, "*", batch_id=text_literal(stored.last_batch(version)))
 
 
 def replay_with_restart(

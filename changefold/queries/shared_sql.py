@@ -21,7 +21,8 @@ def versions_of(events: str) -> str:
     return f"""
         SELECT *, NULL AS batch_id, 0 AS batch_no FROM seed
         UNION ALL
-        SELECT product_id, name, price, op = 'D', source_lsn, event_seq, event_id, batch_id, batch_no
+        SELECT product_id, name, price, op = 'D', source_lsn, event_seq, event_id,
+               batch_id, batch_no
         FROM {events}"""
 
 

@@ -38,8 +38,8 @@ def _intact(width: str) -> str:
 def explode_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of the CSV file in each row's ``content``, next to the row's other columns.
 
-    Adds ``header``, ``record_no`` from 1, ``intact``, and ``columns`` by header name, null where the
-    header or the record lacks them. A file without records gives one row with a null ``record_no``.
+    Adds ``header``, ``record_no`` from 1, ``intact``, and ``columns`` by header name, null where
+    header or record lacks them. A file without records gives one row with a null ``record_no``.
     """
     kept = [column for column in files.columns if column != "content"]
     split = project(

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 _FOLDERS_PER_TASK = 256
 
@@ -19,6 +20,7 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
     files, base = fs.FileSystem.from_uri(root)
     entries = files.get_file_info(fs.FileSelector(base))
     names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+    schema = pa.schema({"handover_id": pa.string(), "path": pa.string(), "content": pa.binary()})
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
@@ -28,8 +30,8 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
                     with files.open_input_file(entry.path) as stream:
                         content = stream.read()
                     path = entry.path.removeprefix(f"{folder}/")
-                    yield pa.record_batch({"handover_id": [name], "path": [path], "content": [content]})
+                    yield pa.record_batch([[name], [path], [content]], schema=schema)
 
     folders = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    tasks = max(len(names) // _FOLDERS_PER_TASK, min(len(names), spark.sparkContext.defaultParallelism), 1)
-    return folders.repartition(tasks).mapInArrow(read, "handover_id STRING, path STRING, content BINARY")
+    tasks = max(len(names) // _FOLDERS_PER_TASK, spark.sparkContext.defaultParallelism)
+    return folders.repartition(tasks).mapInArrow(read, from_arrow_schema(schema))

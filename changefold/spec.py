@@ -165,6 +165,12 @@ class BatchPlan:
     def __getitem__(self, part: slice) -> BatchPlan:
         return BatchPlan(self.ids[part])
 
+    @property
+    def last(self) -> str:
+        if not self.ids:
+            raise ValueError("the plan declares no batches")
+        return self.ids[-1]
+
     @property
     def declares(self) -> str:
         """SQL that is true where ``batch_id`` is one of these batches."""

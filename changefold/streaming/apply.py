@@ -10,7 +10,7 @@ from changefold.functions.text import text_literal
 from changefold.operators.dedup import first_arrivals, unseen
 from changefold.operators.intake import valid_deliveries
 from changefold.operators.merge import as_state_rows, effective_events, newest_rows
-from changefold.plans.stored import advance, pending_batches, rows_touched, update_state
+from changefold.plans.stored import advance, pending_batches, stored_positions, update_state
 from changefold.session import together
 from changefold.sources.store import Draft, Store
 from changefold.sources.tables import empty_table
@@ -26,7 +26,7 @@ def merge_changes(plan: BatchPlan) -> Step:
     def step(draft: Draft, rows: DataFrame) -> None:
         with Workspace(draft.spark) as workspace:
             events = workspace.keep(new_events(draft, rows, plan, "event_ids"))
-            newer = effective_events(newest_rows(rows_touched(draft.base, events)), events)
+            newer = effective_events(newest_rows(stored_positions(draft.base, events)), events)
             together(
                 draft.spark,
                 lambda: update_state(draft, as_state_rows(newer)),

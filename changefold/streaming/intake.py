@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from changefold.frames import aggregate, project, totals, union
 from changefold.operators.dedup import first_arrivals, unseen
 from changefold.operators.intake import rejected_deliveries, valid_deliveries
+from changefold.operators.key_filter import narrow
 from changefold.operators.lateness import with_marks
 from changefold.operators.merge import newest_events
 from changefold.plans.stored import load_events
@@ -16,8 +17,7 @@ from changefold.sources.workspace import Workspace
 from changefold.spec import CATALOG, BatchPlan
 from changefold.streaming.runner import Step
 
-# Sorts before every real arrival.
-_BEFORE_ALL_ARRIVALS = -(2**63)
+_MARK_COLUMNS = (*CATALOG.key, *CATALOG.position)
 
 
 def new_events(draft: Draft, rows: DataFrame, plan: BatchPlan, known_in: str) -> DataFrame:
@@ -36,9 +36,7 @@ def count_intake(plan: BatchPlan) -> Step:
 
     Rows without a declared batch count under empty text.
     """
-
-    def tally(rows: DataFrame, name: str) -> DataFrame:
-        return project(rows, batch_id=f"IF({plan.declares}, batch_id, '')", **{name: "1L"})
+    label = f"IF({plan.declares}, batch_id, '') AS batch_id"
 
     def step(draft: Draft, rows: DataFrame) -> None:
         events = project(new_events(draft, rows, plan, "event_ids"), "event_id", "batch_id")
@@ -47,39 +45,37 @@ def count_intake(plan: BatchPlan) -> Step:
             lambda: draft.append("event_ids", events),
             lambda: draft.append("quarantine", rejected_deliveries(rows, plan)),
         )
-        tallies = union(
-            tally(rows, "deliveries"), tally(quarantined, "invalid_rows"), tally(admitted, "new_events")
-        )
+        counted = {"deliveries": rows, "invalid_rows": quarantined, "new_events": admitted}
+        tallies = [project(kind, label, f"1L AS {name}") for name, kind in counted.items()]
         if (so_far := draft.base.find("intake_counts")) is not None:
-            tallies = union(tallies, so_far)
-        counts = aggregate(tallies, ["batch_id"], **totals("deliveries", "invalid_rows", "new_events"))
+            tallies.append(so_far)
+        counts = aggregate(union(*tallies), ["batch_id"], **totals(*counted))
         repeats = "deliveries - invalid_rows - new_events"
         draft.replace("intake_counts", project(counts, "*", redeliveries=repeats))
 
     return step
 
 
-def alert_late_events(plan: BatchPlan) -> Step:
-    """Append to ``alerts`` each event that arrives behind its product's newest position so far.
+def _late_arrivals(events: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """Stored marks stand in for all earlier triggers: with no ``arrival_ord`` they sort first."""
+    if marks is not None:
+        events = union(events, newest_events(narrow(marks, events, CATALOG.key)))
+    late = with_marks(events).where("lag IS NOT NULL")
+    return project(late, "event_id", "product_id", "arrival_ord", "mark_event_id", lsn_lag="lag")
 
-    Stored ``marks`` stand in for all earlier triggers, as if they had arrived first in this one.
-    """
+
+def alert_late_events(plan: BatchPlan) -> Step:
+    """Append to ``alerts`` each event that arrives behind its product's newest position so far."""
 
     def step(draft: Draft, rows: DataFrame) -> None:
-        mark = ["product_id", *CATALOG.position]
+        arrived = new_events(draft, rows, plan, "event_ids")
         with Workspace(draft.spark) as workspace:
-            arrived = project(new_events(draft, rows, plan, "event_ids"), *mark, "arrival_ord")
-            timeline = events = workspace.keep(arrived)
-            if (marks := draft.base.find("marks")) is not None:
-                touched = marks.join(events.select("product_id").distinct(), "product_id", "left_semi")
-                first = project(newest_events(touched), "*", arrival_ord=f"{_BEFORE_ALL_ARRIVALS}L")
-                timeline = union(events, first)
-            late = with_marks(timeline).where("lag IS NOT NULL")
-            alerts = project(late, "event_id", "product_id", "arrival_ord", "mark_event_id", lsn_lag="lag")
+            events = workspace.keep(project(arrived, *_MARK_COLUMNS, "arrival_ord"))
+            new_marks = newest_events(project(events, *_MARK_COLUMNS))
             together(
                 draft.spark,
-                lambda: draft.append("alerts", alerts),
-                lambda: draft.append("marks", newest_events(project(events, *mark)), shrink=newest_events),
+                lambda: draft.append("alerts", _late_arrivals(events, draft.base.find("marks"))),
+                lambda: draft.append("marks", new_marks, shrink=newest_events),
                 lambda: draft.append("event_ids", project(events, "event_id")),
             )
 

@@ -7,17 +7,22 @@ expected to land once.
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, first_per_key, project, totals, union
+from changefold.operators.key_filter import narrow
 from changefold.operators.landing import FILE_KEY, file_digests
 from changefold.sources.store import Draft, Version
 from changefold.sources.workspace import Workspace
 from changefold.streaming.runner import Step
 
 _COUNTS = ("announced_files", "landed_files", "missing_files", "bad_files")
+_STATUS = """CASE
+    WHEN bad_files > 0 THEN 'BLOCKED'
+    WHEN missing_files > 0 THEN 'WAITING'
+    ELSE 'READY'
+END"""
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    status = "CASE WHEN bad_files > 0 THEN 'BLOCKED' WHEN missing_files > 0 THEN 'WAITING' ELSE 'READY' END"
-    return project(aggregate(counts, ["handover_id"], **totals(*_COUNTS)), "*", status=status)
+    return project(aggregate(counts, ["handover_id"], **totals(*_COUNTS)), "*", status=_STATUS)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -44,7 +49,7 @@ def track_landings(manifest: DataFrame) -> Step:
     def step(draft: Draft, files: DataFrame) -> None:
         with Workspace(draft.spark) as workspace:
             landed = workspace.keep(file_digests(files))
-            announced = project(manifest.join(landed, FILE_KEY, "left_semi"), "*", announced="true")
+            announced = project(narrow(manifest, landed, FILE_KEY), "*", announced="true")
             changes = project(
                 landed.join(announced, FILE_KEY, "left"),
                 "handover_id",
@@ -52,8 +57,7 @@ def track_landings(manifest: DataFrame) -> Step:
                 missing_files="IF(announced, -1, 0)",
                 bad_files="IF(announced IS NULL OR sha256 <> actual_sha256, 1, 0)",
             )
-            folders = project(landed, "handover_id").distinct()
-            so_far = _latest(draft.base.table("status").join(folders, "handover_id", "left_semi"))
+            so_far = _latest(narrow(draft.base.table("status"), landed, ["handover_id"]))
             draft.append("status", _add_up(union(so_far, changes)), shrink=_latest)
 
     return step

@@ -22,7 +22,8 @@ def number(text, bits):
 
 
 def price(text):
-    spelled = re.fullmatch(r" *([+-]?(?:\d+\.?\d*|\.\d+))(?:[eE]([+-]?\d+))? *", text or "", re.ASCII)
+    pattern = r" *([+-]?(?:\d+\.?\d*|\.\d+))(?:[eE]([+-]?\d+))? *"
+    spelled = re.fullmatch(pattern, text or "", re.ASCII)
     if not spelled:
         return None
     exponent = max(-1000, min(int(spelled[2] or 0), 1000))
@@ -109,7 +110,7 @@ def parse_csv(content, columns):
     """A file's header, the wanted columns of each record, and whether no record is too short."""
     lines = io.StringIO(content.decode("utf-8-sig"), newline="")
     header, *records = [record for record in csv.reader(lines) if record] or [None]
-    rows = [tuple(dict(zip(header, record)).get(column) for column in columns) for record in records]
+    rows = [tuple(map(dict(zip(header, record)).get, columns)) for record in records]
     return header, rows, all(len(record) >= len(header) for record in records)
 
 
@@ -121,7 +122,7 @@ def parse_contract(content):
         texts = [contract["contract_id"], *(text for listed in lists for text in listed)]
     except (ValueError, KeyError, TypeError):
         return None
-    if all(isinstance(listed, list) for listed in lists) and all(isinstance(text, str) for text in texts):
+    if set(map(type, lists)) == {list} and set(map(type, texts)) == {str}:
         return {**contract, "batch_order": list(dict.fromkeys(contract["batch_order"]))}
     return None
 
@@ -136,6 +137,7 @@ class Folder:
         events = parse_csv(files.get("cdc_events.csv", b""), EVENT_HEADER)
         self.base_header, self.baseline, self.baseline_is_whole = base
         self.event_header, records, self.log_is_whole = events
+        self.seed = seed_state(self.baseline)
         self.log = [(place, *record) for place, record in enumerate(records, 1)]
 
     def broken_rules(self):
@@ -149,7 +151,7 @@ class Folder:
             "EVENT_HEADERS": is_wrong(self.event_header, "event_headers", EVENT_HEADER),
             "BASE_EMPTY": "base_catalog.csv" in self.files and not self.baseline,
             "EVENTS_EMPTY": "cdc_events.csv" in self.files and not self.log,
-            "UNDECLARED_BATCH": any(not row[2] or row[2] not in contract["batch_order"] for row in self.log),
+            "UNDECLARED_BATCH": {row[2] for row in self.log} - ({*contract["batch_order"]} - {""}),
             "POSITION_ORDER": contract["position_order"] != ["source_lsn", "event_seq", "event_id"],
         }
         return {rule for rule, broken in checks.items() if broken}
@@ -167,11 +169,11 @@ class Folder:
             "BASE_KEYS": "BASE_EMPTY" in broken or len(products) < len(self.baseline),
             "BATCHES": broken & {"EVENTS_EMPTY", "UNDECLARED_BATCH"},
             "POSITION_ORDER": "POSITION_ORDER" in broken,
-            "BASE_FIELDS": not self.baseline_is_whole or len(seed_state(self.baseline)) < len(self.baseline),
+            "BASE_FIELDS": not self.baseline_is_whole or len(self.seed) < len(self.baseline),
             "EVENT_FIELDS": not self.log_is_whole or len(self.deliveries()) < len(self.log),
         }
         return next((name for name, failed in checks.items() if failed), "ACCEPTED")
 
     def replayed(self):
         events = first_deliveries(self.deliveries())
-        return replay(seed_state(self.baseline), events, self.contract["batch_order"])
+        return replay(self.seed, events, self.contract["batch_order"])

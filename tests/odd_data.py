@@ -55,18 +55,20 @@ def _log(rng, baseline):
         6: ["", "Mug"],
         7: ["", "1.00", *BAD_PRICES],
     }
-    rows = [(f"BASE-{product}", "B9", product, "D", lsn, "0", "", "") for product, *_, lsn in baseline[:9]]
+    rows = [(f"BASE-{key}", "B9", key, "D", lsn, "0", "", "") for key, *_, lsn in baseline[:9]]
     for _ in range(420):
         op = rng.choice("UUUID")
         event_id = f"{rng.choice('AEEEeＥ𝐄')}{rng.randrange(300)}"
         values = (rng.choice([None, ""]),) * 2 if op == "D" else (rng.choice(NAMES), _price(rng))
-        row = (event_id, rng.choice(batches), rng.choice(PRODUCTS), op, _lsn(rng), rng.choice("001"), *values)
+        position = _lsn(rng), rng.choice("001")
+        row = (event_id, rng.choice(batches), rng.choice(PRODUCTS), op, *position, *values)
         rows.append(_spoil(rng, row, spoilers) if rng.random() < 0.2 else row)
         if rng.random() < 0.15:
             rows.append(rng.choice([rows[12], rng.choice(rows)]))
     # Products whose prices move steadily from batch to batch, with the odd jump.
     for place, batch in enumerate(batches):
-        rows += [(f"S{place}-{n}", batch, f"S{n}", "U", str(place), "0", "Mug", _price(rng)) for n in range(20)]
+        for key in (f"S{n}" for n in range(20)):
+            rows.append((f"{key}-{place}", batch, key, "U", str(place), "0", "Mug", _price(rng)))
     log = [(7 * place - 50, *row) for place, row in enumerate(rows)]
     return rng.sample(log, len(log))
 
@@ -87,7 +89,8 @@ def _damage(rng, rows, spoilers):
     for row in rows:
         edited = _spoil(rng, row, spoilers)
         stray = (f"{row[0]}?", *row[1:])
-        damaged += rng.choices([[row], [], [row] * 5, [edited], [row, edited], [row, stray]], [30, 2, 0.4, 4, 0.4, 1])[0]
+        fates = [[row], [], [row] * 5, [edited], [row, edited], [row, stray]]
+        damaged += rng.choices(fates, [30, 2, 0.4, 4, 0.4, 1])[0]
     return damaged
 
 
@@ -96,7 +99,7 @@ def _stored_runs(rng):
     cost = Decimal("2.50")
     spoilers = (
         {1: [""], 2: [-cost], 3: [True, False], 4: [0, 9], 5: [7], 6: ["E1"]},
-        {1: ["B3", "B4"], 2: ["P0"], 3: ["APPLY", "STALE", "apply"], 4: ["E1"], 5: [0], 6: [3], 7: [""]},
+        dict(enumerate([["B3", "B4"], ["P0"], ["APPLY", "apply"], ["E1"], [0], [3], [""]], 1)),
         {place: [-1, 2**63 - 1, 0] for place in range(1, 8)},
     )
     for run in range(60):
@@ -115,7 +118,7 @@ def _stored_runs(rng):
             )
             for n in range(200 if run == 1 else rng.randrange(14))
         ]
-        seed = [(product, name, cost, False, lsn, 0, f"BASE-{product}") for product, name, _, lsn in base]
+        seed = [(key, name, cost, False, lsn, 0, f"BASE-{key}") for key, name, _, lsn in base]
         results = model.replay(seed, events, ["B1", "B2", "B3"][: rng.choice([0, 1, 2, 3, 3, 3])])
         if run % 3:
             results = [_damage(rng, rows, spoiler) for rows, spoiler in zip(results, spoilers)]
@@ -139,21 +142,22 @@ def input_folders():
         return {**good, "cdc_contract.json": content}
 
     reordered = '"base_lsn",note,price,name,product_id\n\n7,,+1.5," a\\""b"",\r\nc",P1,surplus'
+    bare_quotes = "".join(f'R{n % 70},B3,P100,U,{n % 9},0,12" pan,1\n' for n in range(200))
     accepted = [
         good,
         good,
         {path: content.replace(b"\n", b"\r\n") for path, content in good.items()},
-        sample.files("﻿" + base.rstrip(), "﻿" + log.replace("\nE9", "\n\r\n\nE9")),
+        sample.files("\ufeff" + base.rstrip(), "\ufeff" + log.replace("\nE9", "\n\r\n\nE9")),
         sample.files(reordered, base_headers=["base_lsn", "note", "price", "name", "product_id"]),
         sample.files(batch_order=["B3", "quiet", "B1", "B2", "B3"], stale_rule={"any": [1]}),
         sample.files(batch_order=["B1", "B2", "B3", "quiet"], contract_id='a "quoted"\nid'),
-        sample.files(log=log + "".join(f"R{n % 70},B3,P100,U,{n % 9},0,12\" pan,1\n" for n in range(200))),
+        sample.files(log=log + bare_quotes),
         {**sample.files(exact_input_files=[*listed, "docs/_a"]), "docs/_a": b""},
     ]
     refused = {
         "CONTRACT": [
             without("cdc_contract.json"),
-            *map(with_contract, [b"", b"null", contract[:-9], contract + b"]", b"[" + contract + b"]"]),
+            *map(with_contract, [b"", b"null", contract[:-9], contract + b"]", b"[%s]" % contract]),
             with_contract(contract.replace(b'"', b"'")),
             with_contract(contract.replace(b"sample", b"\xff")),
             with_contract(contract.replace(b"contract_id", b"Contract_ID")),
@@ -215,6 +219,7 @@ def build():
     baseline = _baseline(rng)
     log = _log(rng, baseline)
     events = model.first_deliveries(model.valid_deliveries(log, BATCH_ORDER))
+    state = model.replay(model.seed_state(baseline), events, BATCH_ORDER).state
     files = [
         (handover, path, content)
         for handover, (folder, _) in enumerate(input_folders())
@@ -224,7 +229,7 @@ def build():
         "base_catalog": baseline,
         "cdc_events": log,
         "batch_plan": sorted((batch, 10 * place - 20) for place, batch in enumerate(BATCH_ORDER)),
-        "mirror_state": _mirror(rng, model.replay(model.seed_state(baseline), events, BATCH_ORDER).state),
+        "mirror_state": _mirror(rng, state),
         "handover_files": files,
         "handover_manifest": _manifest(rng, files),
         **_stored_runs(rng),

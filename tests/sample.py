@@ -89,6 +89,14 @@ source_rows,inserted_unique_events,duplicate_event_ids,duplicate_identity
 18,15,3,E02;E03
 """
 
+REPORTS = {
+    "catalog_state.csv": STATE,
+    "active_catalog.csv": STATE.replace("P700,,,true,130,0,E07\n", ""),
+    "decision_ledger.csv": LEDGER,
+    "batch_receipts.csv": RECEIPTS,
+    "raw_load_receipt.csv": LOAD_RECEIPT,
+}
+
 
 def records(text):
     """The records of CSV text as tuples of strings, without the header."""
@@ -99,7 +107,9 @@ def as_text(rows):
     """A DataFrame's rows as they would stand in a report, sorted."""
 
     def text(value):
-        return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+        if isinstance(value, bool):
+            return str(value).lower()
+        return "" if value is None else str(value)
 
     return sorted(tuple(map(text, row)) for row in rows.collect())
 
@@ -113,6 +123,10 @@ def files(baseline=BASELINE, log=LOG, **contract):
     }
 
 
+def report_files():
+    return {name: text.encode() for name, text in REPORTS.items()}
+
+
 def write_files(folder, contents):
     for path, content in contents.items():
         (folder / path).parent.mkdir(parents=True, exist_ok=True)

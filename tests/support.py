@@ -23,9 +23,8 @@ def arrow_table(rows, schema):
     """Tuples as an Arrow table of a schema given in Spark's notation."""
     fields = [field.split() for field in re.split(r",\s+", schema)]
     columns = list(zip(*rows)) or [[] for _ in fields]
-    return pa.table(
-        {name: pa.array(values, _TYPES[kind]) for (name, kind), values in zip(fields, columns, strict=True)}
-    )
+    arrays = [pa.array(values, _TYPES[kind]) for (_, kind), values in zip(fields, columns)]
+    return pa.table(arrays, names=[name for name, _ in fields])
 
 
 def frame(spark, rows, schema):
@@ -45,7 +44,8 @@ def bag(rows):
     """A DataFrame or tuples as a multiset. Doubles are compared to nine places."""
     rows = tuples(rows.toArrow()) if hasattr(rows, "toArrow") else rows
     return Counter(
-        tuple(round(value, 9) if isinstance(value, float) else value for value in row) for row in rows
+        tuple(round(value, 9) if isinstance(value, float) else value for value in row)
+        for row in rows
     )
 
 

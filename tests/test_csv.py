@@ -29,7 +29,7 @@ def awkward_file(rng, size):
         line = io.StringIO()
         csv.writer(line, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(record)
         lines += [line.getvalue().removesuffix("\r\n"), rng.choice(["\n", "\r\n", "\n\r\n\n"])]
-    text = rng.choice(["", "﻿"]) + "".join(lines[: rng.choice([-1, None])])
+    text = rng.choice(["", "\ufeff"]) + "".join(lines[: rng.choice([-1, None])])
     return records, text.encode()
 
 
@@ -53,7 +53,7 @@ def test_files_in_a_table_give_their_records_in_order(spark):
     rng = random.Random(3)
     files = [awkward_file(rng, rng.randrange(1, 8)) for _ in range(150)]
     assert all(model.parse_csv(content, HEADER)[1] == records for records, content in files)
-    table = frame(spark, [(n, content) for n, (_, content) in enumerate(files)], "n INT, content BINARY")
+    table = frame(spark, list(enumerate(content for _, content in files)), "n INT, content BINARY")
     expected = [
         (n, place, *record, True)
         for n, (records, _) in enumerate(files)
@@ -112,8 +112,9 @@ def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_pat
 
 
 def test_a_report_reads_back_unchanged_and_numbered_across_its_parts(spark, tmp_path):
-    rng, pieces = random.Random(7), [*PIECES, "\r", "\0", "﻿", "'"]
-    keys = sorted({awkward_text(rng, pieces) + awkward_text(rng, pieces) for _ in range(3000)} - {""})
+    rng, pieces = random.Random(7), [*PIECES, "\r", "\0", "\ufeff", "'"]
+    texts = {awkward_text(rng, pieces) + awkward_text(rng, pieces) for _ in range(3000)}
+    keys = sorted(texts - {""})
     rows = [(key, awkward_text(rng, pieces) or None) for key in keys]
     unsorted = frame(spark, rng.sample(rows, len(rows)), "key STRING, name STRING")
     report = write_report(unsorted, str(tmp_path / "report"), ["key"], rows_per_part=90)

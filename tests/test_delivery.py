@@ -8,7 +8,12 @@ import pytest
 from changefold import cli
 from changefold.operators import dedup
 from changefold.plans import run
-from changefold.plans.delivery import DeliveryRefused, deliver_folder, published_delivery, publishing
+from changefold.plans.delivery import (
+    DeliveryRefused,
+    deliver_folder,
+    published_delivery,
+    publishing,
+)
 from changefold.queries.loading import delivery_gate, load_receipt
 from changefold.queries.replay import run_summary
 from tests import odd_data, sample
@@ -25,7 +30,8 @@ def report_text(folder):
 
 
 def files_under(folder):
-    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+    files = filter(Path.is_file, folder.rglob("*"))
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
 
 
 @pytest.fixture
@@ -46,15 +52,8 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
         reports = Path(deliver_folder(spark, input_dir, str(tmp_path / "out")))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
-    expected = {
-        "catalog_state.csv": sample.STATE,
-        "active_catalog.csv": sample.STATE.replace("P700,,,true,130,0,E07\n", ""),
-        "decision_ledger.csv": sample.LEDGER,
-        "batch_receipts.csv": sample.RECEIPTS,
-        "raw_load_receipt.csv": sample.LOAD_RECEIPT,
-    }
-    assert {path.name for path in reports.iterdir()} == {*expected, "cdc_summary.json"}
-    assert {name: report_text(reports / name) for name in expected} == expected
+    assert {path.name for path in reports.iterdir()} == {*sample.REPORTS, "cdc_summary.json"}
+    assert {name: report_text(reports / name) for name in sample.REPORTS} == sample.REPORTS
     (summary,) = (reports / "cdc_summary.json").glob("part-*")
     assert json.loads(summary.read_text()) == {
         "contract_id": "sample-1",
@@ -74,10 +73,10 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
     assert files_under(tmp_path / "in") == sample.files()
 
 
-def test_a_new_delivery_takes_the_place_of_the_earlier_and_a_refusal_leaves_none(spark, tmp_path, capsys):
+def test_a_new_delivery_replaces_the_earlier_and_a_refusal_leaves_none(spark, tmp_path, capsys):
     output = str(tmp_path / "repriced" / "inside the input")
     with publishing(spark, output) as earlier:
-        (Path(earlier) / "report").write_text("earlier")
+        sample.write_files(Path(earlier), {"report": b"earlier"})
 
     repriced = sample.files(log=LOG.replace("Kettle,13.00", "Kettle,14.00"), stale_rule="anything")
     arguments = ["deliver", "--output", output, "--input"]
@@ -86,6 +85,11 @@ def test_a_new_delivery_takes_the_place_of_the_earlier_and_a_refusal_leaves_none
     assert capsys.readouterr().out.strip() == current != earlier
     assert report_text(f"{current}/catalog_state.csv") == sample.STATE.replace("13.00", "14.00")
 
+    approved = sample.write_files(tmp_path / "approved", sample.report_files())
+    assert cli.main(["compare", current, current]) == 0
+    assert cli.main(["compare", approved, current]) == 1
+    assert "catalog_state.csv: 8 and 8 rows, 2 on one side only" in capsys.readouterr().out
+
     incomplete = sample.files(position_order=["source_lsn", "event_seq"])
     assert cli.main([*arguments, sample.write_files(tmp_path / "incomplete", incomplete)]) == 1
     assert "position order" in capsys.readouterr().err
@@ -128,8 +132,9 @@ def test_a_failure_while_writing_leaves_no_half_written_delivery(spark, tmp_path
         raise OSError("no space left")
 
     monkeypatch.setattr(run, "write_json", full_disk)
+    input_dir = sample.write_files(tmp_path / "in", sample.files())
     with pytest.raises(OSError, match="no space"):
-        deliver_folder(spark, sample.write_files(tmp_path / "in", sample.files()), str(tmp_path / "out"))
+        deliver_folder(spark, input_dir, str(tmp_path / "out"))
     assert [path.name for path in (tmp_path / "out").iterdir()] == ["_commits"]
 
 
@@ -145,10 +150,11 @@ def test_the_run_summary_flattens_the_decisions(spark, sample_tables):
     assert bag(summary) == bag([(5, 18, 15, 3, "E02;E03", 8, 4, 3, 8, 7, 1, True)])
 
 
-def test_too_many_redelivered_ids_for_one_field_become_a_report(spark, tmp_path, sample_tables, monkeypatch):
+def test_too_many_ids_for_one_field_become_a_report(spark, tmp_path, sample_tables, monkeypatch):
     monkeypatch.setattr(dedup, "MAX_IDENTITY_BYTES", 5)
-    assert bag(load_receipt(spark, sample_tables, str(tmp_path / "out"))) == bag([(18, 15, 3, None)])
-    assert report_text(tmp_path / "out/redelivered_ids.csv") == "event_id,deliveries\nE02,3\nE03,2\n"
+    output = tmp_path / "out"
+    assert bag(load_receipt(spark, sample_tables, str(output))) == bag([(18, 15, 3, None)])
+    assert report_text(output / "redelivered_ids.csv") == "event_id,deliveries\nE02,3\nE03,2\n"
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, sample_tables, capsys):

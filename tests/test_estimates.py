@@ -8,9 +8,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from changefold.frames import project
+from changefold.operators import key_filter
+from changefold.operators.key_filter import KeyFilter, narrow
 from changefold.operators.outliers import exact_median, flag_outliers
-from changefold.operators.sketches import IdFilter, frequent_values
-from changefold.plans.id_filter import load_id_filter, save_id_filter
+from changefold.operators.sketches import frequent_values
+from changefold.plans.known_keys import load_filter, save_filter
 from changefold.queries import estimates
 from changefold.sources.store import Store
 from tests import model
@@ -44,7 +46,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder, batch_order, del
 
 def assert_reports_the_frequent(rows, exact):
     total = exact.total()
-    assert {value for value, count in exact.items() if count >= 0.01 * total} <= {row[0] for row in rows}
+    frequent = {value for value, count in exact.items() if count >= 0.01 * total}
+    assert frequent <= {row[0] for row in rows}
     for value, estimate, reported_total in rows:
         assert reported_total == total and exact[value] >= 0.005 * total
         assert abs(estimate - exact[value]) <= 0.001 * total
@@ -73,7 +76,7 @@ def test_lag_percentiles_are_within_a_hundredth_by_rank(spark, folder, deliverie
         assert min(abs(rank - count * percentile / 100) for rank in ranks) <= count / 100 + 1
 
 
-def test_the_screen_misses_no_known_id_and_raises_few_false_alarms(spark, folder, batch_order, deliveries):
+def test_the_screen_flags_every_known_id_and_few_others(spark, folder, batch_order, deliveries):
     newest = max((event.batch_id for event in deliveries), key=batch_order.index)
     known = {event.event_id for event in deliveries if event.batch_id != newest}
     arrived = Counter(event.event_id for event in deliveries if event.batch_id == newest)
@@ -86,19 +89,28 @@ def test_the_screen_misses_no_known_id_and_raises_few_false_alarms(spark, folder
 
 def test_a_stored_filter_takes_further_ids(spark, tmp_path):
     store, ids = Store(spark, str(tmp_path)), project(spark.range(150_000), "id", name="'E' || id")
-    save_id_filter(store, IdFilter.build(ids.where("id < 50000"), "name", capacity=100_000))
-    save_id_filter(store, load_id_filter(store).add(ids.where("id BETWEEN 50000 AND 99999"), "name"))
-    suspects = load_id_filter(store).screen(ids, "name").where("maybe_seen")
+    save_filter(store, KeyFilter.build(ids.where("id < 50000"), ["name"], capacity=100_000))
+    save_filter(store, load_filter(store).add(ids.where("id BETWEEN 50000 AND 99999")))
+    suspects = load_filter(store).screen(ids).where("maybe_seen")
     assert suspects.where("id < 100000").count() == 100_000
     assert suspects.where("id >= 100000").count() < 0.01 * 50_000
 
 
+@pytest.mark.parametrize(("capacity", "most_rows"), [(2**20, 1_010), (100, 100_000)])
+def test_narrowing_keeps_every_wanted_key_even_if_overfull(spark, monkeypatch, capacity, most_rows):
+    monkeypatch.setattr(key_filter, "BROADCAST_CAPACITY", capacity)
+    wanted_as_int = project(spark.range(1_000), id="int(id * 100)")
+    kept = set(bag(narrow(spark.range(100_000), wanted_as_int, ["id"])))
+    assert kept >= set(bag(wanted_as_int))
+    assert len(kept) <= most_rows
+
+
 _RNG = random.Random(2)
 SAMPLES = {
     "one value": [3.5],
     "a far-apart middle pair": [-1.0, -1.0, 8.0, 9.0],
     "mostly ties": [0.0] * 500 + [-0.0, 1e-300, -2.0],
-    "a tight cluster and far outliers": [1 + _RNG.random() * 1e-12 for _ in range(999)] + [-1e18, 1e18],
+    "a cluster and far outliers": [1 + _RNG.random() * 1e-12 for _ in range(999)] + [-1e18, 1e18],
     "more values than bins": [_RNG.gauss(0, 1) for _ in range(20_000)],
 }
 

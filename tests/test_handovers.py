@@ -64,8 +64,11 @@ def test_file_sets(spark, data_dir, folders):
         if folder.contract:
             listed = Counter(folder.contract["exact_input_files"])
             expected += [(handover, path, "MISSING") for path in listed if path not in folder.files]
-            expected += [(handover, path, "UNEXPECTED") for path in folder.files if not listed[path]]
-            expected += [(handover, path, "LISTED_TWICE") for path in folder.files if listed[path] > 1]
+            expected += [
+                (handover, path, "LISTED_TWICE" if listed[path] else "UNEXPECTED")
+                for path in folder.files
+                if listed[path] != 1
+            ]
     assert bag(handovers.file_set_check(spark, data_dir)) == bag(expected)
 
 

@@ -121,7 +121,8 @@ _CHANGES = st.tuples(
     st.integers(0, 3),
     st.integers(0, 1),
 )
-_LOGS = st.dictionaries(st.sampled_from(["A1", "BASE-P1", "E1", "E10", "E9", "e1", "Ｅ", "𝐄"]), _CHANGES)
+_EVENT_IDS = st.sampled_from(["A1", "BASE-P1", "E1", "E10", "E9", "e1", "Ｅ", "𝐄"])
+_LOGS = st.dictionaries(_EVENT_IDS, _CHANGES)
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -137,7 +138,8 @@ def test_many_catalogs_side_by_side_each_follow_the_model(spark, logs):
             table += [(run, *row) for row in rows]
     state = frame(spark, seeds, SCHEMAS["stored_state"])
     numbered = PLAN.number(frame(spark, events, SCHEMAS["stored_events"]))
-    actual = replay(state, numbered, PLAN.for_each(state.select("run_id")), CATALOG.within("run_id"))
+    batches = PLAN.for_each(state.select("run_id"))
+    actual = replay(state, numbered, batches, CATALOG.within("run_id"))
     assert list(map(bag, actual)) == list(map(bag, expected))
 
 
@@ -152,7 +154,7 @@ def test_another_table_with_a_composite_key_and_no_baseline(spark):
             (1, "", 8.0, 9, 4, "U", "B2"),
             (2, "a", None, 9, 5, "I", "B2"),
         ],
-        "shop INT, item STRING, stock DOUBLE, day INT, change_no BIGINT, op STRING, batch_id STRING",
+        "shop INT, item STRING, stock DOUBLE, day INT, change_no INT, op STRING, batch_id STRING",
     )
     state, ledger, receipts = replay(
         empty_state(changes, spec), PLAN.number(changes), PLAN.frame(spark), spec

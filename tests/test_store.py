@@ -59,8 +59,9 @@ def test_appended_folders_are_merged_without_losing_rows(spark, store, monkeypat
     monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
     for number in range(7):
         with store.draft() as draft:
-            draft.append("all", spark.range(number, number + 2))
-            draft.append("distinct", spark.range(number, number + 2), shrink=lambda rows: rows.distinct())
+            pair = spark.range(number, number + 2)
+            draft.append("all", pair)
+            draft.append("distinct", pair, shrink=lambda rows: rows.distinct())
     head = store.head()
     assert [folder["generation"] for folder in head.tables["all"]["folders"]] == [2, 1, 0]
     assert bag(head.table("all")) == bag((n + step,) for n in range(7) for step in (0, 1))
@@ -70,8 +71,9 @@ def test_appended_folders_are_merged_without_losing_rows(spark, store, monkeypat
 
 def test_one_partition_is_read_alone_and_keeps_its_text(spark, store):
     rows = [("007", 1), ("a/b c", 2), ("7", 3)]
+    events = frame(spark, rows, "batch_id STRING, n INT")
     with store.draft() as draft:
-        draft.append("events", frame(spark, rows, "batch_id STRING, n INT"), partition_by="batch_id")
+        draft.append("events", events, partition_by="batch_id")
     one_batch = store.head().table("events").where("batch_id = '007'")
     assert bag(store.head().table("events")) == bag(rows)
     assert bag(one_batch) == bag(rows[:1])

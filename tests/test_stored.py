@@ -38,7 +38,8 @@ def test_invalid_rows_are_set_aside_with_their_raw_values(store, odd_tables):
     taken = {row[0] for row in model.seed_state(baseline)}
     valid = {event.arrival for event in model.valid_deliveries(log, BATCH_ORDER)}
     head = store.head()
-    assert bag(head.table("rejected_baseline")) == bag(row for row in baseline if row[0] not in taken)
+    not_taken = [row for row in baseline if row[0] not in taken]
+    assert bag(head.table("rejected_baseline")) == bag(not_taken)
     assert bag(head.table("rejected_events")) == bag(row for row in log if row[0] not in valid)
 
 
@@ -52,10 +53,11 @@ def test_loading_a_log_again_adds_nothing(store, feed):
         stored.open_catalog(store, feed)
 
 
-def test_every_way_of_applying_batches_continues_from_the_others(store, feed, odd_tables, narrow_lanes):
+def test_each_way_of_applying_continues_from_the_others(store, feed, odd_tables, narrow_lanes):
     plan = feed.plan
     stored.apply_stored_batch(store, plan, plan.ids[0])
     assert committed_tables(store) == expected_tables(odd_tables, 1)
+    stored.compact_state(store)
     stored.catch_up(store, plan[:4])
     stored.apply_stored_batch(store, plan, plan.ids[4])
     stored.replay_pending(store, plan)
@@ -78,7 +80,7 @@ def test_readers_never_see_an_interrupted_batch(spark, store, feed, odd_tables):
     assert committed_tables(restarted) == expected_tables(odd_tables, 2)
 
 
-def test_resumed_runs_get_the_decisions_and_receipts_they_lacked(spark, odd_folder, odd_tables, tmp_path):
+def test_resumed_runs_get_their_decisions_and_receipts(spark, odd_folder, odd_tables, tmp_path):
     runs = defaultdict(lambda: defaultdict(list))
     for name in ("events", "state", "ledger", "receipts"):
         for run, *row in odd_tables[f"stored_{name}"]:
@@ -89,8 +91,9 @@ def test_resumed_runs_get_the_decisions_and_receipts_they_lacked(spark, odd_fold
     order, expected_ledger, expected_receipts = ["B1", "B2", "B3"], [], []
     for run in {row[0] for row in bag(state)}:
         had = runs[run]
-        done = max((order.index(row[0]) + 1 for row in had["receipts"] if row[0] in order), default=0)
-        new = model.replay(had["state"], [model.Event(*row, 0) for row in had["events"]], order[done:])
+        receipted = [order.index(row[0]) + 1 for row in had["receipts"] if row[0] in order]
+        events = [model.Event(*row, 0) for row in had["events"]]
+        new = model.replay(had["state"], events, order[max(receipted, default=0) :])
         decided = {row[0] for row in had["ledger"]}
         added = [row for row in new.ledger if row[0] not in decided]
         expected_ledger += [(run, *row) for row in had["ledger"] + added]

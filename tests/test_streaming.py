@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changefold import BatchPlan
+from changefold import BatchPlan, cli
 from changefold.plans.stored import read_state, read_tables, set_state
 from changefold.sources import store as store_module
 from changefold.sources.store import Store
@@ -86,7 +86,8 @@ def cut(rows, *places):
 
 
 def test_each_event_is_stored_once_as_it_first_arrived(stream, log, events):
-    assert bag(stream.play(intake.store_events(PLAN), cut(log, 13, 300)).table("events")) == bag(events)
+    head = stream.play(intake.store_events(PLAN), cut(log, 13, 300))
+    assert bag(head.table("events")) == bag(events)
 
 
 def test_intake_counts_add_up_and_invalid_rows_are_quarantined_once(stream, log, events):
@@ -122,7 +123,8 @@ def test_whole_batches_give_the_tables_of_a_replay(stream, seed, log):
     triggers = [strays, *([row for row in log if row[2] in share] for share in shares)]
     stream.play(apply.apply_declared_batches(plan), triggers)
     apply.close_batches(stream.store, plan)
-    by_batch = sorted(model.valid_deliveries(log, order), key=lambda event: order.index(event.batch_id))
+    deliveries = model.valid_deliveries(log, order)
+    by_batch = sorted(deliveries, key=lambda event: order.index(event.batch_id))
     expected = model.replay(seed, model.first_deliveries(by_batch), order)
     assert list(map(bag, read_tables(stream.store.head()))) == list(map(bag, expected))
 
@@ -130,8 +132,14 @@ def test_whole_batches_give_the_tables_of_a_replay(stream, seed, log):
 def test_an_event_of_a_closed_batch_is_decided_and_added_to_its_receipt(spark, stream):
     with stream.store.draft() as draft:
         set_state(draft, frame(spark, [], STATE_SCHEMA))
-    on_time = [(1, "E1", "B1", "P1", "U", "5", "0", "Mug", "1"), (2, "E2", "B2", "P1", "D", "9", "0", "", "")]
-    stragglers = [(3, "E3", "B1", "P1", "U", "7", "0", "Mug", "2"), (4, "E4", "B1", "P2", "I", "1", "0", "Cup", "3")]
+    on_time = [
+        (1, "E1", "B1", "P1", "U", "5", "0", "Mug", "1"),
+        (2, "E2", "B2", "P1", "D", "9", "0", "", ""),
+    ]
+    stragglers = [
+        (3, "E3", "B1", "P1", "U", "7", "0", "Mug", "2"),
+        (4, "E4", "B1", "P2", "I", "1", "0", "Cup", "3"),
+    ]
     later = [(5, "E5", "B3", "P3", "I", "1", "0", "Pan", "4")]
     step = apply.apply_declared_batches(BatchPlan(("B1", "B2", "B3")))
     _, ledger, receipts = read_tables(stream.play(step, [on_time, stragglers, later]))
@@ -150,6 +158,16 @@ def test_each_trigger_as_its_own_batch(stream, seed, log, events):
     assert list(map(bag, read_tables(head))) == list(map(bag, expected))
 
 
+def test_the_command_line_sets_a_store_up_and_then_resumes(stream, odd_folder, odd_tables, log):
+    folders = ["--data", odd_folder, "--landing", str(stream.landed), "--store", stream.store.root]
+    for rows in cut(log, 250):
+        stream.land(rows)
+        assert cli.main(["stream", "state", *folders]) == 0
+    events = model.first_deliveries(model.valid_deliveries(log, BATCH_ORDER))
+    expected = model.replay(model.seed_state(odd_tables["base_catalog"]), events, BATCH_ORDER)
+    assert bag(read_state(stream.store.head())) == bag(expected.state)
+
+
 def test_a_stream_refuses_tables_that_another_stream_wrote(stream, log):
     with stream.store.draft() as draft:
         draft.notes.update(stream="another", trigger=8)

@@ -33,7 +33,8 @@ def test_prices_are_taken_to_two_places_before_their_range_is_checked(spark):
 
 
 def test_wild_exponents_neither_fail_nor_stall(spark):
-    zeros, too_large = ["0e99", "1e-999999999", "-3e-" + "9" * 30], ["1e2147483647", "1e" + "9" * 30]
+    zeros = ["0e99", "1e-999999999", "-3e-" + "9" * 30]
+    too_large = ["1e2147483647", "1e" + "9" * 30]
     values = evaluate(spark, zeros + too_large, price("text"))
     assert values == {**dict.fromkeys(zeros, Decimal(0)), **dict.fromkeys(too_large)}
 
