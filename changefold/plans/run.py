@@ -13,7 +13,7 @@ from changefold.operators.dedup import count_load, counted_arrivals
 from changefold.operators.diff import measure_drift
 from changefold.operators.merge import live_rows
 from changefold.operators.receipts import count_decisions, count_state
-from changefold.operators.replay import Batch, apply_batch, replay
+from changefold.operators.replay import Batch, apply_batch, replay, select_batch
 from changefold.plans.feed import Feed
 from changefold.session import together
 from changefold.sources.reports import write_json, write_report
