@@ -30,10 +30,10 @@ def state_version(spec: TableSpec) -> str:
     return _version(spec, (*spec.state_position, "true", "is_deleted", *spec.payload))
 
 
-def event_version(spec: TableSpec) -> str:
+def event_version(spec: TableSpec, is_stored: str = "false") -> str:
     """The version that an event would leave: a tombstone without values for a delete."""
     payload = (f"IF({IS_DELETE}, NULL, {column})" for column in spec.payload)
-    return _version(spec, (*spec.position, "false", IS_DELETE, *payload))
+    return _version(spec, (*spec.position, is_stored, IS_DELETE, *payload))
 
 
 def position_of(version: str, spec: TableSpec) -> str:

@@ -115,7 +115,7 @@ def wrong_prior_positions(
     seed: DataFrame, events: DataFrame, ledger: DataFrame, plan: BatchPlan, spec: TableSpec
 ) -> DataFrame:
     """Each ledger row whose prior position is not the ``expected_`` one that its key really had."""
-    outcomes = decide_events(seed, plan.number(events.where(plan.declares)), spec.without_payload())
+    outcomes = decide_events(seed, plan.number(events.where(plan.declares)), spec)
     pairs = lookup_join(
         project(ledger, *spec.event_key, *spec.prior_position),
         project(outcomes, *spec.event_key, "prior"),

@@ -9,7 +9,8 @@ Both operators here return *outcomes*, rows with these columns:
 * ``version``: what the event would leave (see ``changefold.functions.versions``);
 * ``prior``: the key's version before the batch, or null if it had none;
 * ``decision``: APPLY, STALE or SUPERSEDED_IN_BATCH;
-* ``superseded``: how many superseded events the row accounts for.
+* ``superseded``: how many superseded events the row accounts for;
+* ``rows_added``, ``tombstones_added``: by how much the event moved the state's counts.
 
 Events need a ``batch_ord`` from 1. The state may hold several rows for a key; the newest counts.
 """
@@ -24,11 +25,7 @@ from changefold.operators.skew import LANE, HotKeys
 from changefold.operators.windows import group_max, group_size, over_groups, row_number
 from changefold.spec import APPLY, CATALOG, STALE, SUPERSEDED, TableSpec
 
-_WINNER_DECISION = f"IF(prior IS NULL OR version > prior, '{APPLY}', '{STALE}')"
-
-
-def _starting_versions(state: DataFrame, spec: TableSpec) -> DataFrame:
-    return project(state, *spec.row_key, batch_ord="0", version=state_version(spec))
+_IS_NEWER = "(prior IS NULL OR version > prior)"
 
 
 def _batches_up_to(end: str, partition: Sequence[str]) -> str:
@@ -36,6 +33,18 @@ def _batches_up_to(end: str, partition: Sequence[str]) -> str:
     return f"(PARTITION BY {', '.join(partition)} ORDER BY batch_ord {frame})"
 
 
+def _conclude(compared: DataFrame, has_lost: str) -> DataFrame:
+    """Add the decision, and its effect on the counts, to rows with ``version`` and ``prior``."""
+    decision = f"IF({has_lost}, '{SUPERSEDED}', IF({_IS_NEWER}, '{APPLY}', '{STALE}'))"
+    tombstones = "int(version.is_deleted) - int(prior.is_deleted <=> true)"
+    return project(
+        project(compared, "*", decision=decision),
+        "*",
+        rows_added=f"int(decision = '{APPLY}' AND prior IS NULL)",
+        tombstones_added=f"IF(decision = '{APPLY}', {tombstones}, 0)",
+    )
+
+
 def decide_winners(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """The outcome of each key's winner in each batch, with the key and batch.
 
@@ -47,56 +56,52 @@ def decide_winners(state: DataFrame, events: DataFrame, spec: TableSpec = CATALO
         version=f"max({event_version(spec)})",
         superseded="count(*) - 1",
     )
+    opening = project(state, *spec.row_key, batch_ord="0", version=state_version(spec))
     prior = f"max(version) OVER {_batches_up_to('1 PRECEDING', spec.row_key)}"
-    compared = project(union(winners, _starting_versions(state, spec)), "*", prior=prior)
-    return project(compared.where("batch_ord > 0"), "*", decision=_WINNER_DECISION)
+    compared = project(union(winners, opening), "*", prior=prior)
+    return _conclude(compared.where("batch_ord > 0"), has_lost="false")
+
+
+def _rivals(state: DataFrame, events: DataFrame, hot: HotKeys, spec: TableSpec) -> DataFrame:
+    """What every lane of a key must see, as events without a ``batch_id``.
+
+    That is the key's state, in batch 0, and for a hot key its winner in each batch.
+    """
+    stored = dict(zip(spec.position, spec.state_position, strict=True))
+    opening = project(state, *spec.row_key, **stored, op="IF(is_deleted, 'D', 'U')", batch_ord="0")
+    if not hot:
+        return opening
+    per_batch, newest = [*spec.row_key, "batch_ord"], f"max(struct({', '.join(spec.position)}, op))"
+    winners = aggregate(hot.only(events), per_batch, winner=newest)
+    return union(opening, project(winners, *per_batch, "winner.*"))
 
 
 def decide_events(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """Every event with its outcome, and with the version of its batch's ``winner``.
+    """Every event with its outcome and its batch's ``winner``. These versions have no payload.
 
     A hot key's events are scattered over lanes. Each lane also gets a copy of the key's state and
     of its winner in each batch, which is all it takes to decide the lane's events on their own.
     """
     hot = HotKeys.find(events, spec.row_key, identity=spec.event_key)
-    contenders = project(events, "*", version=event_version(spec))
-    context = _starting_versions(state, spec)
-    if hot:
-        per_batch = [*spec.row_key, "batch_ord"]
-        context = union(context, aggregate(hot.only(contenders), per_batch, version="max(version)"))
     lane = [*spec.row_key, LANE]
+    laned = union(hot.scatter(events), hot.replicate(_rivals(state, events, hot, spec)))
+    # This is the window's own shuffle and sort, done ahead of the versions to keep rows narrow.
+    ordered = laned.repartition(*lane).sortWithinPartitions(*lane, "batch_ord")
+    version = event_version(spec.without_payload(), is_stored="batch_ord = 0")
     latest_batch = f"max(struct(batch_ord, version)) OVER {_batches_up_to('CURRENT ROW', lane)}"
     compared = project(
-        union(hot.scatter(contenders), hot.replicate(context)),
+        project(ordered, "*", version=version),
         f"* EXCEPT ({LANE})",
         winner=f"({latest_batch}).version",
         prior=f"max(version) OVER {_batches_up_to('1 PRECEDING', lane)}",
     )
-    return project(
-        compared.where("batch_id IS NOT NULL"),
-        "*",
-        decision=f"IF(version < winner, '{SUPERSEDED}', {_WINNER_DECISION})",
-        superseded="bigint(version < winner)",
-    )
-
-
-def trim_outcomes(outcomes: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """No more of ``decide_events`` than ledger, state and receipts need, so that it stores cheaply.
-
-    Only applied events keep their ``version``, which has the payload of ``spec``.
-    """
-    return project(
-        outcomes,
-        *spec.event_key,
-        *spec.key,
-        *("batch_id", "batch_ord", "decision", "superseded", "prior"),
-        winner=f"struct({event_id_of('winner', spec)})",
-        version=f"IF(decision = '{APPLY}', {event_version(spec)}, NULL)",
-    )
+    has_lost = f"{spec.event_id} <> {event_id_of('winner', spec)}"
+    outcomes = _conclude(compared.where("batch_id IS NOT NULL"), has_lost)
+    return project(outcomes, "*", superseded=f"bigint({has_lost})")
 
 
-def as_ledger(outcomes: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """The outcomes of ``decide_events`` as ledger rows."""
+def as_ledger(outcomes: DataFrame, spec: TableSpec = CATALOG, *further: str) -> DataFrame:
+    """The outcomes of ``decide_events`` as ledger rows, followed by any ``further`` columns."""
     fields = zip(spec.prior_position, spec.state_position, strict=True)
     return project(
         outcomes,
@@ -104,14 +109,15 @@ def as_ledger(outcomes: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
         "batch_id",
         *spec.key,
         "decision",
-        winner_event_id=event_id_of("winner", spec),
-        **{column: f"prior.{field}" for column, field in fields},
+        f"{event_id_of('winner', spec)} AS winner_event_id",
+        *(f"prior.{field} AS {column}" for column, field in fields),
+        *further,
     )
 
 
 def build_ledger(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """One ledger row per event: its decision, its batch's winner and the position before it."""
-    return as_ledger(decide_events(state, events, spec.without_payload()), spec)
+    return as_ledger(decide_events(state, events, spec), spec)
 
 
 def rank_in_batch(events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:

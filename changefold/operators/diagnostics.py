@@ -16,7 +16,7 @@ def explain_losses(state: DataFrame, events: DataFrame, spec: TableSpec = CATALO
     ``deciding_field`` is the first position field in which they differ, or ``equal``, and ``gap``
     is the rival's lead in the leading field.
     """
-    losses = decide_events(state, events, spec.without_payload()).where(f"decision <> '{APPLY}'")
+    losses = decide_events(state, events, spec).where(f"decision <> '{APPLY}'")
     differences = " ".join(
         f"WHEN rival.{field} <> version.{field} THEN '{column}'"
         for column, field in zip(spec.position, spec.state_position, strict=True)
@@ -50,7 +50,7 @@ def tombstone_activity(state: DataFrame, events: DataFrame, spec: TableSpec = CA
 def decisions_by_op(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``event_count`` by batch, op, decision and ``prior_state``: ABSENT, LIVE or TOMBSTONE."""
     met = "IF(prior IS NULL, 'ABSENT', IF(prior.is_deleted, 'TOMBSTONE', 'LIVE'))"
-    outcomes = project(decide_events(state, events, spec.without_payload()), "*", prior_state=met)
+    outcomes = project(decide_events(state, events, spec), "*", prior_state=met)
     cell = [*spec.batch_key, "op", "prior_state", "decision"]
     return aggregate(outcomes, cell, event_count="count(*)")
 

@@ -47,13 +47,9 @@ def folder_contracts(files: DataFrame) -> DataFrame:
 
 
 def folder_records(files: DataFrame, folders: DataFrame, path: str) -> DataFrame:
-    """``explode_records`` of the baseline or events file of each of ``folders``, with its columns.
-
-    A folder that lacks the file gives one row with ``has_file`` false.
-    """
+    """``explode_records`` of the baseline or events files of ``folders``, with their columns."""
     columns = {BASELINE_FILE: BASELINE_COLUMNS, EVENTS_FILE: EVENT_COLUMNS}[path]
-    joined = folders.join(_file(files, path), "handover_id", "left")
-    return explode_records(project(joined, "*", has_file="content IS NOT NULL"), columns)
+    return explode_records(_file(files, path).join(folders, "handover_id"), columns)
 
 
 def scan_baselines(files: DataFrame) -> DataFrame:
@@ -113,10 +109,10 @@ def file_set_faults(files: DataFrame, contracts: DataFrame) -> DataFrame:
     return hot.join(faults, project(usable, "handover_id"), "left_semi")
 
 
-def _wrong_header(declared: str, needed: tuple[str, ...]) -> str:
+def _has_header(declared: str, needed: tuple[str, ...]) -> str:
     lacking = f"size(array_except({text_array(needed)}, header))"
     first_row = "coalesce(record_no, 1) = 1"
-    return f"bool_or({first_row} AND (header = {declared} AND {lacking} = 0) IS NOT TRUE)"
+    return f"bool_or({first_row} AND header = {declared} AND {lacking} = 0)"
 
 
 def _baseline_findings(files: DataFrame, usable: DataFrame) -> DataFrame:
@@ -125,8 +121,8 @@ def _baseline_findings(files: DataFrame, usable: DataFrame) -> DataFrame:
     return aggregate(
         project(records, "*", _id="coalesce(product_id, '')"),
         ["handover_id", "_id"],
-        BASE_HEADERS=_wrong_header("base_headers", BASELINE_COLUMNS),
-        BASE_EMPTY="bool_or(has_file AND record_no IS NULL)",
+        has_base_header=_has_header("base_headers", BASELINE_COLUMNS),
+        BASE_EMPTY="bool_or(record_no IS NULL)",
         BASE_KEYS="count(*) > 1",
         BASE_FIELDS=f"bool_or(record_no > 0 AND (NOT intact OR {breaks(BASELINE_RULES)}))",
     ).drop("_id")
@@ -138,8 +134,8 @@ def _event_findings(files: DataFrame, usable: DataFrame) -> DataFrame:
     return aggregate(
         folder_records(files, folders, EVENTS_FILE),
         ["handover_id"],
-        EVENT_HEADERS=_wrong_header("event_headers", EVENT_COLUMNS),
-        EVENTS_EMPTY="bool_or(has_file AND record_no IS NULL)",
+        has_event_header=_has_header("event_headers", EVENT_COLUMNS),
+        EVENTS_EMPTY="bool_or(record_no IS NULL)",
         UNDECLARED_BATCH=f"bool_or(record_no > 0 AND {breaks({'BATCH': rules['BATCH']})})",
         EVENT_FIELDS=f"bool_or(record_no > 0 AND (NOT intact OR {breaks(rules)}))",
     )
@@ -156,7 +152,12 @@ def _findings(files: DataFrame, contracts: DataFrame, *further: DataFrame) -> Da
         *further,
     )
     names = [name for name in found.columns if name != "handover_id"]
-    return aggregate(found, ["handover_id"], **{name: f"bool_or({name})" for name in names})
+    return project(
+        aggregate(found, ["handover_id"], **{name: f"bool_or({name})" for name in names}),
+        "*",
+        BASE_HEADERS="has_base_header IS NOT TRUE",
+        EVENT_HEADERS="has_event_header IS NOT TRUE",
+    )
 
 
 def conformance_faults(files: DataFrame, contracts: DataFrame) -> DataFrame:

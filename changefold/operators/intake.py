@@ -151,5 +151,6 @@ def never_valid_events(log: DataFrame, plan: BatchPlan) -> DataFrame:
         batch_id=f"min_by({or_null('batch_id')}, arrival_ord)",
         product_id=f"min_by({or_null('product_id')}, arrival_ord)",
     )
-    recovered = valid_deliveries(log, plan).select("event_id").distinct()
-    return failed.join(recovered, "event_id", "left_anti")
+    # An id never came valid if all its rows failed. Counting them takes no second validation.
+    arrived = aggregate(log, ["event_id"], _arrived="count(*)")
+    return failed.join(arrived, "event_id").where("deliveries >= _arrived").drop("_arrived")

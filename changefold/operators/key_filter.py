@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project, union
+from changefold.sizes import is_small
 
 # Six bits per key in 64-bit words that hold four keys on average: about 0.4% false alarms.
 _KEYS_PER_WORD = 4
@@ -65,8 +66,11 @@ def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
 
     This goes before the exact join of a batch with a far larger stored table. The filter has a
     fixed greatest size and is broadcast, so the table is scanned but only what passes is shuffled.
-    A batch of very many keys merely lets more through.
+    A batch of very many keys merely lets more through, and a table little larger than the filter
+    itself is let through whole.
     """
+    if is_small(table, times=4):
+        return table
     types = dict(table.dtypes)
     alike = project(wanted, **{key: f"CAST({key} AS {types[key]})" for key in keys})
     known = KeyFilter.build(alike, keys, BROADCAST_CAPACITY)

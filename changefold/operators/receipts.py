@@ -19,14 +19,16 @@ LEDGER_COUNTS = {
     **{name: f"count_if(decision = '{decision}')" for name, decision in DECISION_COUNTS.items()},
 }
 
-# What one outcome adds to its batch's counts. Only applied events move the state's.
-_APPLIED = f"decision = '{APPLY}'"
+# The columns of an outcome from which receipts are counted, besides its scope and decision.
+TALLY_COLUMNS = ("batch_ord", "superseded", "rows_added", "tombstones_added")
+
+# What one outcome adds to its batch's counts.
 _MOVEMENTS = {
-    "applied": f"int({_APPLIED})",
+    "applied": f"int(decision = '{APPLY}')",
     "stale": f"int(decision = '{STALE}')",
     "superseded": "superseded",
-    "state_rows": f"int({_APPLIED} AND prior IS NULL)",
-    "deleted_rows": f"IF({_APPLIED}, int(version.is_deleted) - int(prior.is_deleted <=> true), 0)",
+    "state_rows": "rows_added",
+    "deleted_rows": "tombstones_added",
 }
 
 
@@ -46,19 +48,32 @@ def count_state(state: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     )
 
 
+def count_change(state: DataFrame, changed: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """By how much ``count_state`` moves when the ``changed`` rows replace those of their keys."""
+    prior = project(state, *spec.row_key, _was_deleted="is_deleted")
+    return aggregate(
+        changed.join(prior, spec.row_key, "left"),
+        spec.scope,
+        state_rows="count_if(_was_deleted IS NULL)",
+        active_rows="count_if(NOT is_deleted) - count_if(NOT _was_deleted)",
+        deleted_rows="count_if(is_deleted) - count_if(_was_deleted)",
+    )
+
+
 def count_decisions(ledger: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``raw_events``, ``applied``, ``stale`` and ``superseded`` of each scope."""
     return aggregate(ledger, spec.scope, **LEDGER_COUNTS)
 
 
 def count_receipt(
-    batch: DataFrame, decisions: DataFrame, state: DataFrame, spec: TableSpec = CATALOG
+    batch: DataFrame, decisions: DataFrame, state_counts: DataFrame, spec: TableSpec = CATALOG
 ) -> DataFrame:
-    """Count one batch's receipt from its ledger rows and the whole state after it.
+    """Count one batch's receipt from its ledger rows and the counts of the state after it.
 
     ``batch`` has one row per scope that names the batch, so an empty batch gets a receipt too.
+    ``state_counts`` may come in several rows, which are added up.
     """
-    parts = union(batch, count_decisions(decisions, spec), count_state(state, spec))
+    parts = union(batch, count_decisions(decisions, spec), state_counts)
     receipts = aggregate(parts, spec.scope, batch_id="max(batch_id)", **totals(*RECEIPT_COUNTS))
     return receipts.where("batch_id IS NOT NULL")
 

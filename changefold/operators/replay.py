@@ -1,15 +1,16 @@
 """Applying batches: all of them at once from a starting state, or one to existing tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from changefold.frames import project, union
 from changefold.functions.text import text_literal
-from changefold.operators.decide import build_ledger, decide_winners
+from changefold.operators.decide import as_ledger, build_ledger, decide_events
 from changefold.operators.merge import merge_state, merge_with_actions
 from changefold.operators.receipts import (
+    TALLY_COLUMNS,
     count_receipt,
     count_state,
     running_receipts,
@@ -23,7 +24,11 @@ Batch = str | DataFrame
 
 
 def replay(
-    state: DataFrame, events: DataFrame, batches: DataFrame, spec: TableSpec = CATALOG
+    state: DataFrame,
+    events: DataFrame,
+    batches: DataFrame,
+    spec: TableSpec = CATALOG,
+    keep_all: Callable[..., Sequence[DataFrame]] = lambda *frames: frames,
 ) -> Tables:
     """Apply batches in order. The number of shuffles does not depend on the number of batches.
 
@@ -31,13 +36,13 @@ def replay(
         state: The state before the first batch.
         events: The deduplicated events of these batches, with ``batch_ord``.
         batches: The scope, ``batch_id`` and ``batch_ord`` of each batch, empty ones included.
+        keep_all: Stores results, for example ``Workspace.keep_all``. Events are then decided once
+            for both ledger and receipts, and the tables returned are read from storage.
     """
-    winners = decide_winners(state, events, spec.without_payload())
-    return Tables(
-        state=merge_state(state, events, spec),
-        ledger=build_ledger(state, events, spec),
-        receipts=running_receipts(batches, count_state(state, spec), winners, spec),
-    )
+    decided = as_ledger(decide_events(state, events, spec), spec, *TALLY_COLUMNS)
+    decided, merged = keep_all(decided, merge_state(state, events, spec))
+    (receipts,) = keep_all(running_receipts(batches, count_state(state, spec), decided, spec))
+    return Tables(merged, project(decided, *spec.ledger_columns), receipts)
 
 
 def select_batch(rows: DataFrame, batch: Batch, spec: TableSpec = CATALOG) -> DataFrame:
@@ -101,7 +106,8 @@ def apply_batch(
     added = keep(new_decisions(tables.state, tables.ledger, batch_events, spec))
     decisions = union(select_batch(tables.ledger, batch, spec), added)
     merged = keep(merge_with_actions(tables.state, applied_by(decisions, events, spec), spec))
-    receipt = count_receipt(_per_scope(batch, tables, events, spec), decisions, merged, spec)
+    scopes = _per_scope(batch, tables, events, spec)
+    receipt = count_receipt(scopes, decisions, count_state(merged, spec), spec)
     after = Tables(
         state=merged.drop("action"),
         ledger=union(tables.ledger, added),

@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changefold.frames import project
 from changefold.operators.dedup import first_arrivals
 from changefold.operators.intake import (
     seed_state,
@@ -16,8 +17,10 @@ from changefold.operators.intake import (
     valid_deliveries,
 )
 from changefold.operators.merge import merge_state
+from changefold.sizes import is_small
 from changefold.sources.tables import read_table
-from changefold.spec import BatchPlan
+from changefold.sources.workspace import keep
+from changefold.spec import CATALOG, BatchPlan
 
 
 @dataclass(frozen=True)
@@ -65,6 +68,14 @@ class Feed:
         """The first delivery of each event, with ``batch_ord``."""
         return self.plan.number(first_arrivals(self.deliveries))
 
+    def kept_events(self, *columns: str) -> DataFrame:
+        """The key, position and ``columns`` of each event, for work that reads them several times.
+
+        Unless the log is small they are stored, so that it is validated and deduplicated only once.
+        """
+        events = project(self.events, *CATALOG.key, *CATALOG.position, *columns)
+        return events if is_small(self.log) else keep(events)
+
     @cached_property
     def state(self) -> DataFrame:
         """The state after all batches."""

@@ -38,7 +38,7 @@ class DriftError(RuntimeError):
 def replay_feed(feed: Feed, workspace: Workspace) -> tuple[DataFrame, Tables]:
     """A feed's events and the tables after all its batches, stored in the workspace."""
     seed, events = workspace.keep_all(feed.seed, feed.events)
-    return events, Tables(*workspace.keep_all(*replay(seed, events, feed.plan.frame(feed.spark))))
+    return events, replay(seed, events, feed.plan.frame(feed.spark), keep_all=workspace.keep_all)
 
 
 def repeat_drift(
@@ -78,9 +78,11 @@ class Run:
     ) -> Run:
         """Deduplicate ``deliveries``, replay ``batches`` over ``seed``, and repeat the last."""
         seed, events = workspace.keep_all(seed, counted_arrivals(deliveries, spec))
-        results = replay(seed, events, batches, spec)
-        load_receipt, *stored = workspace.keep_all(count_load(events, spec), *results)
-        tables = Tables(*stored)
+        tables, load_receipt = together(
+            seed.sparkSession,
+            lambda: replay(seed, events, batches, spec, workspace.keep_all),
+            lambda: workspace.keep(count_load(events, spec)),
+        )
         drift = workspace.keep(repeat_drift(tables, events, last_batch, workspace, spec))
         return cls(spec, seed, events, tables, load_receipt, drift)
 

@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project
-from changefold.functions.versions import state_fields
-from changefold.operators.decide import as_ledger, decide_events, trim_outcomes
+from changefold.frames import aggregate, project, union
+from changefold.functions.versions import event_version, state_fields
+from changefold.operators.decide import as_ledger, decide_events
 from changefold.operators.dedup import first_arrivals, unseen
 from changefold.operators.intake import (
     rejected_baseline,
@@ -25,7 +25,9 @@ from changefold.operators.intake import (
 from changefold.operators.key_filter import narrow
 from changefold.operators.merge import as_state_rows, effective_events, newest_rows
 from changefold.operators.receipts import (
+    TALLY_COLUMNS,
     add_receipts,
+    count_change,
     count_receipt,
     count_state,
     running_receipts,
@@ -36,7 +38,7 @@ from changefold.plans.feed import Feed
 from changefold.session import together
 from changefold.sources.store import Draft, Store, Version
 from changefold.sources.workspace import Workspace
-from changefold.spec import APPLY, CATALOG, BatchPlan, Tables, TableSpec
+from changefold.spec import APPLY, CATALOG, STATE_COUNTS, BatchPlan, Tables, TableSpec
 
 
 def read_state(version: Version, spec: TableSpec = CATALOG) -> DataFrame:
@@ -55,6 +57,13 @@ def last_batch(version: Version) -> str | None:
     return version.notes.get("last_batch")
 
 
+def state_counts(version: Version, spec: TableSpec = CATALOG) -> DataFrame:
+    """``count_state`` as of a version. The state is read only if no receipt has counted it."""
+    if (batch_id := last_batch(version)) is None:
+        return count_state(read_state(version, spec), spec)
+    return project(select_batch(version.table("receipts"), batch_id), *STATE_COUNTS)
+
+
 def pending_batches(version: Version, plan: BatchPlan) -> BatchPlan:
     """The batches of the plan after the last one that has a receipt."""
     receipts = version.find("receipts")
@@ -75,10 +84,10 @@ def set_state(draft: Draft, state: DataFrame) -> None:
     draft.notes.update(state_has_history=False, last_batch=None)
 
 
-def update_state(draft: Draft, rows: DataFrame, spec: TableSpec = CATALOG) -> None:
-    """Store state rows that are strictly newer than their keys' stored ones."""
-    draft.append("state", rows, shrink=partial(newest_rows, spec=spec))
+def update_state(draft: Draft, rows: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """Store state rows that are strictly newer than their keys' stored ones, and return them."""
     draft.notes.update(state_has_history=True, last_batch=None)
+    return draft.append("state", rows, shrink=partial(newest_rows, spec=spec))
 
 
 def compact_state(store: Store, spec: TableSpec = CATALOG) -> None:
@@ -114,15 +123,31 @@ def load_events(draft: Draft, log: DataFrame, plan: BatchPlan) -> None:
     )
 
 
+def _first_draft(store: Store) -> Draft:
+    draft = store.draft()
+    if draft.base.tables:
+        raise ValueError(f"{store.root} already holds tables")
+    return draft
+
+
 def open_catalog(store: Store, feed: Feed) -> Store:
-    """Put a feed's first state and its events into an empty store, in one commit."""
-    with store.draft() as draft:
-        if draft.base.tables:
-            raise ValueError(f"{store.root} already holds tables")
+    """Put a raw feed into an empty store in one commit, with its invalid rows set aside."""
+    with _first_draft(store) as draft:
+        together(
+            store.spark,
+            lambda: take_over(draft, feed.baseline),
+            lambda: load_events(draft, feed.log, feed.plan),
+        )
+    return store
+
+
+def open_table(store: Store, state: DataFrame, events: DataFrame) -> Store:
+    """Put any table's first state and its deduplicated events into an empty store in one commit."""
+    with _first_draft(store) as draft:
         together(
             store.spark,
-            lambda: set_state(draft, feed.seed),
-            lambda: draft.append("events", feed.events.drop("batch_ord"), partition_by="batch_id"),
+            lambda: set_state(draft, state),
+            lambda: draft.append("events", events.drop("batch_ord"), partition_by="batch_id"),
         )
     return store
 
@@ -134,23 +159,20 @@ def advance(draft: Draft, events: DataFrame, batches: BatchPlan, spec: TableSpec
     Should a batch already have a receipt, the new events are added to it.
     """
     base, receipts = draft.base, draft.base.find("receipts")
-    if last_batch(base) is None:
-        opening = count_state(read_state(base, spec), spec)
-    else:
-        opening = select_batch(receipts, last_batch(base))
-    state = stored_positions(base, events, spec)
-    decided = decide_events(state, batches.number(events), spec.without_payload())
+    opening, state = state_counts(base, spec), stored_positions(base, events, spec)
+    decided = decide_events(state, batches.number(events), spec)
+    is_applied = f"decision = '{APPLY}'"
+    new_row = state_fields(f"IF({is_applied}, {event_version(spec)}, NULL)", spec)
     with Workspace(draft.spark) as workspace:
-        outcomes = workspace.keep(trim_outcomes(decided, spec))
+        outcomes = workspace.keep(as_ledger(decided, spec, *TALLY_COLUMNS, *new_row))
         new = running_receipts(batches.frame(draft.spark), opening, outcomes, spec)
         receipts = new if receipts is None else add_receipts(receipts, new, spec)
-        applied = outcomes.where(f"decision = '{APPLY}'")
-        changed = project(applied, *spec.row_key, *state_fields("version", spec))
+        changed = project(outcomes.where(is_applied), *spec.row_key, *spec.state_values)
         if len(batches) > 1:
             changed = newest_rows(changed, spec)
         together(
             draft.spark,
-            lambda: draft.append("ledger", as_ledger(outcomes, spec)),
+            lambda: draft.append("ledger", project(outcomes, *spec.ledger_columns)),
             lambda: update_state(draft, changed, spec),
             lambda: draft.replace("receipts", receipts),
         )
@@ -185,7 +207,7 @@ def apply_stored_batch(
     """Apply one declared batch of the stored events as a unit, for the first time or again.
 
     This is ``changefold.operators.replay.apply_batch`` on stored tables: existing decisions stand,
-    only strictly newer APPLY events are merged, and the receipt is recounted after the merge.
+    only strictly newer APPLY events are merged, and the receipt counts the state after the merge.
     """
     if batch_id not in plan.ids:
         raise ValueError(f"batch {batch_id!r} is not declared")
@@ -200,10 +222,10 @@ def apply_stored_batch(
         decisions = select_batch(draft.preview().table("ledger"), batch_id)
 
         newer = effective_events(state, applied_by(decisions, events, spec), spec)
-        update_state(draft, as_state_rows(newer, spec), spec)
+        changed = update_state(draft, as_state_rows(newer, spec), spec)
 
-        batch = BatchPlan((batch_id,)).frame(store.spark)
-        new = count_receipt(batch, decisions, read_state(draft.preview(), spec), spec)
+        counts = union(state_counts(base, spec), count_change(state, changed, spec))
+        new = count_receipt(BatchPlan((batch_id,)).frame(store.spark), decisions, counts, spec)
         draft.replace("receipts", new if receipts is None else upsert_receipts(receipts, new, spec))
         draft.notes["last_batch"] = batch_id
     return draft.preview()

@@ -23,7 +23,7 @@ from changefold.spec import CATALOG
 
 def batch_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each product's events within each batch, newest first, and name the winner on each."""
-    ranked = rank_in_batch(Feed.read(spark, data_dir).events)
+    ranked = rank_in_batch(Feed.read(spark, data_dir).kept_events("batch_id"))
     return project(
         ranked, "event_id", "batch_id", "product_id", "batch_rank", "group_size", "winner_event_id"
     )
@@ -41,7 +41,8 @@ WINDOW newest_first AS (
 def lost_event_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each superseded or stale event: what beat it, on which field, and by how far."""
     feed = Feed.read(spark, data_dir)
-    return diagnostics.explain_losses(feed.seed, feed.events).withColumnRenamed("gap", "lsn_gap")
+    events = feed.kept_events("batch_id", "batch_ord", "op")
+    return diagnostics.explain_losses(feed.seed, events).withColumnRenamed("gap", "lsn_gap")
 
 
 LOST_EVENT_REASONS_SQL = f"""{WITH_DECISIONS}, losses AS (
@@ -78,7 +79,7 @@ GROUP BY product_id, is_deleted HAVING applied_deletes > 0"""
 def op_state_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count decisions by batch, op and prior state, which exposes ops that do not fit the state."""
     feed = Feed.read(spark, data_dir)
-    return diagnostics.decisions_by_op(feed.seed, feed.events)
+    return diagnostics.decisions_by_op(feed.seed, feed.kept_events("batch_id", "batch_ord", "op"))
 
 
 OP_STATE_MATRIX_SQL = f"""{WITH_DECISIONS}
@@ -105,7 +106,7 @@ FROM versions GROUP BY ALL HAVING members > 1"""
 def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each batch is: its LSN range, late events and worst lag."""
     feed = Feed.read(spark, data_dir)
-    lateness = lateness_by_batch(feed.events, feed.plan.frame(spark))
+    lateness = lateness_by_batch(feed.kept_events("batch_id", "arrival_ord"), feed.plan.frame(spark))
     return lateness.withColumnsRenamed({"min_position": "min_lsn", "max_position": "max_lsn"})
 
 

@@ -38,8 +38,8 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per batch how far behind its late events run, at the median and in the tail."""
-    lags = lag_percentiles(Feed.read(spark, data_dir).events, (50, 90, 99))
-    return lags.withColumnRenamed("lag", "lsn_lag")
+    events = Feed.read(spark, data_dir).kept_events("batch_id", "arrival_ord")
+    return lag_percentiles(events, (50, 90, 99)).withColumnRenamed("lag", "lsn_lag")
 
 
 def redelivery_screen(

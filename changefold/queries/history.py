@@ -60,7 +60,7 @@ SELECT 'AFTER', * FROM (FROM final_state EXCEPT FROM earlier)"""
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's versions in source order, with the range of LSNs over which each held."""
     feed = Feed.read(spark, data_dir)
-    versions = history.version_history(feed.seed, feed.events)
+    versions = history.version_history(feed.seed, feed.kept_events("op", "name", "price"))
     return versions.withColumnsRenamed({"valid_from": "from_lsn", "valid_to": "to_lsn"})
 
 
@@ -111,11 +111,13 @@ def batch_backout(spark: SparkSession, data_dir: str, batch_id: str | None = Non
     By default the batch is the one with the most events, the earliest of them on a tie.
     """
     feed = Feed.read(spark, data_dir)
+    events = feed.events
     if batch_id is None:
-        sizes = aggregate(feed.events, ["batch_id", "batch_ord"], size="count(*)")
+        events = feed.kept_events("batch_id", "batch_ord", "op", "name", "price")
+        sizes = aggregate(events, ["batch_id", "batch_ord"], size="count(*)")
         batch_id = aggregate(sizes, [], id="max_by(batch_id, (size, -batch_ord))").first().id
     batch = text_literal(batch_id or "")
-    repairs = history.back_out(feed.seed, feed.events, f"batch_id = {batch}")
+    repairs = history.back_out(feed.seed, events, f"batch_id = {batch}")
     removed = "removed_event_id"
     return project(repairs, f"* EXCEPT ({removed})", f"{batch} AS batch_id", removed)
 

@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import aggregate, project, union
-from changefold.functions.text import text_literal
+from changefold.frames import aggregate, project
 from changefold.operators.decide import build_ledger, decide_winners
-from changefold.operators.merge import live_rows
+from changefold.operators.merge import live_rows, merge_state
 from changefold.operators.receipts import count_state, running_receipts
 from changefold.operators.replay import select_batch
 from changefold.plans import run, stored
+from changefold.plans.commits import commit_history
 from changefold.plans.feed import Feed
 from changefold.queries.shared_sql import LAST_BATCH, WITH_DECISIONS, WITH_STATE
 from changefold.sources.reports import number_records, write_json, write_report
-from changefold.sources.store import Store, Version
+from changefold.sources.store import Store
 from changefold.sources.workspace import Workspace, keep, scratch_path
 from changefold.spec import CATALOG, DECISION_COUNTS, STATE_COUNTS, SUPERSEDED
 
@@ -25,6 +25,18 @@ def catalog_state(spark: SparkSession, data_dir: str) -> DataFrame:
 CATALOG_STATE_SQL = f"{WITH_STATE} SELECT * FROM final_state"
 
 
+def state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the state after all batches: all rows, live rows and tombstones."""
+    feed = Feed.read(spark, data_dir)
+    return count_state(merge_state(feed.seed, feed.events, CATALOG.without_payload()))
+
+
+STATE_COUNTS_SQL = f"""{WITH_STATE}
+SELECT count(*) AS state_rows, count(*) FILTER (NOT is_deleted) AS active_rows,
+       count(*) FILTER (is_deleted) AS deleted_rows
+FROM final_state"""
+
+
 def active_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the live products in order of their ids, and return the report numbered as written."""
     path = f"{output_dir or scratch_path(spark)}/{run.ACTIVE_REPORT}"
@@ -41,7 +53,8 @@ def decision_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the ledger: whether each event applied, was stale or superseded, and against what."""
     feed = Feed.read(spark, data_dir)
     path = f"{output_dir or scratch_path(spark)}/{run.LEDGER_REPORT}"
-    return write_report(build_ledger(feed.seed, feed.events), path, ["batch_id", "event_id"])
+    ledger = build_ledger(feed.seed, feed.kept_events("batch_id", "batch_ord", "op"))
+    return write_report(ledger, path, ["batch_id", "event_id"])
 
 
 DECISION_LEDGER_SQL = f"""{WITH_DECISIONS}
@@ -114,13 +127,18 @@ FROM (
 )"""
 
 
+def _store_of(feed: Feed, output_dir: str | None) -> Store:
+    store = Store(feed.spark, output_dir or scratch_path(feed.spark))
+    return stored.open_table(store, feed.seed, feed.events)
+
+
 def apply_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the tables as they stand before the last batch, then apply it to them as a unit.
 
     Returns the stored row of each product in the batch, with its winner and the winner's decision.
     """
     feed = Feed.read(spark, data_dir)
-    store = stored.open_catalog(Store(spark, output_dir or scratch_path(spark)), feed)
+    store = _store_of(feed, output_dir)
     stored.catch_up(store, feed.plan[:-1])
     last_batch = feed.plan.last
     state, ledger, _ = stored.read_tables(stored.apply_stored_batch(store, feed.plan, last_batch))
@@ -141,7 +159,7 @@ def repeat_first_batch(
     Decisions and state stand. Only that batch's receipt changes: it now counts the final state.
     """
     feed = Feed.read(spark, data_dir)
-    store = stored.open_catalog(Store(spark, output_dir or scratch_path(spark)), feed)
+    store = _store_of(feed, output_dir)
     stored.catch_up(store, feed.plan)
     return stored.apply_stored_batch(store, feed.plan, feed.plan.ids[0]).table("receipts")
 
@@ -152,14 +170,6 @@ SELECT r.batch_id, r.raw_events, r.applied, r.stale, r.superseded,
 FROM receipts r JOIN receipts s ON s.batch_no = if(r.batch_no = 1, {LAST_BATCH}, r.batch_no)"""
 
 
-def _describe_commit(version: Version) -> DataFrame:
-    rows = union(
-        project(stored.read_state(version), "is_deleted", "price"),
-        aggregate(version.table("ledger"), [], decisions="count(*)"),
-    )
-    return project(rows, "*", batch_id=text_literal(stored.last_batch(version)))
-
-
 def replay_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -168,23 +178,16 @@ def replay_with_restart(
     Returns the size and price total of the tables as each commit left them.
     """
     feed = Feed.read(spark, data_dir)
-    store = stored.open_catalog(Store(spark, output_dir or scratch_path(spark)), feed)
-    loaded, middle = store.head().number, (len(feed.plan) - 1) // 2
+    store = _store_of(feed, output_dir)
+    middle = (len(feed.plan) - 1) // 2
     stored.replay_pending(store, feed.plan[:middle])
     # The stop: this batch's files are all written, and its commit never follows.
     stored.stage_batches(store.draft(), feed.plan[middle : middle + 1])
 
     restarted = Store(spark, store.root)
     stored.replay_pending(restarted, feed.plan)
-    commits = map(restarted.version, range(loaded + 1, restarted.head().number + 1))
-    return aggregate(
-        union(*map(_describe_commit, commits)),
-        ["batch_id"],
-        state_rows="count(is_deleted)",
-        deleted_rows="count_if(is_deleted)",
-        price_total="CAST(coalesce(sum(price), 0) AS DECIMAL(20,2))",
-        ledger_rows="sum(decisions)",
-    )
+    history = commit_history(restarted, price_total="price").drop("commit_no")
+    return history.withColumn("price_total", history.price_total.cast("DECIMAL(20,2)"))
 
 
 REPLAY_WITH_RESTART_SQL = f"""{WITH_DECISIONS}

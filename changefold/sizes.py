@@ -1,0 +1,23 @@
+"""How much data lies behind a DataFrame, so that small inputs can skip steps meant for large ones.
+
+Sizes only ever choose between plans that give the same result.
+"""
+
+from pyspark.sql import DataFrame
+
+# Files of this size in all are quicker to process as they are than to sample or prefilter first.
+SMALL_INPUT_BYTES = 8 * 2**20
+
+
+def is_small(rows: DataFrame, times: int = 1) -> bool:
+    """Whether ``rows`` come from files alone, of at most ``times`` ``SMALL_INPUT_BYTES`` in all.
+
+    Partitions that a filter rules out do not count. No job is run.
+    """
+    scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    total = 0
+    for scan in map(scans.apply, range(scans.size())):
+        if scan.getClass().getSimpleName() != "FileSourceScanExec":
+            return False
+        total += scan.selectedPartitions().totalFileSize()
+    return total < times * SMALL_INPUT_BYTES

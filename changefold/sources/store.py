@@ -90,6 +90,12 @@ class Version:
         """A table, or ``None`` if it has not been written yet."""
         return self.table(name) if name in self.tables else None
 
+    def written_since(self, earlier: Version, name: str) -> DataFrame:
+        """The rows of a table that lie in folders which the ``earlier`` version does not have."""
+        table, known = self.tables[name], earlier.tables.get(name, {}).get("folders", [])
+        new = [folder for folder in table["folders"] if folder not in known]
+        return self.store.read({**table, "folders": new}) if new else self.table(name).limit(0)
+
 
 class Draft:
     """The next version while it is being written. Tables and notes that it leaves alone carry over.

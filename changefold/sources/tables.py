@@ -30,17 +30,16 @@ SCHEMAS = {
     "stored_receipts": f"run_id BIGINT, {RECEIPT_SCHEMA}",
 }
 
+# Labels such as ops and decisions fit a small dictionary. Ids and names overflow any, so the writer
+# had better give up on them early.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table's columns without any rows."""
-    return spark.range(0).selectExpr(f"inline(array(from_json(NULL, '{SCHEMAS[name]}')))")
-
-
 def watch_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     """Stream a table's rows from the Parquet files that land anywhere under ``landing_dir``."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(landing_dir, recursiveFileLookup=True)
@@ -48,6 +47,6 @@ def watch_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet to a folder that does not exist yet, and return the rows as read from there."""
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored

@@ -32,7 +32,9 @@ _RESERVED = frozenset(
         "is_stored",
         "op",
         "prior",
+        "rows_added",
         "superseded",
+        "tombstones_added",
         "version",
         "winner",
         "winner_event_id",
@@ -108,6 +110,11 @@ class TableSpec:
         """The columns of a state row after its key."""
         return [*self.payload, "is_deleted", *self.state_position]
 
+    @property
+    def ledger_columns(self) -> list[str]:
+        labels = ["batch_id", *self.key, "decision", "winner_event_id"]
+        return [*self.event_key, *labels, *self.prior_position]
+
     def within(self, *scope: str) -> TableSpec:
         """The same table, held once for each value of the ``scope`` columns."""
         return replace(self, scope=scope)

@@ -1,8 +1,12 @@
 """Steps that apply a raw change stream to a store whose state has been set from a baseline.
 
-Read the results with ``changefold.plans.stored.read_state`` or ``read_tables``.
+By default the stream is the catalog's. For another table give its ``spec``, and ``accept`` to say
+which of its rows count. Read the results with ``changefold.plans.stored.read_tables``, or with
+``read_state`` if there is no ledger.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project
@@ -13,30 +17,39 @@ from changefold.operators.merge import as_state_rows, effective_events, newest_r
 from changefold.plans.stored import advance, pending_batches, stored_positions, update_state
 from changefold.session import together
 from changefold.sources.store import Draft, Store
-from changefold.sources.tables import empty_table
 from changefold.sources.workspace import Workspace
-from changefold.spec import BatchPlan
-from changefold.streaming.intake import new_events
+from changefold.spec import CATALOG, BatchPlan, TableSpec
 from changefold.streaming.runner import Step, trigger_number
 
+# Turns a trigger's rows into typed deliveries of declared batches, each with its ``arrival_ord``.
+# It may cast the event id, but must not otherwise change it.
+Accept = Callable[[DataFrame, BatchPlan], DataFrame]
+
 
-def merge_changes(plan: BatchPlan) -> Step:
+def merge_changes(
+    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
+) -> Step:
     """Keep the state current, without a ledger. How the stream is cut makes no difference."""
 
     def step(draft: Draft, rows: DataFrame) -> None:
+        firsts = first_arrivals(accept(rows, plan), spec).drop("batch_id", "arrival_ord")
+        known = draft.base.find("event_ids")
         with Workspace(draft.spark) as workspace:
-            events = workspace.keep(new_events(draft, rows, plan, "event_ids"))
-            newer = effective_events(newest_rows(stored_positions(draft.base, events)), events)
+            events = workspace.keep(unseen(firsts, known, spec.event_id, rows))
+            state = newest_rows(stored_positions(draft.base, events, spec), spec)
+            changed = as_state_rows(effective_events(state, events, spec), spec)
             together(
                 draft.spark,
-                lambda: update_state(draft, as_state_rows(newer)),
-                lambda: draft.append("event_ids", project(events, "event_id")),
+                lambda: update_state(draft, changed, spec),
+                lambda: draft.append("event_ids", project(events, spec.event_id)),
             )
 
     return step
 
 
-def apply_declared_batches(plan: BatchPlan) -> Step:
+def apply_declared_batches(
+    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
+) -> Step:
     """Keep state, ledger and receipts from a stream that brings whole batches in plan order.
 
     A trigger may hold any number of batches. A batch without events gets its receipt as soon as a
@@ -45,9 +58,9 @@ def apply_declared_batches(plan: BatchPlan) -> Step:
     """
 
     def step(draft: Draft, rows: DataFrame) -> None:
-        deliveries = plan.number(valid_deliveries(rows, plan))
-        firsts = first_arrivals(deliveries, order=("batch_ord", "arrival_ord"))
-        undecided = unseen(firsts, draft.base.find("ledger"), "event_id", rows).drop("arrival_ord")
+        deliveries = plan.number(accept(rows, plan))
+        firsts = first_arrivals(deliveries, spec, ("batch_ord", "arrival_ord")).drop("arrival_ord")
+        undecided = unseen(firsts, draft.base.find("ledger"), spec.event_id, rows)
         with Workspace(draft.spark) as workspace:
             events, pending = together(
                 draft.spark,
@@ -57,19 +70,29 @@ def apply_declared_batches(plan: BatchPlan) -> Step:
             if arrived := aggregate(events, [], places="collect_set(batch_ord)").first().places:
                 first_pending = len(plan) - len(pending) + 1
                 due = sorted({*arrived, *range(first_pending, max(arrived))})
-                advance(draft, events, BatchPlan(tuple(plan.ids[place - 1] for place in due)))
+                advance(draft, events, BatchPlan(tuple(plan.ids[place - 1] for place in due)), spec)
 
     return step
 
 
-def close_batches(store: Store, plan: BatchPlan) -> None:
+def close_batches(store: Store, plan: BatchPlan, spec: TableSpec = CATALOG) -> None:
     """After the stream has ended, give a receipt to the last batches if they brought no events."""
     if pending := pending_batches(store.head(), plan):
         with store.draft() as draft:
-            advance(draft, valid_deliveries(empty_table(store.spark, "cdc_events"), plan), pending)
+            no_events = project(
+                draft.base.table("state").limit(0),
+                *spec.key,
+                *spec.payload,
+                **dict(zip(spec.position, spec.state_position, strict=True)),
+                op="string(NULL)",
+                batch_id="string(NULL)",
+            )
+            advance(draft, no_events, pending, spec)
 
 
-def apply_each_trigger(plan: BatchPlan) -> Step:
+def apply_each_trigger(
+    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
+) -> Step:
     """Apply changes as they come: each trigger is a batch of its own, named ``T000000`` onwards.
 
     Nothing waits for a declared batch to be complete. Ledger and receipts then follow the cuts of
@@ -78,9 +101,10 @@ def apply_each_trigger(plan: BatchPlan) -> Step:
 
     def step(draft: Draft, rows: DataFrame) -> None:
         batch_id = f"T{trigger_number(draft):06d}"
-        arrived = new_events(draft, rows, plan, "ledger").drop("batch_id")
+        firsts = first_arrivals(accept(rows, plan), spec).drop("batch_id", "arrival_ord")
+        arrived = unseen(firsts, draft.base.find("ledger"), spec.event_id, rows)
         with Workspace(draft.spark) as workspace:
             events = workspace.keep(project(arrived, "*", batch_id=text_literal(batch_id)))
-            advance(draft, events, BatchPlan((batch_id,)))
+            advance(draft, events, BatchPlan((batch_id,)), spec)
 
     return step

@@ -20,10 +20,10 @@ from changefold.streaming.runner import Step
 _MARK_COLUMNS = (*CATALOG.key, *CATALOG.position)
 
 
-def new_events(draft: Draft, rows: DataFrame, plan: BatchPlan, known_in: str) -> DataFrame:
-    """A trigger's first valid deliveries of ids that the stored table ``known_in`` lacks."""
+def _new_events(draft: Draft, rows: DataFrame, plan: BatchPlan) -> DataFrame:
+    """A trigger's first valid deliveries of ids that are not among the stored ``event_ids``."""
     events = first_arrivals(valid_deliveries(rows, plan))
-    return unseen(events, draft.base.find(known_in), "event_id", rows)
+    return unseen(events, draft.base.find("event_ids"), "event_id", rows)
 
 
 def store_events(plan: BatchPlan) -> Step:
@@ -39,7 +39,7 @@ def count_intake(plan: BatchPlan) -> Step:
     label = f"IF({plan.declares}, batch_id, '') AS batch_id"
 
     def step(draft: Draft, rows: DataFrame) -> None:
-        events = project(new_events(draft, rows, plan, "event_ids"), "event_id", "batch_id")
+        events = project(_new_events(draft, rows, plan), "event_id", "batch_id")
         admitted, quarantined = together(
             draft.spark,
             lambda: draft.append("event_ids", events),
@@ -68,7 +68,7 @@ def alert_late_events(plan: BatchPlan) -> Step:
     """Append to ``alerts`` each event that arrives behind its product's newest position so far."""
 
     def step(draft: Draft, rows: DataFrame) -> None:
-        arrived = new_events(draft, rows, plan, "event_ids")
+        arrived = _new_events(draft, rows, plan)
         with Workspace(draft.spark) as workspace:
             events = workspace.keep(project(arrived, *_MARK_COLUMNS, "arrival_ord"))
             new_marks = newest_events(project(events, *_MARK_COLUMNS))

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from changefold import sizes
 from changefold.operators import skew
 from changefold.session import build_session
 from tests import odd_data
@@ -49,6 +50,7 @@ def odd_folder(odd_tables, tmp_path_factory):
 @pytest.fixture
 def narrow_lanes(monkeypatch):
     """Treat keys of a few rows as hot, so that small inputs take the paths meant for skew."""
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_STRIDE", 1)
     monkeypatch.setattr(skew, "SAMPLES_PER_LANE", 2)
 

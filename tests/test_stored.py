@@ -5,8 +5,10 @@ from collections import defaultdict
 import pytest
 
 from changefold.plans import stored
+from changefold.plans.commits import commit_history
 from changefold.plans.feed import Feed
 from changefold.plans.stored_runs import StoredRuns
+from changefold.sources import store as store_module
 from changefold.sources.store import Store
 from tests import model
 from tests.odd_data import BATCH_ORDER
@@ -80,6 +82,21 @@ def test_readers_never_see_an_interrupted_batch(spark, store, feed, odd_tables):
     assert committed_tables(restarted) == expected_tables(odd_tables, 2)
 
 
+def test_the_commit_history_is_what_readers_of_each_version_see(store, feed, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_FAN_IN", 2)
+    stored.replay_pending(store, feed.plan[:3])
+    stored.compact_state(store)
+    stored.replay_pending(store, feed.plan)
+    expected = []
+    for number in (2, 3, 4, 6, 7, 8):
+        version = store.version(number)
+        state = stored.read_state(version).collect()
+        sizes = len(state), sum(row.is_deleted for row in state)
+        total, decisions = sum(row.price or 0 for row in state), version.table("ledger").count()
+        expected.append((number, stored.last_batch(version), *sizes, total, decisions))
+    assert bag(commit_history(store, price_total="price")) == bag(expected)
+
+
 def test_resumed_runs_get_their_decisions_and_receipts(spark, odd_folder, odd_tables, tmp_path):
     runs = defaultdict(lambda: defaultdict(list))
     for name in ("events", "state", "ledger", "receipts"):

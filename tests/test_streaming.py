@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changefold import BatchPlan, cli
+from changefold import BatchPlan, TableSpec, cli
+from changefold.operators.merge import empty_state
 from changefold.plans.stored import read_state, read_tables, set_state
 from changefold.sources import store as store_module
 from changefold.sources.store import Store
@@ -158,6 +159,31 @@ def test_each_trigger_as_its_own_batch(stream, seed, log, events):
     assert list(map(bag, read_tables(head))) == list(map(bag, expected))
 
 
+@pytest.mark.parametrize(
+    "job", [apply.merge_changes, apply.apply_declared_batches, apply.apply_each_trigger]
+)
+def test_a_stream_of_another_table(spark, stream, monkeypatch, job):
+    spec = TableSpec(key=("shop", "item"), payload=("units",), position=("day", "change_no"))
+    schema = """arrival_ord BIGINT, batch_id STRING, op STRING, shop INT, item STRING, units INT,
+        day INT, change_no BIGINT"""
+    monkeypatch.setitem(SCHEMAS, "stock", schema)
+    stream.table, plan = "stock", BatchPlan(("mon", "tue", "wed"))
+    with stream.store.draft() as draft:
+        set_state(draft, empty_state(frame(spark, [], schema), spec))
+    monday = [(1, "mon", "U", 7, "mug", 12, 20, 101), (2, "mon", "I", 7, "", 3, 20, 102)]
+    tuesday = [
+        (3, "tue", "U", 7, "mug", 15, 19, 100),
+        (4, "tue", "U", 8, "mug", 99, 30, 101),
+        (5, "tue", "D", 7, "", None, 21, 103),
+    ]
+    head = stream.play(job(plan, spec, accept=lambda rows, _: rows), [monday, tuesday])
+    expected = [(7, "mug", 12, False, 20, 101), (7, "", None, True, 21, 103)]
+    assert bag(read_state(head, spec)) == bag(expected)
+    if job is apply.apply_declared_batches:
+        apply.close_batches(stream.store, plan, spec)
+        assert ("wed", 0, 0, 0, 0, 2, 1, 1) in bag(stream.store.head().table("receipts"))
+
+
 def test_the_command_line_sets_a_store_up_and_then_resumes(stream, odd_folder, odd_tables, log):
     folders = ["--data", odd_folder, "--landing", str(stream.landed), "--store", stream.store.root]
     for rows in cut(log, 250):
