@@ -1,4 +1,4 @@
-"""The command line: deliver an input folder, compare deliveries, or run a job or a stream."""
+"""The command line: deliver input folders, compare deliveries, or run a job or a stream."""
 
 import argparse
 import inspect
@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from changefold.plans.compare import compare_deliveries
-from changefold.plans.delivery import DeliveryRefused, deliver_folder
+from changefold.plans.delivery import DeliveryRefused, deliver_folder, published_delivery
+from changefold.plans.handovers import deliver_handovers
 from changefold.queries import (
     audits,
     diagnostics,
@@ -20,7 +21,9 @@ from changefold.queries import (
     replay,
 )
 from changefold.session import build_session
+from changefold.sources.folders import read_folders
 from changefold.sources.store import Store
+from changefold.sources.workspace import keep
 from changefold.streaming.jobs import STREAM_JOBS, start_job
 
 
@@ -43,6 +46,17 @@ def _deliver(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _deliver_many(arguments: argparse.Namespace) -> int:
+    print(deliver_handovers(keep(read_folders(build_session(), arguments.input)), arguments.output))
+    return 0
+
+
+def _current(arguments: argparse.Namespace) -> int:
+    if reports := published_delivery(build_session(), arguments.output):
+        print(reports)
+    return int(reports is None)
+
+
 def _compare(arguments: argparse.Namespace) -> int:
     reports = sorted(compare_deliveries(build_session(), *arguments.folders).collect())
     for report, rows_before, rows_after, drift_rows in reports:
@@ -85,6 +99,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     deliver.add_argument("--output", required=True, help="folder in which deliveries are published")
     deliver.set_defaults(command=_deliver)
 
+    many = commands.add_parser("deliver-many", help="publish every input folder that is accepted")
+    many.add_argument("--input", required=True, help="folder that holds the input folders")
+    many.add_argument("--output", required=True, help="folder in which deliveries are published")
+    many.set_defaults(command=_deliver_many)
+
+    current = commands.add_parser("current", help="print the folder of the current reports, if any")
+    current.add_argument("--output", required=True, help="folder in which deliveries are published")
+    current.set_defaults(command=_current)
+
     compare = commands.add_parser("compare", help="compare the CSV reports of two deliveries")
     compare.add_argument("folders", nargs=2, metavar="REPORTS")
     compare.set_defaults(command=_compare)

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from changefold.frames import aggregate, project, union
 from changefold.functions.text import is_present, or_null, price, text_array, whole_number
 from changefold.operators.intake import BASELINE_COLUMNS, BASELINE_RULES, EVENT_COLUMNS, event_rules
-from changefold.operators.rules import breaks
+from changefold.operators.rules import Rules, breaks, violations
 from changefold.operators.skew import HotKeys
-from changefold.operators.windows import over_groups, row_number
+from changefold.operators.windows import group_size, over_groups, row_number
 from changefold.sources.contract import (
     BASELINE_FILE,
     CONTRACT_FILE,
@@ -24,6 +24,8 @@ from changefold.sources.csv_records import explode_records
 
 ACCEPTED = "ACCEPTED"
 
+_EVENT_RULES = event_rules("array_contains(batch_order, batch_id)")
+
 # The gate's checks in order of precedence, each with the findings that fail it.
 _GATE = {
     "CONTRACT": "usable IS NOT TRUE",
@@ -129,15 +131,15 @@ def _baseline_findings(files: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def _event_findings(files: DataFrame, usable: DataFrame) -> DataFrame:
-    rules = event_rules("array_contains(batch_order, batch_id)")
+    undeclared = breaks({"BATCH": _EVENT_RULES["BATCH"]})
     folders = project(usable, "handover_id", "event_headers", "batch_order")
     return aggregate(
         folder_records(files, folders, EVENTS_FILE),
         ["handover_id"],
         has_event_header=_has_header("event_headers", EVENT_COLUMNS),
         EVENTS_EMPTY="bool_or(record_no IS NULL)",
-        UNDECLARED_BATCH=f"bool_or(record_no > 0 AND {breaks({'BATCH': rules['BATCH']})})",
-        EVENT_FIELDS=f"bool_or(record_no > 0 AND (NOT intact OR {breaks(rules)}))",
+        UNDECLARED_BATCH=f"bool_or(record_no > 0 AND {undeclared})",
+        EVENT_FIELDS=f"bool_or(record_no > 0 AND (NOT intact OR {breaks(_EVENT_RULES)}))",
     )
 
 
@@ -174,6 +176,37 @@ def conformance_faults(files: DataFrame, contracts: DataFrame) -> DataFrame:
     return findings.unpivot("handover_id", rules, "rule", "broken").where("broken").drop("broken")
 
 
+def record_faults(files: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Each ``rule`` that each record breaks, by ``path`` and ``record_no``.
+
+    RECORD_SHAPE is a record with too few fields, or with broken quoting or encoding. Folders
+    without a usable contract give no rows.
+    """
+    usable, record = contracts.where("usable"), ["handover_id", "record_no"]
+    baselines = over_groups(
+        project(
+            folder_records(files, project(usable, "handover_id"), BASELINE_FILE),
+            "*",
+            _id="coalesce(product_id, '')",
+        ),
+        keys=["handover_id", "_id"],
+        order=["record_no"],
+        identity=record,
+        copies=group_size(),
+    )
+    logs = folder_records(files, project(usable, "handover_id", "batch_order"), EVENTS_FILE)
+
+    def faults(records: DataFrame, path: str, rules: Rules) -> DataFrame:
+        rules = {"RECORD_SHAPE": "intact", **rules}
+        broken = violations(records.where("record_no > 0"), rules, record)
+        return project(broken, "handover_id", f"'{path}' AS path", "record_no", "rule")
+
+    baseline_rules = {**BASELINE_RULES, "DUPLICATE_KEY": "_id = '' OR copies = 1"}
+    return union(
+        faults(baselines, BASELINE_FILE, baseline_rules), faults(logs, EVENTS_FILE, _EVENT_RULES)
+    )
+
+
 def gate_verdicts(files: DataFrame, contracts: DataFrame) -> DataFrame:
     """Each folder's ``verdict``: the first check that it fails, or ACCEPTED."""
     findings = _findings(

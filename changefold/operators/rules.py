@@ -22,18 +22,23 @@ def breaks(rules: Rules) -> str:
     return f"(({meets(rules)}) IS NOT TRUE)"
 
 
+def broken_bits(rules: Rules) -> str:
+    """SQL for a number with one bit set per broken rule, the first rule in the lowest bit."""
+    return " + ".join(f"IF({rule}, 0, {2**place})" for place, rule in enumerate(rules.values()))
+
+
 def violations(rows: DataFrame, rules: Rules, columns: Sequence[str]) -> DataFrame:
-    """``columns`` and ``rule``, once for each row and rule that it breaks, from a single scan."""
-    names = ", ".join(f"IF({requirement}, NULL, '{name}')" for name, requirement in rules.items())
-    named = project(rows.where(breaks(rules)), *columns, rule=f"explode(array({names}))")
+    """``columns`` and ``rule``, once for each row and rule that it breaks, from a single scan.
+
+    Sound rows are not filtered out but explode to nothing. Spark would push a filter down, and
+    repeat the making of a computed column for every rule that mentions it.
+    """
+    names = ", ".join(f"IF(_bits & {2**bit} > 0, '{name}', NULL)" for bit, name in enumerate(rules))
+    flagged = project(rows, *columns, _bits=broken_bits(rules))
+    named = project(flagged, *columns, rule=f"explode(IF(_bits > 0, array({names}), NULL))")
     return named.where("rule IS NOT NULL")
 
 
 def violation_counts(rows: DataFrame, rules: Rules, keys: Sequence[str]) -> DataFrame:
     """``keys``, ``rule`` and ``bad_rows``: how many rows of each key break each rule."""
     return aggregate(violations(rows, rules, keys), [*keys, "rule"], bad_rows="count(*)")
-
-
-def broken_bits(rules: Rules) -> str:
-    """SQL for a number with one bit set per broken rule, the first rule in the lowest bit."""
-    return " + ".join(f"IF({rule}, 0, {2**place})" for place, rule in enumerate(rules.values()))

@@ -100,8 +100,10 @@ class HotKeys:
         """
         if not self:
             return project(rows, "*", _lane="0")
-        spread = ", ".join(self.identity or ["spark_partition_id()", *rows.columns])
-        lane = f"IF(_lanes IS NULL, 0, pmod(hash({spread}), _lanes))"
+        spread = f"bigint(hash({', '.join(self.identity or rows.columns)}))"
+        if not self.identity:
+            spread += " + spark_partition_id()"
+        lane = f"IF(_lanes IS NULL, 0, int(pmod({spread}, _lanes)))"
         return project(self._look_up(rows, "_lanes"), "* EXCEPT (_lanes)", _lane=lane)
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reconciling, repeating and resuming earlier runs, all at once and each on its own."""
+"""Reconciling, repeating, resuming and rebuilding earlier runs, all at once and each on its own."""
 
 from __future__ import annotations
 
@@ -25,6 +25,11 @@ RUNS = CATALOG.within("run_id")
 RUN_BATCHES = BatchPlan(("B1", "B2", "B3"))
 
 
+def _write_tables(draft: Draft, tables: Tables) -> Tables:
+    writes = (partial(draft.replace, name, rows) for name, rows in tables._asdict().items())
+    return Tables(*together(draft.spark, *writes))
+
+
 @dataclass(frozen=True)
 class StoredRuns:
     """What many runs left behind, told apart by the spec's scope.
@@ -158,5 +163,20 @@ class StoredRuns:
                 ledger=union(ledger, new.ledger.join(decided, spec.event_key, "left_anti")),
                 receipts=union(receipts, new.receipts),
             )
-            writes = (partial(draft.replace, *table) for table in finished._asdict().items())
-            return Tables(*together(store.spark, *writes))
+            return _write_tables(draft, finished)
+
+    def rebuild(self, runs: DataFrame, store: Store) -> Tables:
+        """Replay all batches of the given ``runs`` from their inputs, and commit them to ``store``.
+
+        Nothing of their stored tables is used, so this also mends runs that cannot be resumed.
+        """
+        plan = self.plan
+        with Workspace(store.spark) as workspace, store.draft() as draft:
+            runs = workspace.keep(self._runs_in(runs))
+            large = self._large_runs(self.seed, self.events)
+            seed, events = workspace.keep_all(
+                large.join(self.seed, runs, "left_semi"),
+                large.join(plan.number(self.events.where(plan.declares)), runs, "left_semi"),
+            )
+            rebuilt = replay(seed, events, plan.for_each(runs), self.spec, workspace.keep_all)
+            return _write_tables(draft, rebuilt)

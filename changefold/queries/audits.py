@@ -308,6 +308,20 @@ FROM (
 )"""
 
 
+def rebuild_damaged_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rebuild every damaged run from its inputs, commit its new tables, and return their state."""
+    runs, store = StoredRuns.read(spark, data_dir), Store(spark, output_dir or scratch_path(spark))
+    with Workspace(spark) as workspace:
+        return runs.rebuild(runs.reconcile(workspace).where("verdict = 'DAMAGED'"), store).state
+
+
+REBUILD_DAMAGED_RUNS_SQL = f"""{_WITH_RUNS}
+SELECT run_id, {STATE_COLUMNS} FROM states JOIN ({RUN_RECONCILIATION_SQL}) USING (run_id)
+WHERE after_batch = 3 AND verdict = 'DAMAGED'"""
+
+
 def stored_repeat_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the last batch on the finished runs as they are now, and report what would change."""
     with Workspace(spark) as workspace:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.frames import project
-from changefold.operators import diagnostics
+from changefold.operators import diagnostics, retention
 from changefold.operators.decide import rank_in_batch
 from changefold.operators.history import applied_changes
 from changefold.operators.lateness import lateness_by_batch
@@ -76,6 +76,29 @@ FROM decided JOIN final_state USING (product_id)
 GROUP BY product_id, is_deleted HAVING applied_deletes > 0"""
 
 
+def tombstone_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count blocked writes by the age of the tombstone, which shows how long one must be kept."""
+    feed = Feed.read(spark, data_dir)
+    return retention.blocked_write_ages(feed.seed, feed.events)
+
+
+TOMBSTONE_AGES_SQL = f"""{WITH_DECISIONS}
+SELECT (w.batch_no - d.batch_no)::INTEGER AS age, count(*) AS cases
+FROM decided w JOIN firsts d ON d.event_id = w.decided_against_event_id
+WHERE decision = 'STALE' AND was_deleted AND w.op <> 'D' GROUP BY age"""
+
+
+def redelivery_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count redeliveries by how many batches late they came, so how long an id must be known."""
+    feed = Feed.read(spark, data_dir)
+    return retention.redelivery_ages(feed.plan.number(feed.deliveries))
+
+
+REDELIVERY_AGES_SQL = f"""{WITH_EVENTS}
+SELECT greatest(d.batch_no - k.batch_no, 0)::INTEGER AS age, count(*) AS cases
+FROM deliveries d JOIN firsts k USING (event_id) WHERE d.arrival_ord > k.arrival_ord GROUP BY age"""
+
+
 def op_state_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count decisions by batch, op and prior state, which exposes ops that do not fit the state."""
     feed = Feed.read(spark, data_dir)

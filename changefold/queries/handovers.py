@@ -52,6 +52,12 @@ def contract_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return handover.conformance_faults(files, keep(handover.folder_contracts(files)))
 
 
+def handover_record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that each record breaks, which tells a refused folder's sender where to look."""
+    files = _files(spark, data_dir)
+    return handover.record_faults(files, keep(handover.folder_contracts(files)))
+
+
 def handover_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or refuse each folder under its own contract, naming the first check that fails."""
     files = _files(spark, data_dir)

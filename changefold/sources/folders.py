@@ -1,5 +1,6 @@
 """A landing zone of input folders as a table with one row per file."""
 
+import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,9 +16,9 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's file sources pass over empty files and names that start with a dot or an underscore,
     and those are just the strays that a file-set check must see. So executors list and read the
-    folders through Arrow, and ``root`` is an absolute path or a URI that ``pyarrow.fs`` can open.
+    folders through Arrow, and ``root`` is a local path, or a URI that ``pyarrow.fs`` can open.
     """
-    files, base = fs.FileSystem.from_uri(root)
+    files, base = fs.FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
     entries = files.get_file_info(fs.FileSelector(base))
     names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
     schema = pa.schema({"handover_id": pa.string(), "path": pa.string(), "content": pa.binary()})

@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from changefold import cli
 from changefold.operators.handover import folder_contracts, gate_verdicts
 from changefold.plans.delivery import published_delivery
 from changefold.queries import handovers
+from changefold.sources.contract import BASELINE_FILE, EVENTS_FILE
 from changefold.sources.folders import read_folders
 from changefold.sources.reports import read_report
 from changefold.sources.tables import LEDGER_SCHEMA, STATE_SCHEMA
@@ -93,6 +95,22 @@ def test_change_log_records(spark, data_dir, folders):
     assert bag(handovers.change_log_csv_scan(spark, data_dir)) == bag(expected)
 
 
+def test_record_faults_are_those_of_the_records_that_the_model_rejects(spark, data_dir, folders):
+    invalid, short = set(), set()
+    for key, folder in folders.items():
+        if folder.contract:
+            taken, valid = {row[0] for row in folder.seed}, {e.arrival for e in folder.deliveries()}
+            baseline = enumerate(folder.baseline, 1)
+            invalid |= {(key, BASELINE_FILE, n) for n, row in baseline if row[0] not in taken}
+            invalid |= {(key, EVENTS_FILE, row[0]) for row in folder.log if row[0] not in valid}
+            is_whole = {BASELINE_FILE: folder.baseline_is_whole, EVENTS_FILE: folder.log_is_whole}
+            short |= {(key, path) for path in is_whole if not is_whole[path]}
+    faults = bag(handovers.handover_record_violations(spark, data_dir))
+    assert {fault[:3] for fault in faults if fault[3] != "RECORD_SHAPE"} == invalid
+    assert {fault[:2] for fault in faults if fault[3] == "RECORD_SHAPE"} == short
+    assert set(faults.values()) <= {1}
+
+
 def test_each_accepted_folder_is_delivered_as_if_alone(spark, data_dir, folders, tmp_path):
     accepted = {key: folder for key, folder in folders.items() if folder.verdict() == "ACCEPTED"}
     replayed = {key: folder.replayed() for key, folder in accepted.items()}
@@ -133,3 +151,22 @@ def test_folders_on_disk_are_read_with_their_hidden_and_empty_files(spark, tmp_p
     assert bag(files) == bag((name, *file) for name in landed for file in landed[name].items())
     verdicts = gate_verdicts(files, folder_contracts(files))
     assert bag(verdicts) == bag([("clean", "ACCEPTED"), ("strays", "FILE_SET")])
+
+
+def test_the_command_line_delivers_a_landing_zone(spark, tmp_path, capsys):
+    sample.write_files(tmp_path / "in" / "clean", sample.files())
+    sample.write_files(tmp_path / "in" / "no batches", sample.files(batch_order=[]))
+    output = ["--output", str(tmp_path / "out")]
+    assert cli.main(["current", *output]) == 1
+    assert cli.main(["deliver-many", "--input", str(tmp_path / "in"), *output]) == 0
+    assert cli.main(["current", *output]) == 0
+    delivered, current = capsys.readouterr().out.splitlines()
+    assert delivered == current
+
+    def report(name, schema):
+        return read_report(spark, f"{current}/{name}.csv", f"handover_id STRING, {schema}")
+
+    state = sample.as_text(report("catalog_state", STATE_SCHEMA))
+    assert state == [("clean", *record) for record in sample.records(sample.STATE)]
+    verdicts = report("handover_verdicts", "verdict STRING")
+    assert bag(verdicts) == bag([("clean", "ACCEPTED"), ("no batches", "BATCHES")])

@@ -10,6 +10,7 @@ from changefold.plans.feed import Feed
 from changefold.plans.stored_runs import StoredRuns
 from changefold.sources import store as store_module
 from changefold.sources.store import Store
+from changefold.sources.workspace import Workspace
 from tests import model
 from tests.odd_data import BATCH_ORDER
 from tests.support import bag
@@ -118,3 +119,11 @@ def test_resumed_runs_get_their_decisions_and_receipts(spark, odd_folder, odd_ta
     assert bag(ledger) == bag(expected_ledger)
     assert bag(receipts) == bag(expected_receipts)
     assert (store.head().number, set(store.head().tables)) == (1, {"state", "ledger", "receipts"})
+
+
+def test_rebuilt_runs_reconcile(spark, odd_folder, tmp_path):
+    runs, chosen = StoredRuns.read(spark, odd_folder), "run_id < 30"
+    rebuilt = runs.rebuild(spark.range(30).toDF("run_id"), Store(spark, str(tmp_path)))
+    mended = StoredRuns(runs.seed.where(chosen), runs.events.where(chosen), rebuilt)
+    with Workspace(spark) as workspace:
+        assert bag(mended.reconcile(workspace).select("verdict")) == bag([("OK",)] * 30)
