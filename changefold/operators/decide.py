@@ -12,7 +12,7 @@ Both operators here return *outcomes*, rows with these columns:
 * ``superseded``: how many superseded events the row accounts for;
 * ``rows_added``, ``tombstones_added``: by how much the event moved the state's counts.
 
-Events need a ``batch_ord`` from 1. The state may hold several rows for a key; the newest counts.
+Events need a ``batch_ord`` from 1.
 """
 
 from collections.abc import Sequence
@@ -45,21 +45,29 @@ def _conclude(compared: DataFrame, has_lost: str) -> DataFrame:
     )
 
 
-def decide_winners(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+def decide_winners(
+    state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG, **further: str
+) -> DataFrame:
     """The outcome of each key's winner in each batch, with the key and batch.
 
     Losers are counted and dropped before the shuffle, so a key's window has one row per batch.
+    ``further`` names other aggregates over a key's events in a batch.
     """
     winners = aggregate(
         events,
         [*spec.row_key, "batch_ord", "batch_id"],
         version=f"max({event_version(spec)})",
         superseded="count(*) - 1",
+        **further,
     )
-    opening = project(state, *spec.row_key, batch_ord="0", version=state_version(spec))
-    prior = f"max(version) OVER {_batches_up_to('1 PRECEDING', spec.row_key)}"
-    compared = project(union(winners, opening), "*", prior=prior)
-    return _conclude(compared.where("batch_ord > 0"), has_lost="false")
+    earlier = f"max(version) OVER {_batches_up_to('1 PRECEDING', spec.row_key)}"
+    opening = project(state, *spec.row_key, _opening=state_version(spec))
+    compared = project(
+        project(winners, "*", _earlier=earlier).join(opening, spec.row_key, "left"),
+        "* EXCEPT (_opening, _earlier)",
+        prior="greatest(_opening, _earlier)",
+    )
+    return _conclude(compared, has_lost="false")
 
 
 def _rivals(state: DataFrame, events: DataFrame, hot: HotKeys, spec: TableSpec) -> DataFrame:
@@ -81,6 +89,7 @@ def decide_events(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG
 
     A hot key's events are scattered over lanes. Each lane also gets a copy of the key's state and
     of its winner in each batch, which is all it takes to decide the lane's events on their own.
+    The state may hold several rows for a key; the newest counts.
     """
     hot = HotKeys.find(events, spec.row_key, identity=spec.event_key)
     lane = [*spec.row_key, LANE]

@@ -90,14 +90,20 @@ def redeliveries(deliveries: DataFrame, plan: BatchPlan, spec: TableSpec = CATAL
     return per_id.where("deliveries > 1")
 
 
-def conflicting_copies(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """Each dropped copy that differs from the kept one in more than its batch, and in what."""
+def conflicting_copies(
+    deliveries: DataFrame, spec: TableSpec = CATALOG, log: DataFrame | None = None
+) -> DataFrame:
+    """Each dropped copy that differs from the kept one in more than its batch, and in what.
+
+    Given the raw ``log``, retry storms are looked for there, which spares validating it twice.
+    """
     fields = (*spec.key, "op", *spec.position[:-1], *spec.payload)
     compared = over_groups(
         deliveries,
         keys=spec.event_key,
         order=["arrival_ord"],
         identity=[*spec.scope, "arrival_ord"],
+        stand_in=log,
         kept=group_min(f"struct(arrival_ord, {', '.join(fields)})"),
     )
     differing = ", ".join(f"IF({field} <=> kept.{field}, NULL, '{field}')" for field in fields)

@@ -6,7 +6,7 @@ from changefold.frames import aggregate, project
 from changefold.functions.versions import event_id_of, struct_of
 from changefold.operators.decide import decide_events, decide_winners
 from changefold.operators.merge import all_versions
-from changefold.spec import APPLY, CATALOG, STALE, TableSpec
+from changefold.spec import APPLY, CATALOG, OPS, STALE, SUPERSEDED, TableSpec
 
 
 def explain_losses(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
@@ -50,9 +50,22 @@ def tombstone_activity(state: DataFrame, events: DataFrame, spec: TableSpec = CA
 def decisions_by_op(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """``event_count`` by batch, op, decision and ``prior_state``: ABSENT, LIVE or TOMBSTONE."""
     met = "IF(prior IS NULL, 'ABSENT', IF(prior.is_deleted, 'TOMBSTONE', 'LIVE'))"
-    outcomes = project(decide_events(state, events, spec), "*", prior_state=met)
+    winners = decide_winners(
+        state,
+        events,
+        spec.without_payload(),
+        op=f"max_by(op, {struct_of(spec.position)})",
+        **{f"_all_{op}": f"count_if(op = '{op}')" for op in OPS},
+    )
+    losers = ", ".join(f"'{op}', '{SUPERSEDED}', _all_{op} - int(op = '{op}')" for op in OPS)
+    shares = project(
+        winners,
+        *spec.batch_key,
+        f"stack({len(OPS) + 1}, op, decision, 1L, {losers}) AS (op, decision, size)",
+        prior_state=met,
+    )
     cell = [*spec.batch_key, "op", "prior_state", "decision"]
-    return aggregate(outcomes, cell, event_count="count(*)")
+    return aggregate(shares.where("size > 0"), cell, event_count="sum(size)")
 
 
 def decisions_by_key(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
@@ -70,20 +83,13 @@ def decisions_by_key(state: DataFrame, events: DataFrame, spec: TableSpec = CATA
 def tied_positions(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """The versions of one key whose positions agree in all but the id, which alone orders them."""
     leading = dict(zip(spec.position[:-1], spec.state_position[:-1], strict=True))
-    members = project(
-        all_versions(state, events, spec),
-        *spec.row_key,
-        *(f"version.{field} AS {column}" for column, field in leading.items()),
-        "version.is_stored",
-        _id=event_id_of("version", spec),
-        _values=struct_of(f"version.{column}" for column in (*spec.payload, "is_deleted")),
-    )
+    values = struct_of([*spec.payload, "is_deleted"])
     groups = aggregate(
-        members,
+        project(all_versions(state, events, spec), "*", **leading),
         [*spec.row_key, *leading],
         members="count(*)",
-        top_event_id="max(_id)",
+        top_event_id=f"max({spec.state_position[-1]})",
         has_baseline="bool_or(is_stored)",
-        values_differ="min(_values) <> max(_values)",
+        values_differ=f"min({values}) <> max({values})",
     )
     return groups.where("members > 1")

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project
-from changefold.functions.versions import event_id_of, state_fields, struct_of
+from changefold.functions.versions import (
+    event_id_of,
+    event_version,
+    state_fields,
+    state_version,
+    struct_of,
+)
 from changefold.operators.decide import decide_winners
 from changefold.operators.merge import all_versions
 from changefold.operators.windows import next_value, over_groups, row_number
@@ -15,14 +21,12 @@ def version_history(state: DataFrame, events: DataFrame, spec: TableSpec = CATAL
 
     ``valid_from`` and ``valid_to`` are the leading position field of this version and the next.
     """
-    leading = f"version.{spec.state_position[0]}"
-    versions = project(all_versions(state, events, spec), "*", _id=event_id_of("version", spec))
-    order = [*spec.state_position, "is_stored"]
+    leading, event_id = spec.state_position[0], spec.state_position[-1]
     numbered = over_groups(
-        project(versions, "*", *(f"version.{field}" for field in order)),
+        all_versions(state, events, spec),
         keys=spec.row_key,
-        order=order,
-        identity=[*spec.scope, "_id"],
+        order=[*spec.state_position, "is_stored"],
+        identity=[*spec.scope, event_id],
         version_no=row_number(),
         valid_to=next_value(leading),
     )
@@ -30,10 +34,11 @@ def version_history(state: DataFrame, events: DataFrame, spec: TableSpec = CATAL
         numbered,
         *spec.row_key,
         "version_no",
-        f"_id AS {spec.event_id}",
+        f"{event_id} AS {spec.event_id}",
         f"{leading} AS valid_from",
         "valid_to",
-        *(f"version.{field}" for field in (*spec.payload, "is_deleted")),
+        *spec.payload,
+        "is_deleted",
         is_current="valid_to IS NULL",
     )
 
@@ -68,12 +73,18 @@ def diverging_states(
     Returns the key with its final version under either choice, ``first`` and ``second``; a version
     is null where the key does not exist. Both states come from one aggregation.
     """
-    chosen = project(events, "*", _in_first=in_first, _in_second=in_second)
-    finals = aggregate(
-        all_versions(state, chosen, spec, "_in_first", "_in_second"),
+    version = event_version(spec)
+    newest = aggregate(
+        events,
         spec.row_key,
-        first="max(version) FILTER (WHERE version.is_stored OR _in_first)",
-        second="max(version) FILTER (WHERE version.is_stored OR _in_second)",
+        first=f"max({version}) FILTER (WHERE {in_first})",
+        second=f"max({version}) FILTER (WHERE {in_second})",
+    )
+    finals = project(
+        newest.join(project(state, *spec.row_key, prior=state_version(spec)), spec.row_key, "left"),
+        *spec.row_key,
+        first="greatest(prior, first)",
+        second="greatest(prior, second)",
     )
     first, second = (
         struct_of(f"{side}.{field}" for field in spec.state_values) for side in ("first", "second")

@@ -3,10 +3,17 @@
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, union
-from changefold.functions.text import is_present, is_price, is_whole_number, or_null, to_cents
+from changefold.functions.text import (
+    is_one_of,
+    is_present,
+    is_price,
+    is_whole_number,
+    or_null,
+    to_cents,
+)
 from changefold.operators.rules import Rules, breaks, meets, violations
 from changefold.operators.skew import lookup_join
-from changefold.spec import CATALOG, BatchPlan, TableSpec
+from changefold.spec import CATALOG, OPS, BatchPlan, TableSpec
 
 # The columns that each input must have.
 BASELINE_COLUMNS = ("product_id", "name", "price", "base_lsn")
@@ -39,7 +46,7 @@ def event_rules(declared: str) -> Rules:
         "EVENT_ID": is_present("event_id"),
         "PRODUCT_ID": is_present("product_id"),
         "BATCH": f"{is_present('batch_id')} AND {declared}",
-        "OP": "op IN ('I', 'U', 'D')",
+        "OP": is_one_of("op", OPS),
         "SOURCE_LSN": is_whole_number("source_lsn", "BIGINT"),
         "EVENT_SEQ": is_whole_number("event_seq", "INT"),
         "DELETE_PAYLOAD": f"IF(op = 'D', NOT {name} AND NOT {price}, true)",

@@ -37,11 +37,11 @@ def live_rows(state: DataFrame) -> DataFrame:
     return state.where("NOT is_deleted")
 
 
-def all_versions(state: DataFrame, events: DataFrame, spec: TableSpec, *keep: str) -> DataFrame:
-    """The key and ``version`` of every state row and event, with the events' ``keep`` columns."""
+def all_versions(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """The state's rows, with ``is_stored`` true, and the rows that the events would leave."""
     return union(
-        project(events, *spec.row_key, *keep, version=event_version(spec)),
-        project(state, *spec.row_key, version=state_version(spec)),
+        project(as_state_rows(events, spec), "*", is_stored="false"),
+        project(state, *spec.row_key, *spec.state_values, is_stored="true"),
     )
 
 

@@ -108,19 +108,22 @@ def over_groups(
     keys: Sequence[str],
     order: Sequence[str],
     identity: Sequence[str],
+    stand_in: DataFrame | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over each group of ``keys`` in ascending ``order``.
 
-    ``order`` must leave no ties within a group. ``identity`` is as in ``HotKeys.find``.
+    ``order`` must leave no ties within a group. ``identity`` is as in ``HotKeys.find``. Hot groups
+    are looked for in ``stand_in``, if given: cheaper rows with much the same groups.
     """
-    hot = HotKeys.find(rows, keys, identity, order)
-    laned = hot.cut(rows)
-    lane = _windows([*keys, LANE], order)
-    local = {f"_local_{name}": measure.local.format(**lane) for name, measure in measures.items()}
-    measured = project(laned, "*", **local)
+    hot = HotKeys.find(rows if stand_in is None else stand_in, keys, identity, order)
+    laned, lane = (hot.cut(rows), [*keys, LANE]) if hot else (rows, keys)
+    frames = _windows(lane, order)
+    local = {f"_local_{name}": measure.local.format(**frames) for name, measure in measures.items()}
+    # This is the window's own shuffle and sort, done ahead of its arguments to keep rows narrow.
+    measured = project(laned.repartition(*lane).sortWithinPartitions(*lane, *order), "*", **local)
     if hot:
-        measured = measured.join(F.broadcast(_carries(hot, laned, measures)), [*keys, LANE], "left")
+        measured = measured.join(F.broadcast(_carries(hot, laned, measures)), lane, "left")
     combined = {
         name: measure.combine.format(
             local=f"_local_{name}", carry=f"_carry_{name}" if hot else "NULL"

@@ -164,7 +164,8 @@ FROM deliveries GROUP BY event_id HAVING count(*) > 1"""
 
 def conflicting_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dropped copies that differ from the kept one, a sign that the source reuses ids."""
-    return dedup.conflicting_copies(Feed.read(spark, data_dir).deliveries)
+    feed = Feed.read(spark, data_dir)
+    return dedup.conflicting_copies(feed.deliveries, log=feed.log)
 
 
 CONFLICTING_REDELIVERIES_SQL = f"""{WITH_EVENTS}

@@ -54,7 +54,8 @@ def decision_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
     feed = Feed.read(spark, data_dir)
     path = f"{output_dir or scratch_path(spark)}/{run.LEDGER_REPORT}"
     ledger = build_ledger(feed.seed, feed.kept_events("batch_id", "batch_ord", "op"))
-    return write_report(ledger, path, ["batch_id", "event_id"])
+    # Ordering reads its input twice. Behind a shuffle, the events are still decided only once.
+    return write_report(ledger.repartition("event_id"), path, ["batch_id", "event_id"])
 
 
 DECISION_LEDGER_SQL = f"""{WITH_DECISIONS}

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from changefold.frames import project
 from changefold.functions.text import is_one_of, text_array
 
+# The ops of a change log (insert, update, delete), and the decisions that an event can get.
+OPS = ("I", "U", "D")
 APPLY = "APPLY"
 STALE = "STALE"
 SUPERSEDED = "SUPERSEDED_IN_BATCH"
