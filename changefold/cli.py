@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from changefold.plans.compare import compare_deliveries
-from changefold.plans.delivery import DeliveryRefused, deliver_folder, published_delivery
+from changefold.plans.delivery import deliver_folder, published_delivery
+from changefold.plans.gate import DeliveryRefused
 from changefold.plans.handovers import deliver_handovers
 from changefold.queries import (
     audits,

@@ -5,18 +5,22 @@ closed: after any failure the output names no delivery, so no reader takes an ea
 current. Earlier deliveries stay on storage, and can still be found through earlier versions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import replace
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from changefold.frames import aggregate, project, totals
-from changefold.functions.text import is_present
-from changefold.operators.intake import BASELINE_COLUMNS, BASELINE_RULES, EVENT_COLUMNS, event_rules
-from changefold.operators.rules import Rules, broken_bits
+from changefold.operators.intake import BASELINE_COLUMNS, EVENT_COLUMNS, seed_state
+from changefold.operators.rules import Rules
 from changefold.plans.feed import Feed
+from changefold.plans.gate import (
+    DeliveryRefused,
+    InputCheck,
+    Screened,
+    refuse_faulty,
+    screen_baseline,
+    screen_log,
+)
 from changefold.plans.run import Run, require_no_drift
 from changefold.session import together
 from changefold.sources.contract import (
@@ -36,23 +40,6 @@ from changefold.spec import BatchPlan
 _RECORD_RULES: Rules = {"HEADERS": "header_matches", "RECORD_SHAPE": "intact"}
 
 
-class InputCheck(NamedTuple):
-    """How one input fared in validation."""
-
-    table_name: str
-    source_rows: int
-    invalid_rows: int
-    broken_rules: tuple[str, ...]
-
-
-class DeliveryRefused(ValueError):
-    """The inputs break their contract. ``checks`` is filled if the rows were looked at."""
-
-    def __init__(self, reason: str, checks: Sequence[InputCheck] = ()):
-        super().__init__(reason)
-        self.checks = list(checks)
-
-
 def published_delivery(spark: SparkSession, output_dir: str) -> str | None:
     """The folder with the reports of the current delivery, or ``None`` if there is none."""
     head = Store(spark, output_dir).head()
@@ -75,55 +62,17 @@ def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
         draft.commit()
 
 
-def _check(table_name: str, rows: DataFrame, rules: Rules, unique: str | None = None) -> InputCheck:
-    """Count an input's rows and the invalid ones. Every row of a repeated ``unique`` key is one."""
-    names, flagged = list(rules), project(rows, "*", bits=broken_bits(rules))
-    counts = {"size": "count(*)", "invalid": "count_if(bits > 0)", "bits": "bit_or(bits)"}
-    if unique:
-        repeated = f"{is_present(unique)} AND count(*) > 1"
-        counts["invalid"] = f"IF({repeated}, count(*), {counts['invalid']})"
-        counts["bits"] += f" | IF({repeated}, {2 ** len(names)}, 0)"
-        names.append("DUPLICATE_KEY")
-    groups = aggregate(flagged, [unique] if unique else [], **counts)
-    overall = aggregate(groups, [], **totals("size", "invalid"), bits="coalesce(bit_or(bits), 0)")
-    size, invalid, bits = overall.first()
-    broken = tuple(name for place, name in enumerate(names) if bits >> place & 1)
-    return InputCheck(table_name, size, invalid, broken)
-
-
-def check_inputs(feed: Feed, record_rules: Rules) -> list[InputCheck]:
-    """Validate every row of both inputs, redeliveries too, by their own and ``record_rules``."""
-    base_rules = {**record_rules, **BASELINE_RULES}
-    log_rules = {**record_rules, **event_rules(feed.plan.declares)}
-    return together(
-        feed.spark,
-        lambda: _check("base_catalog", feed.baseline, base_rules, unique="product_id"),
-        lambda: _check("cdc_events", feed.log, log_rules),
-    )
-
-
-def _refuse_faulty(checks: list[InputCheck]) -> None:
-    reasons = []
-    for table, source_rows, invalid_rows, broken in checks:
-        if "HEADERS" in broken:
-            reasons.append(f"the header of {table} differs from the contract")
-        elif source_rows == 0:
-            reasons.append(f"{table} has no rows")
-        elif invalid_rows:
-            rules = ", ".join(broken)
-            reasons.append(f"{invalid_rows} of {source_rows} rows of {table} break {rules}")
-    if reasons:
-        raise DeliveryRefused("; ".join(reasons), checks)
-
-
-def _validate_and_write(
-    feed: Feed, record_rules: Rules, folder: str, workspace: Workspace
+def _check_and_write(
+    baseline: Screened, log: Screened, plan: BatchPlan, contract_id: str, folder: str
 ) -> list[InputCheck]:
-    checks = check_inputs(feed, record_rules)
-    _refuse_faulty(checks)
-    run = Run.of_feed(replace(feed, is_validated=True), workspace)
-    require_no_drift(run.drift)
-    run.write_reports(folder, feed.contract_id)
+    spark = log.rows.sparkSession
+    checks = together(spark, baseline.check, log.check)
+    refuse_faulty(checks)
+    seed, deliveries = seed_state(baseline.rows), plan.number(log.rows.drop("bits"))
+    with Workspace(spark) as workspace:
+        run = Run.execute(seed, deliveries, plan.frame(spark), plan.last, workspace)
+        require_no_drift(run.drift)
+        run.write_reports(folder, contract_id)
     return checks
 
 
@@ -134,8 +83,9 @@ def deliver_feed(feed: Feed, output_dir: str) -> list[InputCheck]:
         DeliveryRefused: If an input is empty or has even one invalid row.
         DriftError: If repeating the last batch changes anything.
     """
-    with publishing(feed.spark, output_dir) as folder, Workspace(feed.spark) as workspace:
-        return _validate_and_write(feed, {}, folder, workspace)
+    with publishing(feed.spark, output_dir) as folder:
+        baseline, log = screen_baseline(feed.baseline, {}), screen_log(feed.log, feed.plan, {})
+        return _check_and_write(baseline, log, feed.plan, feed.contract_id, folder)
 
 
 def _input_paths(files: FileSystem, folder: str, output: str, prefix: str = "") -> Iterator[str]:
@@ -183,16 +133,19 @@ def deliver_folder(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """
     with publishing(spark, output_dir) as folder, Workspace(spark) as workspace:
         contract = _accept_contract(spark, input_dir, output_dir)
+        plan = BatchPlan(tuple(contract.batch_order))
         inputs = (
             (f"{input_dir}/{BASELINE_FILE}", contract.base_headers, BASELINE_COLUMNS),
             (f"{input_dir}/{EVENTS_FILE}", contract.event_headers, EVENT_COLUMNS),
         )
         try:
-            records = [read_records(spark, *csv, workspace) for csv in inputs]
+            raw_baseline, raw_log = (read_records(spark, *csv, workspace) for csv in inputs)
         except MalformedCsv as error:
             raise DeliveryRefused(str(error)) from error
+        baseline = screen_baseline(raw_baseline, _RECORD_RULES)
+        log = screen_log(raw_log, plan, _RECORD_RULES)
         # Parsed once and stored, so that the rows delivered are the very rows validated.
-        baseline, log = workspace.keep_all(*records)
-        feed = Feed(baseline, log, BatchPlan(tuple(contract.batch_order)), contract.contract_id)
-        _validate_and_write(feed, _RECORD_RULES, folder, workspace)
+        baseline_rows, log_rows = workspace.keep_all(baseline.rows, log.rows)
+        baseline, log = baseline._replace(rows=baseline_rows), log._replace(rows=log_rows)
+        _check_and_write(baseline, log, plan, contract.contract_id, folder)
     return folder

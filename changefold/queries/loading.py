@@ -4,8 +4,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.operators import dedup, intake
-from changefold.plans.delivery import DeliveryRefused, deliver_feed, published_delivery
+from changefold.plans.delivery import deliver_feed, published_delivery
 from changefold.plans.feed import Feed
+from changefold.plans.gate import DeliveryRefused
 from changefold.plans.run import write_load_receipt
 from changefold.plans.stored import load_events, read_state, take_over
 from changefold.queries.shared_sql import WITH_EVENTS, WITH_STATE

@@ -25,9 +25,9 @@ ROWS_PER_PART = 2_000_000
 
 
 def part_order(file_name: str) -> str:
-    """SQL by which part files sort: the first number in the name, then the name."""
+    """SQL by which part files sort: the first number in the name, then shorter names first."""
     number = f"try_cast(nullif(regexp_extract({file_name}, '[0-9]+', 0), '') AS BIGINT)"
-    return f"named_struct('number', {number}, 'name', {file_name})"
+    return f"struct({number} AS number, length({file_name}) AS length, {file_name} AS name)"
 
 
 def write_report(

@@ -80,6 +80,12 @@ def test_parts_follow_one_another_by_number(read, tmp_path):
     assert [row[:2] for row in read(tmp_path)] == [(n, x) for n in ("1", "2", "10") for x in "xy"]
 
 
+def test_the_thousandth_file_of_a_task_follows_the_one_before(read, tmp_path):
+    for counter in ("1000", "999", "000"):
+        (tmp_path / f"part-00001-c{counter}.csv").write_text(f"a,b,c\n{counter},,\n")
+    assert [row[0] for row in read(tmp_path)] == ["000", "999", "1000"]
+
+
 def test_short_garbled_and_surplus_records_are_told_apart(read, tmp_path):
     # The faults are made up for the test.
     (tmp_path / "in.csv").write_text('a,b,c\n1,2\n1,2,\n1,2,3,4\n"1"x,2,3\n \n')

@@ -8,12 +8,8 @@ import pytest
 from changefold import cli
 from changefold.operators import dedup
 from changefold.plans import run
-from changefold.plans.delivery import (
-    DeliveryRefused,
-    deliver_folder,
-    published_delivery,
-    publishing,
-)
+from changefold.plans.delivery import deliver_folder, published_delivery, publishing
+from changefold.plans.gate import DeliveryRefused
 from changefold.queries.loading import delivery_gate, load_receipt
 from changefold.queries.replay import run_summary
 from tests import odd_data, sample
