@@ -129,7 +129,8 @@ FROM versions GROUP BY ALL HAVING members > 1"""
 def batch_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far out of order each batch is: its LSN range, late events and worst lag."""
     feed = Feed.read(spark, data_dir)
-    lateness = lateness_by_batch(feed.kept_events("batch_id", "arrival_ord"), feed.plan.frame(spark))
+    events = feed.kept_events("batch_id", "arrival_ord")
+    lateness = lateness_by_batch(events, feed.plan.frame(spark))
     return lateness.withColumnsRenamed({"min_position": "min_lsn", "max_position": "max_lsn"})
 
 

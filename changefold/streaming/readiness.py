@@ -1,7 +1,7 @@
 """Watching files land, so that only input folders that match their manifest are started.
 
-The store's ``status`` table gets a new row for each folder that a trigger touches. Each file is
-expected to land once.
+The store's ``status`` table gets a new row for each folder that a trigger touches. A file counts
+once however often it lands, and is bad if any of its copies was.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,6 @@ from changefold.frames import aggregate, first_per_key, project, totals, union
 from changefold.operators.key_filter import narrow
 from changefold.operators.landing import FILE_KEY, file_digests
 from changefold.sources.store import Draft, Version
-from changefold.sources.workspace import Workspace
 from changefold.streaming.runner import Step
 
 _COUNTS = ("announced_files", "landed_files", "missing_files", "bad_files")
@@ -26,7 +25,8 @@ def _add_up(counts: DataFrame) -> DataFrame:
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    return first_per_key(rows, ["handover_id"], ["landed_files DESC"])
+    """Each folder's newest row. Its counts of landed and bad files never fall."""
+    return first_per_key(rows, ["handover_id"], ["landed_files DESC", "bad_files DESC"])
 
 
 def read_status(version: Version) -> DataFrame:
@@ -40,24 +40,38 @@ def announce(draft: Draft, manifest: DataFrame) -> None:
     draft.replace("status", _add_up(project(manifest, "handover_id", **waiting)))
 
 
+def _judge(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """One row per file, with ``announced`` and ``bad`` as 1 or 0."""
+    listed = project(narrow(manifest, files, FILE_KEY), "*", listed="true")
+    digests = aggregate(
+        file_digests(files), FILE_KEY, low="min(actual_sha256)", high="max(actual_sha256)"
+    )
+    return project(
+        digests.join(listed, FILE_KEY, "left"),
+        *FILE_KEY,
+        announced="IF(listed, 1, 0)",
+        bad="IF(listed IS NULL OR sha256 <> low OR sha256 <> high, 1, 0)",
+    )
+
+
 def track_landings(manifest: DataFrame) -> Step:
-    """Update the status of the folders in which files land.
+    """Record files in ``landings``, and update the status of their folders.
 
     A file is bad if it was not announced, or was announced with another digest.
     """
 
     def step(draft: Draft, files: DataFrame) -> None:
-        with Workspace(draft.spark) as workspace:
-            landed = workspace.keep(file_digests(files))
-            announced = project(narrow(manifest, landed, FILE_KEY), "*", announced="true")
-            changes = project(
-                landed.join(announced, FILE_KEY, "left"),
-                "handover_id",
-                landed_files="1",
-                missing_files="IF(announced, -1, 0)",
-                bad_files="IF(announced IS NULL OR sha256 <> actual_sha256, 1, 0)",
-            )
-            so_far = _latest(narrow(draft.base.table("status"), landed, ["handover_id"]))
-            draft.append("status", _add_up(union(so_far, changes)), shrink=_latest)
+        history = draft.base.find("landings")
+        landed = draft.append("landings", _judge(files, manifest))
+        earlier = landed.limit(0) if history is None else narrow(history, landed, FILE_KEY)
+        changes = project(
+            landed.join(aggregate(earlier, FILE_KEY, was_bad="max(bad)"), FILE_KEY, "left"),
+            "handover_id",
+            landed_files="int(was_bad IS NULL)",
+            missing_files="IF(was_bad IS NULL, -announced, 0)",
+            bad_files="IF(was_bad = 1, 0, bad)",
+        )
+        so_far = _latest(narrow(draft.base.table("status"), landed, ["handover_id"]))
+        draft.append("status", _add_up(union(so_far, changes)), shrink=_latest)
 
     return step

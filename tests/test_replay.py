@@ -5,8 +5,10 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from changefold import CATALOG, BatchPlan, Tables, TableSpec
+from changefold.operators import audit
 from changefold.operators.dedup import count_load, delivery_counts
 from changefold.operators.diff import diff_tables, measure_drift
 from changefold.operators.merge import effective_events, empty_state, merge_state
@@ -100,6 +102,25 @@ def test_the_drift_check_notices_a_lost_row(spark, feed, tables):
         require_no_drift(repeat_drift(damaged, feed.events, "B3", workspace))
 
 
+def test_the_audits_pass_a_single_sound_run_and_trace_one_wrong_decision(feed, tables):
+    def faults(audited):
+        seed, events, ledger = feed.seed, keep(feed.events), audited.ledger
+        return [
+            audit.broken_links(events, audited, CATALOG).count(),
+            audit.wrong_winners(events, audited, CATALOG).count(),
+            audit.wrong_prior_positions(seed, events, ledger, PLAN, CATALOG).count(),
+            audit.wrong_decisions(events, ledger, CATALOG).count(),
+            audit.wrong_state_rows(seed, events, audited, CATALOG).count(),
+            audit.wrong_receipt_counts(seed, events, audited, PLAN, CATALOG).count(),
+        ]
+
+    assert faults(tables) == [0] * 6
+    # Had the insert E14 been stale, one state row and four counts of B3 would differ.
+    edited = F.expr("IF(event_id = 'E14', 'STALE', decision)")
+    damaged = tables._replace(ledger=tables.ledger.withColumn("decision", edited))
+    assert faults(damaged) == [0, 0, 0, 1, 1, 4]
+
+
 def test_a_compacted_log_rebuilds_the_same_state_and_compacts_no_further(feed, tables):
     compacted = keep(effective_events(feed.seed, feed.events))
     assert bag(merge_state(feed.seed, compacted)) == bag(tables.state)

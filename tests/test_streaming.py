@@ -219,3 +219,19 @@ def test_folder_status_follows_the_files_as_they_land(spark, tmp_path):
             (4, 0, 1, 0, 1, "BLOCKED"),
         ]
     )
+
+
+def test_a_file_that_lands_again_counts_once_and_blocks_if_it_changed(spark, tmp_path):
+    stream, digest = Stream(spark, tmp_path, "handover_files"), hashlib.sha256(b"").hexdigest()
+    announced = [(1, "a", digest), (1, "b", digest), (2, "a", digest)]
+    manifest = frame(spark, announced, SCHEMAS["handover_manifest"])
+    with stream.store.draft() as draft:
+        readiness.announce(draft, manifest)
+    triggers = [
+        [(1, "a", b""), (1, "a", b""), (2, "a", b"")],
+        [(1, "a", b""), (2, "a", b"changed")],
+        [(2, "a", b"changed again"), (2, "a", b"")],
+    ]
+    head = stream.play(readiness.track_landings(manifest), triggers)
+    expected = [(1, 2, 1, 1, 0, "WAITING"), (2, 1, 1, 0, 1, "BLOCKED")]
+    assert bag(readiness.read_status(head)) == bag(expected)
