@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, union
-from changefold.functions.text import text_literal
+from changefold.functions.text import or_null, text_literal
 from changefold.operators.dedup import count_load, counted_arrivals
 from changefold.operators.diff import measure_drift
 from changefold.operators.merge import live_rows
@@ -144,9 +144,11 @@ def write_load_receipt(
     receipt: DataFrame, counts: DataFrame, folder: str, spec: TableSpec = CATALOG
 ) -> DataFrame:
     """Write the result of ``count_load``, and the redelivered ids too if it could not list them."""
-    written = write_report(receipt, f"{folder}/{LOAD_REPORT}", spec.scope)
+    others = "* EXCEPT (duplicate_identity)"
+    as_report = project(receipt, others, duplicate_identity=or_null("duplicate_identity"))
+    written = write_report(as_report, f"{folder}/{LOAD_REPORT}", spec.scope)
     if not written.where("duplicate_event_ids > 0 AND duplicate_identity IS NULL").isEmpty():
-        redelivered = counts.where("deliveries > 1")
+        redelivered = project(counts.where("deliveries > 1"), *spec.event_key, "deliveries")
         write_report(redelivered, f"{folder}/{REDELIVERIES_REPORT}", spec.event_key)
     identity = "IF(duplicate_event_ids = 0, '', duplicate_identity)"
-    return project(written, "* EXCEPT (duplicate_identity)", duplicate_identity=identity)
+    return project(written, others, duplicate_identity=identity)

@@ -4,6 +4,7 @@ A report is a folder of part files. Each CSV part has the header, and the parts
 in the order of their numbers.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +41,10 @@ def write_report(
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a report that ``write_report`` wrote."""
-    return spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    """Read a report that ``write_report`` wrote. An empty field is null, and ``""`` empty text."""
+    # Spark also reads the text in ``nullValue`` as null, so that has to be text which never occurs.
+    options = {"multiLine": True, "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    return spark.read.schema(schema).options(**_DIALECT, **options).csv(path)
 
 
 def number_records(report: DataFrame) -> DataFrame:
@@ -65,4 +68,5 @@ def number_records(report: DataFrame) -> DataFrame:
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row to a new folder, and return the rows as read from there."""
     rows.write.json(path, ignoreNullFields=False)
-    return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+    reader = rows.sparkSession.read.schema(rows.schema).option("maxStringLen", 2**31 - 1)
+    return reader.json(path, mode="FAILFAST")

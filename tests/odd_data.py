@@ -151,6 +151,7 @@ def input_folders():
         sample.files(reordered, base_headers=["base_lsn", "note", "price", "name", "product_id"]),
         sample.files(batch_order=["B3", "quiet", "B1", "B2", "B3"], stale_rule={"any": [1]}),
         sample.files(batch_order=["B1", "B2", "B3", "quiet"], contract_id='a "quoted"\nid'),
+        sample.files(batch_order=["B1", "", "B2", "B3"], contract_id=""),
         sample.files(log=log + bare_quotes),
         {**sample.files(exact_input_files=[*listed, "docs/_a"]), "docs/_a": b""},
     ]

@@ -8,7 +8,7 @@ import pytest
 
 from changefold.sources import csv_records
 from changefold.sources.csv_records import MalformedCsv, explode_records, read_records
-from changefold.sources.reports import number_records, write_report
+from changefold.sources.reports import number_records, write_json, write_report
 from changefold.sources.workspace import Workspace
 from tests import model
 from tests.support import bag, frame
@@ -128,6 +128,18 @@ def test_a_report_reads_back_unchanged_and_numbered_across_its_parts(spark, tmp_
     assert bag(number_records(report)) == bag((*row, place) for place, row in enumerate(rows, 1))
 
 
+def test_a_report_tells_empty_text_from_null(spark, tmp_path):
+    rows = [("", None, 1), (None, "", None), (None, None, None)]
+    written = write_report(frame(spark, rows, "a STRING, b STRING, c INT"), str(tmp_path / "out"))
+    assert bag(written) == bag(rows)
+
+
+@pytest.mark.parametrize("write", [write_report, write_json])
+def test_a_field_of_tens_of_megabytes_reads_back_whole(spark, tmp_path, write):
+    ids = spark.range(0, 1, 1, 1).selectExpr("repeat('E1234567;', 3000000) AS ids")
+    assert write(ids, str(tmp_path / "out")).selectExpr("length(ids)").first()[0] == 27_000_000
+
+
 def test_a_report_never_replaces_what_is_at_its_path(spark, tmp_path):
     (tmp_path / "kept.txt").write_text("kept")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

@@ -146,6 +146,14 @@ def test_the_run_summary_flattens_the_decisions(spark, sample_tables):
     assert bag(summary) == bag([(5, 18, 15, 3, "E02;E03", 8, 4, 3, 8, 7, 1, True)])
 
 
+def test_a_load_without_redeliveries_lists_no_ids(spark, tmp_path):
+    log = [(1, *sample.records(LOG)[0])]
+    tables = {"base_catalog": [], "cdc_events": log, "batch_plan": [("B1", 1)]}
+    receipt = load_receipt(spark, odd_data.write_folder(tmp_path, tables), str(tmp_path / "out"))
+    assert bag(receipt) == bag([(1, 1, 0, "")])
+    assert report_text(tmp_path / "out/raw_load_receipt.csv").endswith("\n1,1,0,\n")
+
+
 def test_too_many_ids_for_one_field_become_a_report(spark, tmp_path, sample_tables, monkeypatch):
     monkeypatch.setattr(dedup, "MAX_IDENTITY_BYTES", 5)
     output = tmp_path / "out"
