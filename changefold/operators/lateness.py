@@ -12,8 +12,9 @@ from changefold.frames import aggregate, project, union
 from changefold.operators.windows import max_before, over_groups
 from changefold.spec import CATALOG, TableSpec
 
-# Approximate percentiles are off by at most one part in this many, by rank.
-_PERCENTILE_ACCURACY = 1_000
+# A quantile sketch of this size is off by under a thousandth in rank. It holds whole numbers, where
+# ``percentile_approx`` would turn large lags into the nearest doubles.
+_SKETCH_SIZE = 4_096
 
 
 def with_marks(events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
@@ -61,7 +62,8 @@ def lag_percentiles(
         with_marks(events, spec).where("lag IS NOT NULL"),
         spec.batch_key,
         late_events="count(*)",
-        lags=f"percentile_approx(lag, {fractions}, {_PERCENTILE_ACCURACY})",
+        sketch=f"kll_sketch_agg_bigint(lag, {_SKETCH_SIZE})",
     )
-    pairs = project(per_batch, "*", f"inline(arrays_zip({wanted}, lags)) AS (percentile, lag)")
+    lags = f"kll_sketch_get_quantile_bigint(sketch, {fractions})"
+    pairs = project(per_batch, "*", f"inline(arrays_zip({wanted}, {lags})) AS (percentile, lag)")
     return project(pairs, *spec.batch_key, "percentile", "late_events", "lag")

@@ -10,6 +10,7 @@ import pytest
 from changefold.frames import project
 from changefold.operators import key_filter
 from changefold.operators.key_filter import KeyFilter, narrow
+from changefold.operators.lateness import lag_percentiles
 from changefold.operators.outliers import exact_median, flag_outliers
 from changefold.operators.sketches import frequent_values
 from changefold.plans.known_keys import load_filter, save_filter
@@ -76,6 +77,13 @@ def test_lag_percentiles_are_within_a_hundredth_by_rank(spark, folder, deliverie
         assert min(abs(rank - count * percentile / 100) for rank in ranks) <= count / 100 + 1
 
 
+def test_a_lag_that_no_double_can_hold_is_reported_as_it_is(spark):
+    schema = """arrival_ord BIGINT, event_id STRING, batch_id STRING, product_id STRING,
+        source_lsn BIGINT, event_seq INT"""
+    events = frame(spark, [(1, "E1", "B1", "P", 2**62 + 3, 0), (2, "E2", "B1", "P", 2, 0)], schema)
+    assert bag(lag_percentiles(events, [50])) == bag([("B1", 50, 1, 2**62 + 1)])
+
+
 def test_the_screen_flags_every_known_id_and_few_others(spark, folder, batch_order, deliveries):
     newest = max((event.batch_id for event in deliveries), key=batch_order.index)
     known = {event.event_id for event in deliveries if event.batch_id != newest}
