@@ -104,6 +104,9 @@ def _accept_contract(spark: SparkSession, input_dir: str, output_dir: str) -> Co
     paths = sorted(_input_paths(files, input_dir, output_dir)) if files.exists(input_dir) else []
     if absent := {CONTRACT_FILE, BASELINE_FILE, EVENTS_FILE}.difference(paths):
         raise DeliveryRefused(f"the input folder lacks {sorted(absent)}")
+    for name in (BASELINE_FILE, EVENTS_FILE):
+        if files.has_subfolders(f"{input_dir}/{name}"):
+            raise DeliveryRefused(f"{name} has a subfolder, whose records would have no order")
     contract = read_contract(spark, f"{input_dir}/{CONTRACT_FILE}")
     if contract is None:
         raise DeliveryRefused(f"{CONTRACT_FILE} is not a usable contract")

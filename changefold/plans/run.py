@@ -45,7 +45,8 @@ def repeat_drift(
     tables: Tables, events: DataFrame, batch: Batch, workspace: Workspace, spec: TableSpec = CATALOG
 ) -> DataFrame:
     """Really apply a batch again, and compare all three tables: see ``measure_drift``."""
-    repeated = apply_batch(tables, select_batch(events, batch, spec), batch, spec, workspace.keep)
+    batch_events = workspace.keep(select_batch(events, batch, spec))
+    repeated = apply_batch(tables, batch_events, batch, spec, workspace.keep)
     return measure_drift(tables, repeated.tables, spec.scope)
 
 

@@ -33,6 +33,9 @@ class FileSystem:
         statuses = self._files.listStatus(self._path(folder))
         return [Entry(status.getPath().getName(), status.isDirectory()) for status in statuses]
 
+    def has_subfolders(self, path: str) -> bool:
+        return self._files.getContentSummary(self._path(path)).getDirectoryCount() > 1
+
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))
         try:

@@ -10,6 +10,7 @@ from changefold.frames import aggregate, first_per_key, project, totals, union
 from changefold.operators.key_filter import narrow
 from changefold.operators.landing import FILE_KEY, file_digests
 from changefold.sources.store import Draft, Version
+from changefold.sources.workspace import Workspace
 from changefold.streaming.runner import Step
 
 _COUNTS = ("announced_files", "landed_files", "missing_files", "bad_files")
@@ -40,14 +41,12 @@ def announce(draft: Draft, manifest: DataFrame) -> None:
     draft.replace("status", _add_up(project(manifest, "handover_id", **waiting)))
 
 
-def _judge(files: DataFrame, manifest: DataFrame) -> DataFrame:
+def _against_manifest(digests: DataFrame, manifest: DataFrame) -> DataFrame:
     """One row per file, with ``announced`` and ``bad`` as 1 or 0."""
-    listed = project(narrow(manifest, files, FILE_KEY), "*", listed="true")
-    digests = aggregate(
-        file_digests(files), FILE_KEY, low="min(actual_sha256)", high="max(actual_sha256)"
-    )
+    listed = project(narrow(manifest, digests, FILE_KEY), "*", listed="true")
+    per_file = aggregate(digests, FILE_KEY, low="min(actual_sha256)", high="max(actual_sha256)")
     return project(
-        digests.join(listed, FILE_KEY, "left"),
+        per_file.join(listed, FILE_KEY, "left"),
         *FILE_KEY,
         announced="IF(listed, 1, 0)",
         bad="IF(listed IS NULL OR sha256 <> low OR sha256 <> high, 1, 0)",
@@ -62,7 +61,9 @@ def track_landings(manifest: DataFrame) -> Step:
 
     def step(draft: Draft, files: DataFrame) -> None:
         history = draft.base.find("landings")
-        landed = draft.append("landings", _judge(files, manifest))
+        with Workspace(draft.spark) as workspace:
+            digests = workspace.keep(file_digests(files))
+            landed = draft.append("landings", _against_manifest(digests, manifest))
         earlier = landed.limit(0) if history is None else narrow(history, landed, FILE_KEY)
         changes = project(
             landed.join(aggregate(earlier, FILE_KEY, was_bad="max(bad)"), FILE_KEY, "left"),

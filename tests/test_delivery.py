@@ -1,6 +1,7 @@
 """The whole delivery, from an input folder to published reports or to nothing."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from changefold.plans.delivery import deliver_folder, published_delivery, publis
 from changefold.plans.gate import DeliveryRefused
 from changefold.queries.loading import delivery_gate, load_receipt
 from changefold.queries.replay import run_summary
-from tests import odd_data, sample
+from tests import model, odd_data, sample
 from tests.support import bag
 
 BASE, LOG = sample.BASELINE, sample.LOG
@@ -92,10 +93,18 @@ def test_a_new_delivery_replaces_the_earlier_and_a_refusal_leaves_none(spark, tm
     assert published_delivery(spark, output) is None
 
 
+def in_parts(*names):
+    """The sample folder with a copy of its log in each of the named parts."""
+    files = sample.files()
+    log = files.pop("cdc_events.csv")
+    return {**files, **{f"cdc_events.csv/{name}": log for name in names}}
+
+
 # Each fault is made up for the test.
 FAULTS = {
     "stray hidden file": ({**sample.files(), "old/.tmp": b""}, "old/.tmp"),
     "no events file": ({"cdc_contract.json": b"{}", "base_catalog.csv": b""}, "lacks"),
+    "parts in a subfolder": (in_parts("part-1.csv", "late/part-2.csv"), "subfolder"),
     "empty contract": ({**sample.files(), "cdc_contract.json": b""}, "usable"),
     "cut-off contract": ({**sample.files(), "cdc_contract.json": b'{"contract_id"'}, "usable"),
     "column not declared": (sample.files(base_headers=["product_id", "name"]), "must name"),
@@ -146,6 +155,18 @@ def test_the_run_summary_flattens_the_decisions(spark, sample_tables):
     assert bag(summary) == bag([(5, 18, 15, 3, "E02;E03", 8, 4, 3, 8, 7, 1, True)])
 
 
+def test_the_run_summary_of_awkward_rows_follows_the_model(spark, odd_folder, odd_tables):
+    seed = model.seed_state(odd_tables["base_catalog"])
+    deliveries = model.valid_deliveries(odd_tables["cdc_events"], odd_data.BATCH_ORDER)
+    receipts = model.replay(seed, model.first_deliveries(deliveries), odd_data.BATCH_ORDER).receipts
+    copies = Counter(event.event_id for event in deliveries)
+    redelivered = ";".join(sorted(name for name, count in copies.items() if count > 1))
+    load = len(seed), len(deliveries), len(copies), len(deliveries) - len(copies), redelivered
+    decisions = (sum(receipt[place] for receipt in receipts) for place in (2, 3, 4))
+    summary = run_summary(spark, odd_folder).drop("contract_id", "engine")
+    assert bag(summary) == bag([(*load, *decisions, *receipts[-1][5:], True)])
+
+
 def test_a_load_without_redeliveries_lists_no_ids(spark, tmp_path):
     log = [(1, *sample.records(LOG)[0])]
     tables = {"base_catalog": [], "cdc_events": log, "batch_plan": [("B1", 1)]}
