@@ -22,6 +22,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path, which means the same to every machine and library."""
+        return self._files.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_same(self, path: str, other: str) -> bool:
         """Whether ``other``, which may lie on any file system, is another spelling of ``path``."""
         paths = self._path(path), self._path(other)
