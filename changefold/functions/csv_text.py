@@ -65,3 +65,11 @@ def has_sound_quoting(record: str) -> str:
     """False if a quoted field is left open, or has text after its closing quote."""
     sound = matches(record, f"{_SOUND_FIELD}(?:,{_SOUND_FIELD})*+")
     return f"""(NOT contains({record}, '"') OR {sound})"""
+
+
+def ends_in_quotes(line: str, starts_in_quotes: bool) -> str:
+    """Whether a line ends inside a quoted field, if it starts in one or else starts a record."""
+    content = '(?:[^"]++|"")*+'
+    opens = f'(?:(?:"{content}"|(?!"))[^,]*+,)*+"{content}'
+    pattern = f'{content}(?:"[^,]*+,{opens})?+' if starts_in_quotes else opens
+    return f"""IF(contains({line}, '"'), {matches(line, pattern)}, {starts_in_quotes})"""

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import project
 from changefold.functions.csv_text import (
     file_text,
     has_sound_quoting,
@@ -18,17 +18,7 @@ from changefold.functions.csv_text import (
     split_records,
     unquote,
 )
-from changefold.sources.reports import part_order
-from changefold.sources.workspace import Workspace
-
-# A file up to this size is parsed by one task; a larger one is split.
-WHOLE_FILE_BYTES = 32 * 2**20
-# In a split file, a quoted field that runs on for longer than this is taken as never closed.
-MAX_RECORD_BYTES = 32 * 2**20
-
-
-class MalformedCsv(ValueError):
-    """A file cannot be divided into records."""
+from changefold.sources.csv_splits import ordered_records
 
 
 def _intact(width: str) -> str:
@@ -65,102 +55,21 @@ def explode_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _small_file_records(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(path).where(f"length <= {WHOLE_FILE_BYTES}")
-    texts = project(
-        files,
-        part=part_order("_metadata.file_name"),
-        is_utf8="is_valid_utf8(string(content))",
-        text=file_text("content"),
-    )
-    listed = f"posexplode({split_records('text')}) AS (line, record)"
-    return project(project(texts, "part", "is_utf8", listed), "* EXCEPT (line)", line="line + 1L")
-
-
-def _numbered_lines(text: DataFrame, workspace: Workspace) -> DataFrame:
-    """Add to each line how many lines of its file, up to itself, are ``filled`` and are ``odd``.
-
-    A line is odd if it has an odd number of quotes. Lines are counted within each input split, and
-    then the totals of the file's earlier splits are added.
-    """
-    lines = project(
-        text,
-        "value",
-        file="_metadata.file_name",
-        split="_metadata.file_block_start",
-        id="monotonically_increasing_id()",
-        is_odd="""(octet_length(value) - octet_length(replace(value, '"'))) % 2""",
-        is_filled=r"int(value NOT IN ('', '\r'))",
-    )
-    in_split = "OVER (PARTITION BY file, split ORDER BY id ROWS UNBOUNDED PRECEDING)"
-    counts = {"odd": f"sum(is_odd) {in_split}", "filled": f"sum(is_filled) {in_split}"}
-    counted = workspace.keep(project(lines, "*", **counts))
-    in_file = "OVER (PARTITION BY file ORDER BY split)"
-    earlier = project(
-        aggregate(counted, ["file", "split"], odd="max(odd)", filled="max(filled)"),
-        "file",
-        "split",
-        part=part_order("file"),
-        odd_before=f"sum(odd) {in_file} - odd",
-        filled_before=f"sum(filled) {in_file} - filled",
-    )
-    return project(
-        counted.join(earlier, ["file", "split"]),
-        *("part", "split", "id", "value", "is_odd", "is_filled"),
-        odd="odd_before + odd",
-        filled="filled_before + filled",
-    )
-
-
-def _large_file_records(text: DataFrame, workspace: Workspace) -> DataFrame:
-    """Divide files of any size into records, in parallel although fields may hold line feeds.
-
-    A record spans lines exactly from the 1st odd line to the 2nd, the 3rd to the 4th, and so on.
-    A quote within an unquoted field upsets that count; it yields a record that is not intact.
-    """
-    lines = _numbered_lines(text, workspace)
-    is_whole = "is_odd = 0 AND odd % 2 = 0"
-    fragments = project(lines.where(f"NOT ({is_whole})"), "*", span="(odd + 1) DIV 2")
-    sizes = aggregate(fragments, ["part", "span"], size="sum(octet_length(value) + 1)")
-    if runaway := sizes.where(f"size > {MAX_RECORD_BYTES}").first():
-        raise MalformedCsv(f"{runaway.part.name} has a quote that is not closed")
-    rejoined = aggregate(
-        fragments,
-        ["part", "span"],
-        filled="min(filled)",
-        value=r"array_join(sort_array(collect_list(struct(split, id, value))).value, '\n')",
-    )
-    return project(
-        union(lines.where(f"is_filled = 1 AND {is_whole}"), rejoined),
-        "part",
-        is_utf8="is_valid_utf8(value)",
-        record=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
-        line="filled",
-    )
-
-
 def read_records(
-    spark: SparkSession,
-    path: str,
-    header: Sequence[str],
-    columns: Sequence[str],
-    workspace: Workspace,
+    spark: SparkSession, path: str, header: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """The records of a CSV file, or of a folder of parts that each start with the header.
 
     Returns ``arrival_ord``, which sorts in file order, the ``columns`` out of the expected
-    ``header``, and ``intact``. A header that is not as expected, in names, case or order, comes
-    back as a further row, the only kind with ``header_matches`` false.
+    ``header``, ``intact`` and the ``width`` in fields. A header that is not as expected, in names,
+    case or order, comes back as a further row, the only kind with ``header_matches`` false.
     """
-    records = _small_file_records(spark, path)
-    large = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {WHOLE_FILE_BYTES}")
-    if not large.isEmpty():
-        records = union(records, _large_file_records(large, workspace))
-    expected = f"line = 1 AND {spells('record', header)}"
+    records = ordered_records(spark, path).where(f"NOT (is_header AND {spells('record', header)})")
     return project(
-        project(records.where(f"NOT ({expected})"), "*", fields=split_fields("record")),
-        arrival_ord="struct(part, line)",
+        project(records, "*", is_utf8="is_valid_utf8(record)", fields=split_fields("record")),
+        "arrival_ord",
         **{name: unquote(f"get(fields, {list(header).index(name)})") for name in columns},
         intact=_intact(str(len(header))),
-        header_matches="line > 1",
+        header_matches="NOT is_header",
+        width="size(fields)",
     )

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 class Entry(NamedTuple):
     name: str
     is_folder: bool
+    size: int
 
 
 class FileSystem:
@@ -35,10 +36,11 @@ class FileSystem:
     def entries(self, folder: str) -> list[Entry]:
         """What a folder holds, with the empty and hidden files that Spark's readers pass over."""
         statuses = self._files.listStatus(self._path(folder))
-        return [Entry(status.getPath().getName(), status.isDirectory()) for status in statuses]
+        return [Entry(at.getPath().getName(), at.isDirectory(), at.getLen()) for at in statuses]
 
-    def has_subfolders(self, path: str) -> bool:
-        return self._files.getContentSummary(self._path(path)).getDirectoryCount() > 1
+    def size(self, path: str) -> int:
+        """The bytes of all files under a path."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._files.open(self._path(path))

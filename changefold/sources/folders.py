@@ -1,6 +1,5 @@
 """A landing zone of input folders as a table with one row per file."""
 
-import os
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -8,7 +7,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-_FOLDERS_PER_TASK = 256
+from changefold.sources.filesystem import FileSystem
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -16,13 +15,16 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Spark's file sources pass over empty files and names that start with a dot or an underscore,
     and those are just the strays that a file-set check must see. So executors list and read the
-    folders through Arrow, and ``root`` is a local path, or a URI that ``pyarrow.fs`` can open.
+    folders through Arrow, and ``root`` must lie on a file system that ``pyarrow.fs`` can open.
     """
-    files, base = fs.FileSystem.from_uri(root if "://" in root else os.path.abspath(root))
-    entries = files.get_file_info(fs.FileSelector(base))
-    names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+    files, base = fs.FileSystem.from_uri(FileSystem(spark, root).uri(root))
     schema = pa.schema({"handover_id": pa.string(), "path": pa.string(), "content": pa.binary()})
 
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = files.get_file_info(fs.FileSelector(base))
+        names = [entry.base_name for entry in entries if entry.type == fs.FileType.Directory]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name in (name for batch in batches for name in batch["name"].to_pylist()):
             folder = f"{base.rstrip('/')}/{name}"
@@ -33,6 +35,6 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
                     path = entry.path.removeprefix(f"{folder}/")
                     yield pa.record_batch([[name], [path], [content]], schema=schema)
 
-    folders = spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
-    tasks = max(len(names) // _FOLDERS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return folders.repartition(tasks).mapInArrow(read, from_arrow_schema(schema))
+    folders = spark.range(0, 1, 1, 1).mapInArrow(list_names, "name STRING")
+    spread = folders.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "name")
+    return spread.mapInArrow(read, from_arrow_schema(schema))

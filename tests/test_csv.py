@@ -6,10 +6,9 @@ import random
 
 import pytest
 
-from changefold.sources import csv_records
-from changefold.sources.csv_records import MalformedCsv, explode_records, read_records
+from changefold.sources.csv_records import explode_records, read_records
+from changefold.sources.csv_splits import MalformedCsv
 from changefold.sources.reports import number_records, write_json, write_report
-from changefold.sources.workspace import Workspace
 from tests import model
 from tests.support import bag, frame
 
@@ -34,19 +33,22 @@ def awkward_file(rng, size):
 
 
 @pytest.fixture(params=["whole", "split"])
-def read(request, spark, monkeypatch):
-    """Read a path in file order, either a file to a task or in splits of a few records."""
-    if request.param == "split":
-        monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+def read(request, spark):
+    """Read a path in file order, a file to a task or in splits and batches of a few lines."""
+    small = {
+        "spark.sql.files.maxPartitionBytes": "300",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+    }
+    for setting in small if request.param == "split" else ():
+        spark.conf.set(setting, small[setting])
 
     def in_order(path, header=HEADER):
-        with Workspace(spark) as workspace:
-            records = read_records(spark, str(path), header, HEADER, workspace)
-            return [tuple(row)[1:] for row in records.orderBy("arrival_ord").collect()]
+        records = read_records(spark, str(path), header, HEADER).drop("width")
+        return [tuple(row)[1:] for row in sorted(records.collect())]
 
     yield in_order
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for setting in small:
+        spark.conf.unset(setting)
 
 
 def test_files_in_a_table_give_their_records_in_order(spark):
@@ -92,12 +94,23 @@ def test_short_garbled_and_surplus_records_are_told_apart(read, tmp_path):
     assert [row[3] for row in read(tmp_path / "in.csv")] == [False, True, True, False, False]
 
 
-@pytest.mark.parametrize("content", [b"a,b,c\n1,\xff,3\n", b'a,b,c\n1,2,"open\n4,5,6\n'])
-def test_bad_bytes_and_open_quotes_never_pass_as_intact(read, tmp_path, content):
-    (tmp_path / "in.csv").write_bytes(content)
+def test_bad_bytes_never_pass_as_intact(read, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b"a,b,c\n1,\xff,3\n")
     assert not read(tmp_path / "in.csv")[0][3]
 
 
+def test_a_quote_opens_a_field_only_at_its_start(read, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c\n" + '1,27" monitor,3\n5",",\n""",6"\n' * 50)
+    expected = [("1", '27" monitor', "3", True, True), ('5"', ',\n"', '6"', True, True)]
+    assert read(tmp_path / "in.csv") == expected * 50
+
+
+def test_a_record_and_the_blank_lines_before_a_header_may_span_splits(read, tmp_path):
+    field = "4,5,6\n\n" * 200
+    (tmp_path / "in.csv").write_text("\n" * 700 + f'a,b,c\n1,"{field}",3\n7,8,9')
+    assert read(tmp_path / "in.csv") == [("1", field, "3", True, True), ("7", "8", "9", True, True)]
+
+
 @pytest.mark.parametrize("header", ["a,c,b", "A,b,c", "a,b,c,", "a,b"])
 def test_another_header_is_flagged(read, tmp_path, header):
     (tmp_path / "in.csv").write_text(f"{header}\n1,2,3\n")
@@ -109,12 +122,10 @@ def test_columns_go_by_their_names_in_the_header(read, tmp_path):
     assert read(tmp_path / "in.csv", ["c", 'it\'s, "x"', "a", "b"]) == [("1", "2", "3", True, True)]
 
 
-def test_a_runaway_quote_is_refused_before_its_lines_are_gathered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 100)
-    (tmp_path / "in.csv").write_text('a,b,c\n1,2,"open\n' + "4,5,6\n" * 50)
-    with Workspace(spark) as workspace, pytest.raises(MalformedCsv, match="in.csv"):
-        read_records(spark, str(tmp_path / "in.csv"), HEADER, HEADER, workspace)
+def test_an_open_quote_is_refused_before_its_lines_are_gathered(read, tmp_path):
+    (tmp_path / "in.csv").write_text('a,b,c\n1,2,"open\n' + "4,5,6\n" * 200)
+    with pytest.raises(MalformedCsv, match="in.csv has a quote"):
+        read(tmp_path / "in.csv")
 
 
 def test_a_report_reads_back_unchanged_and_numbered_across_its_parts(spark, tmp_path):
