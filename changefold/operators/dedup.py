@@ -3,16 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from changefold.frames import aggregate, first_per_key, project
-from changefold.functions.text import text_array
-from changefold.operators.key_filter import narrow
+from changefold.frames import aggregate, first_per_key, project, totals, union
 from changefold.operators.windows import group_min, over_groups
-from changefold.spec import CATALOG, BatchPlan, TableSpec
+from changefold.spec import CATALOG, TableSpec
 
-# The longest list of redelivered ids that is built as one value, and so within one task.
-MAX_IDENTITY_BYTES = 256 * 2**20
+_LOAD_COUNTS = {
+    "source_rows": "sum(deliveries)",
+    "inserted_unique_events": "count(*)",
+    "duplicate_event_ids": "sum(deliveries - 1)",
+}
+LOAD_COLUMNS = [*_LOAD_COUNTS, "duplicate_identity"]
+# Spark cannot hold a longer value than this.
+LARGEST_VALUE_BYTES = 2**31 - 16
 
 
 def first_arrivals(
@@ -35,57 +38,38 @@ def delivery_counts(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFra
     return aggregate(deliveries, spec.event_key, deliveries="count(*)")
 
 
-def unseen(rows: DataFrame, history: DataFrame | None, key: str, source: DataFrame) -> DataFrame:
-    """The rows whose ``key``, unique on both sides, is not in ``history``.
-
-    History is first narrowed by the keys in ``source``, the raw input that the rows came from, so
-    that little of it is shuffled and the rows are computed only once.
-    """
-    if history is None:
-        return rows
-    known = narrow(history.select(key), source, [key])
-    return project(rows.join(known, key, "left_anti"), *rows.columns)
-
-
 def count_load(counts: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """The load receipt of each scope, from each event's number of ``deliveries``.
 
-    ``duplicate_event_ids`` counts surplus rows, and ``duplicate_identity`` joins their ids with
-    ``;``. The size of that list is measured first, and beyond ``MAX_IDENTITY_BYTES`` the column is
-    null rather than cut short; ``counts`` has the same ids as a table of any size.
+    ``duplicate_event_ids`` counts surplus rows, and ``duplicate_identity`` joins all their ids with
+    ``;``. Ranges of ids are sorted and joined in parallel, and only put end to end in one task. A
+    list that no Spark value can hold fails the job; ``counts`` has the same ids as a table.
     """
-    redelivered = f"IF(deliveries > 1, string({spec.event_id}), NULL)"
-    sizes = aggregate(counts, spec.scope, size=f"sum(octet_length({redelivered}) + 1)")
-    fits = aggregate(sizes, [], fits=f"coalesce(max(size), 0) <= {MAX_IDENTITY_BYTES}").scalar()
-    totals = aggregate(
-        counts.withColumn("listed", F.when(fits, F.expr(redelivered))),
-        spec.scope,
-        source_rows="coalesce(sum(deliveries), 0)",
-        inserted_unique_events="count(*)",
-        duplicate_event_ids="coalesce(sum(deliveries - 1), 0)",
-        ids="array_join(sort_array(collect_list(listed)), ';')",
+    scope = spec.scope
+    ids = project(counts.where("deliveries > 1"), *scope, id=f"string({spec.event_id})")
+    chunks = aggregate(
+        project(ids.repartitionByRange(*scope, "id"), "*", id_range="spark_partition_id()"),
+        [*scope, "id_range"],
+        chunk="struct(min(id) AS first, array_join(sort_array(collect_list(id)), ';') AS ids)",
     )
-    identity = "IF(ids = '' AND duplicate_event_ids > 0, NULL, ids)"
-    return project(totals, "* EXCEPT (ids)", duplicate_identity=identity)
+    identity = f"""IF(
+        sum(octet_length(chunk.ids) + 1) > {LARGEST_VALUE_BYTES},
+        raise_error('the redelivered ids are too many for one value'),
+        array_join(sort_array(collect_list(chunk)).ids, ';'))"""
+    parts = union(aggregate(counts, scope, **_LOAD_COUNTS), chunks)
+    return aggregate(parts, scope, **totals(*_LOAD_COUNTS), duplicate_identity=identity)
 
 
-def redeliveries(deliveries: DataFrame, plan: BatchPlan, spec: TableSpec = CATALOG) -> DataFrame:
-    """Each id delivered more than once: how often, in how many batches, when, and the batch kept.
-
-    An id's batches are gathered as bits, which takes one shuffle where a distinct count takes two.
-    """
-    bits = (
-        f"bit_count(bit_or(IF(batch_ord DIV 64 = {word}, shiftleft(1L, batch_ord % 64), 0L)))"
-        for word in range(len(plan) // 64 + 1)
-    )
+def redeliveries(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """Each id delivered more than once: how often, in how many batches, when, and which is kept."""
     per_id = aggregate(
-        plan.number(deliveries),
+        deliveries,
         spec.event_key,
         deliveries="count(*)",
-        batches=f"bigint({' + '.join(bits)})",
+        batches="bigint(size(collect_set(batch_id)))",
         first_arrival="min(arrival_ord)",
         last_arrival="max(arrival_ord)",
-        kept_batch_id=f"get({text_array(plan.ids)}, min_by(batch_ord, arrival_ord) - 1)",
+        kept_batch_id="min_by(batch_id, arrival_ord)",
     )
     return per_id.where("deliveries > 1")
 

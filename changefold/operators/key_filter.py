@@ -6,16 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project, union
-from changefold.sizes import is_small
 
 # Six bits per key in 64-bit words that hold four keys on average: about 0.4% false alarms.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
-# A filter of this capacity is at most about a million pairs of longs, which is safe to broadcast.
-BROADCAST_CAPACITY = 4 * 2**20
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
@@ -59,20 +55,3 @@ class KeyFilter:
         """Add ``maybe_seen``, which is true for every key in the filter and for few others."""
         probed = _hashed(rows, self.keys, self.words).join(self.table, "_word", "left")
         return project(probed, *rows.columns, maybe_seen="(_bits & _mask) <=> _mask")
-
-
-def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key occurs in ``wanted``, and the rows of some other keys.
-
-    This goes before the exact join of a batch with a far larger stored table. The filter has a
-    fixed greatest size and is broadcast, so the table is scanned but only what passes is shuffled.
-    A batch of very many keys merely lets more through, and a table little larger than the filter
-    itself is let through whole.
-    """
-    if is_small(table, times=4):
-        return table
-    types = dict(table.dtypes)
-    alike = project(wanted, **{key: f"CAST({key} AS {types[key]})" for key in keys})
-    known = KeyFilter.build(alike, keys, BROADCAST_CAPACITY)
-    screened = replace(known, table=F.broadcast(known.table)).screen(table)
-    return screened.where("maybe_seen").drop("maybe_seen")

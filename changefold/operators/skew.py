@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project
 from changefold.functions.versions import struct_of
-from changefold.sizes import is_small
 
 LANE = "_lane"
 
@@ -62,15 +61,13 @@ class HotKeys:
         identity: Sequence[str] = (),
         order: Sequence[str] = (),
     ) -> HotKeys:
-        """Sample ``rows`` for hot values of ``keys``. This runs a job, unless the input is small.
+        """Sample ``rows`` for hot values of ``keys``. This runs a job.
 
         Args:
             identity: Columns that are unique per row, if there are any. Rows are then drawn by
                 their hash, which Spark evaluates at the scan, ahead of any deduplication on them.
             order: Columns by which ``cut`` is to divide each hot key into consecutive lanes.
         """
-        if is_small(rows):
-            return cls(list(keys), list(identity), list(order), table=None, most_lanes=1)
         sample = _sample(rows, [*keys, *order], identity)
         measures = {"_lanes": f"int(count(*) DIV {SAMPLES_PER_LANE}) + 1"}
         if order:

@@ -11,7 +11,6 @@ from changefold.frames import project
 from changefold.operators.dedup import first_arrivals
 from changefold.operators.intake import seed_state, valid_baseline, valid_deliveries
 from changefold.operators.merge import merge_state
-from changefold.sizes import is_small
 from changefold.sources.tables import read_table
 from changefold.sources.workspace import keep
 from changefold.spec import CATALOG, BatchPlan
@@ -60,10 +59,9 @@ class Feed:
     def kept_events(self, *columns: str) -> DataFrame:
         """The key, position and ``columns`` of each event, for work that reads them several times.
 
-        Unless the log is small they are stored, so that it is validated and deduplicated only once.
+        They are stored, so that the log is validated and deduplicated only once.
         """
-        events = project(self.events, *CATALOG.key, *CATALOG.position, *columns)
-        return events if is_small(self.log) else keep(events)
+        return keep(project(self.events, *CATALOG.key, *CATALOG.position, *columns))
 
     @cached_property
     def state(self) -> DataFrame:

@@ -16,6 +16,7 @@ from changefold.operators.receipts import count_decisions, count_state
 from changefold.operators.replay import Batch, apply_batch, replay, select_batch
 from changefold.plans.feed import Feed
 from changefold.session import together
+from changefold.sources.filesystem import FileSystem
 from changefold.sources.reports import write_json, write_report
 from changefold.sources.workspace import Workspace
 from changefold.spec import CATALOG, DECISION_COUNTS, STATE_COUNTS, Tables, TableSpec
@@ -27,8 +28,28 @@ LEDGER_REPORT = "decision_ledger.csv"
 RECEIPTS_REPORT = "batch_receipts.csv"
 LOAD_REPORT = "raw_load_receipt.csv"
 SUMMARY_REPORT = "cdc_summary.json"
-# Written only when the redelivered ids are too many for one field of the load receipt.
-REDELIVERIES_REPORT = "redelivered_ids.csv"
+GUIDE = "README.md"
+_GUIDE_TEXT = f"""# Catalog delivery
+
+Each report is a folder of part files, to be read in the order of their numbers. CSV parts are UTF-8
+and each has the header. An empty field is a missing value.
+
+| Report | One record per | What it is for |
+| --- | --- | --- |
+| `{ACTIVE_REPORT}` | live product | Load it to serve the catalog. |
+| `{STATE_REPORT}` | product ever seen | Adds the tombstones, which block older changes. |
+| `{LEDGER_REPORT}` | event | Says if it applied, was stale or was superseded, and why. |
+| `{RECEIPTS_REPORT}` | batch | Counts its decisions, and the catalog after it. |
+| `{LOAD_REPORT}` | delivery | Counts rows and events, and lists the ids that came again. |
+| `{SUMMARY_REPORT}` | delivery | Gives the totals, and says that a retry changed nothing. |
+
+The `last_` columns are the log position of a product's newest change, and the `decided_against_`
+columns its position before the event's batch. Where many catalogs were delivered at once, each
+record starts with the `handover_id` of its own.
+
+These reports are current while `notes.delivery`, in the highest-numbered file of the output
+folder's `_commits`, names this folder.
+"""
 
 
 class DriftError(RuntimeError):
@@ -45,8 +66,7 @@ def repeat_drift(
     tables: Tables, events: DataFrame, batch: Batch, workspace: Workspace, spec: TableSpec = CATALOG
 ) -> DataFrame:
     """Really apply a batch again, and compare all three tables: see ``measure_drift``."""
-    batch_events = workspace.keep(select_batch(events, batch, spec))
-    repeated = apply_batch(tables, batch_events, batch, spec, workspace.keep)
+    repeated = apply_batch(tables, select_batch(events, batch, spec), batch, spec, workspace.keep)
     return measure_drift(tables, repeated.tables, spec.scope)
 
 
@@ -61,7 +81,7 @@ class Run:
     """The results of a run, one set per scope. They last as long as their workspace."""
 
     spec: TableSpec
-    seed: DataFrame
+    base_rows: DataFrame
     events: DataFrame
     tables: Tables
     load_receipt: DataFrame
@@ -85,7 +105,8 @@ class Run:
             lambda: workspace.keep(count_load(events, spec)),
         )
         drift = workspace.keep(repeat_drift(tables, events, last_batch, workspace, spec))
-        return cls(spec, seed, events, tables, load_receipt, drift)
+        base_rows = aggregate(seed, spec.scope, base_rows="count(*)")
+        return cls(spec, base_rows, events, tables, load_receipt, drift)
 
     @classmethod
     def of_feed(cls, feed: Feed, workspace: Workspace) -> Run:
@@ -96,12 +117,12 @@ class Run:
 
     def summary(self, contracts: DataFrame | str) -> DataFrame:
         """One record per scope. ``contracts`` is an id, or rows of each scope's ``contract_id``."""
-        spark, scope = self.seed.sparkSession, self.spec.scope
+        spark, scope = self.events.sparkSession, self.spec.scope
         if isinstance(contracts, str):
             contracts = project(spark.range(0, 1, 1, 1), contract_id=text_literal(contracts))
         facts = union(
             contracts,
-            aggregate(self.seed, scope, base_rows="count(*)"),
+            self.base_rows,
             self.load_receipt,
             count_decisions(self.tables.ledger, self.spec),
             count_state(self.tables.state, self.spec),
@@ -125,7 +146,7 @@ class Run:
         )
 
     def write_reports(self, folder: str, contracts: DataFrame | str) -> None:
-        """Write the five CSV reports and the JSON summary into ``folder``."""
+        """Write the five CSV reports, the JSON summary and a guide to them into ``folder``."""
         spec, (state, ledger, receipts) = self.spec, self.tables
         csv = [
             (STATE_REPORT, state, spec.row_key),
@@ -136,20 +157,15 @@ class Run:
         together(
             state.sparkSession,
             *(partial(write_report, rows, f"{folder}/{name}", order) for name, rows, order in csv),
-            partial(write_load_receipt, self.load_receipt, self.events, folder, spec),
+            partial(write_load_receipt, self.load_receipt, folder, spec),
             lambda: write_json(self.summary(contracts), f"{folder}/{SUMMARY_REPORT}"),
         )
+        FileSystem(state.sparkSession, folder).create_text(f"{folder}/{GUIDE}", _GUIDE_TEXT)
 
 
-def write_load_receipt(
-    receipt: DataFrame, counts: DataFrame, folder: str, spec: TableSpec = CATALOG
-) -> DataFrame:
-    """Write the result of ``count_load``, and the redelivered ids too if it could not list them."""
+def write_load_receipt(receipt: DataFrame, folder: str, spec: TableSpec = CATALOG) -> DataFrame:
+    """Write the result of ``count_load``, and return it as read back."""
     others = "* EXCEPT (duplicate_identity)"
     as_report = project(receipt, others, duplicate_identity=or_null("duplicate_identity"))
     written = write_report(as_report, f"{folder}/{LOAD_REPORT}", spec.scope)
-    if not written.where("duplicate_event_ids > 0 AND duplicate_identity IS NULL").isEmpty():
-        redelivered = project(counts.where("deliveries > 1"), *spec.event_key, "deliveries")
-        write_report(redelivered, f"{folder}/{REDELIVERIES_REPORT}", spec.event_key)
-    identity = "IF(duplicate_event_ids = 0, '', duplicate_identity)"
-    return project(written, others, duplicate_identity=identity)
+    return project(written, others, duplicate_identity="coalesce(duplicate_identity, '')")

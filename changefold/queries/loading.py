@@ -71,7 +71,7 @@ RAW_EVENT_LOAD_SQL = f"{WITH_EVENTS} SELECT * EXCLUDE (batch_no) FROM firsts"
 def load_receipt(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the load receipt: valid deliveries, events kept, surplus deliveries and their ids."""
     counts = dedup.delivery_counts(Feed.read(spark, data_dir).deliveries)
-    return write_load_receipt(dedup.count_load(counts), counts, output_dir or scratch_path(spark))
+    return write_load_receipt(dedup.count_load(counts), output_dir or scratch_path(spark))
 
 
 LOAD_RECEIPT_SQL = f"""{WITH_EVENTS}
@@ -152,8 +152,7 @@ QUALIFY NOT bool_or(is_valid) OVER copies AND arrival_ord = min(arrival_ord) OVE
 
 def redelivered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events delivered more than once, with how often and across how many batches."""
-    feed = Feed.read(spark, data_dir)
-    return dedup.redeliveries(feed.deliveries, feed.plan)
+    return dedup.redeliveries(Feed.read(spark, data_dir).deliveries)
 
 
 REDELIVERED_IDS_SQL = f"""{WITH_EVENTS}

@@ -6,6 +6,7 @@ import re
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.frames import project
@@ -146,26 +147,24 @@ class Tables(NamedTuple):
     receipts: DataFrame
 
 
-# A plan is configuration that is written into query plans, so its size is limited.
-MAX_BATCHES = 10_000
-
-
 @dataclass(frozen=True)
 class BatchPlan:
-    """The declared batches of a feed, in the order in which they apply."""
+    """The declared batches of a feed, in the order in which they apply.
+
+    A plan is configuration, like the contract that lists it, and may have any length. It reaches
+    executors as a hash set or a broadcast table, so a row costs the same however long it is.
+    """
 
     ids: tuple[str, ...]
 
     def __post_init__(self) -> None:
-        if len(self.ids) > MAX_BATCHES:
-            raise ValueError(f"a plan declares at most {MAX_BATCHES} batches")
         if len(set(self.ids)) != len(self.ids):
             raise ValueError("a plan declares each batch once")
 
     @classmethod
     def from_table(cls, batches: DataFrame) -> BatchPlan:
-        """Read a plan from rows of ``batch_id`` and ``batch_ord``; fail if there are too many."""
-        rows = batches.orderBy("batch_ord", "batch_id").take(MAX_BATCHES + 1)
+        """Read a plan from rows of ``batch_id`` and ``batch_ord``."""
+        rows = batches.orderBy("batch_ord", "batch_id").collect()
         return cls(tuple(row.batch_id for row in rows))
 
     def __len__(self) -> int:
@@ -187,13 +186,17 @@ class BatchPlan:
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Set ``batch_ord`` to the place of each row's batch, from 1, or to 0 if undeclared."""
-        place = f"int(array_position({text_array(self.ids)}, batch_id))"
-        return project(rows.drop("batch_ord"), "*", batch_ord=place)
+        others = [f"`{name}`" for name in rows.columns if name != "batch_ord"]
+        places = self.frame(rows.sparkSession).hint("broadcast")
+        placed = project(rows, *others).join(places, "batch_id", "left")
+        return project(placed, *others, batch_ord="coalesce(batch_ord, 0)")
 
     def for_each(self, scopes: DataFrame) -> DataFrame:
         """Repeat each row once per batch, with ``batch_id`` and ``batch_ord``."""
-        return self.number(project(scopes, "*", batch_id=f"explode({text_array(self.ids)})"))
+        listed = f"posexplode({text_array(self.ids)}) AS (_place, batch_id)"
+        return project(project(scopes, "*", listed), "* EXCEPT (_place)", batch_ord="_place + 1")
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The plan as rows of ``batch_id`` and ``batch_ord``."""
-        return self.for_each(spark.range(0, 1, 1, 1)).drop("id")
+        ids, places = pa.array(self.ids, pa.string()), pa.array(range(1, len(self) + 1), pa.int32())
+        return spark.createDataFrame(pa.table({"batch_id": ids, "batch_ord": places}))

@@ -3,11 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from changefold import sizes
 from changefold.operators import skew
 from changefold.session import build_session
 from tests import odd_data
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -50,11 +51,23 @@ def odd_folder(odd_tables, tmp_path_factory):
 @pytest.fixture
 def narrow_lanes(monkeypatch):
     """Treat keys of a few rows as hot, so that small inputs take the paths meant for skew."""
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "SAMPLE_STRIDE", 1)
     monkeypatch.setattr(skew, "SAMPLES_PER_LANE", 2)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every DataFrame that is written during a test."""
+    plans, start_writer = [], DataFrameWriter.__init__
+
+    def recording(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writer(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", recording)
+    return plans
+
+
 @pytest.fixture(params=["generated", "odd"])
 def data_dir(request):
     """Both kinds of data folder, the odd one with its larger keys split over lanes."""

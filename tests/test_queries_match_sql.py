@@ -18,11 +18,12 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(spark, data_dir, written_plans, name):
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, data_dir, STATEMENTS[name])
+    plans = "".join([*written_plans, physical_plan(result)])
     for slow_operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython"):
-        assert slow_operator not in physical_plan(result)
+        assert slow_operator not in plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
