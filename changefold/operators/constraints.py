@@ -1,19 +1,21 @@
-"""The key and shape constraints of state, ledger and receipts, which Parquet does not enforce."""
+"""The constraints of events, state, ledger and receipts, which commits enforce and audits check."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate
-from changefold.functions.text import is_one_of
-from changefold.operators.rules import Rules
+from changefold.frames import aggregate, project, union
+from changefold.functions.text import is_one_of, text_array
+from changefold.operators.rules import Rules, broken_bits
 from changefold.spec import (
     CATALOG,
     DECISION_COUNTS,
     EVENT_COUNTS,
+    OPS,
     RECEIPT_COUNTS,
     STATE_COUNTS,
     BatchPlan,
+    Tables,
     TableSpec,
 )
 
@@ -66,3 +68,89 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key that is on several rows: their number, ``copies``, and the distinct ``versions``."""
     versions = aggregate(rows, rows.columns, copies="count(*)")
     return aggregate(versions, keys, copies="sum(copies)", versions="count(*)").where("copies > 1")
+
+
+def _is_catalog(spec: TableSpec) -> bool:
+    """Only the catalog has rules for its values. Those of other tables may even be null."""
+    return spec.within() == CATALOG
+
+
+def _violations(
+    table: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    rules: Rules,
+    spec: TableSpec,
+    referenced: DataFrame | None = None,
+) -> DataFrame:
+    """One row per key that repeats, breaks a rule or is not among the ``referenced`` keys."""
+    keys = [*spec.scope, *key]
+    flagged = project(rows, *keys, bits=broken_bits(rules))
+    is_orphan = "false"
+    if referenced is not None:
+        flagged, is_orphan = union(flagged, project(referenced, *keys)), "count(*) = count(bits)"
+    per_key = aggregate(
+        flagged,
+        keys,
+        bits=f"int(count(bits) > 1) + 2 * int({is_orphan}) + 4 * bit_or(bits)",
+        bad_rows=f"IF(count(bits) > 1 OR {is_orphan}, count(bits), count_if(bits > 0))",
+    )
+    names = text_array(["DUPLICATE_KEY", "UNKNOWN_EVENT", *rules])
+    return project(
+        per_key.where("bad_rows > 0"),
+        *spec.scope,
+        table_name=f"'{table}'",
+        row_key=f"concat_ws(';', {', '.join(f'string({column})' for column in key)})",
+        broken=f"filter({names}, (name, place) -> bit_get(bits, place) = 1)",
+        bad_rows="bad_rows",
+    )
+
+
+def event_violations(
+    events: DataFrame, spec: TableSpec, plan: BatchPlan | None = None
+) -> DataFrame:
+    """Typed events that repeat an id, are incomplete or, given a plan, name a batch outside it."""
+    rules = {"REQUIRED": _all(["batch_id", *spec.key, *spec.position], "IS NOT NULL")}
+    if plan is not None:
+        rules["BATCH"] = plan.declares
+    if _is_catalog(spec):
+        absent, present = _all(spec.payload, "IS NULL"), _all(spec.payload, "IS NOT NULL")
+        rules |= {
+            "OP": is_one_of("op", OPS),
+            "EVENT_SEQ": "event_seq >= 0",
+            "PAYLOAD": f"IF(op = 'D', {absent}, {present})",
+            "NEGATIVE_PRICE": CATALOG_STATE_RULES["NEGATIVE_PRICE"],
+        }
+    return _violations("events", events, [spec.event_id], rules, spec)
+
+
+def state_violations(state: DataFrame, spec: TableSpec) -> DataFrame:
+    """State rows that repeat a key or are out of shape."""
+    general = {name: rule for name, rule in state_rules(spec).items() if name != "LIVE_PAYLOAD"}
+    rules = CATALOG_STATE_RULES if _is_catalog(spec) else general
+    return _violations("state", state, spec.key, rules, spec)
+
+
+def ledger_violations(
+    ledger: DataFrame, spec: TableSpec, events: DataFrame | None = None
+) -> DataFrame:
+    """Decisions that repeat an id, are out of shape or, given the events, have none."""
+    return _violations("ledger", ledger, [spec.event_id], ledger_rules(spec), spec, events)
+
+
+def receipt_violations(receipts: DataFrame, spec: TableSpec) -> DataFrame:
+    """Receipts that repeat a batch or lack a count."""
+    rules = {"COUNT_MISSING": _all(RECEIPT_COUNTS, "IS NOT NULL")}
+    return _violations("receipts", receipts, ["batch_id"], rules, spec)
+
+
+def run_violations(
+    events: DataFrame, tables: Tables, spec: TableSpec, plan: BatchPlan | None = None
+) -> DataFrame:
+    """Each fault's scope, ``table_name``, ``row_key``, ``broken`` constraints and ``bad_rows``."""
+    return union(
+        event_violations(events, spec, plan),
+        state_violations(tables.state, spec),
+        ledger_violations(tables.ledger, spec, events),
+        receipt_violations(tables.receipts, spec),
+    )

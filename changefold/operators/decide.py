@@ -104,9 +104,13 @@ def decide_events(state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG
         winner=f"({latest_batch}).version",
         prior=f"max(version) OVER {_batches_up_to('1 PRECEDING', lane)}",
     )
+    return conclude_events(compared.where("batch_id IS NOT NULL"), spec)
+
+
+def conclude_events(compared: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """The outcomes of events that have their ``version``, ``winner`` and ``prior``."""
     has_lost = f"{spec.event_id} <> {event_id_of('winner', spec)}"
-    outcomes = _conclude(compared.where("batch_id IS NOT NULL"), has_lost)
-    return project(outcomes, "*", superseded=f"bigint({has_lost})")
+    return project(_conclude(compared, has_lost), "*", superseded=f"bigint({has_lost})")
 
 
 def as_ledger(outcomes: DataFrame, spec: TableSpec = CATALOG, *further: str) -> DataFrame:

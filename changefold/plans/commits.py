@@ -1,62 +1,50 @@
 """The history of a stored table: how large it was, and what it added up to, after each commit."""
 
-from itertools import pairwise
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, totals, union
-from changefold.functions.text import text_array
 from changefold.plans.stored import last_batch
-from changefold.sources.store import Store, Version
+from changefold.sources.store import Store
 from changefold.spec import CATALOG, TableSpec
 
+_BATCH_COMMIT = pa.schema({"commit_no": pa.int32(), "batch_id": pa.string()})
 
-def _state_movements(
-    versions: list[Version], measures: dict[str, str], spec: TableSpec
-) -> DataFrame:
-    """By how much each state row that a commit wrote moved each measure, against the row before."""
-    written = union(
-        *(
-            project(version.written_since(earlier, "state"), "*", commit_no=str(version.number))
-            for earlier, version in pairwise(versions)
-        )
-    )
-    per_key = f"(PARTITION BY {', '.join(spec.row_key)} ORDER BY commit_no)"
-    moved = {name: f"{sql} - lag({sql}, 1, 0) OVER {per_key}" for name, sql in measures.items()}
-    return project(written, "commit_no", **moved)
+
+def _added_rows(store: Store, name: str, folders: list[str | None]) -> DataFrame:
+    """The rows that each commit gave a table, with its ``commit_no``, in a single scan."""
+    reader = store.spark.read.schema(store.head().table(name).schema)
+    rows = reader.parquet(*filter(None, folders), recursiveFileLookup=True)
+    number = f"regexp_extract(_metadata.file_path, '.*/v([0-9]+)-[0-9a-f]+/{name}-0/', 1)"
+    return project(rows, "*", commit_no=f"int({number})")
 
 
 def commit_history(store: Store, spec: TableSpec = CATALOG, **summed: str) -> DataFrame:
     """For each commit that applied a batch: ``state_rows``, ``deleted_rows`` and ``ledger_rows``.
 
     ``summed`` names further results, each the sum of a payload column over the live rows. No past
-    state is rebuilt: as keys are never removed, the rows that each commit wrote are read just once.
+    table is rebuilt: as nothing is ever removed, what each commit added is read once and summed up.
     """
-    versions = [store.version(number) for number in range(store.head().number + 1)]
+    added, batches = {"state": [], "ledger": []}, []
+    for version in map(store.version, range(1, store.head().number + 1)):
+        for name, folders in added.items():
+            folders.append(version.added_folder(name))
+        if version.added_folder("receipts"):
+            batches.append({"commit_no": version.number, "batch_id": last_batch(version)})
+
     measures = {
         "state_rows": "1",
         "deleted_rows": "int(is_deleted)",
         **{name: f"coalesce({column}, 0)" for name, column in summed.items()},
     }
-    batches = [
-        version
-        for earlier, version in pairwise(versions)
-        if version.tables.get("receipts") != earlier.tables.get("receipts")
-    ]
-    decisions = (
-        project(version.table("ledger"), commit_no=str(version.number), ledger_rows="1")
-        for version in batches
-    )
-    movements = project(_state_movements(versions, measures, spec), "*", ledger_rows="0")
-    commits = project(store.spark.range(0, len(versions), 1, 1), commit_no="int(id)")
-    per_commit = aggregate(
-        union(movements, commits, *decisions), ["commit_no"], **totals(*measures, "ledger_rows")
-    )
-    history = project(
-        per_commit,
-        "commit_no",
-        f"{text_array(last_batch(version) or '' for version in versions)}[commit_no] AS batch_id",
-        *(f"sum({name}) OVER (ORDER BY commit_no) AS {name}" for name in measures),
-        "ledger_rows",
+    per_key = f"(PARTITION BY {', '.join(spec.row_key)} ORDER BY commit_no)"
+    moved = {name: f"{sql} - lag({sql}, 1, 0) OVER {per_key}" for name, sql in measures.items()}
+    movements = union(
+        project(_added_rows(store, "state", added["state"]), "commit_no", **moved),
+        project(_added_rows(store, "ledger", added["ledger"]), "commit_no", ledger_rows="1"),
+        store.spark.createDataFrame(pa.Table.from_pylist(batches, _BATCH_COMMIT)),
     )
-    return history.where(history.commit_no.isin([version.number for version in batches]))
+    counts = totals(*measures, "ledger_rows")
+    per_commit = aggregate(movements, ["commit_no"], batch_id="max(batch_id)", **counts)
+    running = {name: f"sum({name}) OVER (ORDER BY commit_no)" for name in counts}
+    return project(per_commit, "commit_no", "batch_id", **running).where("batch_id IS NOT NULL")

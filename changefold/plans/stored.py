@@ -1,8 +1,9 @@
 """Keeping one table current in a ``Store``, one commit per step.
 
-The store holds ``state``, ``events``, ``ledger`` and ``receipts``. A batch appends only the state
-rows that it changed, so its writes grow with the batch and not with the state. A key's rows are
-ordered by their positions, and ``read_state`` takes the newest.
+``events`` and ``ledger`` are partitioned by batch, so a batch reads only its own. ``state`` and
+``event_ids`` are bucketed by key, so looking a batch up in them shuffles only the batch. A batch
+appends just the state rows that it changed, and ``read_state`` takes each key's newest. Every
+commit first holds the rows written for it against their table's constraints.
 
 Functions that take a draft only write; it is for the caller to commit.
 """
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, union
 from changefold.functions.versions import event_version, state_fields
+from changefold.operators import constraints
 from changefold.operators.decide import as_ledger, decide_events
-from changefold.operators.dedup import first_arrivals, unseen
+from changefold.operators.dedup import first_arrivals
 from changefold.operators.intake import (
     rejected_baseline,
     rejected_deliveries,
@@ -22,7 +24,6 @@ from changefold.operators.intake import (
     valid_baseline,
     valid_deliveries,
 )
-from changefold.operators.key_filter import narrow
 from changefold.operators.merge import as_state_rows, effective_events, newest_rows
 from changefold.operators.receipts import (
     TALLY_COLUMNS,
@@ -40,6 +41,8 @@ from changefold.sources.store import Draft, Store, Version
 from changefold.sources.workspace import Workspace
 from changefold.spec import APPLY, CATALOG, STATE_COUNTS, BatchPlan, Tables, TableSpec
 
+_STATE_MOVEMENTS = ("rows_added", "tombstones_added")
+
 
 def read_state(version: Version, spec: TableSpec = CATALOG) -> DataFrame:
     """The state as of a version: one row per key, tombstones included."""
@@ -49,7 +52,8 @@ def read_state(version: Version, spec: TableSpec = CATALOG) -> DataFrame:
 
 def read_tables(version: Version, spec: TableSpec = CATALOG) -> Tables:
     """State, ledger and receipts as of a version at which some batch has been applied."""
-    return Tables(read_state(version, spec), version.table("ledger"), version.table("receipts"))
+    ledger = project(version.table("ledger"), *spec.ledger_columns)
+    return Tables(read_state(version, spec), ledger, version.table("receipts"))
 
 
 def last_batch(version: Version) -> str | None:
@@ -74,26 +78,64 @@ def pending_batches(version: Version, plan: BatchPlan) -> BatchPlan:
 
 
 def stored_positions(version: Version, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """The stored rows, old ones too but without payload, of at least the keys of ``events``."""
-    return narrow(version.table("state").drop(*spec.payload), events, spec.row_key)
+    """The stored rows, old ones too but without payload, of the keys of ``events``."""
+    return version.lookup("state", events, spec.row_key).drop(*spec.payload)
+
+
+def unseen_events(version: Version, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """Those of the deduplicated ``events`` whose ids the store does not know."""
+    return version.unseen("event_ids", events, spec.event_key)
+
+
+def remember_ids(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) -> None:
+    """Make the ids of new events known, so that their redeliveries are dropped."""
+    draft.append("event_ids", project(events, *spec.event_key), bucket_by=spec.event_key)
+
+
+def write_events(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """Append new events, and return them as written."""
+    written = draft.append("events", events.drop("batch_ord"), partition_by="batch_id")
+    draft.forbid(constraints.event_violations(written, spec))
+    return written
+
 
+def add_events(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+    """``write_events``, and remember their ids."""
+    written = write_events(draft, events, spec)
+    remember_ids(draft, written, spec)
+    return written
 
-def set_state(draft: Draft, state: DataFrame) -> None:
+
+def add_decisions(draft: Draft, decisions: DataFrame, spec: TableSpec = CATALOG) -> None:
+    """Append the ledger rows of events that had none."""
+    written = draft.append("ledger", decisions, partition_by="batch_id")
+    draft.forbid(constraints.ledger_violations(written, spec))
+
+
+def set_receipts(draft: Draft, receipts: DataFrame, spec: TableSpec = CATALOG) -> None:
+    draft.forbid(constraints.receipt_violations(draft.replace("receipts", receipts), spec))
+
+
+def set_state(draft: Draft, state: DataFrame, spec: TableSpec = CATALOG) -> None:
     """Make ``state``, which has one row per key, the whole stored state."""
-    draft.replace("state", state)
+    written = draft.replace("state", state, bucket_by=spec.row_key)
+    draft.forbid(constraints.state_violations(written, spec))
     draft.notes.update(state_has_history=False, last_batch=None)
 
 
 def update_state(draft: Draft, rows: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
     """Store state rows that are strictly newer than their keys' stored ones, and return them."""
+    newest = partial(newest_rows, spec=spec)
+    written = draft.append("state", rows, bucket_by=spec.row_key, shrink=newest)
+    draft.forbid(constraints.state_violations(written, spec))
     draft.notes.update(state_has_history=True, last_batch=None)
-    return draft.append("state", rows, shrink=partial(newest_rows, spec=spec))
+    return written
 
 
 def compact_state(store: Store, spec: TableSpec = CATALOG) -> None:
-    """Rewrite the state as one row per key, after which reading it takes no shuffle."""
+    """Rewrite the state as one row per key now, without waiting for its folders to be merged."""
     with store.draft() as draft:
-        draft.replace("state", read_state(draft.base, spec))
+        draft.replace("state", read_state(draft.base, spec), bucket_by=spec.row_key)
         draft.notes["state_has_history"] = False
 
 
@@ -110,16 +152,17 @@ def load_events(draft: Draft, log: DataFrame, plan: BatchPlan) -> None:
     """Add the new events of a raw log to ``events``, and its invalid rows to ``rejected_events``.
 
     Events are partitioned by batch. An event that is already stored stands, so loading a log again,
-    or redeliveries of it, adds nothing.
+    or redeliveries of it, adds nothing. An invalid row is left out only if that very row is kept.
     """
-    events = first_arrivals(valid_deliveries(log, plan))
-    new_events = unseen(events, draft.base.find("events"), "event_id", log)
+    events = unseen_events(draft.base, first_arrivals(valid_deliveries(log, plan)))
     rejects = rejected_deliveries(log, plan)
-    new_rejects = unseen(rejects, draft.base.find("rejected_events"), "arrival_ord", log)
+    if "rejected_events" in draft.base.tables:
+        kept = draft.base.lookup("rejected_events", rejects, ["arrival_ord"])
+        rejects = rejects.exceptAll(kept.select(*rejects.columns))
     together(
         draft.spark,
-        lambda: draft.append("events", new_events, partition_by="batch_id"),
-        lambda: draft.append("rejected_events", new_rejects),
+        lambda: add_events(draft, events),
+        lambda: draft.append("rejected_events", rejects, bucket_by=["arrival_ord"]),
     )
 
 
@@ -141,40 +184,61 @@ def open_catalog(store: Store, feed: Feed) -> Store:
     return store
 
 
-def open_table(store: Store, state: DataFrame, events: DataFrame) -> Store:
+def open_table(
+    store: Store, state: DataFrame, events: DataFrame, spec: TableSpec = CATALOG
+) -> Store:
     """Put any table's first state and its deduplicated events into an empty store in one commit."""
     with _first_draft(store) as draft:
         together(
             store.spark,
-            lambda: set_state(draft, state),
-            lambda: draft.append("events", events.drop("batch_ord"), partition_by="batch_id"),
+            lambda: set_state(draft, state, spec),
+            lambda: add_events(draft, events, spec),
         )
     return store
 
 
 def advance(draft: Draft, events: DataFrame, batches: BatchPlan, spec: TableSpec = CATALOG) -> None:
-    """Apply ``batches`` in order, given those of their ``events`` that have no decision yet.
-
-    The state is shuffled only for the keys at hand, and its counts move on from the last receipt.
-    Should a batch already have a receipt, the new events are added to it.
+    """Apply ``batches`` in order, given those of their ``events`` that have no decision yet."""
+    state = stored_positions(draft.base, events, spec)
+    record_outcomes(draft, decide_events(state, batches.number(events), spec), batches, spec)
+
+
+def record_outcomes(
+    draft: Draft,
+    decided: DataFrame,
+    batches: BatchPlan,
+    spec: TableSpec = CATALOG,
+    counted_at: str = "batch_ord",
+    **further: str,
+) -> None:
+    """Write the decisions, changed state rows and receipts that outcomes of ``batches`` amount to.
+
+    The state's counts move on from the last receipt. Should a batch already have a receipt, the new
+    events are added to it.
+
+    Args:
+        counted_at: SQL for the first of the batches whose receipt sees an event's state row.
+        further: Additional columns of the ledger.
     """
-    base, receipts = draft.base, draft.base.find("receipts")
-    opening, state = state_counts(base, spec), stored_positions(base, events, spec)
-    decided = decide_events(state, batches.number(events), spec)
+    opening, receipts = state_counts(draft.base, spec), draft.base.find("receipts")
     is_applied = f"decision = '{APPLY}'"
     new_row = state_fields(f"IF({is_applied}, {event_version(spec)}, NULL)", spec)
+    named = {**further, "counted_at": f"IF({is_applied}, {counted_at}, batch_ord)"}
+    columns = (*TALLY_COLUMNS, *new_row, *(f"{sql} AS {name}" for name, sql in named.items()))
     with Workspace(draft.spark) as workspace:
-        outcomes = workspace.keep(as_ledger(decided, spec, *TALLY_COLUMNS, *new_row))
-        new = running_receipts(batches.frame(draft.spark), opening, outcomes, spec)
+        outcomes = workspace.keep(as_ledger(decided, spec, *columns))
+        tallies = union(
+            project(outcomes, *spec.scope, "batch_ord", "decision", "superseded"),
+            project(outcomes, *spec.scope, *_STATE_MOVEMENTS, batch_ord="counted_at"),
+        )
+        new = running_receipts(batches.frame(draft.spark), opening, tallies, spec)
         receipts = new if receipts is None else add_receipts(receipts, new, spec)
         changed = project(outcomes.where(is_applied), *spec.row_key, *spec.state_values)
-        if len(batches) > 1:
-            changed = newest_rows(changed, spec)
         together(
             draft.spark,
-            lambda: draft.append("ledger", project(outcomes, *spec.ledger_columns)),
-            lambda: update_state(draft, changed, spec),
-            lambda: draft.replace("receipts", receipts),
+            lambda: add_decisions(draft, project(outcomes, *spec.ledger_columns, *further), spec),
+            lambda: update_state(draft, newest_rows(changed, spec), spec),
+            lambda: set_receipts(draft, receipts, spec),
         )
     draft.notes["last_batch"] = batches.last
 
@@ -208,9 +272,13 @@ def apply_stored_batch(
 
     This is ``changefold.operators.replay.apply_batch`` on stored tables: existing decisions stand,
     only strictly newer APPLY events are merged, and the receipt counts the state after the merge.
+    A batch cannot be applied before all earlier ones have been.
     """
     if batch_id not in plan.ids:
         raise ValueError(f"batch {batch_id!r} is not declared")
+    pending = pending_batches(store.head(), plan).ids
+    if batch_id in pending[1:]:
+        raise ValueError(f"batch {pending[0]!r} must be applied before {batch_id!r}")
     with Workspace(store.spark) as workspace, store.draft() as draft:
         base = draft.base
         events = select_batch(base.table("events"), batch_id)
@@ -218,7 +286,7 @@ def apply_stored_batch(
         ledger, receipts = base.find("ledger"), base.find("receipts")
 
         standing = None if ledger is None else select_batch(ledger, batch_id)
-        draft.append("ledger", new_decisions(state, standing, events, spec))
+        add_decisions(draft, new_decisions(state, standing, events, spec), spec)
         decisions = select_batch(draft.preview().table("ledger"), batch_id)
 
         newer = effective_events(state, applied_by(decisions, events, spec), spec)
@@ -226,6 +294,6 @@ def apply_stored_batch(
 
         counts = union(state_counts(base, spec), count_change(state, changed, spec))
         new = count_receipt(BatchPlan((batch_id,)).frame(store.spark), decisions, counts, spec)
-        draft.replace("receipts", new if receipts is None else upsert_receipts(receipts, new, spec))
+        set_receipts(draft, new if receipts is None else upsert_receipts(receipts, new, spec), spec)
         draft.notes["last_batch"] = batch_id
     return draft.preview()

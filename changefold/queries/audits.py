@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import project, union
+from changefold.frames import aggregate, project, union
 from changefold.operators import audit, constraints
 from changefold.operators.rules import violation_counts
+from changefold.plans.run_store import RUN_TABLES, commit_runs
 from changefold.plans.stored_runs import RUN_BATCHES, RUNS, StoredRuns
 from changefold.queries.shared_sql import NEWEST_FIRST, STATE_COLUMNS
 from changefold.sources.store import Store
@@ -382,3 +383,59 @@ SEMI JOIN stored_state USING (run_id) ANTI JOIN unusable_states USING (run_id)
 WHERE batches_done < 3 AND (batch_no IS NULL OR batch_no > batches_done)
 QUALIFY row_number() OVER (
     PARTITION BY run_id, product_id ORDER BY {NEWEST_FIRST}, batch_no NULLS FIRST) = 1"""
+
+
+def constrained_commit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the runs to a store that enforces constraints, refusing whole any that breaks one.
+
+    Returns each run's faulty rows by table, and how many of its rows the store then holds.
+    """
+    runs, store = StoredRuns.read(spark, data_dir), Store(spark, output_dir or scratch_path(spark))
+    refusals = commit_runs(store, runs.events, runs.tables, runs.plan, runs.spec)
+    held = (project(store.head().table(name), "run_id") for name in RUN_TABLES)
+    return aggregate(
+        union(refusals, *held),
+        ["run_id"],
+        **{f"bad_{name}": f"sum(IF(table_name = '{name}', bad_rows, 0))" for name in RUN_TABLES},
+        committed="count(table_name) = 0",
+        stored_rows="count_if(table_name IS NULL)",
+    )
+
+
+CONSTRAINED_COMMIT_SQL = """
+WITH judged AS (
+    SELECT run_id, 'events' AS kind,
+           batch_id IN ('B1', 'B2', 'B3') AND op IN ('I', 'U', 'D') AND event_seq >= 0
+           AND if(op = 'D', name IS NULL AND price IS NULL, name IS NOT NULL AND price >= 0) AS ok
+    FROM stored_events
+    UNION ALL
+    SELECT run_id, 'state',
+           count(*) OVER (PARTITION BY run_id, product_id) = 1 AND is_deleted IS NOT NULL
+           AND last_lsn IS NOT NULL AND last_seq IS NOT NULL AND last_event_id IS NOT NULL
+           AND if(is_deleted, name IS NULL AND price IS NULL, name IS NOT NULL AND price >= 0)
+    FROM stored_state
+    UNION ALL
+    SELECT run_id, 'ledger',
+           count(*) OVER (PARTITION BY run_id, event_id) = 1
+           AND EXISTS (FROM stored_events e WHERE e.run_id = l.run_id AND e.event_id = l.event_id)
+           AND batch_id IS NOT NULL AND product_id IS NOT NULL AND winner_event_id IS NOT NULL
+           AND decision IN ('APPLY', 'STALE', 'SUPERSEDED_IN_BATCH')
+           AND (decided_against_lsn IS NULL) = (decided_against_seq IS NULL)
+           AND (decided_against_lsn IS NULL) = (decided_against_event_id IS NULL)
+    FROM stored_ledger l
+    UNION ALL
+    SELECT run_id, 'receipts',
+           count(*) OVER (PARTITION BY run_id, batch_id) = 1 AND list_count(
+               [raw_events, applied, stale, superseded, state_rows, active_rows, deleted_rows]) = 7
+    FROM stored_receipts
+), counted AS (
+    SELECT run_id, kind, ok IS NOT TRUE AS is_bad FROM judged
+)
+SELECT run_id, count(*) FILTER (is_bad AND kind = 'events') AS bad_events,
+       count(*) FILTER (is_bad AND kind = 'state') AS bad_state,
+       count(*) FILTER (is_bad AND kind = 'ledger') AS bad_ledger,
+       count(*) FILTER (is_bad AND kind = 'receipts') AS bad_receipts,
+       NOT bool_or(is_bad) AS committed, if(bool_or(is_bad), 0, count(*)) AS stored_rows
+FROM counted GROUP BY run_id"""

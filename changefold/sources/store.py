@@ -6,31 +6,44 @@ files of a writer that stopped early, and earlier versions stay readable. Nothin
 
     <root>/_commits/000000000007.json
     <root>/v7-<random>/<table>-0/part-*.parquet
+
+A table that is looked up by key has the same buckets in all its folders. Spark then joins and
+groups it on that key where it lies, and only the rows that look something up are shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changefold.frames import union
+from changefold.sources.buckets import read_buckets, write_buckets
 from changefold.sources.filesystem import FileSystem, OwnFolder
 from changefold.sources.tables import write_table
 
 # This many appended folders of one generation are merged into one of the next. A table then has
 # few folders however long a stream runs, and a row is rewritten only a few times in its life.
 MERGE_FAN_IN = 16
+# A table has a bucket for each core or for this many bytes, and is rewritten when it needs twice as
+# many as it has.
+BUCKET_BYTES = 256 * 2**20
+_VIOLATIONS_SHOWN = 10
 
 
 class CommitConflict(RuntimeError):
     """Another writer committed first. Nothing of the losing draft is visible."""
 
 
+class ConstraintViolation(ValueError):
+    """Rows of a draft break a constraint, so nothing of the draft is visible."""
+
+
 class Store:
     """A folder of versioned tables, for one writer at a time and any number of readers."""
 
@@ -38,6 +51,7 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = FileSystem(spark, root)
+        self._read_buckets = lru_cache(maxsize=256)(partial(read_buckets, spark))
 
     def commit_path(self, number: int) -> str:
         return f"{self.root}/_commits/{number:012d}.json"
@@ -66,6 +80,8 @@ class Store:
         """The rows of a table as a commit describes it."""
         schema = StructType.fromJson(table["schema"])
         paths = [f"{self.root}/{folder['path']}" for folder in table["folders"]]
+        if key := tuple(table["bucket_by"]):
+            return union(*(self._read_buckets(at, schema, key, table["buckets"]) for at in paths))
         if not table["partition_by"]:
             return self.spark.read.schema(schema).parquet(*paths)
         folders = (self.spark.read.schema(schema).parquet(path) for path in paths)
@@ -90,11 +106,30 @@ class Version:
         """A table, or ``None`` if it has not been written yet."""
         return self.table(name) if name in self.tables else None
 
-    def written_since(self, earlier: Version, name: str) -> DataFrame:
-        """The rows of a table that lie in folders which the ``earlier`` version does not have."""
-        table, known = self.tables[name], earlier.tables.get(name, {}).get("folders", [])
-        new = [folder for folder in table["folders"] if folder not in known]
-        return self.store.read({**table, "folders": new}) if new else self.table(name).limit(0)
+    def lookup(self, name: str, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The rows of a table, bucketed by ``key``, whose key occurs in ``wanted``."""
+        keys = self._in_buckets(name, wanted.select(*key).distinct(), key)
+        return self.table(name).join(keys, list(key), "left_semi")
+
+    def unseen(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The ``rows``, unique by ``key``, whose key is not in a table that is bucketed by it."""
+        if name not in self.tables:
+            return rows
+        absent = self._in_buckets(name, rows, key).join(self.table(name), list(key), "left_anti")
+        return absent.select(*rows.columns)
+
+    def _in_buckets(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Of two sides that are both divided by key, Spark shuffles the one with fewer parts."""
+        buckets = self.tables[name]["buckets"]
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(buckets, *key) if partitions > buckets else rows
+
+    def added_folder(self, name: str) -> str | None:
+        """The folder with just the rows that this very commit gave a table, if it gave any."""
+        newest = self.tables[name]["folders"][-1]["path"] if name in self.tables else ""
+        if not newest.startswith(f"v{self.number}-"):
+            return None
+        return f"{self.store.root}/{newest.partition('/')[0]}/{name}-0"
 
 
 class Draft:
@@ -110,6 +145,7 @@ class Draft:
         self.notes = dict(base.notes)
         self.folder = OwnFolder(self.spark, base.store.root, f"v{base.number + 1}")
         self._tables = dict(base.tables)
+        self._violations: list[DataFrame] = []
 
     def __enter__(self) -> Draft:
         return self
@@ -120,50 +156,86 @@ class Draft:
         else:
             self.folder.remove()
 
+    def _layout(self, name: str, partition_by: str | None, bucket_by: Sequence[str]) -> dict:
+        buckets = 0
+        if bucket_by:
+            table = self._tables.get(name, {"buckets": 0, "folders": []})
+            size = sum(folder["bytes"] for folder in table["folders"])
+            needed = max(self.spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+            buckets = needed if needed >= 2 * table["buckets"] else table["buckets"]
+        return {"partition_by": partition_by, "bucket_by": list(bucket_by), "buckets": buckets}
+
     def _write(
-        self, name: str, rows: DataFrame, partition_by: str | None, after: list, generation: int
+        self, name: str, rows: DataFrame, layout: dict, after: list, generation: int
+    ) -> DataFrame:
+        store, path = self.base.store, f"{self.folder.name}/{name}-{generation}"
+        full_path = f"{store.root}/{path}"
+        if layout["bucket_by"]:
+            write_buckets(rows, full_path, layout["bucket_by"], layout["buckets"])
+        else:
+            write_table(rows, full_path, layout["partition_by"])
+        folder = {"path": path, "generation": generation, "bytes": store.files.size(full_path)}
+        table = {"schema": rows.schema.toNullable().jsonValue(), **layout}
+        self._tables[name] = {**table, "folders": [*after, folder]}
+        return store.read({**table, "folders": [folder]})
+
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
     ) -> DataFrame:
-        path = f"{self.folder.name}/{name}-{generation}"
-        written = write_table(rows, f"{self.base.store.root}/{path}", partition_by)
-        self._tables[name] = {
-            "schema": written.schema.jsonValue(),
-            "partition_by": partition_by,
-            "folders": [*after, {"path": path, "generation": generation}],
-        }
-        return written
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
-        return self._write(name, rows, partition_by, after=[], generation=0)
+        layout = self._layout(name, partition_by, bucket_by)
+        return self._write(name, rows, layout, after=[], generation=0)
 
     def append(
         self,
         name: str,
         rows: DataFrame,
         partition_by: str | None = None,
+        bucket_by: Sequence[str] = (),
         shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
         """Add ``rows`` to a table, and return them as written.
 
         ``shrink`` may drop rows that others have made obsolete whenever folders are merged.
         """
-        earlier = self._tables[name]["folders"] if name in self._tables else []
-        written = self._write(name, rows, partition_by, earlier, generation=0)
+        read, layout = self.base.store.read, self._layout(name, partition_by, bucket_by)
+        if (table := self._tables.get(name)) and table != {**table, **layout}:
+            oldest = table["folders"][0]["generation"]
+            self._write(name, shrink(read(table)), layout, after=[], generation=oldest + 1)
+        earlier = self._tables[name]["folders"] if table else []
+        written = self._write(name, rows, layout, earlier, generation=0)
         while True:
             table = self._tables[name]
             older, newest = table["folders"][:-MERGE_FAN_IN], table["folders"][-MERGE_FAN_IN:]
             generation = newest[-1]["generation"]
             if len(newest) < MERGE_FAN_IN or newest[0]["generation"] != generation:
                 return written
-            merged = shrink(self.base.store.read({**table, "folders": newest}))
-            self._write(name, merged, partition_by, older, generation + 1)
+            merged = shrink(read({**table, "folders": newest}))
+            self._write(name, merged, layout, older, generation + 1)
+
+    def forbid(self, violations: DataFrame) -> None:
+        """Have the commit fail if ``violations`` has a row. All are looked for in one job."""
+        self._violations.append(violations)
+
+    def clear(self) -> None:
+        """Leave out all tables and notes so far. Earlier versions keep theirs."""
+        self._tables, self.notes, self._violations = {}, {}, []
 
     def preview(self) -> Version:
         """The version that a commit would make now. Only this writer can see it."""
         return Version(self.base.store, self.base.number + 1, dict(self._tables), dict(self.notes))
 
     def commit(self) -> Version:
-        """Make everything written so far visible at once."""
+        """Make everything written so far visible at once, unless something in it is forbidden."""
+        if self._violations:
+            examples = union(*self._violations).limit(_VIOLATIONS_SHOWN).repartition(1)
+            if found := examples.collect():
+                self.folder.remove()
+                raise ConstraintViolation("; ".join(str(row.asDict()) for row in found))
         store, version = self.base.store, self.preview()
         record = json.dumps({"tables": version.tables, "notes": version.notes})
         try:

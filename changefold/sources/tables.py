@@ -32,7 +32,7 @@ SCHEMAS = {
 
 # Labels such as ops and decisions fit a small dictionary. Ids and names overflow any, so the writer
 # had better give up on them early.
-_PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +47,7 @@ def watch_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write Parquet to a folder that does not exist yet, and return the rows as read from there."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
+    gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+    gathered.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored

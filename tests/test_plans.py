@@ -4,11 +4,11 @@ import re
 
 import pytest
 
-from changefold import sizes
-from changefold.operators.key_filter import narrow
-from changefold.operators.skew import HotKeys
+from changefold.plans import stored
+from changefold.plans.feed import Feed
 from changefold.queries import diagnostics, history, loading, replay
-from changefold.sources.tables import read_table, write_table
+from changefold.sources.store import Store
+from changefold.streaming import apply
 from tests.support import physical_plan
 
 
@@ -20,9 +20,9 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def shuffle_keys(result):
+def shuffle_keys(*plans):
     """The leading key of each shuffle."""
-    return sorted(re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(result)))
+    return sorted(re.findall(r"Exchange hashpartitioning\((\w+)", "".join(plans)))
 
 
 # Where the baseline is read, one of the shuffles by product is that of its check for repeats.
@@ -40,9 +40,12 @@ def shuffle_keys(result):
         (diagnostics.tombstone_report, 1, 3),
     ],
 )
-def test_number_of_shuffles(spark, small_data, no_broadcasts, job, by_event, by_product):
+def test_number_of_shuffles(
+    spark, small_data, no_broadcasts, written_plans, job, by_event, by_product
+):
     expected = ["event_id"] * by_event + ["product_id"] * by_product
-    assert shuffle_keys(job(spark, small_data)) == expected
+    last_plan = physical_plan(job(spark, small_data))
+    assert shuffle_keys(*written_plans, last_plan) == expected
 
 
 def test_values_are_not_shuffled_where_only_positions_count(spark, small_data):
@@ -50,19 +53,34 @@ def test_values_are_not_shuffled_where_only_positions_count(spark, small_data):
     assert " AS name" not in physical_plan(replay.state_counts(spark, small_data))
 
 
-def test_only_files_can_be_small_and_only_those_read_count(spark, tmp_path, monkeypatch):
-    rows = spark.range(0, 50_000, 1, 1).selectExpr("hash(id) AS value", "int(id > 0) AS part")
-    stored = write_table(rows, str(tmp_path / "table"), partition_by="part")
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 100_000)
-    assert sizes.is_small(stored.where("part = 0")) and sizes.is_small(stored, times=4)
-    assert not sizes.is_small(stored)
-    assert not sizes.is_small(stored.where("part = 0").union(rows))
+def test_a_hot_product_is_split_over_lanes(spark, medium_data, written_plans, narrow_lanes):
+    replay.decision_ledger(spark, medium_data)
+    assert re.search(r"hashpartitioning\(product_id#\d+, _lane#", written_plans[-1])
 
 
-def test_small_inputs_are_neither_sampled_nor_prefiltered(spark, small_data):
-    log = read_table(spark, small_data, "cdc_events")
-    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
-    before = set(jobs())
-    assert not HotKeys.find(log, ["product_id"])
-    assert narrow(log, log, ["event_id"]) is log
-    assert set(jobs()) <= before
+@pytest.mark.parametrize("partitions", [2, 200])
+def test_neither_a_trigger_nor_a_read_shuffles_stored_history(
+    spark, small_data, tmp_path, no_broadcasts, written_plans, partitions
+):
+    feed, store = Feed.read(spark, small_data), Store(spark, str(tmp_path))
+    stored.open_table(store, feed.seed, feed.events.where("arrival_ord % 2 = 0"))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        for _ in range(2):
+            with store.draft() as draft:
+                apply.merge_changes(feed.plan)(draft, feed.log)
+        assert "Exchange" not in physical_plan(stored.read_state(store.head()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    # Spark gives up a scan's buckets where it shuffles the scan.
+    assert set(re.findall(r"Bucketed: (\w+)", "".join(written_plans))) == {"true"}
+
+
+def test_a_batch_reads_only_its_own_part_of_the_ledger(spark, small_data, tmp_path, written_plans):
+    feed = Feed.read(spark, small_data)
+    store = stored.open_table(Store(spark, str(tmp_path)), feed.seed, feed.events)
+    stored.catch_up(store, feed.plan[:-1])
+    written_plans.clear()
+    stored.apply_stored_batch(store, feed.plan, feed.plan.last)
+    scans = re.findall(r"FileScan parquet \[\S*decision#.*", "\n".join(written_plans))
+    assert scans and all(re.search(r"PartitionFilters: \[.*batch_id#\d+ = ", s) for s in scans)

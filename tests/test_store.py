@@ -69,6 +69,31 @@ def test_appended_folders_are_merged_without_losing_rows(spark, store, monkeypat
     assert head.table("distinct").count() < head.table("all").count()
 
 
+def test_a_key_meets_its_rows_from_all_folders_without_a_shuffle(spark, store):
+    for _ in range(2):
+        with store.draft() as draft:
+            draft.append("ids", frame(spark, [(1,), (2,), (None,)], "id INT"), bucket_by=["id"])
+    counts = store.head().table("ids").groupBy("id").count()
+    assert bag(counts) == bag([(1, 2), (2, 2), (None, 2)])
+    assert "Exchange" not in physical_plan(counts)
+
+
+def test_a_bucketed_table_gets_more_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    store = Store(spark, str(tmp_path / "it's a 100% störe"))
+    with store.draft() as draft:
+        draft.append("ids", spark.range(50), bucket_by=["id"])
+    before = store.head().tables["ids"]
+    bucket_bytes = before["folders"][0]["bytes"] // (2 * before["buckets"])
+    monkeypatch.setattr(store_module, "BUCKET_BYTES", bucket_bytes)
+    with store.draft() as draft:
+        draft.append("ids", spark.range(50, 60), bucket_by=["id"])
+    head, wanted = store.head(), spark.range(49, 70, 10)
+    assert head.tables["ids"]["buckets"] >= 2 * before["buckets"]
+    assert bag(head.lookup("ids", wanted, ["id"])) == bag([(49,), (59,)])
+    assert bag(head.unseen("ids", wanted, ["id"])) == bag([(69,)])
+    assert not spark.catalog.listTables(pattern="changefold*")
+
+
 def test_one_partition_is_read_alone_and_keeps_its_text(spark, store):
     rows = [("007", 1), ("a/b c", 2), ("7", 3)]
     events = frame(spark, rows, "batch_id STRING, n INT")

@@ -7,13 +7,15 @@ import pytest
 from changefold.plans import stored
 from changefold.plans.commits import commit_history
 from changefold.plans.feed import Feed
+from changefold.plans.run_store import commit_runs
 from changefold.plans.stored_runs import StoredRuns
 from changefold.sources import store as store_module
-from changefold.sources.store import Store
+from changefold.sources.store import ConstraintViolation, Store
+from changefold.sources.tables import LEDGER_SCHEMA, SCHEMAS, STATE_SCHEMA
 from changefold.sources.workspace import Workspace
 from tests import model
 from tests.odd_data import BATCH_ORDER
-from tests.support import bag
+from tests.support import bag, frame
 
 
 @pytest.fixture
@@ -56,6 +58,48 @@ def test_loading_a_log_again_adds_nothing(store, feed):
         stored.open_catalog(store, feed)
 
 
+def test_a_second_log_keeps_invalid_rows_that_reuse_an_arrival_number(spark, tmp_path, feed):
+    store = Store(spark, str(tmp_path))
+    first, second = ((1, event_id, "B1", "P1", "X", "1", "0", None, None) for event_id in "ab")
+    for log in ([first], [first, second]):
+        with store.draft() as draft:
+            stored.load_events(draft, frame(spark, log, SCHEMAS["cdc_events"]), feed.plan)
+    assert bag(store.head().table("rejected_events")) == bag([first, second])
+
+
+def test_a_batch_cannot_overtake_an_earlier_one(store, feed):
+    with pytest.raises(ValueError, match="must be applied before"):
+        stored.apply_stored_batch(store, feed.plan, feed.plan.ids[2])
+    assert store.head().number == 1
+
+
+@pytest.mark.parametrize(
+    ("constraint", "rows"),
+    [
+        ("DUPLICATE_KEY", [("P1", "Mug", 1, False, 1, 0, "E1")] * 2),
+        ("NEGATIVE_PRICE", [("P1", "Mug", -1, False, 1, 0, "E1")]),
+        ("TOMBSTONE_PAYLOAD", [("P1", "Mug", None, True, 1, 0, "E1")]),
+        ("HALF_POSITION", [("E1", "B1", "P1", "APPLY", "E1", 1, None, "E0")]),
+    ],
+)
+def test_a_broken_constraint_aborts_the_commit(spark, tmp_path, constraint, rows):
+    store = Store(spark, str(tmp_path))
+    with pytest.raises(ConstraintViolation, match=constraint), store.draft() as draft:
+        if constraint == "HALF_POSITION":
+            stored.add_decisions(draft, frame(spark, rows, LEDGER_SCHEMA))
+        else:
+            stored.set_state(draft, frame(spark, rows, STATE_SCHEMA))
+    assert not any(tmp_path.iterdir())
+
+
+def test_runs_that_are_offered_again_leave_the_store_as_it_was(spark, odd_folder, tmp_path):
+    runs, store = StoredRuns.read(spark, odd_folder), Store(spark, str(tmp_path))
+    refusals = commit_runs(store, runs.events, runs.tables, runs.plan, runs.spec)
+    sound = bag(runs.tables.ledger.join(refusals, "run_id", "left_anti"))
+    commit_runs(store, runs.events, runs.tables, runs.plan, runs.spec)
+    assert sound and bag(store.head().table("ledger")) == sound
+
+
 def test_each_way_of_applying_continues_from_the_others(store, feed, odd_tables, narrow_lanes):
     plan = feed.plan
     stored.apply_stored_batch(store, plan, plan.ids[0])
