@@ -1,97 +1,90 @@
 """Steps that apply a raw change stream to a store whose state has been set from a baseline.
 
-By default the stream is the catalog's. For another table give its ``spec``, and ``accept`` to say
-which of its rows count. Read the results with ``changefold.plans.stored.read_tables``, or with
-``read_state`` if there is no ledger.
+By default the stream is the catalog's. For another table give its ``spec``, and a ``screen`` to say
+which of its rows count. The others go to ``quarantine`` in the same commit. Read the results with
+``changefold.plans.stored.read_tables``, or with ``read_state`` if there is no ledger.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project
+from changefold.frames import project
 from changefold.functions.text import text_literal
-from changefold.operators.dedup import first_arrivals, unseen
-from changefold.operators.intake import valid_deliveries
+from changefold.operators.dedup import first_arrivals
+from changefold.operators.intake import rejected_deliveries, valid_deliveries
 from changefold.operators.merge import as_state_rows, effective_events, newest_rows
-from changefold.plans.stored import advance, pending_batches, stored_positions, update_state
+from changefold.plans import stored
 from changefold.session import together
-from changefold.sources.store import Draft, Store
+from changefold.sources.store import Draft
 from changefold.sources.workspace import Workspace
 from changefold.spec import CATALOG, BatchPlan, TableSpec
+from changefold.streaming.closing import settle, turn_of
 from changefold.streaming.runner import Step, trigger_number
 
-# Turns a trigger's rows into typed deliveries of declared batches, each with its ``arrival_ord``.
-# It may cast the event id, but must not otherwise change it.
-Accept = Callable[[DataFrame, BatchPlan], DataFrame]
 
+class Screen(NamedTuple):
+    """Divides a trigger's rows into typed deliveries of declared batches, and the raw rest."""
 
-def merge_changes(
-    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
-) -> Step:
+    accept: Callable[[DataFrame, BatchPlan], DataFrame] = valid_deliveries
+    reject: Callable[[DataFrame, BatchPlan], DataFrame] = rejected_deliveries
+
+    def before(self, step: Step, plan: BatchPlan) -> Step:
+        """A step over raw rows, from one over deliveries."""
+
+        def screened(draft: Draft, rows: DataFrame) -> None:
+            together(
+                draft.spark,
+                lambda: step(draft, self.accept(rows, plan)),
+                lambda: draft.append("quarantine", self.reject(rows, plan)),
+            )
+
+        return screened
+
+
+def merge_changes(plan: BatchPlan, spec: TableSpec = CATALOG, screen: Screen = Screen()) -> Step:
     """Keep the state current, without a ledger. How the stream is cut makes no difference."""
 
-    def step(draft: Draft, rows: DataFrame) -> None:
-        firsts = first_arrivals(accept(rows, plan), spec).drop("batch_id", "arrival_ord")
-        known = draft.base.find("event_ids")
+    def step(draft: Draft, deliveries: DataFrame) -> None:
+        firsts = first_arrivals(deliveries, spec).drop("batch_id", "arrival_ord")
         with Workspace(draft.spark) as workspace:
-            events = workspace.keep(unseen(firsts, known, spec.event_id, rows))
-            state = newest_rows(stored_positions(draft.base, events, spec), spec)
+            events = workspace.keep(stored.unseen_events(draft.base, firsts, spec))
+            state = newest_rows(stored.stored_positions(draft.base, events, spec), spec)
             changed = as_state_rows(effective_events(state, events, spec), spec)
             together(
                 draft.spark,
-                lambda: update_state(draft, changed, spec),
-                lambda: draft.append("event_ids", project(events, spec.event_id)),
+                lambda: stored.update_state(draft, changed, spec),
+                lambda: stored.remember_ids(draft, events, spec),
             )
 
-    return step
+    return screen.before(step, plan)
 
 
 def apply_declared_batches(
-    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
+    plan: BatchPlan, spec: TableSpec = CATALOG, screen: Screen = Screen(), by_arrival: bool = False
 ) -> Step:
-    """Keep state, ledger and receipts from a stream that brings whole batches in plan order.
+    """Keep events, state, ledger and receipts, deciding each batch once it has closed.
 
-    A trigger may hold any number of batches. A batch without events gets its receipt as soon as a
-    later one arrives, or from ``close_batches``. An event that comes after its batch was applied is
-    not dropped: it is decided against the state of that moment and added to the batch's receipt.
+    A batch may come in any number of triggers, and a trigger may hold any number of batches. See
+    ``changefold.streaming.closing``, whose ``close_batches`` also decides the last ones.
+
+    Args:
+        by_arrival: Take a trigger's rows strictly in order of arrival. Otherwise they are taken
+            batch by batch, which suits a source that sends its batches one after the other.
     """
 
-    def step(draft: Draft, rows: DataFrame) -> None:
-        deliveries = plan.number(accept(rows, plan))
-        firsts = first_arrivals(deliveries, spec, ("batch_ord", "arrival_ord")).drop("arrival_ord")
-        undecided = unseen(firsts, draft.base.find("ledger"), spec.event_id, rows)
-        with Workspace(draft.spark) as workspace:
-            events, pending = together(
-                draft.spark,
-                lambda: workspace.keep(undecided),
-                lambda: pending_batches(draft.base, plan),
-            )
-            if arrived := aggregate(events, [], places="collect_set(batch_ord)").first().places:
-                first_pending = len(plan) - len(pending) + 1
-                due = sorted({*arrived, *range(first_pending, max(arrived))})
-                advance(draft, events, BatchPlan(tuple(plan.ids[place - 1] for place in due)), spec)
-
-    return step
-
-
-def close_batches(store: Store, plan: BatchPlan, spec: TableSpec = CATALOG) -> None:
-    """After the stream has ended, give a receipt to the last batches if they brought no events."""
-    if pending := pending_batches(store.head(), plan):
-        with store.draft() as draft:
-            no_events = project(
-                draft.base.table("state").limit(0),
-                *spec.key,
-                *spec.payload,
-                **dict(zip(spec.position, spec.state_position, strict=True)),
-                op="string(NULL)",
-                batch_id="string(NULL)",
-            )
-            advance(draft, no_events, pending, spec)
+    def step(draft: Draft, deliveries: DataFrame) -> None:
+        turn = turn_of(0 if by_arrival else "batch_ord", "arrival_ord")
+        firsts = first_arrivals(plan.number(deliveries), spec, [turn]).drop("batch_ord")
+        arrived = stored.add_events(draft, stored.unseen_events(draft.base, firsts, spec), spec)
+        settle(draft, project(plan.number(arrived), "*", turn=turn), plan, spec)
+
+    return screen.before(step, plan)
 
 
 def apply_each_trigger(
-    plan: BatchPlan, spec: TableSpec = CATALOG, accept: Accept = valid_deliveries
+    plan: BatchPlan, spec: TableSpec = CATALOG, screen: Screen = Screen()
 ) -> Step:
     """Apply changes as they come: each trigger is a batch of its own, named ``T000000`` onwards.
 
@@ -99,12 +92,16 @@ def apply_each_trigger(
     the stream, while the state is the same as with any other batching.
     """
 
-    def step(draft: Draft, rows: DataFrame) -> None:
+    def step(draft: Draft, deliveries: DataFrame) -> None:
         batch_id = f"T{trigger_number(draft):06d}"
-        firsts = first_arrivals(accept(rows, plan), spec).drop("batch_id", "arrival_ord")
-        arrived = unseen(firsts, draft.base.find("ledger"), spec.event_id, rows)
+        firsts = first_arrivals(deliveries, spec).drop("batch_id", "arrival_ord")
+        arrived = stored.unseen_events(draft.base, firsts, spec)
         with Workspace(draft.spark) as workspace:
             events = workspace.keep(project(arrived, "*", batch_id=text_literal(batch_id)))
-            advance(draft, events, BatchPlan((batch_id,)), spec)
+            together(
+                draft.spark,
+                lambda: stored.advance(draft, events, BatchPlan((batch_id,)), spec),
+                lambda: stored.remember_ids(draft, events, spec),
+            )
 
-    return step
+    return screen.before(step, plan)

@@ -5,14 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, totals, union
-from changefold.operators.dedup import first_arrivals, unseen
+from changefold.operators.dedup import first_arrivals
 from changefold.operators.intake import rejected_deliveries, valid_deliveries
-from changefold.operators.key_filter import narrow
 from changefold.operators.lateness import with_marks
 from changefold.operators.merge import newest_events
-from changefold.plans.stored import load_events
+from changefold.plans.stored import load_events, remember_ids, unseen_events
 from changefold.session import together
-from changefold.sources.store import Draft
+from changefold.sources.store import Draft, Version
 from changefold.sources.workspace import Workspace
 from changefold.spec import CATALOG, BatchPlan
 from changefold.streaming.runner import Step
@@ -22,8 +21,7 @@ _MARK_COLUMNS = (*CATALOG.key, *CATALOG.position)
 
 def _new_events(draft: Draft, rows: DataFrame, plan: BatchPlan) -> DataFrame:
     """A trigger's first valid deliveries of ids that are not among the stored ``event_ids``."""
-    events = first_arrivals(valid_deliveries(rows, plan))
-    return unseen(events, draft.base.find("event_ids"), "event_id", rows)
+    return unseen_events(draft.base, first_arrivals(valid_deliveries(rows, plan)))
 
 
 def store_events(plan: BatchPlan) -> Step:
@@ -42,7 +40,7 @@ def count_intake(plan: BatchPlan) -> Step:
         events = project(_new_events(draft, rows, plan), "event_id", "batch_id")
         admitted, quarantined = together(
             draft.spark,
-            lambda: draft.append("event_ids", events),
+            lambda: draft.append("event_ids", events, bucket_by=CATALOG.event_key),
             lambda: draft.append("quarantine", rejected_deliveries(rows, plan)),
         )
         counted = {"deliveries": rows, "invalid_rows": quarantined, "new_events": admitted}
@@ -56,10 +54,10 @@ def count_intake(plan: BatchPlan) -> Step:
     return step
 
 
-def _late_arrivals(events: DataFrame, marks: DataFrame | None) -> DataFrame:
+def _late_arrivals(events: DataFrame, version: Version) -> DataFrame:
     """Stored marks stand in for all earlier triggers: with no ``arrival_ord`` they sort first."""
-    if marks is not None:
-        events = union(events, newest_events(narrow(marks, events, CATALOG.key)))
+    if "marks" in version.tables:
+        events = union(events, newest_events(version.lookup("marks", events, CATALOG.key)))
     late = with_marks(events).where("lag IS NOT NULL")
     return project(late, "event_id", "product_id", "arrival_ord", "mark_event_id", lsn_lag="lag")
 
@@ -71,12 +69,12 @@ def alert_late_events(plan: BatchPlan) -> Step:
         arrived = _new_events(draft, rows, plan)
         with Workspace(draft.spark) as workspace:
             events = workspace.keep(project(arrived, *_MARK_COLUMNS, "arrival_ord"))
-            new_marks = newest_events(project(events, *_MARK_COLUMNS))
+            marks = newest_events(project(events, *_MARK_COLUMNS))
             together(
                 draft.spark,
-                lambda: draft.append("alerts", _late_arrivals(events, draft.base.find("marks"))),
-                lambda: draft.append("marks", new_marks, shrink=newest_events),
-                lambda: draft.append("event_ids", project(events, "event_id")),
+                lambda: draft.append("alerts", _late_arrivals(events, draft.base)),
+                lambda: draft.append("marks", marks, bucket_by=CATALOG.key, shrink=newest_events),
+                lambda: remember_ids(draft, events),
             )
 
     return step

@@ -1,12 +1,14 @@
 """Ready-made streams: each watches a landing folder and keeps a store current."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from changefold.plans.stored import take_over
-from changefold.sources.store import Store
+from changefold.sources.store import Draft, Store
 from changefold.sources.tables import read_table, watch_table
 from changefold.spec import BatchPlan
 from changefold.streaming import apply, intake, readiness
@@ -20,6 +22,7 @@ _INTAKE_STEPS = {
 _STATE_STEPS = {
     "state": apply.merge_changes,
     "batches": apply.apply_declared_batches,
+    "live-batches": partial(apply.apply_declared_batches, by_arrival=True),
     "triggers": apply.apply_each_trigger,
 }
 STREAM_JOBS = (*_INTAKE_STEPS, *_STATE_STEPS, "readiness")
@@ -35,21 +38,24 @@ def start_job(
     """Start or resume one of ``STREAM_JOBS``. A new store is first set up from the data folder.
 
     Args:
-        data_dir: Holds what stands still: the batch plan and baseline, or the manifest.
+        data_dir: Holds the baseline or the manifest, and the batch plan, which is read anew for
+            each trigger so that batches can be declared while the stream runs.
         landing_dir: Where Parquet files of change-log rows arrive, or of files for ``readiness``.
         trigger: As for ``start_stream``.
     """
     spark, is_new = store.spark, store.head().number == 0
     if name == "readiness":
-        manifest = read_table(spark, data_dir, "handover_manifest")
-        table, step = "handover_files", readiness.track_landings(manifest)
         if is_new:
             with store.draft() as draft:
-                readiness.announce(draft, manifest)
-    else:
-        plan = BatchPlan.from_table(read_table(spark, data_dir, "batch_plan"))
-        table, step = "cdc_events", (_INTAKE_STEPS | _STATE_STEPS)[name](plan)
-        if is_new and name in _STATE_STEPS:
-            with store.draft() as draft:
-                take_over(draft, read_table(spark, data_dir, "base_catalog"))
-    return start_stream(watch_table(spark, landing_dir, table), store, step, trigger)
+                readiness.announce(draft, read_table(spark, data_dir, "handover_manifest"))
+        files = watch_table(spark, landing_dir, "handover_files")
+        return start_stream(files, store, readiness.track_landings, trigger)
+
+    def step(draft: Draft, rows: DataFrame) -> None:
+        plan = BatchPlan.from_table(read_table(draft.spark, data_dir, "batch_plan"))
+        (_INTAKE_STEPS | _STATE_STEPS)[name](plan)(draft, rows)
+
+    if is_new and name in _STATE_STEPS:
+        with store.draft() as draft:
+            take_over(draft, read_table(spark, data_dir, "base_catalog"))
+    return start_stream(watch_table(spark, landing_dir, "cdc_events"), store, step, trigger)

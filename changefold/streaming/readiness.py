@@ -7,12 +7,11 @@ once however often it lands, and is bad if any of its copies was.
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, first_per_key, project, totals, union
-from changefold.operators.key_filter import narrow
 from changefold.operators.landing import FILE_KEY, file_digests
 from changefold.sources.store import Draft, Version
 from changefold.sources.workspace import Workspace
-from changefold.streaming.runner import Step
 
+_FOLDER = ["handover_id"]
 _COUNTS = ("announced_files", "landed_files", "missing_files", "bad_files")
 _STATUS = """CASE
     WHEN bad_files > 0 THEN 'BLOCKED'
@@ -36,14 +35,15 @@ def read_status(version: Version) -> DataFrame:
 
 
 def announce(draft: Draft, manifest: DataFrame) -> None:
-    """Start the status table, with every announced folder waiting for all its files."""
+    """Store the manifest, and start every announced folder off waiting for all its files."""
     waiting = {"announced_files": "1", "landed_files": "0", "missing_files": "1", "bad_files": "0"}
-    draft.replace("status", _add_up(project(manifest, "handover_id", **waiting)))
+    stored = draft.replace("manifest", manifest, bucket_by=FILE_KEY)
+    draft.replace("status", _add_up(project(stored, *_FOLDER, **waiting)), bucket_by=_FOLDER)
 
 
-def _against_manifest(digests: DataFrame, manifest: DataFrame) -> DataFrame:
+def _against_manifest(digests: DataFrame, version: Version) -> DataFrame:
     """One row per file, with ``announced`` and ``bad`` as 1 or 0."""
-    listed = project(narrow(manifest, digests, FILE_KEY), "*", listed="true")
+    listed = project(version.lookup("manifest", digests, FILE_KEY), "*", listed="true")
     per_file = aggregate(digests, FILE_KEY, low="min(actual_sha256)", high="max(actual_sha256)")
     return project(
         per_file.join(listed, FILE_KEY, "left"),
@@ -53,26 +53,23 @@ def _against_manifest(digests: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def track_landings(manifest: DataFrame) -> Step:
-    """Record files in ``landings``, and update the status of their folders.
+def track_landings(draft: Draft, files: DataFrame) -> None:
+    """A step that records files in ``landings``, and updates the status of their folders.
 
     A file is bad if it was not announced, or was announced with another digest.
     """
-
-    def step(draft: Draft, files: DataFrame) -> None:
-        history = draft.base.find("landings")
-        with Workspace(draft.spark) as workspace:
-            digests = workspace.keep(file_digests(files))
-            landed = draft.append("landings", _against_manifest(digests, manifest))
-        earlier = landed.limit(0) if history is None else narrow(history, landed, FILE_KEY)
-        changes = project(
-            landed.join(aggregate(earlier, FILE_KEY, was_bad="max(bad)"), FILE_KEY, "left"),
-            "handover_id",
-            landed_files="int(was_bad IS NULL)",
-            missing_files="IF(was_bad IS NULL, -announced, 0)",
-            bad_files="IF(was_bad = 1, 0, bad)",
-        )
-        so_far = _latest(narrow(draft.base.table("status"), landed, ["handover_id"]))
-        draft.append("status", _add_up(union(so_far, changes)), shrink=_latest)
-
-    return step
+    base = draft.base
+    with Workspace(draft.spark) as workspace:
+        digests = workspace.keep(file_digests(files))
+        landed = draft.append("landings", _against_manifest(digests, base), bucket_by=FILE_KEY)
+    is_first = "landings" not in base.tables
+    earlier = landed.limit(0) if is_first else base.lookup("landings", landed, FILE_KEY)
+    changes = project(
+        landed.join(aggregate(earlier, FILE_KEY, was_bad="max(bad)"), FILE_KEY, "left"),
+        "handover_id",
+        landed_files="int(was_bad IS NULL)",
+        missing_files="IF(was_bad IS NULL, -announced, 0)",
+        bad_files="IF(was_bad = 1, 0, bad)",
+    )
+    so_far = _latest(base.lookup("status", landed, _FOLDER))
+    draft.append("status", _add_up(union(so_far, changes)), bucket_by=_FOLDER, shrink=_latest)

@@ -96,6 +96,30 @@ def replay(seed, events, batch_order):
     return Replayed(list(state.values()), ledger, receipts)
 
 
+def follow(seed, events, batch_order):
+    """Take events one by one: hold those of the open batch, and decide stragglers at once."""
+    state, ledger, receipts, seen = seed, [], {}, []
+
+    def decide(batch, due, is_straggler):
+        nonlocal state
+        state, decisions, (receipt,) = replay(state, seen, [batch])
+        ids = {event.event_id for event in due}
+        ledger.extend((*row, is_straggler) for row in decisions if row[0] in ids)
+        counts = Counter(row[3] for row in ledger if row[1] == batch)
+        by_decision = (counts[name] for name in ("APPLY", "STALE", "SUPERSEDED_IN_BATCH"))
+        receipts[batch] = (batch, counts.total(), *by_decision, *receipt[5:])
+
+    for event in events:
+        for batch in batch_order[len(receipts) : batch_order.index(event.batch_id)]:
+            decide(batch, seen, is_straggler=False)
+        seen.append(event)
+        if event.batch_id in receipts:
+            decide(event.batch_id, [event], is_straggler=True)
+    for batch in batch_order[len(receipts) :]:
+        decide(batch, seen, is_straggler=False)
+    return Replayed(state, ledger, list(receipts.values()))
+
+
 def late_events(events):
     """Each event that arrives behind its product's newest position so far, with that position."""
     marks, late = {}, []

@@ -14,7 +14,7 @@ from changefold.plans.stored import read_state, read_tables, set_state
 from changefold.sources import store as store_module
 from changefold.sources.store import Store
 from changefold.sources.tables import SCHEMAS, STATE_SCHEMA, watch_table
-from changefold.streaming import apply, intake, readiness
+from changefold.streaming import apply, closing, intake, readiness
 from changefold.streaming.runner import start_stream
 from tests import model
 from tests.odd_data import BATCH_ORDER
@@ -115,6 +115,8 @@ def test_late_events_are_judged_against_all_earlier_triggers(stream, log, events
 def test_the_state_does_not_depend_on_the_cuts(stream, seed, log, events):
     head = stream.play(apply.merge_changes(PLAN), cut(log, 1, 170, 350))
     assert bag(read_state(head)) == bag(model.replay(seed, events, BATCH_ORDER).state)
+    valid = {event.arrival for event in model.valid_deliveries(log, BATCH_ORDER)}
+    assert bag(head.table("quarantine")) == bag(row for row in log if row[0] not in valid)
 
 
 def test_whole_batches_give_the_tables_of_a_replay(stream, seed, log):
@@ -123,13 +125,40 @@ def test_whole_batches_give_the_tables_of_a_replay(stream, seed, log):
     strays = [row for row in log if row[2] not in order]
     triggers = [strays, *([row for row in log if row[2] in share] for share in shares)]
     stream.play(apply.apply_declared_batches(plan), triggers)
-    apply.close_batches(stream.store, plan)
+    closing.close_batches(stream.store, plan)
     deliveries = model.valid_deliveries(log, order)
     by_batch = sorted(deliveries, key=lambda event: order.index(event.batch_id))
     expected = model.replay(seed, model.first_deliveries(by_batch), order)
     assert list(map(bag, read_tables(stream.store.head()))) == list(map(bag, expected))
 
 
+def test_batches_that_straddle_triggers_are_decided_whole(stream, seed, log, odd_folder):
+    declared = (row for row in log if row[2] in BATCH_ORDER)
+    by_batch = sorted(declared, key=lambda row: BATCH_ORDER.index(row[2]))
+    sent = [(place, *row[1:]) for place, row in enumerate(by_batch)]
+    stream.play(apply.apply_declared_batches(PLAN), cut(sent, 20, 40, 300))
+    assert "ledger" not in stream.store.version(3).tables
+    assert cli.main(["close", "--data", odd_folder, "--store", stream.store.root]) == 0
+    events = model.first_deliveries(model.valid_deliveries(sent, BATCH_ORDER))
+    expected = model.replay(seed, events, BATCH_ORDER)
+    assert list(map(bag, read_tables(stream.store.head()))) == list(map(bag, expected))
+
+
+@pytest.mark.parametrize("cuts", [(), (150, 310)])
+def test_stragglers_are_decided_in_turn_wherever_the_stream_is_cut(stream, seed, log, cuts):
+    def roughly_by_batch(row):
+        return (BATCH_ORDER.index(row[2]) if row[2] in BATCH_ORDER else 0) + (row[0] % 10) ** 2 / 30
+
+    sent = [(place, *row[1:]) for place, row in enumerate(sorted(log, key=roughly_by_batch))]
+    stream.play(apply.apply_declared_batches(PLAN, by_arrival=True), cut(sent, *cuts))
+    closing.close_batches(stream.store, PLAN)
+    events = model.first_deliveries(model.valid_deliveries(sent, BATCH_ORDER))
+    expected, head = model.follow(seed, events, BATCH_ORDER), stream.store.head()
+    assert 20 < sum(row[-1] for row in expected.ledger) < len(events) - 20
+    actual = read_state(head), head.table("ledger"), head.table("receipts")
+    assert list(map(bag, actual)) == list(map(bag, expected))
+
+
 def test_an_event_of_a_closed_batch_is_decided_and_added_to_its_receipt(spark, stream):
     with stream.store.draft() as draft:
         set_state(draft, frame(spark, [], STATE_SCHEMA))
@@ -138,12 +167,14 @@ def test_an_event_of_a_closed_batch_is_decided_and_added_to_its_receipt(spark, s
         (2, "E2", "B2", "P1", "D", "9", "0", "", ""),
     ]
     stragglers = [
-        (3, "E3", "B1", "P1", "U", "7", "0", "Mug", "2"),
-        (4, "E4", "B1", "P2", "I", "1", "0", "Cup", "3"),
+        (4, "E3", "B1", "P1", "U", "7", "0", "Mug", "2"),
+        (5, "E4", "B1", "P2", "I", "1", "0", "Cup", "3"),
     ]
-    later = [(5, "E5", "B3", "P3", "I", "1", "0", "Pan", "4")]
-    step = apply.apply_declared_batches(BatchPlan(("B1", "B2", "B3")))
-    _, ledger, receipts = read_tables(stream.play(step, [on_time, stragglers, later]))
+    later = [(3, "E5", "B3", "P3", "I", "1", "0", "Pan", "4")]
+    plan = BatchPlan(("B1", "B2", "B3"))
+    stream.play(apply.apply_declared_batches(plan), [on_time, later, stragglers])
+    closing.close_batches(stream.store, plan)
+    _, ledger, receipts = read_tables(stream.store.head())
     assert ("E3", "B1", "P1", "STALE", "E3", 9, 0, "E2") in bag(ledger)
     assert bag(receipts) == bag(
         [("B1", 3, 2, 1, 0, 2, 1, 1), ("B2", 1, 1, 0, 0, 1, 0, 1), ("B3", 1, 1, 0, 0, 3, 2, 1)]
@@ -169,19 +200,20 @@ def test_a_stream_of_another_table(spark, stream, monkeypatch, job):
     monkeypatch.setitem(SCHEMAS, "stock", schema)
     stream.table, plan = "stock", BatchPlan(("mon", "tue", "wed"))
     with stream.store.draft() as draft:
-        set_state(draft, empty_state(frame(spark, [], schema), spec))
+        set_state(draft, empty_state(frame(spark, [], schema), spec), spec)
     monday = [(1, "mon", "U", 7, "mug", 12, 20, 101), (2, "mon", "I", 7, "", 3, 20, 102)]
     tuesday = [
         (3, "tue", "U", 7, "mug", 15, 19, 100),
         (4, "tue", "U", 8, "mug", 99, 30, 101),
         (5, "tue", "D", 7, "", None, 21, 103),
     ]
-    head = stream.play(job(plan, spec, accept=lambda rows, _: rows), [monday, tuesday])
-    expected = [(7, "mug", 12, False, 20, 101), (7, "", None, True, 21, 103)]
-    assert bag(read_state(head, spec)) == bag(expected)
+    all_valid = apply.Screen(accept=lambda rows, _: rows, reject=lambda rows, _: rows.limit(0))
+    stream.play(job(plan, spec, all_valid), [monday, tuesday])
     if job is apply.apply_declared_batches:
-        apply.close_batches(stream.store, plan, spec)
+        closing.close_batches(stream.store, plan, spec)
         assert ("wed", 0, 0, 0, 0, 2, 1, 1) in bag(stream.store.head().table("receipts"))
+    expected = [(7, "mug", 12, False, 20, 101), (7, "", None, True, 21, 103)]
+    assert bag(read_state(stream.store.head(), spec)) == bag(expected)
 
 
 def test_the_command_line_sets_a_store_up_and_then_resumes(stream, odd_folder, odd_tables, log):
@@ -209,7 +241,7 @@ def test_folder_status_follows_the_files_as_they_land(spark, tmp_path):
     with stream.store.draft() as draft:
         readiness.announce(draft, manifest)
     triggers = [[(1, "a", b""), (4, "stray", b"")], [(2, "a", b"changed")], [(1, "b", b"any")]]
-    head = stream.play(readiness.track_landings(manifest), triggers)
+    head = stream.play(readiness.track_landings, triggers)
     assert (1, 2, 1, 1, 0, "WAITING") in bag(readiness.read_status(stream.store.version(2)))
     assert bag(readiness.read_status(head)) == bag(
         [
@@ -232,6 +264,6 @@ def test_a_file_that_lands_again_counts_once_and_blocks_if_it_changed(spark, tmp
         [(1, "a", b""), (2, "a", b"changed")],
         [(2, "a", b"changed again"), (2, "a", b"")],
     ]
-    head = stream.play(readiness.track_landings(manifest), triggers)
+    head = stream.play(readiness.track_landings, triggers)
     expected = [(1, 2, 1, 1, 0, "WAITING"), (2, 1, 1, 0, 1, "BLOCKED")]
     assert bag(readiness.read_status(head)) == bag(expected)
