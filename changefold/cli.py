@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from changefold.plans import stored
 from changefold.plans.compare import compare_deliveries
-from changefold.plans.delivery import deliver_folder, published_delivery
-from changefold.plans.gate import DeliveryRefused
+from changefold.plans.delivery import continue_delivery, deliver_folder, published_delivery
+from changefold.plans.gate import DeliveryRefused, InputCheck, refuse_faulty
 from changefold.plans.handovers import deliver_handovers
 from changefold.queries import (
     audits,
@@ -24,9 +25,14 @@ from changefold.queries import (
 from changefold.session import build_session
 from changefold.sources.folders import read_folders
 from changefold.sources.store import Store
+from changefold.sources.tables import read_table
 from changefold.sources.workspace import keep
+from changefold.spec import BatchPlan
+from changefold.streaming.closing import close_batches
 from changefold.streaming.jobs import STREAM_JOBS, start_job
 
+_DIFFERENCES_SHOWN = 50
+
 
 def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``changefold.queries`` by name."""
@@ -39,11 +45,12 @@ def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _deliver(arguments: argparse.Namespace) -> int:
-    try:
-        print(deliver_folder(build_session(), arguments.input, arguments.output))
-    except DeliveryRefused as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 1
+    print(deliver_folder(build_session(), arguments.input, arguments.output))
+    return 0
+
+
+def _continue(arguments: argparse.Namespace) -> int:
+    print(continue_delivery(build_session(), arguments.output, arguments.batch, arguments.log))
     return 0
 
 
@@ -59,10 +66,11 @@ def _current(arguments: argparse.Namespace) -> int:
 
 
 def _compare(arguments: argparse.Namespace) -> int:
-    reports = sorted(compare_deliveries(build_session(), *arguments.folders).collect())
-    for report, rows_before, rows_after, drift_rows in reports:
-        print(f"{report}: {rows_before} and {rows_after} rows, {drift_rows} on one side only")
-    return int(any(report.drift_rows for report in reports))
+    differences = keep(compare_deliveries(build_session(), arguments.expected, arguments.actual))
+    for row in differences.orderBy("report", "row_key").take(_DIFFERENCES_SHOWN):
+        print(*filter(None, row))
+    print(f"{(count := differences.count())} differences")
+    return int(count > 0)
 
 
 def _list(_: argparse.Namespace) -> int:
@@ -80,6 +88,8 @@ def _run(arguments: argparse.Namespace) -> int:
         result.show(truncate=40)
     elif not writes_itself:
         result.write.parquet(arguments.output)
+    if job is loading.delivery_gate:
+        refuse_faulty([InputCheck(*row[:3], ("a rule",)) for row in result.collect()])
     return 0
 
 
@@ -90,6 +100,29 @@ def _stream(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _store_and_plan(arguments: argparse.Namespace) -> tuple[Store, BatchPlan]:
+    """The store, and the declared batches up to the one that is asked for."""
+    spark = build_session()
+    plan = BatchPlan.from_table(read_table(spark, arguments.data, "batch_plan"))
+    through = plan.ids.index(arguments.through) + 1 if arguments.through else len(plan)
+    return Store(spark, arguments.store), plan[:through]
+
+
+def _close(arguments: argparse.Namespace) -> int:
+    close_batches(*_store_and_plan(arguments))
+    return 0
+
+
+def _apply(arguments: argparse.Namespace) -> int:
+    stored.replay_pending(*_store_and_plan(arguments))
+    return 0
+
+
+def _compact(arguments: argparse.Namespace) -> int:
+    stored.compact_state(Store(build_session(), arguments.store))
+    return 0
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
     parser = argparse.ArgumentParser(prog="changefold", description=__doc__)
@@ -100,6 +133,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     deliver.add_argument("--output", required=True, help="folder in which deliveries are published")
     deliver.set_defaults(command=_deliver)
 
+    more = commands.add_parser("continue", help="add a batch to the current delivery and republish")
+    more.add_argument("--output", required=True, help="folder in which deliveries are published")
+    more.add_argument("--batch", required=True, help="id of the new batch")
+    more.add_argument("--log", required=True, help="its change log: a CSV file or folder of parts")
+    more.set_defaults(command=_continue)
+
     many = commands.add_parser("deliver-many", help="publish every input folder that is accepted")
     many.add_argument("--input", required=True, help="folder that holds the input folders")
     many.add_argument("--output", required=True, help="folder in which deliveries are published")
@@ -109,8 +148,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     current.add_argument("--output", required=True, help="folder in which deliveries are published")
     current.set_defaults(command=_current)
 
-    compare = commands.add_parser("compare", help="compare the CSV reports of two deliveries")
-    compare.add_argument("folders", nargs=2, metavar="REPORTS")
+    compare = commands.add_parser("compare", help="list how two deliveries differ")
+    compare.add_argument("expected", help="folder of the approved reports")
+    compare.add_argument("actual", help="folder of the reports to hold against them")
     compare.set_defaults(command=_compare)
 
     commands.add_parser("list", help="describe the ready-made jobs").set_defaults(command=_list)
@@ -129,5 +169,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop when caught up")
     stream.set_defaults(command=_stream)
 
+    for name, command, purpose in (
+        ("close", _close, "close the open batches of a stopped stream"),
+        ("apply", _apply, "apply the loaded batches of a store that are not done yet"),
+    ):
+        batches = commands.add_parser(name, help=purpose)
+        batches.add_argument("--data", required=True, help="folder with the batch plan")
+        batches.add_argument("--store", required=True, help="folder of the tables")
+        batches.add_argument("--through", help="the last batch to take; without it, all")
+        batches.set_defaults(command=command)
+
+    compact = commands.add_parser("compact", help="rewrite a store's state as one row per key")
+    compact.add_argument("--store", required=True, help="folder of the tables")
+    compact.set_defaults(command=_compact)
+
     arguments = parser.parse_args(argv)
-    return arguments.command(arguments)
+    try:
+        return arguments.command(arguments)
+    except DeliveryRefused as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1

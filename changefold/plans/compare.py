@@ -1,32 +1,135 @@
 """Comparing two deliveries, such as a rerun with its first run or with approved reports."""
 
+from functools import partial
+from pathlib import PurePosixPath
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from changefold.frames import project, union
-from changefold.operators.diff import count_differences
+from changefold.frames import aggregate, project, union
+from changefold.functions.text import text_array
+from changefold.operators.dedup import LOAD_COLUMNS
 from changefold.plans import run
-from changefold.sources.reports import read_report
-from changefold.sources.tables import LEDGER_SCHEMA, RECEIPT_SCHEMA, STATE_SCHEMA
-
-_REPORT_SCHEMAS = {
-    run.STATE_REPORT: STATE_SCHEMA,
-    run.ACTIVE_REPORT: STATE_SCHEMA,
-    run.LEDGER_REPORT: LEDGER_SCHEMA,
-    run.RECEIPTS_REPORT: RECEIPT_SCHEMA,
-    run.LOAD_REPORT: """source_rows BIGINT, inserted_unique_events BIGINT,
-        duplicate_event_ids BIGINT, duplicate_identity STRING""",
+from changefold.session import together
+from changefold.sources.csv_records import read_records
+from changefold.sources.csv_splits import MalformedCsv
+from changefold.sources.filesystem import FileSystem
+from changefold.spec import CATALOG, RECEIPT_COUNTS
+
+_STATE_HEADER = [*CATALOG.key, *CATALOG.state_values]
+# Each CSV report's header, and SQL for the key on which its records are matched.
+_CSV_REPORTS = {
+    run.STATE_REPORT: (_STATE_HEADER, "product_id"),
+    run.ACTIVE_REPORT: (_STATE_HEADER, "product_id"),
+    run.LEDGER_REPORT: (CATALOG.ledger_columns, "event_id"),
+    run.RECEIPTS_REPORT: (["batch_id", *RECEIPT_COUNTS], "batch_id"),
+    run.LOAD_REPORT: (LOAD_COLUMNS, "''"),
 }
+_REPORTS = {name: PurePosixPath(name).stem for name in (*_CSV_REPORTS, run.SUMMARY_REPORT)}
+_DIFFERENCE = pa.schema(
+    dict.fromkeys(("report", "row_key", "problem", "differing_fields"), pa.string())
+)
 
 
-def compare_deliveries(spark: SparkSession, before: str, after: str) -> DataFrame:
-    """``count_differences`` for each CSV ``report`` in two folders of one catalog's reports.
+def compare_deliveries(spark: SparkSession, expected: str, actual: str) -> DataFrame:
+    """One row per difference between two folders of reports, so none if the deliveries match.
 
-    Rows are compared and not bytes, so it does not matter into which parts a report is divided, or
-    whether it is a single file.
+    The ``problem`` of a ``report`` and ``row_key`` is MISSING or UNEXPECTED if one side has it more
+    often, or CHANGED with the ``differing_fields``. A whole report or stray file on one side has an
+    empty key, and so has a report that is UNREADABLE or has another header. Fields are compared as
+    text, so line ends and the division into parts make no difference. Both folders are only read.
     """
+    wanted, found = (
+        {entry.name for entry in FileSystem(spark, folder).entries(folder)}
+        for folder in (expected, actual)
+    )
+
+    def compare(name: str) -> DataFrame:
+        paths = f"{expected}/{name}", f"{actual}/{name}"
+        try:
+            if name in _CSV_REPORTS:
+                differences = _csv_differences(spark, paths, *_CSV_REPORTS[name])
+            else:
+                differences = _summary_differences(spark, paths)
+        except MalformedCsv:
+            return _whole_files(spark, {name}, "UNREADABLE")
+        return project(differences, f"'{_REPORTS[name]}' AS report", "*")
+
+    return union(
+        *together(
+            spark,
+            lambda: _whole_files(spark, wanted - found - {run.GUIDE}, "MISSING"),
+            lambda: _whole_files(spark, found - wanted - {run.GUIDE}, "UNEXPECTED"),
+            *(partial(compare, name) for name in _REPORTS if name in wanted & found),
+        )
+    )
+
+
+def _whole_files(spark: SparkSession, names: set[str], problem: str) -> DataFrame:
+    rows = [{"report": _REPORTS.get(n, n), "row_key": "", "problem": problem} for n in names]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _DIFFERENCE))
+
+
+def _csv_differences(
+    spark: SparkSession, paths: tuple[str, str], header: list[str], key: str
+) -> DataFrame:
+    """Records that cannot be read gather under a null key."""
+    fields = sorted(header)
+    is_readable = f"header_matches AND intact AND width = {len(header)}"
+    sides = (
+        project(
+            read_records(spark, path, header, header),
+            row_key=f"IF({is_readable}, {key}, NULL)",
+            **{side: f"array({', '.join(fields)})"},
+        )
+        for side, path in zip(("old", "new"), paths)
+    )
+    extremes = {f"{f}_{side}": f"{f}({side})" for f in ("min", "max") for side in ("old", "new")}
+    matched = aggregate(union(*sides), ["row_key"], surplus="count(new) - count(old)", **extremes)
+    differs = "(name, at) -> min_old[at] <> min_new[at] OR max_old[at] <> max_new[at]"
+    problem = """CASE
+        WHEN row_key IS NULL THEN 'UNREADABLE'
+        WHEN surplus < 0 THEN 'MISSING'
+        WHEN surplus > 0 THEN 'UNEXPECTED'
+        WHEN min_old <> min_new OR max_old <> max_new THEN 'CHANGED'
+    END"""
+    return _as_differences(matched, problem, f"filter({text_array(fields)}, {differs})")
+
+
+def _summary_differences(spark: SparkSession, paths: tuple[str, str]) -> DataFrame:
+    """Every key counts, known or not. A file that is no JSON object gives a null name."""
+
+    def members(text: str) -> str:
+        return f"from_json({text}, 'MAP<STRING, STRING>', map('maxStringLen', '{2**31 - 1}'))"
+
+    def fields(side: str, path: str) -> DataFrame:
+        texts = spark.read.text(path, wholetext=True)
+        outer = project(texts, f"explode_outer({members('value')}) AS (name, text)")
+        inner = project(outer, "*", f"explode_outer({members('text')}) AS (member, value)")
+        name = "IF(member IS NULL, name, concat(name, '.', member))"
+        return project(inner, name=name, **{side: "array(IF(member IS NULL, text, value))"})
+
+    per_field = aggregate(
+        union(*map(fields, ("old", "new"), paths)),
+        ["name"],
+        olds="count(old)",
+        news="count(new)",
+        differs="count(old) <> count(new) OR max(old) <> max(new)",
+    )
+    whole = aggregate(
+        per_field,
+        [],
+        is_readable="bool_and(name IS NOT NULL) AND max(olds) = 1 AND max(news) = 1",
+        names="sort_array(collect_list(IF(differs, name, NULL)))",
+    )
+    problem = "IF(is_readable, IF(size(names) > 0, 'CHANGED', NULL), 'UNREADABLE')"
+    return _as_differences(project(whole, "*", row_key="''"), problem, "names")
 
-    def differences(name: str, schema: str) -> DataFrame:
-        old, new = (read_report(spark, f"{folder}/{name}", schema) for folder in (before, after))
-        return project(count_differences(old, new), f"'{name}' AS report", "*")
 
-    return union(*(differences(name, schema) for name, schema in _REPORT_SCHEMAS.items()))
+def _as_differences(rows: DataFrame, problem: str, names: str) -> DataFrame:
+    return project(
+        project(rows, "*", problem=problem).where("problem IS NOT NULL"),
+        "coalesce(row_key, '') AS row_key",
+        "problem",
+        differing_fields=f"IF(problem = 'CHANGED', array_join({names}, ';'), NULL)",
+    )

@@ -3,15 +3,21 @@
 The output folder is a ``Store`` whose latest commit names the current delivery. A delivery fails
 closed: after any failure the output names no delivery, so no reader takes an earlier one for
 current. Earlier deliveries stay on storage, and can still be found through earlier versions.
+
+A delivery keeps its tables in the same commit, so that later batches can carry on from it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from changefold.frames import aggregate, project
+from changefold.operators.dedup import count_load, counted_arrivals
 from changefold.operators.intake import BASELINE_COLUMNS, EVENT_COLUMNS, seed_state
 from changefold.operators.rules import Rules
+from changefold.plans import stored
 from changefold.plans.feed import Feed
 from changefold.plans.gate import (
     DeliveryRefused,
@@ -21,7 +27,7 @@ from changefold.plans.gate import (
     screen_baseline,
     screen_log,
 )
-from changefold.plans.run import Run, require_no_drift
+from changefold.plans.run import Run, repeat_drift, require_no_drift
 from changefold.session import together
 from changefold.sources.contract import (
     BASELINE_FILE,
@@ -31,11 +37,12 @@ from changefold.sources.contract import (
     Contract,
     read_contract,
 )
-from changefold.sources.csv_records import MalformedCsv, read_records
+from changefold.sources.csv_records import read_records
+from changefold.sources.csv_splits import MalformedCsv
 from changefold.sources.filesystem import FileSystem
-from changefold.sources.store import Store
+from changefold.sources.store import Draft, Store
 from changefold.sources.workspace import Workspace
-from changefold.spec import BatchPlan
+from changefold.spec import CATALOG, BatchPlan
 
 _RECORD_RULES: Rules = {"HEADERS": "header_matches", "RECORD_SHAPE": "intact"}
 
@@ -47,32 +54,68 @@ def published_delivery(spark: SparkSession, output_dir: str) -> str | None:
     return folder and f"{head.store.root}/{folder}"
 
 
+def reports_folder(draft: Draft) -> str:
+    """The folder for a draft's reports, which its commit makes the current delivery."""
+    draft.notes["delivery"] = f"{draft.folder.name}/reports"
+    return f"{draft.folder.path}/reports"
+
+
 @contextmanager
-def publishing(spark: SparkSession, output_dir: str) -> Iterator[str]:
-    """Yield a new folder for reports, and publish it at the end. On failure, publish nothing."""
+def publishing(spark: SparkSession, output_dir: str) -> Iterator[Draft]:
+    """Yield an empty draft, and commit it at the end. On failure, withdraw the last delivery."""
     draft = Store(spark, output_dir).draft()
+    draft.clear()
     try:
-        yield draft.folder.path
-        draft.notes = {"delivery": draft.folder.name}
+        yield draft
+        draft.commit()
     except BaseException as error:
-        draft.notes = {"delivery": None, "failure": str(error)}
         draft.folder.remove()
-        raise
-    finally:
+        draft.clear()
+        draft.notes.update(delivery=None, failure=str(error))
         draft.commit()
+        raise
+
+
+def _per_id(counts: DataFrame) -> DataFrame:
+    return aggregate(counts, ["event_id"], deliveries="sum(deliveries)")
+
+
+def _count_deliveries(draft: Draft, counted: DataFrame) -> None:
+    counts = project(counted, "event_id", "deliveries")
+    draft.append("delivery_counts", counts, bucket_by=["event_id"], shrink=_per_id)
 
 
 def _check_and_write(
-    baseline: Screened, log: Screened, plan: BatchPlan, contract_id: str, folder: str
+    draft: Draft,
+    baseline: Screened,
+    log: Screened,
+    plan: BatchPlan,
+    contract_id: str,
+    event_headers: Sequence[str] = EVENT_COLUMNS,
 ) -> list[InputCheck]:
-    spark = log.rows.sparkSession
+    spark = draft.spark
     checks = together(spark, baseline.check, log.check)
     refuse_faulty(checks)
     seed, deliveries = seed_state(baseline.rows), plan.number(log.rows.drop("bits"))
     with Workspace(spark) as workspace:
         run = Run.execute(seed, deliveries, plan.frame(spark), plan.last, workspace)
         require_no_drift(run.drift)
-        run.write_reports(folder, contract_id)
+        together(
+            spark,
+            lambda: run.write_reports(reports_folder(draft), contract_id),
+            lambda: _count_deliveries(draft, run.events),
+            lambda: stored.write_events(draft, run.events.drop("deliveries")),
+            lambda: stored.set_state(draft, run.tables.state),
+            lambda: stored.add_decisions(draft, run.tables.ledger),
+            lambda: stored.set_receipts(draft, run.tables.receipts),
+        )
+    draft.notes.update(
+        contract_id=contract_id,
+        event_headers=list(event_headers),
+        batch_order=list(plan.ids),
+        last_batch=plan.last,
+        base_rows=checks[0].source_rows,
+    )
     return checks
 
 
@@ -83,14 +126,14 @@ def deliver_feed(feed: Feed, output_dir: str) -> list[InputCheck]:
         DeliveryRefused: If an input is empty or has even one invalid row.
         DriftError: If repeating the last batch changes anything.
     """
-    with publishing(feed.spark, output_dir) as folder:
+    with publishing(feed.spark, output_dir) as draft:
         baseline, log = screen_baseline(feed.baseline, {}), screen_log(feed.log, feed.plan, {})
-        return _check_and_write(baseline, log, feed.plan, feed.contract_id, folder)
+        return _check_and_write(draft, baseline, log, feed.plan, feed.contract_id)
 
 
 def _input_paths(files: FileSystem, folder: str, output: str, prefix: str = "") -> Iterator[str]:
     """The relative paths of a folder's files. A CSV input that comes in parts counts as one."""
-    for name, is_folder in files.entries(folder):
+    for name, is_folder, _ in files.entries(folder):
         path = f"{folder}/{name}"
         if not is_folder or prefix + name in (BASELINE_FILE, EVENTS_FILE):
             yield prefix + name
@@ -104,9 +147,6 @@ def _accept_contract(spark: SparkSession, input_dir: str, output_dir: str) -> Co
     paths = sorted(_input_paths(files, input_dir, output_dir)) if files.exists(input_dir) else []
     if absent := {CONTRACT_FILE, BASELINE_FILE, EVENTS_FILE}.difference(paths):
         raise DeliveryRefused(f"the input folder lacks {sorted(absent)}")
-    for name in (BASELINE_FILE, EVENTS_FILE):
-        if files.has_subfolders(f"{input_dir}/{name}"):
-            raise DeliveryRefused(f"{name} has a subfolder, whose records would have no order")
     contract = read_contract(spark, f"{input_dir}/{CONTRACT_FILE}")
     if contract is None:
         raise DeliveryRefused(f"{CONTRACT_FILE} is not a usable contract")
@@ -123,6 +163,15 @@ def _accept_contract(spark: SparkSession, input_dir: str, output_dir: str) -> Co
     return contract
 
 
+def _read_input(
+    spark: SparkSession, path: str, header: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    try:
+        return read_records(spark, path, header, columns)
+    except MalformedCsv as error:
+        raise DeliveryRefused(f"in {path}, {error}") from error
+
+
 def deliver_folder(spark: SparkSession, input_dir: str, output_dir: str) -> str:
     """Deliver an input folder, which is only read, and return the folder of the published reports.
 
@@ -134,21 +183,66 @@ def deliver_folder(spark: SparkSession, input_dir: str, output_dir: str) -> str:
         DeliveryRefused: If the files, headers, position order or any record break the contract.
         DriftError: If repeating the last batch changes anything.
     """
-    with publishing(spark, output_dir) as folder, Workspace(spark) as workspace:
+    with publishing(spark, output_dir) as draft, Workspace(spark) as workspace:
         contract = _accept_contract(spark, input_dir, output_dir)
         plan = BatchPlan(tuple(contract.batch_order))
         inputs = (
             (f"{input_dir}/{BASELINE_FILE}", contract.base_headers, BASELINE_COLUMNS),
             (f"{input_dir}/{EVENTS_FILE}", contract.event_headers, EVENT_COLUMNS),
         )
-        try:
-            raw_baseline, raw_log = (read_records(spark, *csv, workspace) for csv in inputs)
-        except MalformedCsv as error:
-            raise DeliveryRefused(str(error)) from error
+        raw_baseline, raw_log = together(spark, *(partial(_read_input, spark, *i) for i in inputs))
         baseline = screen_baseline(raw_baseline, _RECORD_RULES)
         log = screen_log(raw_log, plan, _RECORD_RULES)
         # Parsed once and stored, so that the rows delivered are the very rows validated.
         baseline_rows, log_rows = workspace.keep_all(baseline.rows, log.rows)
         baseline, log = baseline._replace(rows=baseline_rows), log._replace(rows=log_rows)
-        _check_and_write(baseline, log, plan, contract.contract_id, folder)
-    return folder
+        _check_and_write(draft, baseline, log, plan, contract.contract_id, contract.event_headers)
+    return reports_folder(draft)
+
+
+def continue_delivery(spark: SparkSession, output_dir: str, batch_id: str, log_path: str) -> str:
+    """Apply one more batch to the current delivery's tables, and publish all reports anew.
+
+    The log is CSV with the contract's header. It may be without records, or also hold redeliveries
+    of earlier batches. The reports equal those of a single delivery of all logs in turn. After a
+    failure the current delivery and its tables stand, so a corrected log can follow.
+
+    Raises:
+        DeliveryRefused: If there is no delivery, the batch is not new, or the log has a fault.
+        DriftError: If repeating the new batch changes anything.
+    """
+    with Workspace(spark) as workspace, Store(spark, output_dir).draft() as draft:
+        notes, batch = draft.notes, BatchPlan((batch_id,))
+        if "batch_order" not in notes:
+            raise DeliveryRefused(f"{output_dir} has no current delivery of one catalog")
+        if batch_id in notes["batch_order"]:
+            raise DeliveryRefused(f"batch {batch_id!r} has been delivered already")
+        plan = BatchPlan((*notes["batch_order"], batch_id))
+        raw_log = _read_input(spark, log_path, notes["event_headers"], EVENT_COLUMNS)
+        log = screen_log(raw_log, plan, _RECORD_RULES)
+        log = log._replace(rows=workspace.keep(log.rows))
+        if (check := log.check()).invalid_rows:
+            refuse_faulty([check])
+
+        counted = workspace.keep(counted_arrivals(log.rows.drop("bits")))
+        unseen = draft.base.unseen("delivery_counts", counted.drop("deliveries"), ["event_id"])
+        events, _ = together(
+            spark,
+            lambda: stored.write_events(draft, unseen),
+            lambda: _count_deliveries(draft, counted),
+        )
+        if stray := events.where(f"NOT {batch.declares}").first():
+            raise DeliveryRefused(f"new event {stray.event_id!r} names a batch that has closed")
+        stored.advance(draft, events, batch)
+
+        tables = stored.read_tables(draft.preview())
+        counts = _per_id(draft.preview().table("delivery_counts"))
+        load_receipt, drift = workspace.keep_all(
+            count_load(counts), repeat_drift(tables, events, batch_id, workspace)
+        )
+        require_no_drift(drift)
+        base_rows = project(spark.range(0, 1, 1, 1), base_rows=f"{notes['base_rows']}L")
+        run = Run(CATALOG, base_rows, events, tables, load_receipt, drift)
+        run.write_reports(reports_folder(draft), notes["contract_id"])
+        notes["batch_order"] = list(plan.ids)
+    return reports_folder(draft)

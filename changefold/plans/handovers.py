@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from changefold.frames import project
+from changefold.operators.constraints import run_violations
 from changefold.operators.handover import ACCEPTED, folder_contracts, folder_records, gate_verdicts
 from changefold.operators.intake import seed_state, type_baseline, type_deliveries
-from changefold.plans.delivery import publishing
+from changefold.plans.delivery import publishing, reports_folder
 from changefold.plans.run import Run, require_no_drift
 from changefold.session import together
 from changefold.sources.contract import BASELINE_FILE, EVENTS_FILE
@@ -44,13 +45,15 @@ def deliver_handovers(files: DataFrame, output_dir: str) -> str:
     together. A refused folder is in none of them, only in a further report of the verdicts.
     """
     spark = files.sparkSession
-    with publishing(spark, output_dir) as folder, Workspace(spark) as workspace:
+    with Workspace(spark) as workspace, publishing(spark, output_dir) as draft:
+        folder = reports_folder(draft)
         contracts = workspace.keep(folder_contracts(files))
         judged = gate_verdicts(files, contracts)
         verdicts = workspace.keep(judged.join(contracts, "handover_id", "left"))
         accepted = verdicts.where(f"verdict = '{ACCEPTED}'")
         run = _run_accepted(files, accepted, workspace)
         require_no_drift(run.drift)
+        draft.forbid(run_violations(run.events, run.tables, HANDOVERS))
         together(
             spark,
             lambda: run.write_reports(folder, project(accepted, "handover_id", "contract_id")),

@@ -6,15 +6,23 @@ from pathlib import Path
 
 import pytest
 
-from changefold import cli
+from changefold import CATALOG, cli
 from changefold.operators import dedup
 from changefold.plans import run
-from changefold.plans.delivery import deliver_folder, published_delivery, publishing
+from changefold.plans.compare import compare_deliveries
+from changefold.plans.delivery import (
+    continue_delivery,
+    deliver_folder,
+    published_delivery,
+    publishing,
+    reports_folder,
+)
 from changefold.plans.gate import DeliveryRefused
 from changefold.queries.loading import delivery_gate, load_receipt
 from changefold.queries.replay import run_summary
+from changefold.sources.store import Store
 from tests import model, odd_data, sample
-from tests.support import bag
+from tests.support import bag, frame, physical_plan
 
 BASE, LOG = sample.BASELINE, sample.LOG
 
@@ -49,7 +57,9 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
         reports = Path(deliver_folder(spark, input_dir, str(tmp_path / "out")))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
-    assert {path.name for path in reports.iterdir()} == {*sample.REPORTS, "cdc_summary.json"}
+    names = {*sample.REPORTS, "cdc_summary.json"}
+    assert {path.name for path in reports.iterdir()} == {*names, "README.md"}
+    assert all(name in (reports / "README.md").read_text() for name in names)
     assert {name: report_text(reports / name) for name in sample.REPORTS} == sample.REPORTS
     (summary,) = (reports / "cdc_summary.json").glob("part-*")
     assert json.loads(summary.read_text()) == {
@@ -67,13 +77,15 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
         "repeat_zero_drift": True,
     }
     assert published_delivery(spark, str(tmp_path / "out")) == str(reports)
+    last_commit = json.loads(max(tmp_path.glob("out/_commits/*.json")).read_text())
+    assert tmp_path / "out" / last_commit["notes"]["delivery"] == reports
     assert files_under(tmp_path / "in") == sample.files()
 
 
 def test_a_new_delivery_replaces_the_earlier_and_a_refusal_leaves_none(spark, tmp_path, capsys):
     output = str(tmp_path / "repriced" / "inside the input")
-    with publishing(spark, output) as earlier:
-        sample.write_files(Path(earlier), {"report": b"earlier"})
+    with publishing(spark, output) as draft:
+        earlier = sample.write_files(Path(reports_folder(draft)), {"report": b"earlier"})
 
     repriced = sample.files(log=LOG.replace("Kettle,13.00", "Kettle,14.00"), stale_rule="anything")
     arguments = ["deliver", "--output", output, "--input"]
@@ -83,9 +95,8 @@ def test_a_new_delivery_replaces_the_earlier_and_a_refusal_leaves_none(spark, tm
     assert report_text(f"{current}/catalog_state.csv") == sample.STATE.replace("13.00", "14.00")
 
     approved = sample.write_files(tmp_path / "approved", sample.report_files())
-    assert cli.main(["compare", current, current]) == 0
     assert cli.main(["compare", approved, current]) == 1
-    assert "catalog_state.csv: 8 and 8 rows, 2 on one side only" in capsys.readouterr().out
+    assert "catalog_state P100 CHANGED price" in capsys.readouterr().out
 
     incomplete = sample.files(position_order=["source_lsn", "event_seq"])
     assert cli.main([*arguments, sample.write_files(tmp_path / "incomplete", incomplete)]) == 1
@@ -105,6 +116,10 @@ FAULTS = {
     "stray hidden file": ({**sample.files(), "old/.tmp": b""}, "old/.tmp"),
     "no events file": ({"cdc_contract.json": b"{}", "base_catalog.csv": b""}, "lacks"),
     "parts in a subfolder": (in_parts("part-1.csv", "late/part-2.csv"), "subfolder"),
+    "underscored part": (in_parts("part-1.csv", "_part-2.csv"), "_part-2.csv is hidden"),
+    "dotted part": (in_parts("part-1.csv", ".part-2.csv"), ".part-2.csv is hidden"),
+    "part in transit": (in_parts("part-1.csv", "part-2.csv._COPYING_"), "being copied"),
+    "empty part": ({**in_parts("part-1.csv"), "cdc_events.csv/part-2.csv": b""}, "2.csv is empty"),
     "empty contract": ({**sample.files(), "cdc_contract.json": b""}, "usable"),
     "cut-off contract": ({**sample.files(), "cdc_contract.json": b'{"contract_id"'}, "usable"),
     "column not declared": (sample.files(base_headers=["product_id", "name"]), "must name"),
@@ -175,11 +190,106 @@ def test_a_load_without_redeliveries_lists_no_ids(spark, tmp_path):
     assert report_text(tmp_path / "out/raw_load_receipt.csv").endswith("\n1,1,0,\n")
 
 
-def test_too_many_ids_for_one_field_become_a_report(spark, tmp_path, sample_tables, monkeypatch):
-    monkeypatch.setattr(dedup, "MAX_IDENTITY_BYTES", 5)
-    output = tmp_path / "out"
-    assert bag(load_receipt(spark, sample_tables, str(output))) == bag([(18, 15, 3, None)])
-    assert report_text(output / "redelivered_ids.csv") == "event_id,deliveries\nE02,3\nE03,2\n"
+def test_each_scope_lists_all_its_ids_which_are_sorted_in_ranges(spark):
+    counts = [(1, f"E{number}", 2) for number in range(3000)] + [(2, "E1", 3), (3, "E1", 1)]
+    table = frame(spark, counts, "folder INT, event_id STRING, deliveries BIGINT")
+    receipts = dedup.count_load(table, CATALOG.within("folder"))
+    listed = ";".join(sorted(f"E{number}" for number in range(3000)))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        assert "rangepartitioning" in physical_plan(receipts)
+        expected = [(1, 6000, 3000, 3000, listed), (2, 3, 1, 2, "E1"), (3, 1, 1, 0, "")]
+        assert bag(receipts) == bag(expected)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_more_ids_than_a_value_holds_fail_the_job(spark, sample_tables, monkeypatch):
+    monkeypatch.setattr(dedup, "LARGEST_VALUE_BYTES", 5)
+    with pytest.raises(Exception, match="too many for one value"):
+        load_receipt(spark, sample_tables)
+
+
+def test_ten_thousand_and_one_batches(spark, tmp_path):
+    order = ["B1", *(f"idle {number}" for number in range(9998)), "B2", "B3"]
+    input_dir = sample.write_files(tmp_path / "in", sample.files(batch_order=order))
+    reports = deliver_folder(spark, input_dir, str(tmp_path / "out"))
+    receipts = report_text(f"{reports}/batch_receipts.csv")
+    assert receipts.startswith(sample.RECEIPTS) and receipts.count(",0,0,0,0,7,5,2\n") == 9998
+
+
+def test_a_refusal_at_the_gate_fails_the_command_and_spares_other_files(
+    spark, tmp_path, odd_folder, capsys
+):
+    (tmp_path / "notes.txt").write_text("kept")
+    assert cli.main(["run", "delivery_gate", "--data", odd_folder, "--output", str(tmp_path)]) == 1
+    assert "rows of cdc_events" in capsys.readouterr().err
+    assert {path.name for path in tmp_path.iterdir()} == {"_commits", "notes.txt"}
+
+
+def test_a_delivery_carries_on_to_the_reports_of_a_single_pass(spark, tmp_path):
+    header, *records = LOG.splitlines(keepends=True)
+    first, second = header + "".join(records[:12]), header + "".join(records[12:])
+    input_files, output = sample.files(log=first, batch_order=["B1", "B2"]), str(tmp_path / "out")
+    deliver_folder(spark, sample.write_files(tmp_path / "in", input_files), output)
+
+    log, kept = tmp_path / "next.csv", Store(spark, output).head().tables
+    for batch, text, reason in (
+        ("B2", second, "delivered already"),
+        ("B3", second.replace("Sample,0", "Sample,-1"), "PRICE"),
+        ("B3", second.replace("E14,B3", "E14,B2"), "has closed"),
+    ):
+        log.write_text(text)
+        with pytest.raises(DeliveryRefused, match=reason):
+            continue_delivery(spark, output, batch, str(log))
+        assert Store(spark, output).head().tables == kept
+
+    log.write_text(second)
+    assert cli.main(["continue", "--output", output, "--batch", "B3", "--log", str(log)]) == 0
+    reports = Path(published_delivery(spark, output))
+    assert {name: report_text(reports / name) for name in sample.REPORTS} == sample.REPORTS
+    summary = spark.read.json(str(reports / "cdc_summary.json")).first()
+    assert (summary.base_rows, summary.source_rows, summary.repeat_zero_drift) == (5, 18, True)
+
+
+def test_deliveries_match_however_they_are_laid_out(spark, tmp_path, capsys):
+    summary = {"base_rows": 5, "decisions": {"APPLY": 8}}
+    expected = {**sample.report_files(), "cdc_summary.json": json.dumps(summary, indent=1).encode()}
+    actual = {"cdc_summary.json/part-0.json": json.dumps(summary).encode()}
+    for name, text in sample.REPORTS.items():
+        header, first, *rest = text.replace("\n", "\r\n").encode().splitlines(keepends=True)
+        actual |= {f"{name}/part-0": header + first, f"{name}/part-1": header + b"".join(rest)}
+    folders = map(sample.write_files, (tmp_path / "a", tmp_path / "b"), (expected, actual))
+    assert cli.main(["compare", *folders]) == 0
+    assert capsys.readouterr().out == "0 differences\n"
+
+
+def test_every_kind_of_difference_between_deliveries(spark, tmp_path):
+    # The damage is made up for the test.
+    expected = {**sample.report_files(), "cdc_summary.json": b'{"a": 1, "decisions": {"APPLY": 8}}'}
+    state = sample.STATE.replace("Kettle,13.00", "kettle,").replace("P500,", "P501,")
+    actual = {
+        "catalog_state.csv": state.encode(),
+        "decision_ledger.csv": (sample.LEDGER + "E06,B1,P600,APPLY,E06,,,\n").encode(),
+        "batch_receipts.csv": sample.RECEIPTS.replace("stale", "Stale").encode(),
+        "raw_load_receipt.csv": sample.LOAD_RECEIPT.replace("E02", '"E02').encode(),
+        "cdc_summary.json": b'{"a": 1, "b": null, "decisions": {"APPLY": 7}}',
+        ".old": b"",
+    }
+    folders = map(sample.write_files, (tmp_path / "a", tmp_path / "b"), (expected, actual))
+    assert bag(compare_deliveries(spark, *folders)) == bag(
+        [
+            ("catalog_state", "P100", "CHANGED", "name;price"),
+            ("catalog_state", "P500", "MISSING", None),
+            ("catalog_state", "P501", "UNEXPECTED", None),
+            ("active_catalog", "", "MISSING", None),
+            ("decision_ledger", "E06", "UNEXPECTED", None),
+            ("batch_receipts", "", "UNREADABLE", None),
+            ("raw_load_receipt", "", "UNREADABLE", None),
+            ("cdc_summary", "", "CHANGED", "b;decisions.APPLY"),
+            (".old", "", "UNEXPECTED", None),
+        ]
+    )
 
 
 def test_the_command_line_lists_and_runs_jobs(spark, tmp_path, sample_tables, capsys):
