@@ -22,7 +22,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changefold.frames import union
+from changefold.frames import project, union
 from changefold.sources.buckets import read_buckets, write_buckets
 from changefold.sources.filesystem import FileSystem, OwnFolder
 from changefold.sources.tables import write_table
@@ -115,8 +115,10 @@ class Version:
         """The ``rows``, unique by ``key``, whose key is not in a table that is bucketed by it."""
         if name not in self.tables:
             return rows
-        absent = self._in_buckets(name, rows, key).join(self.table(name), list(key), "left_anti")
-        return absent.select(*rows.columns)
+        # Spark would push an anti join down to before the rows are deduplicated and put in buckets.
+        known = project(self.table(name), *key, _is_known="true")
+        marked = self._in_buckets(name, rows, key).join(known, list(key), "left")
+        return marked.where("_is_known IS NULL").select(*rows.columns)
 
     def _in_buckets(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Of two sides that are both divided by key, Spark shuffles the one with fewer parts."""

@@ -58,7 +58,7 @@ def test_the_six_reports_are_the_hand_worked_ones_at_any_parallelism(spark, tmp_
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", 8)
     names = {*sample.REPORTS, "cdc_summary.json"}
-    assert {path.name for path in reports.iterdir()} == {*names, "README.md"}
+    assert {at.name for at in reports.iterdir() if at.suffix != ".crc"} == {*names, "README.md"}
     assert all(name in (reports / "README.md").read_text() for name in names)
     assert {name: report_text(reports / name) for name in sample.REPORTS} == sample.REPORTS
     (summary,) = (reports / "cdc_summary.json").glob("part-*")

@@ -92,8 +92,8 @@ def test_a_broken_constraint_aborts_the_commit(spark, tmp_path, constraint, rows
     assert not any(tmp_path.iterdir())
 
 
-def test_runs_that_are_offered_again_leave_the_store_as_it_was(spark, odd_folder, tmp_path):
-    runs, store = StoredRuns.read(spark, odd_folder), Store(spark, str(tmp_path))
+def test_runs_that_are_offered_again_leave_the_store_as_it_was(spark, small_data, tmp_path):
+    runs, store = StoredRuns.read(spark, small_data), Store(spark, str(tmp_path))
     refusals = commit_runs(store, runs.events, runs.tables, runs.plan, runs.spec)
     sound = bag(runs.tables.ledger.join(refusals, "run_id", "left_anti"))
     commit_runs(store, runs.events, runs.tables, runs.plan, runs.spec)
