@@ -66,4 +66,4 @@ class Feed:
     @cached_property
     def state(self) -> DataFrame:
         """The state after all batches."""
-        return merge_state(self.seed, self.events)
+        return merge_state(self.seed, first_arrivals(self.deliveries))

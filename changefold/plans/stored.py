@@ -12,7 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import project, union
 from changefold.functions.versions import event_version, state_fields
 from changefold.operators import constraints
 from changefold.operators.decide import as_ledger, decide_events
@@ -73,8 +73,9 @@ def pending_batches(version: Version, plan: BatchPlan) -> BatchPlan:
     receipts = version.find("receipts")
     if receipts is None:
         return plan
-    (done,) = aggregate(plan.number(receipts), [], done="coalesce(max(batch_ord), 0)").first()
-    return plan[done:]
+    receipted = {row.batch_id for row in receipts.select("batch_id").collect()}
+    places = (place for place, batch_id in enumerate(plan.ids, 1) if batch_id in receipted)
+    return plan[max(places, default=0) :]
 
 
 def stored_positions(version: Version, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:

@@ -33,6 +33,7 @@ MERGE_FAN_IN = 16
 # A table has a bucket for each core or for this many bytes, and is rewritten when it needs twice as
 # many as it has.
 BUCKET_BYTES = 256 * 2**20
+_SPARK_MAX_BUCKETS = 100_000
 _VIOLATIONS_SHOWN = 10
 
 
@@ -164,6 +165,7 @@ class Draft:
             table = self._tables.get(name, {"buckets": 0, "folders": []})
             size = sum(folder["bytes"] for folder in table["folders"])
             needed = max(self.spark.sparkContext.defaultParallelism, size // BUCKET_BYTES)
+            needed = min(needed, _SPARK_MAX_BUCKETS)
             buckets = needed if needed >= 2 * table["buckets"] else table["buckets"]
         return {"partition_by": partition_by, "bucket_by": list(bucket_by), "buckets": buckets}
 
