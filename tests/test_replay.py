@@ -203,7 +203,6 @@ def test_a_spec_that_cannot_work_is_rejected(settings_of_table):
         TableSpec(**settings_of_table)
 
 
-def test_a_plan_too_large_to_hold_is_rejected_rather_than_cut(spark):
-    batches = spark.range(20_000).selectExpr("string(id) AS batch_id", "int(id) AS batch_ord")
-    with pytest.raises(ValueError, match="at most"):
-        BatchPlan.from_table(batches)
+def test_a_long_plan_is_read_whole(spark):
+    batches = spark.range(20_000).selectExpr("string(id) AS batch_id", "int(-id) AS batch_ord")
+    assert BatchPlan.from_table(batches).ids == tuple(map(str, reversed(range(20_000))))
