@@ -1,4 +1,4 @@
-"""Column expressions that several text operators share."""
+"""Column expressions and small steps that several text operators share."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -29,6 +30,16 @@ def keyed(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), row_key(), *columns)
 
 
+def without_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key``, of a fixed width, is not in a stored table.
+
+    The keys are counted, and broadcast if they are few, which spares the rows a shuffle.
+    """
+    keys = stored.select(key)
+    is_few = keys.count() <= MAX_BROADCAST_KEYS
+    return rows.join(F.broadcast(keys) if is_few else keys, key, "left_anti")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for all its uses in ``body``, which Spark does not do in lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

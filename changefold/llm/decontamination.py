@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project, union
-from changefold.llm.columns import keyed, let, row_key, slices, text_or_empty
+from changefold.llm.columns import keyed, let, row_key, slices, text_or_empty, without_keys
 from changefold.sources.workspace import Workspace, keep
 
 SEEDS_PER_PASS = 4_000_000
@@ -131,7 +131,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that overlap no item, with all their columns, repeated as often as they came."""
     overlaps = find_overlaps(docs, benchmark, seeds)
-    return keyed(docs).join(overlaps, "row_key", "left_anti").select("doc.*")
+    return without_keys(keyed(docs), overlaps, "row_key").select("doc.*")
 
 
 def _tokens() -> Column:

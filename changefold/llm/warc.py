@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from changefold.frames import aggregate, project, union
+from changefold.llm.columns import without_keys
 from changefold.llm.warc_format import labelled_digest, read_chunks, write_record
 from changefold.sources.filesystem import FileSystem
 from changefold.sources.workspace import Workspace, keep
@@ -82,7 +83,7 @@ def write_archives(
         )
         copied = heads.join(workspace.keep(groups.where("copies > 1").drop("copies")), "sha1")
         revisits = workspace.keep(copied.where("record_id != original.record_id"))
-        responses = records.join(revisits, "record_id", "left_anti")
+        responses = without_keys(records, revisits, "record_id")
         return keep(union(responses, revisits).mapInArrow(write, _FILE_SCHEMA))
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from changefold.llm import columns
 from changefold.llm.decontamination import (
     SpacedSeeds,
     contamination_report,
@@ -55,7 +56,9 @@ def test_masks_that_can_miss_an_overlap_are_refused():
         SpacedSeeds(masks=("111111",))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("max_broadcast_keys", [0, 1000])
+def test_odd_rows(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(columns, "MAX_BROADCAST_KEYS", max_broadcast_keys)
     item = prose(1, 20)
     benchmark = with_clashes(spark, [(8, item), (7, item), (7, item), (None, None), (9, "")], ITEMS)
     respelt = item.upper().replace(" ", ",\n")
