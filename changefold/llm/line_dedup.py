@@ -1,15 +1,16 @@
 """Remove the lines that a site repeats on many of its pages, such as menus and notices.
 
 Frequency is relative to the site, so a line that is furniture on one host stays where another host
-quotes it. Lines are counted as 64-bit hashes, and a text moves at most once, to meet the numbers of
-the lines it loses.
+quotes it. Lines are counted as 64-bit hashes. A site's boilerplate cannot be more than the lines of
+its average page divided by the ratio, however many pages it has, so it is kept as one row per site.
+Spark broadcasts those rows while they are small, and else splits large sites in a shuffled join.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project
-from changefold.llm.columns import WHITE_SPACE, keyed, let
+from changefold.llm.columns import WHITE_SPACE, let
 from changefold.sources.workspace import keep
 
 MAX_RATIO = 0.02
@@ -34,27 +35,25 @@ def remove_boilerplate(
     or empty text has no lines and stays as it is. A page that loses all its lines is left empty.
     Texts are read whole, and no rows give no rows.
     """
-    pages = keyed(docs, F.struct(host.alias("host")).alias("site"))
+    pages = docs.select(F.struct("*").alias("doc"), F.struct(host.alias("host")).alias("site"))
     text = F.col("doc.text")
     lines = F.when(text != "", F.split(text, "\n")).otherwise(F.array())
-    hashed = keep(pages.select("site", "row_key", F.transform(lines, _line_hash).alias("lines")))
+    hashed = pages.select("site", F.transform(lines, _line_hash).alias("lines"))
 
-    numbered = hashed.select("site", "row_key", F.posexplode("lines").alias("line_no", "line"))
-    boilerplate = _boilerplate(hashed, max_ratio, min_pages)
-    doomed = numbered.join(boilerplate, ["site", "line"], "left_semi")
-    losses = aggregate(doomed, ["site", "row_key"], dropped="collect_set(line_no)")
+    def outcome(before: Column, after: Column) -> Column:
+        n_dropped = F.size(before) - F.size(after)
+        return F.struct(
+            F.when(n_dropped > 0, F.array_join(after, "\n")).otherwise(text).alias("text"),
+            F.size(before).cast("long").alias("n_lines"),
+            n_dropped.cast("long").alias("n_dropped"),
+        )
 
-    def without_dropped(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
-        return F.array_join(F.transform(kept, lambda line_no: all_lines[line_no]), "\n")
+    def cleaned(before: Column) -> Column:
+        kept = F.filter(before, lambda line: ~_is_among(_line_hash(line), F.col("boilerplate")))
+        return let(kept, lambda after: outcome(before, after))
 
-    cleaned = F.when(F.isnull("dropped"), text).otherwise(let(lines, without_dropped))
-    return pages.join(keep(losses), ["site", "row_key"], "left").select(
-        "doc",
-        cleaned.alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-    )
+    judged = pages.join(keep(_boilerplate(hashed, max_ratio, min_pages)), "site", "left")
+    return judged.select("doc", F.inline(F.transform(F.array(lines), cleaned)))
 
 
 def strip_boilerplate(
@@ -70,11 +69,25 @@ def _line_hash(line: Column) -> Column:
     return let(content, lambda bound: F.when(bound != "", F.xxhash64(bound)))
 
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """A binary search, which is false if either is null."""
+
+    def search(wanted: Column) -> Column:
+        def narrow(low: Column, bit: Column) -> Column:
+            middle = low + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(ascending, middle) <= wanted, middle).otherwise(low)
+
+        bits = F.sequence(F.log2(F.array_size(ascending)).cast("int"), F.lit(0), F.lit(-1))
+        return F.get(ascending, F.aggregate(bits, F.lit(0), narrow)) == wanted
+
+    return F.coalesce(let(value, search), F.lit(False))
+
+
 def _boilerplate(hashed: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The (site, line) pairs to drop. Counts are stored first, so Spark can split hot join keys."""
+    """Each site's hashes of lines to drop, in ascending order."""
     held = project(hashed, "site", line="explode(array_distinct(array_compact(lines)))")
     repeated = aggregate(held, ["site", "line"], pages="count(*)").where(f"pages >= {min_pages}")
+    # Spark splits a large site in a join only if the other side is no aggregation, but a table.
     totals = keep(aggregate(hashed, ["site"], site_pages="count(*)"))
-    shares = repeated.join(totals, "site")
-    is_boilerplate = F.col("pages") / F.col("site_pages") > max_ratio
-    return keep(shares.where(is_boilerplate).select("site", "line"))
+    frequent = repeated.join(totals, "site").where(F.col("pages") / F.col("site_pages") > max_ratio)
+    return aggregate(frequent, ["site"], boilerplate="sort_array(collect_list(line))")

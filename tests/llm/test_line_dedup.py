@@ -48,5 +48,12 @@ def test_odd_rows(spark):
     )
 
 
+def test_a_site_with_thousands_of_boilerplate_lines(spark):
+    menu = "".join(f"entry {number}\n" for number in range(4096))
+    rows = [(number, f"{menu}page {number}", "site") for number in range(5)]
+    cleaned = strip_boilerplate(with_clashes(spark, rows, SCHEMA), F.col("url"))
+    assert bag(own_columns(cleaned, 3)) == bag((n, f"page {n}", "site") for n in range(5))
+
+
 def test_no_rows(spark):
     assert own_columns(strip_boilerplate(with_clashes(spark, [], SCHEMA), F.col("url")), 3) == []
