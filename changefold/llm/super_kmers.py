@@ -5,7 +5,7 @@ bit set, so two windows are equal exactly if their bytes are, and nothing is eve
 """
 
 from binascii import b2a_base64
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 SUPER_KMER_SCHEMA = "bucket INT, doc_id LONG, start INT, packed BINARY"
 FINDING_SCHEMA = "doc_id LONG, start INT, end INT, window BINARY"
 
-_STEP_WORDS = 200_000
+_STEP_WORDS = 20_000
 _MAX_WINDOWS = 64
 _LAST_BYTE = 0x80
 _SPELLED_OUT = b"\xff"
@@ -46,7 +46,8 @@ class _Words:
     """Packed strings laid end to end, addressed by the number of a word."""
 
     def __init__(self, packed: list[bytes]):
-        self._bytes = np.frombuffer(b"".join(packed), np.uint8)
+        self._joined = b"".join(packed)
+        self._bytes = np.frombuffer(self._joined, np.uint8)
         self._edges = np.append(0, np.flatnonzero(self._bytes >= _LAST_BYTE) + 1)
         self._firsts = np.searchsorted(self._edges, np.cumsum([0, *map(len, packed)]))
 
@@ -58,21 +59,15 @@ class _Words:
         return string, place, self._firsts[string] + place
 
     def hashes(self, length: int) -> np.ndarray:
-        """A rolling hash of the ``length`` words from each word on."""
-        size = len(self._bytes)
-        powers = np.cumprod(np.full(size, _ODD_MULTIPLIER, np.uint64))
-        inverses = np.cumprod(np.full(size, pow(_ODD_MULTIPLIER, -1, 2**64), np.uint64))
-        sums = np.append(np.uint64(0), np.cumsum(powers * self._bytes + powers))
-        starts, ends = self._edges[:-length], self._edges[length:]
-        return _scramble((sums[ends] - sums[starts]) * inverses[starts])
+        """A hash of the ``length`` words from each word on, from up to eight bytes of each."""
+        at_each_byte = np.ndarray(len(self._bytes), ">u8", self._joined + bytes(7), strides=1)
+        surplus_bits = 64 - 8 * np.minimum(np.diff(self._edges), 8).view(np.uint64)
+        leads = at_each_byte[self._edges[:-1]] >> surplus_bits
+        return _sliding(_scramble(leads), length, _chained)
 
     def strings(self, firsts: np.ndarray, lengths: np.ndarray | int) -> pa.Array:
-        starts = self._edges[firsts]
-        sizes = self._edges[firsts + lengths] - starts
-        data = self._bytes[np.repeat(starts, sizes) + _count_up(sizes)]
-        offsets = np.append(0, np.cumsum(sizes))
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-        return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+        spans = zip(self._edges[firsts].tolist(), self._edges[firsts + lengths].tolist())
+        return pa.array([self._joined[start:end] for start, end in spans], pa.binary())
 
 
 class Cutter(NamedTuple):
@@ -108,7 +103,7 @@ class Cutter(NamedTuple):
         words = _Words(packed)
         string, place, first = words.windows(self.window_words)
         choices = self.window_words - self.minimiser_words + 1
-        minimiser = _sliding_minimum(words.hashes(self.minimiser_words), choices)[first]
+        minimiser = _sliding(words.hashes(self.minimiser_words), choices, np.minimum)[first]
         heads = np.flatnonzero((place == 0) | _differs_from_previous(minimiser))
         heads = np.flatnonzero(_count_up(np.diff(heads, append=len(first))) % _MAX_WINDOWS == 0)
         lengths = np.diff(heads, append=len(first)) + self.window_words - 1
@@ -170,9 +165,11 @@ def _repeats(
 
     A sort by hash sets aside the windows that are surely alone. The rest are sorted by their bytes.
     """
-    hashes = words.hashes(length)[first]
-    _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    suspects = np.flatnonzero(counts[kind] > 1)
+    bits = len(first).bit_length()
+    numbers = np.arange(len(first), dtype=np.uint64)
+    tagged = np.sort(words.hashes(length)[first] >> bits << bits | numbers)
+    is_new = _differs_from_previous(tagged >> bits)
+    suspects = (tagged[~(is_new & np.append(is_new[1:], True))] % 2**bits).view(np.int64)
     is_repeat = np.zeros(len(first), bool)
     if len(suspects):
         rank = pc.rank(words.strings(first[suspects], length), tiebreaker="dense").to_numpy()
@@ -199,10 +196,15 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
     return np.append(True, values[1:] != values[:-1])
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def _chained(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return ((left ^ left >> 29) + right) * np.uint64(_ODD_MULTIPLIER)
+
+
+def _sliding(values: np.ndarray, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
+    """Combine each ``width`` consecutive values, doubling the stretch covered at every step."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
+        values = combine(values[:-step], values[step:])
         covered += step
     return values
