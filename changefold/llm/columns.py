@@ -22,7 +22,9 @@ def single_spaced(text: Column) -> Column:
 
 def row_key() -> Column:
     """Tells documents apart even where ids are null or repeat. Only repeated rows share a key."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("row_key")
+    # This is the type that a stored key has. With any other, a join would cast it and shuffle anew.
+    stored_type = "STRUCT<doc_id: BIGINT, text_hash: BIGINT>"
+    return F.struct("doc_id", F.xxhash64("text")).cast(stored_type).alias("row_key")
 
 
 def keyed(docs: DataFrame, *columns: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from changefold.llm.golay import fuzzy_keys, nearby_indices
 from changefold.llm.simhash import drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from changefold.sources.workspace import Workspace
 from tests.llm.corpus import WORD, least_linked, own_columns, prose, with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan
 
 
 def distance(a, b):
@@ -82,3 +82,13 @@ def test_odd_rows(spark):
         zip([doc_id for doc_id, _ in rows], [4, 4, 4, None, None, 7, 7, 2, 2, 2])
     )
     assert bag(own_columns(drop_near_duplicates(docs))) == bag(rows[n] for n in (1, 3, 4, 5, 8))
+
+
+def test_dropping_shuffles_the_texts_once(spark):
+    kept = drop_near_duplicates(with_clashes(spark, [(1, "a"), (2, "a")]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        below_join = physical_plan(kept).partition("SortMergeJoin")[2]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert below_join.index("Window") < below_join.index("Exchange")
