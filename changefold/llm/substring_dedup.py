@@ -10,12 +10,13 @@ buckets. It decides how bytes move, and never what is removed.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changefold.frames import aggregate, project
@@ -70,9 +71,10 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
 
         buckets = _super_kmers(texts, cutter, codes).repartition("bucket")
         count = partial(count_windows, window_words=window_words)
-        findings = workspace.keep(
-            buckets.sortWithinPartitions("bucket").mapInArrow(count, FINDING_SCHEMA)
-        )
+        with _releasing_shuffles(docs.sparkSession):
+            findings = workspace.keep(
+                buckets.sortWithinPartitions("bucket").mapInArrow(count, FINDING_SCHEMA)
+            )
         codes.unpersist()
 
         unsure = findings.where("window IS NOT NULL")
@@ -82,6 +84,18 @@ def repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
         return keep(findings.where("window IS NULL").unionByName(later).drop("window"))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a write's shuffle files when it ends, and not at some garbage collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _frequent_word_codes(sample: DataFrame) -> dict[bytes, bytes]:
     words = sample.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), 0)).alias("word"))
     short = words.where(F.octet_length("word") <= _CODED_WORD_BYTES)
