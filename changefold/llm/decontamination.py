@@ -181,9 +181,11 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     needed = f"least(item_tokens, {seeds.window - seeds.substitutions})"
     windows = (f"equal & {(1 << seeds.window) - 1 << shift}L" for shift in range(seeds.lead + 1))
     agreed = " | ".join(f"if(bit_count({bits}) >= {needed}, {bits}, 0L)" for bits in windows)
-    verified = project(aligned, "*", agreed=agreed, diagonal="place - item_place")
+    compared = project(aligned, "*", bits=agreed, diagonal="place - item_place")
+    # Spark would push a filter into the join, with a copy of the comparison for each of its uses.
+    verified = project(compared, "*", agreed="explode(if(bits != 0, array(bits), NULL))")
     return aggregate(
-        verified.where("agreed != 0"),
+        verified,
         ["row_key", "item_id", "item_tokens", "diagonal"],
         start=f"min(place - {seeds.lead} + bit_count((agreed & -agreed) - 1))",
         end=f"max(place - {seeds.lead} + length(bin(agreed)))",
