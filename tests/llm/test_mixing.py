@@ -24,6 +24,16 @@ def test_every_prefix_of_the_schedule_holds_the_shares(spark):
     assert used == Counter(blocks)
 
 
+def test_a_schedule_of_ten_billion_blocks_starts_in_proportion(spark):
+    rows = [("a", 7 * 10**9, 0), ("b", 3 * 10**9, 7 * 10**9)]
+    sources = frame(spark, rows, "origin STRING, blocks BIGINT, blocks_before BIGINT")
+    first = schedule(sources).take(1000)
+    assert [row.slot for row in first] == list(range(1000))
+    for source, share in (("a", 700), ("b", 300)):
+        numbers = [row.block_no for row in first if row.origin == source]
+        assert numbers == list(range(len(numbers))) and abs(len(numbers) - share) < 5
+
+
 def test_excess_is_reshared_and_blocks_are_equal(spark):
     sizes = {"a": 10, "b": 30, "c": 100, None: 60}
     sources = [source for source, count in sizes.items() for _ in range(count)]
