@@ -17,7 +17,7 @@ from changefold.llm.columns import let, running_totals, text_or_empty
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret: ``group``, with which the pattern ends, if it is long enough."""
+    """A known form of secret: each whole match of the pattern whose ``group`` is long enough."""
 
     kind: str
     pattern: str
@@ -113,8 +113,10 @@ def _matches(text: Column, shape: Shape) -> Column:
     """Each match's (value, start). A match ends where the gaps and matches so far add up to."""
 
     def placed(match: Column, end: Column) -> Column:
-        value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"))
+        return F.struct(match.alias("value"), (end - F.length(match)).alias("start"))
+
+    def measured(match: Column) -> Column:
+        return F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
 
     def located(matches: Column) -> Column:
         searched = F.when(F.size(matches) > 0, text).otherwise("")
@@ -123,7 +125,7 @@ def _matches(text: Column, shape: Shape) -> Column:
         return F.zip_with(matches, running_totals(steps), placed)
 
     found = let(F.regexp_extract_all(text, F.lit(shape.pattern), 0), located)
-    return F.filter(found, lambda match: F.length(match.value) >= shape.min_length)
+    return F.filter(found, lambda match: F.length(measured(match.value)) >= shape.min_length)
 
 
 def _shape_spans(text: Column, shape: Shape) -> Column:

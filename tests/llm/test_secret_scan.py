@@ -22,7 +22,7 @@ def scanned(spark, texts, **options):
 
 
 def shaped_spans(text):
-    spans = [("assign", *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+    spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32]
     return spans
@@ -59,7 +59,12 @@ def test_spans_equal_a_brute_force_scan(spark):
 
 def test_a_short_value_still_consumes_its_text(spark):
     texts = ["token=secret: abcdefgh", "token: abcdefgh"]
-    assert scanned(spark, texts) == [[], [("assign", 7, 15)]]
+    assert scanned(spark, texts) == [[], [("assign", 0, 15)]]
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_is_measured(spark):
+    texts = [f'\U0001f600 Token = "{"a" * 32}"', "password = 1234567"]
+    assert scanned(spark, texts) == [[("assign", 2, 43), ("hex", 11, 43)], []]
 
 
 def test_the_allow_list_suppresses_entropy_but_not_shapes(spark):
@@ -74,13 +79,13 @@ def test_the_allow_list_suppresses_entropy_but_not_shapes(spark):
     assert scanned(spark, [*harmless, f"- {RANDOM_KEY}", "password=changeme"]) == [
         *[[]] * len(harmless),
         [("entropy_mixed", 2, 27)],
-        [("assign", 9, 17)],
+        [("assign", 0, 17)],
     ]
 
 
 def test_long_texts_with_many_matches_or_one_huge_candidate(spark):
     dense, huge = scanned(spark, ["token=aaaaaaaa é " * 20_000, "ab-" * 30_000 + RANDOM_KEY])
-    assert dense == [("assign", 17 * n + 6, 17 * n + 14) for n in range(20_000)]
+    assert dense == [("assign", 17 * n, 17 * n + 14) for n in range(20_000)]
     assert [(kind, end) for kind, _, end in huge] == [("entropy_mixed", 90_025)]
 
 
