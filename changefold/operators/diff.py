@@ -3,18 +3,26 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from changefold.frames import aggregate, project, union
+from changefold.frames import aggregate, project, totals, union
 from changefold.spec import Tables
 
+# Rows are hashed to this many slices, which bounds what is shuffled and broadcast to compare them.
+_SLICES = 256
+
+
+def _sides(before: DataFrame, after: DataFrame) -> DataFrame:
+    if sorted(before.columns) != sorted(after.columns):
+        raise ValueError(f"cannot compare columns {before.columns} with {after.columns}")
+    return union(project(before, "*", _after="false"), project(after, "*", _after="true"))
+
 
 def _tally(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct row with its number of copies on either side, in a single shuffle."""
-    columns = before.columns
-    if sorted(columns) != sorted(after.columns):
-        raise ValueError(f"cannot compare columns {columns} with {after.columns}")
-    sides = union(project(before, "*", _after="false"), project(after, "*", _after="true"))
-    return aggregate(sides, columns, _old="count_if(NOT _after)", _new="count_if(_after)")
+    sides = _sides(before, after)
+    return aggregate(sides, before.columns, _old="count_if(NOT _after)", _new="count_if(_after)")
 
 
 def diff_tables(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,11 +46,55 @@ def count_differences(before: DataFrame, after: DataFrame, scope: Sequence[str]
     )
 
 
-def measure_drift(before: Tables, after: Tables, scope: Sequence[str] = ()) -> DataFrame:
-    """``count_differences`` of the state, ledger and receipts, under their ``table_name``."""
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each row's ``_slice``, and two 64-bit hashes of its ``columns``."""
+    # Spark's hashes pass over nulls, so they have to be spelled out, in nested values too.
+    values = ", ".join(
+        f"{name} IS NULL, {name}"
+        if isinstance(rows.schema[name].dataType, AtomicType)
+        else f"to_json(struct({name})), {name}"
+        for name in columns
+    )
+    hashed = project(rows, "*", _high=f"xxhash64(1, {values})", _low=f"xxhash64(2, {values})")
+    return project(hashed, "*", _slice=f"pmod(_low, {_SLICES})")
+
+
+def count_rare_differences(
+    before: DataFrame, after: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """``count_differences`` of stored tables that are expected to be alike.
+
+    Every row of both sides is hashed in every column, and summed into the size and 128-bit checksum
+    of its slice. Only the rows of slices that disagree are shuffled and matched one by one.
+    """
+    columns, sides = before.columns, _sides(before, after)
+    halves = [f"{name} {half}" for name in ("_high", "_low") for half in (">> 32", "<< 32 >> 32")]
+    balances = (f"sum(IF(_after, 1, -1) * ({term})) <> 0" for term in ("1", *halves))
+    slices = aggregate(_hashed(sides, columns), ["_slice"], differs=" OR ".join(balances))
+    unequal = F.broadcast(slices.where("differs").select("_slice"))
+    old, new = (
+        _hashed(sides.where(side), columns).join(unequal, "_slice", "left_semi").select(*columns)
+        for side in ("NOT _after", "_after")
+    )
+    sizes = {"rows_before": "count_if(NOT _after)", "rows_after": "count_if(_after)"}
+    parts = union(aggregate(sides, scope, **sizes), count_differences(old, new, scope).drop(*sizes))
+    return aggregate(parts, scope, **totals(*sizes, "drift_rows"))
+
+
+def measure_drift(
+    before: Tables, after: Tables, scope: Sequence[str] = (), is_rare: bool = False
+) -> DataFrame:
+    """``count_differences`` of the state, ledger and receipts, under their ``table_name``.
+
+    Args:
+        is_rare: State and ledger are stored and expected to be alike, so that it pays to compare
+            them with ``count_rare_differences``.
+    """
+    large = count_rare_differences if is_rare else count_differences
+    counts = large, large, count_differences
     return union(
         *(
-            project(count_differences(old, new, scope), f"'{name}' AS table_name", "*")
-            for name, old, new in zip(Tables._fields, before, after, strict=True)
+            project(count(old, new, scope), f"'{name}' AS table_name", "*")
+            for name, count, old, new in zip(Tables._fields, counts, before, after, strict=True)
         )
     )

@@ -70,6 +70,18 @@ def _whole_files(spark: SparkSession, names: set[str], problem: str) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(rows, _DIFFERENCE))
 
 
+def _joined(fields: list[str]) -> str:
+    """Fields as one text that compares and sorts as their array would, but is smaller to shuffle.
+
+    NUL separates them, and is escaped within them.
+    """
+    escaped = (
+        f"replace(replace({name}, chr(1), chr(1) || chr(2)), chr(0), chr(1) || chr(1))"
+        for name in fields
+    )
+    return f"concat_ws(chr(0), {', '.join(escaped)})"
+
+
 def _csv_differences(
     spark: SparkSession, paths: tuple[str, str], header: list[str], key: str
 ) -> DataFrame:
@@ -80,13 +92,15 @@ def _csv_differences(
         project(
             read_records(spark, path, header, header),
             row_key=f"IF({is_readable}, {key}, NULL)",
-            **{side: f"array({', '.join(fields)})"},
+            **{side: _joined(fields)},
         )
         for side, path in zip(("old", "new"), paths)
     )
     extremes = {f"{f}_{side}": f"{f}({side})" for f in ("min", "max") for side in ("old", "new")}
     matched = aggregate(union(*sides), ["row_key"], surplus="count(new) - count(old)", **extremes)
-    differs = "(name, at) -> min_old[at] <> min_new[at] OR max_old[at] <> max_new[at]"
+    differs = "(name, at) -> {min_old} <> {min_new} OR {max_old} <> {max_new}".format(
+        **{extreme: f"split({extreme}, chr(0))[at]" for extreme in extremes}
+    )
     problem = """CASE
         WHEN row_key IS NULL THEN 'UNREADABLE'
         WHEN surplus < 0 THEN 'MISSING'

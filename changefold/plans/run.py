@@ -67,7 +67,7 @@ def repeat_drift(
 ) -> DataFrame:
     """Really apply a batch again, and compare all three tables: see ``measure_drift``."""
     repeated = apply_batch(tables, select_batch(events, batch, spec), batch, spec, workspace.keep)
-    return measure_drift(tables, repeated.tables, spec.scope)
+    return measure_drift(tables, repeated.tables, spec.scope, is_rare=True)
 
 
 def require_no_drift(drift: DataFrame) -> None:
