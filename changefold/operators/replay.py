@@ -99,12 +99,16 @@ def apply_batch(
     The receipt is replaced and counts the state as it is now.
 
     Args:
-        keep: Called on the two results that later steps read again, to store them and so cut the
+        keep: Called on the results that later steps read again, to store them and so cut the
             lineage, for example ``Workspace.keep``.
     """
     batch_events = select_batch(events, batch, spec)
-    added = keep(new_decisions(tables.state, tables.ledger, batch_events, spec))
-    decisions = union(select_batch(tables.ledger, batch, spec), added)
+    standing = select_batch(tables.ledger, batch, spec)
+    added = keep(new_decisions(tables.state, standing, batch_events, spec))
+    # The whole ledger is searched only if the batch's own rows leave an event undecided.
+    if not added.isEmpty():
+        added = keep(added.join(tables.ledger, spec.event_key, "left_anti"))
+    decisions = union(standing, added)
     merged = keep(merge_with_actions(tables.state, applied_by(decisions, events, spec), spec))
     scopes = _per_scope(batch, tables, events, spec)
     receipt = count_receipt(scopes, decisions, count_state(merged, spec), spec)

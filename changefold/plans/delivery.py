@@ -228,7 +228,7 @@ def continue_delivery(spark: SparkSession, output_dir: str, batch_id: str, log_p
         unseen = draft.base.unseen("delivery_counts", counted.drop("deliveries"), ["event_id"])
         events, _ = together(
             spark,
-            lambda: stored.write_events(draft, unseen),
+            lambda: stored.write_events(draft, unseen, batches=len(plan)),
             lambda: _count_deliveries(draft, counted),
         )
         if stray := events.where(f"NOT {batch.declares}").first():

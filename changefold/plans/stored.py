@@ -93,23 +93,30 @@ def remember_ids(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) ->
     draft.append("event_ids", project(events, *spec.event_key), bucket_by=spec.event_key)
 
 
-def write_events(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """Append new events, and return them as written."""
-    written = draft.append("events", events.drop("batch_ord"), partition_by="batch_id")
+def write_events(
+    draft: Draft, events: DataFrame, spec: TableSpec = CATALOG, batches: int | None = None
+) -> DataFrame:
+    """Append new events of at most so many ``batches``, and return them as written."""
+    rows = events.drop("batch_ord")
+    written = draft.append("events", rows, partition_by="batch_id", partitions=batches)
     draft.forbid(constraints.event_violations(written, spec))
     return written
 
 
-def add_events(draft: Draft, events: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
+def add_events(
+    draft: Draft, events: DataFrame, spec: TableSpec = CATALOG, batches: int | None = None
+) -> DataFrame:
     """``write_events``, and remember their ids."""
-    written = write_events(draft, events, spec)
+    written = write_events(draft, events, spec, batches)
     remember_ids(draft, written, spec)
     return written
 
 
-def add_decisions(draft: Draft, decisions: DataFrame, spec: TableSpec = CATALOG) -> None:
-    """Append the ledger rows of events that had none."""
-    written = draft.append("ledger", decisions, partition_by="batch_id")
+def add_decisions(
+    draft: Draft, decisions: DataFrame, spec: TableSpec = CATALOG, batches: int | None = None
+) -> None:
+    """Append the ledger rows, of at most so many ``batches``, of events that had none."""
+    written = draft.append("ledger", decisions, partition_by="batch_id", partitions=batches)
     draft.forbid(constraints.ledger_violations(written, spec))
 
 
@@ -235,9 +242,10 @@ def record_outcomes(
         new = running_receipts(batches.frame(draft.spark), opening, tallies, spec)
         receipts = new if receipts is None else add_receipts(receipts, new, spec)
         changed = project(outcomes.where(is_applied), *spec.row_key, *spec.state_values)
+        decisions = project(outcomes, *spec.ledger_columns, *further)
         together(
             draft.spark,
-            lambda: add_decisions(draft, project(outcomes, *spec.ledger_columns, *further), spec),
+            lambda: add_decisions(draft, decisions, spec, len(batches)),
             lambda: update_state(draft, newest_rows(changed, spec), spec),
             lambda: set_receipts(draft, receipts, spec),
         )

@@ -7,7 +7,12 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from changefold.sources.tables import FILES_PER_TASK
+
+# A task that keeps a file open for each partition of a table need not sort its rows first.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _DEFAULTS = {
+    _OPEN_FILES: str(FILES_PER_TASK),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Every batch and trigger runs the same plans, so their compiled code is worth keeping.
@@ -24,6 +29,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("changefold").config(map=settings).getOrCreate()
 
 
+def write_without_sorting(spark: SparkSession) -> None:
+    """Let a session that was started elsewhere write partitions as ``build_session``'s does."""
+    if spark.conf.get(_OPEN_FILES, None) is None:
+        spark.conf.set(_OPEN_FILES, _DEFAULTS[_OPEN_FILES])
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions at once, so one fills the cores that another leaves idle; return their results.
 

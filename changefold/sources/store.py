@@ -170,14 +170,20 @@ class Draft:
         return {"partition_by": partition_by, "bucket_by": list(bucket_by), "buckets": buckets}
 
     def _write(
-        self, name: str, rows: DataFrame, layout: dict, after: list, generation: int
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: dict,
+        after: list,
+        generation: int,
+        partitions: int | None = None,
     ) -> DataFrame:
         store, path = self.base.store, f"{self.folder.name}/{name}-{generation}"
         full_path = f"{store.root}/{path}"
         if layout["bucket_by"]:
             write_buckets(rows, full_path, layout["bucket_by"], layout["buckets"])
         else:
-            write_table(rows, full_path, layout["partition_by"])
+            write_table(rows, full_path, layout["partition_by"], partitions)
         folder = {"path": path, "generation": generation, "bytes": store.files.size(full_path)}
         table = {"schema": rows.schema.toNullable().jsonValue(), **layout}
         self._tables[name] = {**table, "folders": [*after, folder]}
@@ -201,17 +207,19 @@ class Draft:
         partition_by: str | None = None,
         bucket_by: Sequence[str] = (),
         shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: int | None = None,
     ) -> DataFrame:
         """Add ``rows`` to a table, and return them as written.
 
         ``shrink`` may drop rows that others have made obsolete whenever folders are merged.
+        ``partitions`` is the most that ``rows`` can fall into, if known: see ``write_table``.
         """
         read, layout = self.base.store.read, self._layout(name, partition_by, bucket_by)
         if (table := self._tables.get(name)) and table != {**table, **layout}:
             oldest = table["folders"][0]["generation"]
             self._write(name, shrink(read(table)), layout, after=[], generation=oldest + 1)
         earlier = self._tables[name]["folders"] if table else []
-        written = self._write(name, rows, layout, earlier, generation=0)
+        written = self._write(name, rows, layout, earlier, generation=0, partitions=partitions)
         while True:
             table = self._tables[name]
             older, newest = table["folders"][:-MERGE_FAN_IN], table["folders"][-MERGE_FAN_IN:]

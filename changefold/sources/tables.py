@@ -31,8 +31,14 @@ SCHEMAS = {
 }
 
 # Labels such as ops and decisions fit a small dictionary. Ids and names overflow any, so the writer
-# had better give up on them early.
-PARQUET_OPTIONS = {"parquet.dictionary.page.size": 32 * 2**10}
+# had better give up on them early. Zstandard's first level is as fast as Snappy, and tighter.
+PARQUET_OPTIONS = {
+    "parquet.dictionary.page.size": 32 * 2**10,
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+}
+# With up to this many partitions, each task writes its own file for each, and no row is shuffled.
+FILES_PER_TASK = 32
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -45,9 +51,16 @@ def watch_table(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(landing_dir, recursiveFileLookup=True)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write Parquet to a folder that does not exist yet, and return the rows as read from there."""
-    gathered = rows.hint("rebalance", partition_by) if partition_by else rows
+def write_table(
+    rows: DataFrame, path: str, partition_by: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Write Parquet to a folder that does not exist yet, and return the rows as read from there.
+
+    ``partitions`` is the most values that ``partition_by`` can have. Unless they are known to be
+    few, rows are first gathered by partition, so as not to make many tiny files.
+    """
+    is_few = partitions is not None and partitions <= FILES_PER_TASK
+    gathered = rows.hint("rebalance", partition_by) if partition_by and not is_few else rows
     gathered.write.options(**PARQUET_OPTIONS).parquet(path, partitionBy=partition_by)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.selectExpr(*rows.columns) if partition_by else stored
