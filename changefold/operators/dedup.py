@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, first_per_key, project, totals, union
+from changefold.operators.key_filter import KeyFilter
 from changefold.operators.windows import group_min, over_groups
 from changefold.spec import CATALOG, TableSpec
 
@@ -25,8 +26,19 @@ def first_arrivals(
     return first_per_key(deliveries, spec.event_key, order)
 
 
-def counted_arrivals(deliveries: DataFrame, spec: TableSpec = CATALOG) -> DataFrame:
-    """``first_arrivals`` with each event's number of ``deliveries`` in place of its arrival."""
+def counted_arrivals(
+    deliveries: DataFrame, spec: TableSpec = CATALOG, repeated: KeyFilter | None = None
+) -> DataFrame:
+    """``first_arrivals`` with each event's number of ``deliveries`` in place of its arrival.
+
+    Given a filter of all ``repeated`` ids, only the rows that it may hold are shuffled. The
+    deliveries are then read twice.
+    """
+    if repeated is not None:
+        screened = repeated.screen(deliveries)
+        firsts = counted_arrivals(screened.where("maybe_seen").drop("maybe_seen"), spec)
+        alone = project(screened.where("NOT maybe_seen"), "*", deliveries="1L")
+        return union(firsts, alone.select(*firsts.columns))
     fields = [name for name in deliveries.columns if name not in (*spec.event_key, "arrival_ord")]
     first = f"min_by(struct({', '.join(fields)}), arrival_ord)"
     per_id = aggregate(deliveries, spec.event_key, first=first, deliveries="count(*)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from changefold.frames import aggregate, project, union
 # Six bits per key in 64-bit words that hold four keys on average: about 0.4% false alarms.
 _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
+# The most keys for which a broadcast filter is sized, which makes a million words.
+BROADCAST_CAPACITY = 4_000_000
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
@@ -45,6 +47,17 @@ class KeyFilter:
         table = aggregate(_hashed(rows, keys, words), ["_word"], _bits="bit_or(_mask)")
         return cls(table, keys, words)
 
+    @classmethod
+    def broadcast(
+        cls, rows: DataFrame, keys: Sequence[str], keep: Callable[[DataFrame], DataFrame]
+    ) -> KeyFilter:
+        """A filter of bounded size, stored by ``keep``, that screens rows without shuffling them.
+
+        It holds every key of ``rows``, however many: more of them only raise the false alarms.
+        """
+        built = cls.build(rows, keys, min(rows.count(), BROADCAST_CAPACITY))
+        return replace(built, table=keep(built.table).hint("broadcast"))
+
     def add(self, rows: DataFrame) -> KeyFilter:
         """The filter with further keys in it."""
         new = project(_hashed(rows, self.keys, self.words), "_word", _bits="_mask")

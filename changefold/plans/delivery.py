@@ -14,8 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from changefold.frames import aggregate, project
-from changefold.operators.dedup import count_load, counted_arrivals
+from changefold.operators.dedup import count_load, counted_arrivals, delivery_counts
 from changefold.operators.intake import BASELINE_COLUMNS, EVENT_COLUMNS, seed_state
+from changefold.operators.key_filter import KeyFilter
 from changefold.operators.rules import Rules
 from changefold.plans import stored
 from changefold.plans.feed import Feed
@@ -80,9 +81,19 @@ def _per_id(counts: DataFrame) -> DataFrame:
     return aggregate(counts, ["event_id"], deliveries="sum(deliveries)")
 
 
-def _count_deliveries(draft: Draft, counted: DataFrame) -> None:
+def _count_deliveries(draft: Draft, counted: DataFrame) -> DataFrame:
     counts = project(counted, "event_id", "deliveries")
-    draft.append("delivery_counts", counts, bucket_by=["event_id"], shrink=_per_id)
+    return draft.append("delivery_counts", counts, bucket_by=["event_id"], shrink=_per_id)
+
+
+def _load(
+    draft: Draft, deliveries: DataFrame, plan: BatchPlan, workspace: Workspace
+) -> tuple[DataFrame, DataFrame]:
+    """Store the events and each id's count. Only the ids and the redelivered rows are shuffled."""
+    counts = _count_deliveries(draft, delivery_counts(deliveries))
+    repeated = KeyFilter.broadcast(counts.where("deliveries > 1"), ["event_id"], workspace.keep)
+    events = counted_arrivals(deliveries, repeated=repeated).drop("deliveries")
+    return plan.number(stored.write_events(draft, events, batches=len(plan))), counts
 
 
 def _check_and_write(
@@ -96,17 +107,19 @@ def _check_and_write(
     spark = draft.spark
     checks = together(spark, baseline.check, log.check)
     refuse_faulty(checks)
-    seed, deliveries = seed_state(baseline.rows), plan.number(log.rows.drop("bits"))
     with Workspace(spark) as workspace:
-        run = Run.execute(seed, deliveries, plan.frame(spark), plan.last, workspace)
+        seed, (events, counts) = together(
+            spark,
+            lambda: workspace.keep(seed_state(baseline.rows)),
+            lambda: _load(draft, log.rows.drop("bits"), plan, workspace),
+        )
+        run = Run.of_events(seed, events, counts, plan.frame(spark), plan.last, workspace)
         require_no_drift(run.drift)
         together(
             spark,
             lambda: run.write_reports(reports_folder(draft), contract_id),
-            lambda: _count_deliveries(draft, run.events),
-            lambda: stored.write_events(draft, run.events.drop("deliveries")),
             lambda: stored.set_state(draft, run.tables.state),
-            lambda: stored.add_decisions(draft, run.tables.ledger),
+            lambda: stored.add_decisions(draft, run.tables.ledger, batches=len(plan)),
             lambda: stored.set_receipts(draft, run.tables.receipts),
         )
     draft.notes.update(

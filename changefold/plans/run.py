@@ -99,10 +99,24 @@ class Run:
     ) -> Run:
         """Deduplicate ``deliveries``, replay ``batches`` over ``seed``, and repeat the last."""
         seed, events = workspace.keep_all(seed, counted_arrivals(deliveries, spec))
+        return cls.of_events(seed, events, events, batches, last_batch, workspace, spec)
+
+    @classmethod
+    def of_events(
+        cls,
+        seed: DataFrame,
+        events: DataFrame,
+        counts: DataFrame,
+        batches: DataFrame,
+        last_batch: Batch,
+        workspace: Workspace,
+        spec: TableSpec = CATALOG,
+    ) -> Run:
+        """The rest of ``execute``, from a stored seed, events and ``counts`` of deliveries."""
         tables, load_receipt = together(
             seed.sparkSession,
             lambda: replay(seed, events, batches, spec, workspace.keep_all),
-            lambda: workspace.keep(count_load(events, spec)),
+            lambda: workspace.keep(count_load(counts, spec)),
         )
         drift = workspace.keep(repeat_drift(tables, events, last_batch, workspace, spec))
         base_rows = aggregate(seed, spec.scope, base_rows="count(*)")

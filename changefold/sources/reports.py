@@ -32,11 +32,16 @@ def part_order(file_name: str) -> str:
 
 
 def write_report(
-    rows: DataFrame, path: str, order_by: Sequence[str] = (), rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    path: str,
+    order_by: Sequence[str] = (),
+    rows_per_part: int = ROWS_PER_PART,
+    compression: str | None = None,
 ) -> DataFrame:
     """Write a CSV report to a folder that does not exist yet, and return it as read from there."""
     ordered = rows.orderBy(*order_by) if order_by else rows
-    ordered.write.options(**_DIALECT, maxRecordsPerFile=rows_per_part).csv(path)
+    writer = ordered.write.options(**_DIALECT, maxRecordsPerFile=rows_per_part)
+    writer.csv(path, compression=compression)
     return read_report(rows.sparkSession, path, rows.schema)
 
 
