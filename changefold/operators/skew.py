@@ -122,6 +122,19 @@ class HotKeys:
             rows = rows.withColumn(LANE, F.expr(f"IF({reached}, _lane + {2**bit}, _lane)"))
         return rows.drop("_cuts")
 
+    def pass_on(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Copy each row to the later lanes of ``cut``, up to that of its ``group``'s next row.
+
+        A group is a hot key or a part of one, and has at most one row per lane.
+        """
+        following = f"lead({LANE}) OVER (PARTITION BY {', '.join(group)} ORDER BY {LANE})"
+        spans = project(self._look_up(rows, "_lanes"), "*", _last=f"coalesce({following}, _lanes)")
+        return project(
+            spans.where(f"{LANE} < _last"),
+            f"* EXCEPT ({LANE}, _lanes, _last)",
+            _lane=f"explode(sequence({LANE} + 1, _last))",
+        )
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` to a ``lookup`` of one row per key: inner, left, left semi or left anti."""
         if not self:

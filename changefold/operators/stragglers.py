@@ -5,12 +5,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from changefold.frames import aggregate, project, union
-from changefold.functions.versions import event_version, state_version
+from changefold.functions.versions import event_version
 from changefold.operators.decide import conclude_events
-from changefold.operators.windows import max_before, over_groups
+from changefold.operators.key_filter import KeyFilter
+from changefold.operators.skew import LANE, HotKeys
 from changefold.spec import CATALOG, TableSpec
 
 
+def _greatest(spec: TableSpec) -> str:
+    return f"max(struct({', '.join(spec.position)}, op))"
+
+
+def _across_lanes(laned: DataFrame, hot: HotKeys, spec: TableSpec) -> DataFrame:
+    """What each lane of a hot key must see of the others: two rows per batch at most.
+
+    They are the batch's winner when it closes, and its greatest straggler in the earlier lanes.
+    """
+    contest, events = [*spec.row_key, "batch_id"], hot.only(laned)
+    on_time, stragglers = events.where("NOT is_straggler"), events.where("is_straggler")
+    closing = aggregate(on_time, [*contest, "moment"], _best=_greatest(spec))
+    per_lane = aggregate(stragglers, [*contest, LANE], _best=_greatest(spec))
+    so_far = f"max(_best) OVER (PARTITION BY {', '.join(contest)} ORDER BY {LANE})"
+    carried = hot.pass_on(project(per_lane, *contest, LANE, _best=so_far), contest)
+    return project(union(hot.replicate(closing), carried), "* EXCEPT (_best)", "_best.*")
+
+
 def decide_in_turn(
     state: DataFrame,
     events: DataFrame,
@@ -22,33 +41,42 @@ def decide_in_turn(
 
     The events of a batch share the moment at which it closes, and a straggler has one of its own.
     Its winner is the greatest event of its batch and key so far, and its prior the key's greatest
-    version so far. Both are running maxima, which hot keys compute in lanes.
+    version so far. Both are running maxima over one shuffle, which hot keys compute in lanes.
 
     Args:
         state: The state before the first moment. It may hold several rows for a key.
-        events: With ``moment`` and ``is_straggler``.
+        events: With ``moment`` and ``is_straggler``. Their key columns are read several times.
         earlier: The events of the stragglers' batches that were decided before.
     """
-    bare, contest = spec.without_payload(), [*spec.row_key, "batch_id"]
-    version = event_version(bare)
-    # Rows without an event id only bring a version: before all moments, or around their own.
-    order = ["moment", "phase", spec.event_id]
-    identity = [*contest, *order]
-    due = project(events, "*", version=version, phase="0")
-    due = project(due, "*", brings="IF(is_straggler, version, NULL)")
-    on_time = due.where("NOT is_straggler")
-    closing = aggregate(on_time, [*contest, "moment"], brings="max(version)")
-
-    def greatest_before(rows: DataFrame, keys: list[str], *others: DataFrame) -> DataFrame:
-        measured = over_groups(
-            union(rows, *others), keys, order, identity, rows, before=max_before("brings")
-        )
-        return measured.where(f"{spec.event_id} IS NOT NULL")
-
-    standing = aggregate(earlier, contest, brings=f"max({version})")
-    ranked = greatest_before(due, contest, standing, project(closing, "*", phase="-1"))
-    ranked = keep(project(ranked, "* EXCEPT (before)", winner="greatest(before, version)"))
-
-    opening = aggregate(state, spec.row_key, brings=f"max({state_version(bare)})")
-    compared = greatest_before(ranked, spec.row_key, opening, project(closing, "*", phase="1"))
-    return conclude_events(compared.withColumnRenamed("before", "prior"), spec)
+    contest = [*spec.row_key, "batch_id"]
+    hot = HotKeys.find(events, spec.row_key, spec.event_key, ["moment", spec.event_id])
+    contested = KeyFilter.broadcast(events.where("is_straggler"), contest, keep)
+    rivals = contested.screen(earlier).where("maybe_seen")
+    standing = project(aggregate(rivals, contest, _best=_greatest(spec)), *contest, "_best.*")
+    stored = dict(zip(spec.position, spec.state_position, strict=True))
+    opening = project(state, *spec.row_key, **stored, op="IF(is_deleted, 'D', 'U')")
+    # Rows without ``is_straggler`` only bring a version. Those without a moment come before all.
+    laned = hot.cut(events)
+    rows = union(laned, hot.replicate(union(opening, project(standing, "*", _is_past="true"))))
+    if hot:
+        rows = union(rows, _across_lanes(laned, hot, spec))
+
+    lane, turn = ", ".join([*spec.row_key, LANE]), "moment, _alone"
+    in_batch = f"OVER (PARTITION BY {lane}, batch_id ORDER BY {turn})"
+    in_turn = f"PARTITION BY {lane} ORDER BY {turn}"
+    up_to = f"{in_turn} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    version = event_version(spec.without_payload(), is_stored="batch_id IS NULL")
+    alone = f"IF(is_straggler, {spec.event_id}, NULL)"
+    gathered = project(rows.repartition(*spec.row_key, LANE), "*", _alone=alone)
+    ranked = project(gathered, "*", winner=f"max({version}) {in_batch}").where("_is_past IS NULL")
+    # Only the first row of a moment looks back on earlier moments alone. The others take its view.
+    is_first = f"row_number() OVER ({in_turn}) = rank() OVER ({in_turn})"
+    seen = f"IF({is_first}, max({version}) OVER ({up_to} 1 PRECEDING), NULL)"
+    compared = project(
+        project(ranked, "*", _seen=seen),
+        *events.columns,
+        "winner",
+        version=version,
+        prior=f"max(_seen) OVER ({up_to} CURRENT ROW)",
+    )
+    return conclude_events(compared.where("is_straggler IS NOT NULL"), spec)

@@ -98,7 +98,7 @@ def _settle_with_stragglers(
     stored = draft.base.find("events")
     stored = arrived.limit(0) if stored is None else stored
     waiting = stored.where(BatchPlan(tuple(closes_at)).declares)
-    timed = project(
+    due = project(
         touched.number(union(arrived, waiting).join(timetable.hint("broadcast"), "batch_id")),
         "* EXCEPT (turn, closes)",
         is_straggler="closes IS NULL OR (turn > closes) IS TRUE",
@@ -107,7 +107,6 @@ def _settle_with_stragglers(
     finals = ", ".join(turn_of(*final[batch]) for batch in touched.ids)
     counted_at = f"size(filter(array({finals}), turn -> turn < moment)) + 1"
     with Workspace(draft.spark) as workspace:
-        due = workspace.keep(timed)
         state, earlier = stored_positions(draft.base, due, spec), stored.where(reopened.declares)
         decided = decide_in_turn(state, due, earlier, spec, workspace.keep)
         record_outcomes(draft, decided, touched, spec, counted_at, is_straggler="is_straggler")
