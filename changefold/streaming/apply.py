@@ -76,9 +76,15 @@ def apply_declared_batches(
 
     def step(draft: Draft, deliveries: DataFrame) -> None:
         turn = turn_of(0 if by_arrival else "batch_ord", "arrival_ord")
-        firsts = first_arrivals(plan.number(deliveries), spec, [turn]).drop("batch_ord")
-        arrived = stored.add_events(draft, stored.unseen_events(draft.base, firsts, spec), spec)
-        settle(draft, project(plan.number(arrived), "*", turn=turn), plan, spec)
+        order = ["arrival_ord"] if by_arrival else ["batch_ord", "arrival_ord"]
+        firsts = first_arrivals(plan.number(deliveries), spec, order).drop("batch_ord")
+        unseen = stored.unseen_events(draft.base, firsts, spec)
+        arrived = stored.write_events(draft, unseen, spec, len(plan))
+        together(
+            draft.spark,
+            lambda: stored.remember_ids(draft, arrived, spec),
+            lambda: settle(draft, project(plan.number(arrived), "*", turn=turn), plan, spec),
+        )
 
     return screen.before(step, plan)
 
