@@ -28,15 +28,24 @@ def turn_of(lead: str | int, arrival: str | int) -> str:
     return f"named_struct('lead', int({lead}), 'arrival', bigint({arrival}))"
 
 
+def turn_spans(arrived: DataFrame) -> DataFrame:
+    """Each batch's ``first`` and ``last`` turn.
+
+    Spark sorts all rows to find a least struct, so the events are first reduced on plain numbers.
+    """
+    turns = project(arrived, "batch_ord", "turn.*")
+    per_lead = aggregate(turns, ["batch_ord", "lead"], low="min(arrival)", high="max(arrival)")
+    first, last = f"min({turn_of('lead', 'low')})", f"max({turn_of('lead', 'high')})"
+    return aggregate(per_lead.coalesce(1), ["batch_ord"], first=first, last=last)
+
+
 def settle(draft: Draft, arrived: DataFrame, plan: BatchPlan, spec: TableSpec = CATALOG) -> None:
     """Decide what has become due through events with ``batch_ord`` and ``turn``.
 
     They are in the draft's ``events`` already. One row per batch that they name is collected.
     """
     spans, pending = together(
-        draft.spark,
-        aggregate(arrived, ["batch_ord"], first="min(turn)", last="max(turn)").collect,
-        lambda: pending_batches(draft.base, plan),
+        draft.spark, turn_spans(arrived).collect, lambda: pending_batches(draft.base, plan)
     )
     first = {plan.ids[span.batch_ord - 1]: tuple(span.first) for span in spans}
     last = {plan.ids[span.batch_ord - 1]: tuple(span.last) for span in spans}

@@ -2,7 +2,8 @@
 
 from changefold.plans.stored import set_state
 from changefold.sources.store import Store
-from changefold.streaming import apply
+from changefold.streaming import apply, closing
+from tests.support import bag, physical_plan
 from tests.test_replay import sample_feed
 
 
@@ -14,3 +15,10 @@ def test_events_and_decisions_are_written_where_they_lie(spark, tmp_path, writte
         apply.apply_declared_batches(feed.plan)(draft, feed.log)
     assert {"events", "event_ids", "ledger"} <= store.head().tables.keys()
     assert "REBALANCE" not in "".join(written_plans)
+
+
+def test_first_and_last_turns_are_found_by_hashing(spark):
+    turn = closing.turn_of("id DIV 4", "-id")
+    spans = closing.turn_spans(spark.range(8).selectExpr("id % 2 AS batch_ord", f"{turn} AS turn"))
+    assert "Sort" not in physical_plan(spans).partition("Exchange")[2]
+    assert bag(spans.collect()) == bag([(0, (0, -2), (1, -4)), (1, (0, -3), (1, -5))])
