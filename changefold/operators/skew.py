@@ -74,7 +74,9 @@ class HotKeys:
             in_order = f"sort_array(collect_list({struct_of(order)}))"
             middle = f"(value, place) -> place % {SAMPLES_PER_LANE} = {SAMPLES_PER_LANE // 2}"
             measures["_cuts"] = f"filter({in_order}, {middle})"
-        found = aggregate(sample, keys, **measures).where("_lanes > 1").toArrow()
+        hot = aggregate(sample, keys, **measures).where("_lanes > 1")
+        # There is a lane after the last cut, and whatever is copied to all lanes must reach it too.
+        found = (hot.withColumn("_lanes", F.size("_cuts") + 1) if order else hot).toArrow()
         table = F.broadcast(rows.sparkSession.createDataFrame(found)) if len(found) else None
         most_lanes = max(found["_lanes"].to_pylist(), default=1)
         return cls(list(keys), list(identity), list(order), table, most_lanes)
@@ -128,7 +130,8 @@ class HotKeys:
         A group is a hot key or a part of one, and has at most one row per lane.
         """
         following = f"lead({LANE}) OVER (PARTITION BY {', '.join(group)} ORDER BY {LANE})"
-        spans = project(self._look_up(rows, "_lanes"), "*", _last=f"coalesce({following}, _lanes)")
+        last = f"coalesce({following}, _lanes - 1)"
+        spans = project(self._look_up(rows, "_lanes"), "*", _last=last)
         return project(
             spans.where(f"{LANE} < _last"),
             f"* EXCEPT ({LANE}, _lanes, _last)",

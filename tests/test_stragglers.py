@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from changefold.operators import skew
 from changefold.operators.stragglers import decide_in_turn
 from changefold.sources.tables import STATE_SCHEMA
 from changefold.sources.workspace import keep
@@ -11,13 +14,20 @@ SCHEMA = """event_id STRING, batch_id STRING, product_id STRING, op STRING, sour
     event_seq INT, moment INT, is_straggler BOOLEAN"""
 
 
-def test_a_hot_key_meets_its_winners_and_priors_in_one_shuffle(spark, narrow_lanes, written_plans):
+@pytest.mark.parametrize("lane_width", [2, 110])
+def test_a_hot_key_meets_its_winners_and_priors_in_one_shuffle(
+    spark, narrow_lanes, written_plans, monkeypatch, lane_width
+):
+    monkeypatch.setattr(skew, "SAMPLES_PER_LANE", lane_width)
     chance, rows = random.Random(3), []
     for number, lsn in enumerate(chance.sample(range(1000), 200)):
         batch, delay = chance.randrange(4), chance.choice([0, 1 + 10 * number])
         moment = 500 * batch + (delay and delay + batch)
         rows.append((f"E{number}", f"B{batch}", "P1", "U", lsn + 1000 * (moment // 300), 0, moment))
     events = keep(frame(spark, [(*row, row[6] % 500 > 0) for row in rows], SCHEMA))
+    hot = skew.HotKeys.find(events, ["product_id"], ["event_id"], ["moment", "event_id"])
+    filled, reached = (set(bag(at(events).select(skew.LANE))) for at in (hot.cut, hot.replicate))
+    assert filled == reached
     decided = decide_in_turn(frame(spark, [], STATE_SCHEMA), events, events.limit(0), keep=keep)
     assert "".join([*written_plans, physical_plan(decided)]).count("REPARTITION_BY_COL") == 1
     assert bag(decided.select("event_id", "winner.last_lsn", "prior.last_lsn")) == bag(
